@@ -1,5 +1,7 @@
 """Plain Parquet and text outputs: labelled, appended batch by batch, or printed."""
 
+import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -66,6 +68,12 @@ def in_window_order(reports: DataFrame) -> DataFrame:
     return reports.orderBy("window_end").select("report")
 
 
+def write_report(spark: SparkSession, output: str, figures: dict) -> None:
+    """Log a few figures on a model's quality, and store them as ``quality.json`` in ``output``."""
+    logging.getLogger(__name__).info("%s: %s", output, figures)
+    files.write_text(spark, f"{output}/quality.json", json.dumps(figures, indent=2))
+
+
 def print_rows(rows: DataFrame, label: str | None = None, limit: int = 20) -> StreamingQuery | None:
     """Print a result for a person to look at. For a stream, this starts a query that prints every batch."""
     if label is not None:

@@ -131,12 +131,7 @@ class Job:
         Without ``close_windows``, what the last batch made final is left for the next run to write.
         """
         queries = self._start({"availableNow": True}, close_windows)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        await_queries(queries)
         return queries
 
     def finish(self) -> list[StreamingQuery]:
@@ -172,6 +167,16 @@ class Job:
         return saved["partitions"]
 
 
+def await_queries(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply session settings for a while. A query that starts meanwhile keeps its own copy of them."""
