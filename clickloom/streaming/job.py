@@ -1,8 +1,7 @@
 """A live job: the streaming queries behind its outputs, with their checkpoints, in one folder."""
 
 import json
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,7 @@ from clickloom.sinks.outputs import read_output
 from clickloom.sources.records import accepted, parse_feed, rejected
 from clickloom.sources.schemas import LINES
 from clickloom.sources.streams import Source
-from clickloom.workspace import cached
+from clickloom.workspace import cached, run_together, session_settings
 
 # Event times are held between 1970, where Spark's watermark starts, and this second in 2255, as pandas requires.
 LAST_SECOND = 9_000_000_000
@@ -33,6 +32,14 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a local disk Hadoop already keeps checksums, and the default manager starts a process for every rename.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class Job:
     """Collects the outputs of a live job and runs them.
@@ -104,7 +111,7 @@ class Job:
             with cached(batch):
                 if batch.count():
                     # Streams turn adaptive execution off for the sake of their state; this work has none.
-                    with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                    with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                         handle(batch, batch_id)
 
         self._add(name, rows.writeStream.outputMode(mode).foreachBatch(handle_cached))
@@ -146,11 +153,12 @@ class Job:
         self._writers.append(writer.option("checkpointLocation", self.progress_path(name)))
 
     def _start(self, trigger: dict, close_windows: bool) -> list[StreamingQuery]:
-        settings = {key: self.spark.conf.get(key, value) for key, value in STREAM_SETTINGS.items()}
+        defaults = STREAM_SETTINGS | (LOCAL_DISK_SETTINGS if files.is_local(self.spark, self.output) else {})
+        settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
         settings["spark.sql.shuffle.partitions"] = str(self._partitions)
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(close_windows).lower()
-        with _settings(self.spark, settings):
-            return [writer.trigger(**trigger).start() for writer in self._writers]
+        with session_settings(self.spark, settings):
+            return run_together(self.spark, lambda writer: writer.trigger(**trigger).start(), self._writers)
 
     def _settle_layout(self, rules: dict) -> int:
         """Record the rules and the number of state partitions on the first run, and hold later runs to them."""
@@ -175,19 +183,3 @@ def await_queries(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply session settings for a while. A query that starts meanwhile keeps its own copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
