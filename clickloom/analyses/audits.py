@@ -1,12 +1,12 @@
 """Checks on how the logs were delivered: disorder, lost messages and redeliveries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.analyses.logins import LOGIN_DISORDER
 from clickloom.analyses.pages import PAGE_DISORDER
+from clickloom.functions.times import floor_to
 from clickloom.operators.lateness import lag_behind, with_newest_seen
-from clickloom.operators.ordered import highest, with_preceding
 
 # The seconds of disorder that each log's live jobs allow by default.
 ALLOWED_DISORDER = {
@@ -18,6 +18,9 @@ ALLOWED_DISORDER = {
     "order_log": 0,
 }
 
+# A topic has few partitions, so each is first summarised in blocks of this many offsets.
+OFFSETS_PER_BLOCK = 2**16
+
 
 def disorder_audit(log: DataFrame, name: str, allowed_disorder: int) -> DataFrame:
     """Say in one row how far out of order a log arrived, and how many rows a live job would drop as late."""
@@ -35,19 +38,34 @@ def disorder_audit(log: DataFrame, name: str, allowed_disorder: int) -> DataFram
 
 def topic_offset_audit(messages: DataFrame) -> DataFrame:
     """Count each partition's messages, redeliveries and missing offsets, and give the offset to resume from."""
-    offset = F.col("msg_offset")
-    positions = messages.select("msg_partition", "msg_offset")
-    redelivered = offset.eqNullSafe(F.col("previous"))
-    gap = F.greatest(offset - F.col("previous") - 1, F.lit(0))
-    return (
-        with_preceding(positions, ["msg_partition"], ["msg_offset"], previous=highest(offset))
-        .groupBy("msg_partition")
-        .agg(
-            F.min(offset).alias("first_offset"),
-            (F.max(offset) + 1).alias("next_offset"),
-            F.count_if(~redelivered).alias("messages"),
-            F.count_if(redelivered).alias("redeliveries"),
-            F.sum(gap).alias("missing_offsets"),
-            F.max(gap).alias("longest_gap"),
+    offset, first, following = F.col("msg_offset"), F.col("first_offset"), F.col("next_offset")
+
+    def join_ranges(ranges: DataFrame, *group: str) -> DataFrame:
+        gap_before = first - F.lag(following).over(Window.partitionBy(*group).orderBy(first))
+        return (
+            ranges.withColumn("longest_gap", F.greatest("longest_gap", gap_before))
+            .groupBy(*group)
+            .agg(
+                F.min(first).alias("first_offset"),
+                F.max(following).alias("next_offset"),
+                F.sum("messages").alias("messages"),
+                F.sum("redeliveries").alias("redeliveries"),
+                (F.max(following) - F.min(first) - F.sum("messages")).alias("missing_offsets"),
+                F.max("longest_gap").alias("longest_gap"),
+            )
+        )
+
+    singles = (
+        messages.groupBy("msg_partition", offset)
+        .count()
+        .select(
+            "msg_partition",
+            floor_to(offset, OFFSETS_PER_BLOCK).alias("block"),
+            offset.alias("first_offset"),
+            (offset + 1).alias("next_offset"),
+            F.lit(1).alias("messages"),
+            (F.col("count") - 1).alias("redeliveries"),
+            F.lit(0).alias("longest_gap"),
         )
     )
+    return join_ranges(join_ranges(singles, "msg_partition", "block"), "msg_partition")

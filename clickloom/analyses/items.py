@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.predicates import present
 from clickloom.functions.sketches import distinct_sketch
-from clickloom.functions.times import HOUR, MINUTE, Sliding, day_of
+from clickloom.functions.times import HOUR, MINUTE, Sliding, day_of, floor_div, floor_to
 from clickloom.operators.ranking import ranking_reports, sliding_top_n, top_n
 from clickloom.operators.skew import salted_join
-from clickloom.operators.windows import distinct_spans, sliding_aggregate, sliding_counts, sum_spans, to_spans
+from clickloom.operators.windows import sliding_aggregate, sliding_counts, sum_spans, to_spans
 from clickloom.workspace import materialize, shuffle_partitions
 
 ITEM_WINDOW = Sliding(size=HOUR, slide=5 * MINUTE)
@@ -63,9 +63,18 @@ def item_reports(ranking: DataFrame) -> DataFrame:
 
 def item_mean_event_time(behavior: DataFrame, window: Sliding = ITEM_WINDOW) -> DataFrame:
     """Give the exact integer mean time of each item's views per window: a late mean shows rising interest."""
-    values = {"cnt": F.lit(1), "time_sum": F.col("epoch_s").cast("decimal(19, 0)")}
-    sums = sum_spans(to_spans(item_views(behavior), ["item_id"], "epoch_s", window, **values), ["item_id"], window)
-    return sums.select("item_id", "window_end", "cnt", F.expr("time_sum div cnt").alias("mean_epoch_s"))
+    # A sum of epoch seconds can overflow, so times are summed as offsets into consecutive periods one window long.
+    # A window overlaps an even and an odd period, and the number of views in each restores the true sum.
+    size, time = window.size, F.col("epoch_s")
+    values = {"cnt": F.lit(1), "offsets": F.pmod(time, F.lit(size)), "in_odd": F.pmod(floor_div(time, size), F.lit(2))}
+    sums = sum_spans(to_spans(item_views(behavior), ["item_id"], time, window, **values), ["item_id"], window)
+
+    later_start, cnt = floor_to("window_end", size), F.col("cnt")
+    in_later = F.when(later_start % (2 * size) == 0, cnt - F.col("in_odd")).otherwise(F.col("in_odd"))
+    excess = F.col("offsets") + in_later * size
+    rounded_down = later_start - size + F.call_function("div", excess, cnt)
+    toward_zero = rounded_down + ((rounded_down < 0) & (excess % cnt != 0)).cast("long")
+    return sums.select("item_id", "window_end", "cnt", toward_zero.alias("mean_epoch_s"))
 
 
 def hot_items_per_category(behavior: DataFrame, window: Sliding = ITEM_WINDOW, top: int = TOP_ITEMS) -> DataFrame:
@@ -79,8 +88,8 @@ def hot_items_per_category(behavior: DataFrame, window: Sliding = ITEM_WINDOW, t
 
 def hot_items_by_unique_viewers(behavior: DataFrame, window: Sliding = ITEM_WINDOW, top: int = TOP_ITEMS) -> DataFrame:
     """Rank items by their exact number of distinct viewers, which reloading cannot push up."""
-    spans = distinct_spans(item_views(behavior, "user_id"), ["item_id"], "user_id", "epoch_s", window)
-    return sliding_top_n(spans, "item_id", window, top).withColumnRenamed("cnt", "viewers")
+    spans = to_spans(item_views(behavior, "user_id"), ["item_id", "user_id"], "epoch_s", window)
+    return sliding_top_n(spans, "item_id", window, top, distinct="user_id").withColumnRenamed("cnt", "viewers")
 
 
 def hot_item_streaks(behavior: DataFrame, window: Sliding = ITEM_WINDOW, top: int = TOP_ITEMS) -> DataFrame:

@@ -76,7 +76,8 @@ def compare_detectors(logins: DataFrame, duration: int = FAILURE_DURATION) -> Da
 def spray_addresses(logins: DataFrame, window: Sliding = SPRAY_WINDOW, min_users: int = 10) -> DataFrame:
     """Find addresses that fail on at least ``min_users`` accounts in one window, which per-user rules miss."""
     failures = logins.where(is_failure() & present("user_id", "epoch_s") & filled("ip"))
-    users = distinct_spans(failures, ["ip"], "user_id", "epoch_s", window).withColumn("fail_cnt", F.lit(0))
+    visits = to_spans(failures, ["ip", "user_id"], "epoch_s", window, cnt=F.lit(1), fail_cnt=F.lit(0))
+    users = distinct_spans(visits, ["ip"], "user_id", window)
     rows = to_spans(failures, ["ip"], "epoch_s", window, cnt=F.lit(0), fail_cnt=F.lit(1))
     return (
         sum_spans(users.unionByName(rows), ["ip"], window)

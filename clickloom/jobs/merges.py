@@ -14,8 +14,8 @@ from clickloom.analyses.ads import CAP_KEYS, CLICK_CAP, cap_offences
 from clickloom.analyses.items import BEHAVIORS, item_daily_counts
 from clickloom.analyses.orders import is_create, is_pay, order_events
 from clickloom.functions.times import floor_div
+from clickloom.operators.skew import even_cuts
 from clickloom.sinks.versioned import VersionedTable
-from clickloom.streaming.replay import even_cuts
 from clickloom.workspace import materialize
 
 # Orders with neighbouring ids share a bucket. Ids rise over time, so an increment rewrites only a few buckets.

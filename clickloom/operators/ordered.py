@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.operators.skew import cut_into_pieces, key_hash
+from clickloom.operators.skew import cut_into_pieces
 
 
 @dataclass(frozen=True)
@@ -72,22 +72,18 @@ def _scan(
     if pieces is None:
         return rows.withColumns(within(keys))
 
-    earlier_pieces = passed(["_key"], ["_piece"])
+    earlier_pieces = passed(["_hot_key"], ["_piece"])
+    far = (each.aggregate(F.col(name)).over(earlier_pieces).alias(name) for name, each in summaries.items())
     handed_on = (
-        pieces.where(F.col("_piece").isNotNull())
+        pieces.where(F.col("_hot_key").isNotNull())
         .groupBy("_piece")
-        .agg(F.max(key_hash(keys)).alias("_key"), *(of_piece(each).alias(name) for name, each in summaries.items()))
-        .select(
-            "_piece",
-            F.struct(
-                *(each.aggregate(F.col(name)).over(earlier_pieces).alias(name) for name, each in summaries.items())
-            ).alias("_far"),
-        )
+        .agg(F.max("_hot_key").alias("_hot_key"), *(of_piece(each).alias(name) for name, each in summaries.items()))
+        .select("_piece", F.struct(*far).alias("_far"))
     )
     # One row per piece: the broadcast is bounded by the sample size, however large the input is.
     return (
         pieces.withColumns(within([*keys, "_piece"]))
         .join(F.broadcast(handed_on), "_piece", "left")
         .withColumns({name: each.combine(F.col(name), F.col("_far")[name]) for name, each in summaries.items()})
-        .drop("_piece", "_far")
+        .drop("_hot_key", "_piece", "_far")
     )

@@ -1,13 +1,22 @@
 """Top-N rankings and their text reports."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.messages import REPORT_FOOTER, REPORT_HEADER, REPORT_LINE
-from clickloom.functions.times import Sliding, utc_text
-from clickloom.operators.windows import cut_at_blocks, merge_spans, per_window, stretches
+from clickloom.functions.times import Sliding, floor_to, utc_text
+from clickloom.operators.skew import one_task_rows
+from clickloom.operators.windows import distinct_spans, sum_spans
+from clickloom.workspace import cached, materialize
+
+# Ruling keys out takes an extra pass, which pays once the rows to rank would keep this many tasks busy.
+PRUNING_PAYS_OFF = 100
+
+# Contenders are broadcast as two numbers each. Beyond this many, all keys are ranked instead.
+MAX_CONTENDERS = 5_000_000
 
 
 def top_n(rows: DataFrame, groups: Sequence[str], score: Column | str, key: str, n: int) -> DataFrame:
@@ -24,29 +33,54 @@ def top_n(rows: DataFrame, groups: Sequence[str], score: Column | str, key: str,
     )
 
 
-def sliding_top_n(spans: DataFrame, key: str, window: Sliding, n: int) -> DataFrame:
+def sliding_top_n(spans: DataFrame, key: str, window: Sliding, n: int, distinct: str | None = None) -> DataFrame:
     """Rank keys by their total ``cnt`` in each window: ``window_end``, ``row_num``, the key and ``cnt``.
 
-    Most keys never come near the top, and are ruled out before they are expanded to one row per window.
-    Neighbouring windows share half of their events. If ``n`` keys reach some count on those shared events
-    alone, no key below that count can rank in any of these windows.
+    With ``distinct``, the spans are single events, and the distinct values of that column are counted instead.
     """
-    merged = merge_spans(spans, [key])
-    length = window.slide * max(1, window.overlap // 2)
-    shared = (
-        cut_at_blocks(merged, length, window)
-        .where(F.col("last_end") - F.col("first_end") == length - window.slide)
-        .groupBy("block", key)
-        .agg(F.sum("cnt").alias("bar"))
-    )
-    bars = top_n(shared, ["block"], "bar", key, n).where(F.col("row_num") == n).select("block", "bar")
-    contenders = (
-        cut_at_blocks(stretches(merged, [key], window), length, window)
-        .join(bars, "block", "left")
-        .where(F.col("cnt") >= F.coalesce("bar", F.lit(0)))
-        .drop("block", "bar")
+    if spans.count() * window.overlap > PRUNING_PAYS_OFF * one_task_rows(spans.sparkSession):
+        spans = _contenders(spans, key, window, n, distinct)
+    if distinct:
+        spans = distinct_spans(spans, [key], distinct, window)
+    return top_n(sum_spans(spans, [key], window), ["window_end"], "cnt", key, n)
+
+
+def _contenders(spans: DataFrame, key: str, window: Sliding, n: int, distinct: str | None) -> DataFrame:
+    """Leave out spans that provably cannot change the ranking, which is nearly all of a long tail.
+
+    Windows are grouped into blocks half a window long. A span reaches from the block it starts in to at most
+    two blocks later, and usually covers the middle one whole. If ``n`` keys reach some count with such spans,
+    that count is a bar for every window of the middle block. To meet a bar, a key needs a third of it from one of
+    the three blocks whose spans reach there.
+    """
+    length = window.slide * math.ceil(window.overlap / 2)
+    block, covers_next = F.col("block"), F.col("last_end") + window.slide >= F.col("block") + 2 * length
+
+    def amount(counted: Column) -> Column:
+        return F.count_if(counted) if distinct else F.sum(F.when(counted, F.col("cnt")).otherwise(0))
+
+    def blocks_around(reach: int) -> Column:
+        return F.explode(F.sequence(block - reach * length, block + reach * length, F.lit(length))).alias("block")
+
+    placed = spans.withColumn("block", floor_to("first_end", length))
+    parts = placed.select(key, "block", covers_next.alias("whole"), distinct or "cnt")
+    totals = (parts.distinct() if distinct else parts).groupBy("block", key).agg(
+        amount(F.lit(True)).alias("total"), amount(F.col("whole")).alias("bar")
     )
-    return top_n(per_window(contenders, window), ["window_end"], "cnt", key, n)
+    with cached(totals):
+        bars = (
+            top_n(totals, ["block"], "bar", key, n)
+            .where(F.col("row_num") == n)
+            .select(blocks_around(1), "bar")
+            .groupBy("block")
+            .agg(F.when(F.count("*") == 3, F.min("bar")).alias("lowest_bar"))
+        )
+        strong = totals.join(bars, "block", "left").where(3 * F.col("total") >= F.coalesce("lowest_bar", F.lit(0)))
+        needed = materialize(strong.select(F.xxhash64(key).alias("hash"), blocks_around(2)).distinct(), "contenders")
+    if needed.count() > MAX_CONTENDERS:
+        return spans
+    hashed = placed.withColumn("hash", F.xxhash64(key))
+    return hashed.join(F.broadcast(needed), ["hash", "block"], "left_semi").select(*spans.columns)
 
 
 def ranking_reports(ranking: DataFrame, key: str, caption: str) -> DataFrame:

@@ -5,19 +5,23 @@ whatever it holds.
 """
 
 import json
+from collections import Counter
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from clickloom.workspace import shuffle_partitions
 
-SPLIT_ABOVE_ROWS = "spark.clickloom.splitAboveRows"
-DEFAULT_SPLIT_ABOVE_ROWS = 200_000
+ONE_TASK_ROWS = "spark.clickloom.oneTaskRows"
+DEFAULT_ONE_TASK_ROWS = 200_000
 
+# A sample has SAMPLES_PER_PIECE rows per piece, so about 400,000 at the very most, however large the input.
 PIECES_PER_TASK = 4
-MAX_PIECES = 50_000
+MAX_PIECES = 20_000
 SAMPLES_PER_PIECE = 20
 
 
@@ -31,8 +35,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None)
     sample = _sample(rows, keys, row_count)
     if sample is None:
         return []
-    sizes = sample.groupBy(key_hash(keys).alias("key")).count()
-    return [row.key for row in sizes.where(F.col("count") >= SAMPLES_PER_PIECE).collect()]
+    sizes = Counter(row[0] for row in sample.select(key_hash(keys)).collect())
+    return [key for key, size in sizes.items() if size >= SAMPLES_PER_PIECE]
 
 
 def salted_join(
@@ -55,49 +59,54 @@ def salted_join(
 def cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Cut each hot key's rows, taken in ``order``, into consecutive pieces of about equal size.
 
-    Adds ``_piece``, which rises with ``order`` and is null for keys left whole; no two keys share a piece.
-    Returns None if no key is hot. The cuts follow the rows rather than the clock, so they also divide a
-    flood that falls into a single second.
+    Adds the key's hash as ``_hot_key``, and a ``_piece`` that rises with ``order`` and that no two keys share.
+    Both are null for keys left whole. Returns None if no key is hot. The cuts follow the rows rather than the
+    clock, so they also divide a flood that falls into a single second.
     """
     sample = _sample(rows, keys)
     if sample is None:
         return None
-    place = F.struct(key_hash(keys).alias("_key"), *order)
-    in_order = Window.partitionBy("place._key").orderBy("place")
-    sampled_cuts = (
-        sample.groupBy(place.alias("place"))
-        .count()
-        .withColumn("seen", F.sum("count").over(in_order))
-        .where(F.col("seen") % SAMPLES_PER_PIECE < F.col("count"))
-    )
-    cuts = [tuple(row.place) for row in sampled_cuts.collect()]
+    sample = sample.select(key_hash(keys).alias("_hot_key"), *order)
+    cuts = set()
+    for key, places in groupby(sorted(map(tuple, sample.collect())), key=itemgetter(0)):
+        for place in list(places)[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE]:
+            # A cut without order values sorts before all rows of its key, and so opens the key's first piece.
+            cuts |= {(key,), place}
     if not cuts:
         return None
-
-    # A cut without order values sorts before all rows of its key, and so opens the key's first piece.
     hot = {cut[0] for cut in cuts}
-    cuts = sorted(cuts + [(key,) for key in hot])
-    as_json = json.dumps([dict(zip(["_key", *order], cut)) for cut in cuts])
-    sorted_cuts = F.from_json(F.lit(as_json), ArrayType(sampled_cuts.schema["place"].dataType))
+    as_json = json.dumps([dict(zip(sample.columns, cut)) for cut in sorted(cuts)])
+    sorted_cuts = F.from_json(F.lit(as_json), ArrayType(sample.schema))
+
+    # A row's piece is the number of cuts at or before it, found bit by bit with a binary search.
+    piece, place = F.col("_piece"), F.col("_place")
+    rows = rows.withColumn("_hot_key", F.when(key_hash(keys).isin(hot), key_hash(keys))).withColumns(
+        {"_place": F.struct("_hot_key", *order), "_piece": F.when(F.col("_hot_key").isNotNull(), 0)}
+    )
+    for bit in (1 << shift for shift in reversed(range(len(cuts).bit_length()))):
+        is_past_cut = F.get(sorted_cuts, piece.bitwiseOR(bit - 1)) <= place
+        rows = rows.withColumn("_piece", F.when(is_past_cut, piece.bitwiseOR(bit)).otherwise(piece))
+    return rows.drop("_place")
+
 
-    # A row's piece is the number of cuts at or before it, found by binary search in generated code.
-    piece = F.col("_piece")
-    rows = rows.withColumn("_piece", F.when(key_hash(keys).isin(hot), 0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = piece + (1 << bit)
-        rows = rows.withColumn("_piece", F.when(F.get(sorted_cuts, further - 1) <= place, further).otherwise(piece))
-    return rows
+def even_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
+    """Return the ascending values of an integer column that cut the rows into about equal ``parts``."""
+    if parts == 1:
+        return []
+    quantiles = F.percentile_approx(column, [part / parts for part in range(1, parts)], accuracy=20 * parts)
+    return sorted(set(rows.agg(quantiles).first()[0] or []))
+
+
+def one_task_rows(spark: SparkSession) -> int:
+    """The number of rows that one task handles faster than any plan for sharing them out."""
+    return int(spark.conf.get(ONE_TASK_ROWS, str(DEFAULT_ONE_TASK_ROWS)))
 
 
 def _sample(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame | None:
     """Draw a few rows for each piece that the input would fill, or None if keyed input is too small to matter."""
     spark = rows.sparkSession
     row_count = rows.count() if row_count is None else row_count
-    if row_count <= (_split_above(spark) if keys else 0):
+    if row_count <= (one_task_rows(spark) if keys else 0):
         return None
     pieces = min(PIECES_PER_TASK * shuffle_partitions(spark), MAX_PIECES)
     return rows.sample(min(1.0, pieces * SAMPLES_PER_PIECE / row_count), seed=0)
-
-
-def _split_above(spark: SparkSession) -> int:
-    return int(spark.conf.get(SPLIT_ABOVE_ROWS, str(DEFAULT_SPLIT_ABOVE_ROWS)))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import Sliding, floor_to
+from clickloom.workspace import shuffle_partitions
 
 # A running sum covers this many windows, or one window length if that is more, so that a key's history is
 # spread over many tasks.
@@ -36,13 +37,18 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spans.groupBy(*keys, "first_end", "last_end").agg(*sums)
 
 
-def stretches(merged_spans: DataFrame, keys: Sequence[str], window: Sliding) -> DataFrame:
+def _stretches(merged_spans: DataFrame, keys: Sequence[str], window: Sliding) -> DataFrame:
     """Turn overlapping spans into disjoint ones that hold the totals. Uncovered windows are left out."""
     values = _values(merged_spans, keys)
     length = window.slide * max(window.overlap, WINDOWS_PER_BLOCK)
     start = F.struct(F.col("first_end").alias("edge"), F.lit(1).alias("sign"))
     stop = F.struct((F.col("last_end") + window.slide).alias("edge"), F.lit(-1).alias("sign"))
-    edges = cut_at_blocks(merged_spans, length, window).select(*keys, "block", *values, F.inline(F.array(start, stop)))
+    # Adaptive execution would size these tasks by their input, which can be a tiny fraction of their output.
+    edges = (
+        _cut_at_blocks(merged_spans, length, window)
+        .repartition(shuffle_partitions(merged_spans.sparkSession), *keys, "block")
+        .select(*keys, "block", *values, F.inline(F.array(start, stop)))
+    )
 
     in_order = Window.partitionBy(*keys, "block").orderBy("edge")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -59,7 +65,7 @@ def stretches(merged_spans: DataFrame, keys: Sequence[str], window: Sliding) ->
     )
 
 
-def cut_at_blocks(spans: DataFrame, length: int, window: Sliding) -> DataFrame:
+def _cut_at_blocks(spans: DataFrame, length: int, window: Sliding) -> DataFrame:
     """Cut spans at every multiple of ``length`` seconds; ``block`` is the multiple that a part starts from."""
     blocks = F.sequence(floor_to("first_end", length), floor_to("last_end", length), F.lit(length))
     return spans.withColumn("block", F.explode(blocks)).withColumns(
@@ -70,7 +76,7 @@ def cut_at_blocks(spans: DataFrame, length: int, window: Sliding) -> DataFrame:
     )
 
 
-def per_window(spans: DataFrame, window: Sliding) -> DataFrame:
+def _per_window(spans: DataFrame, window: Sliding) -> DataFrame:
     """Expand spans into one row for each ``window_end`` they cover."""
     ends = F.explode(F.sequence("first_end", "last_end", F.lit(window.slide)))
     return spans.select(ends.alias("window_end"), *_values(spans, []))
@@ -78,7 +84,7 @@ def per_window(spans: DataFrame, window: Sliding) -> DataFrame:
 
 def sum_spans(spans: DataFrame, keys: Sequence[str], window: Sliding) -> DataFrame:
     """Return ``window_end``, the keys and the total of each value, for every window that a span covers."""
-    return per_window(stretches(merge_spans(spans, keys), keys, window), window)
+    return _per_window(_stretches(merge_spans(spans, keys), keys, window), window)
 
 
 def sliding_counts(events: DataFrame, keys: Sequence[str], seconds: Column | str, window: Sliding) -> DataFrame:
@@ -86,16 +92,13 @@ def sliding_counts(events: DataFrame, keys: Sequence[str], seconds: Column | str
     return sum_spans(to_spans(events, keys, seconds, window), keys, window)
 
 
-def distinct_spans(
-    events: DataFrame, keys: Sequence[str], member: str, seconds: Column | str, window: Sliding
-) -> DataFrame:
-    """Return spans whose ``cnt`` adds up to the exact number of distinct ``member`` values per window.
+def distinct_spans(spans: DataFrame, keys: Sequence[str], member: str, window: Sliding) -> DataFrame:
+    """Trim the spans of single events so that ``cnt`` adds up to the distinct ``member`` values per window.
 
     Each visit of a member covers only the windows that the member's previous visit does not reach.
     """
-    visits = to_spans(events, [*keys, member], seconds, window).distinct()
     reached = F.lag("last_end").over(Window.partitionBy(*keys, member).orderBy("last_end"))
-    return visits.withColumn("first_end", F.greatest("first_end", reached + window.slide)).drop(member)
+    return spans.distinct().withColumn("first_end", F.greatest("first_end", reached + window.slide)).drop(member)
 
 
 def sliding_aggregate(
@@ -117,7 +120,7 @@ def sliding_aggregate(
         .withColumn("last_end", F.col("first_end") + (window.size - window.slide))
     )
     merged = (merge(name).alias(name) for name, (_, merge) in aggregates.items())
-    return per_window(slides, window).groupBy("window_end", *keys).agg(*merged)
+    return _per_window(slides, window).groupBy("window_end", *keys).agg(*merged)
 
 
 def trailing_counts(events: DataFrame, keys: Sequence[str], time: str, length: int) -> DataFrame:

@@ -14,7 +14,7 @@ from clickloom.sinks.outputs import read_output
 from clickloom.sources.records import accepted, parse_feed, rejected
 from clickloom.sources.schemas import LINES
 from clickloom.sources.streams import Source
-from clickloom.workspace import cached, run_together, session_settings
+from clickloom.workspace import cached, run_together, session_settings, shuffle_partitions
 
 # Event times are held between 1970, where Spark's watermark starts, and this second in 2255, as pandas requires.
 LAST_SECOND = 9_000_000_000
@@ -163,9 +163,7 @@ class Job:
     def _settle_layout(self, rules: dict) -> int:
         """Record the rules and the number of state partitions on the first run, and hold later runs to them."""
         path = self.progress_path("job.json")
-        partitions = self.spark.conf.get("spark.sql.shuffle.partitions", None)
-        layout = {"partitions": int(partitions or self.spark.sparkContext.defaultParallelism), "rules": rules}
-        wanted = json.dumps(layout, default=asdict)
+        wanted = json.dumps({"partitions": shuffle_partitions(self.spark), "rules": rules}, default=asdict)
         if not files.exists(self.spark, path):
             files.make_folder(self.spark, self._end_signal)
             files.write_text(self.spark, path, wanted)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import floor_to
 
+WITHINS_PER_SLICE = 8
+
 
 def match_within(left: DataFrame, right: DataFrame, key: str, within: int) -> DataFrame:
     """Full outer join of two watermarked streams on ``key``, for rows under ``within`` seconds apart.
@@ -12,38 +14,33 @@ def match_within(left: DataFrame, right: DataFrame, key: str, within: int) -> Da
     Returns the key and the structs ``left`` and ``right``. An unmatched row comes out, with a null partner,
     once its time has run out.
 
-    A slice of time is part of the join key, so that a hot key neither fills one task nor is compared with
-    rows far away in time. Partners are then offered to two slices, and their spare copies must not count as
-    unmatched. Hence the rows of both sides look for partners in one left join.
+    A slice of time is part of the join key, so that a hot key neither fills one task nor is compared with rows
+    far away in time. Rows near a border are copied to the neighbouring slice, where they serve only as partners.
     """
-    length = 2 * within
+    length = WITHINS_PER_SLICE * within
+    time, limit = F.col("epoch_s"), F.expr(f"INTERVAL {within} SECONDS")
 
-    def as_side(rows: DataFrame, side: str) -> DataFrame:
+    def sliced(rows: DataFrame, side: str) -> DataFrame:
+        slices = F.sequence(floor_to(time - (within - 1), length), floor_to(time + (within - 1), length), F.lit(length))
         row = F.struct(*(name for name in rows.columns if name not in (key, "event_time")))
-        return rows.select(key, "epoch_s", "event_time", F.lit(side == "left").alias("is_left"), row.alias(side))
-
-    rows = as_side(left, "left").unionByName(as_side(right, "right"), allowMissingColumns=True)
-    seekers = rows.withColumn("slice", floor_to("epoch_s", length))
-    reachable = F.array(floor_to(F.col("epoch_s") - within, length), floor_to(F.col("epoch_s") + within, length))
-    partners = rows.select(
-        F.col(key).alias("partner_key"),
-        F.col("epoch_s").alias("partner_s"),
-        F.col("event_time").alias("partner_time"),
-        (~F.col("is_left")).alias("suits_left"),
-        F.col("right").alias("partner"),
-        F.explode(reachable).alias("partner_slice"),
-    )
-    limit = F.expr(f"INTERVAL {within} SECONDS")
-    suits = (
-        (F.col(key) == F.col("partner_key"))
-        & (F.col("slice") == F.col("partner_slice"))
-        & (F.col("is_left") == F.col("suits_left"))
-        & (F.abs(F.col("epoch_s") - F.col("partner_s")) < within)
-        & (F.col("partner_time") > F.col("event_time") - limit)
-        & (F.col("partner_time") < F.col("event_time") + limit)
+        return rows.select(
+            F.col(key).alias(f"{side}_key"),
+            F.explode(slices).alias(f"{side}_slice"),
+            F.col("event_time").alias(f"{side}_time"),
+            row.alias(side),
+        )
+
+    close = (
+        (F.col("left_key") == F.col("right_key"))
+        & (F.col("left_slice") == F.col("right_slice"))
+        & (F.abs(F.col("left.epoch_s") - F.col("right.epoch_s")) < within)
+        & (F.col("right_time") > F.col("left_time") - limit)
+        & (F.col("right_time") < F.col("left_time") + limit)
     )
+    own_slice = floor_to(F.coalesce("left.epoch_s", "right.epoch_s"), length)
     return (
-        seekers.join(partners, suits, "left")
-        .where(F.col("is_left") | F.col("partner_key").isNull())
-        .select(key, "left", F.coalesce("right", "partner").alias("right"))
+        sliced(left, "left")
+        .join(sliced(right, "right"), close, "full")
+        .where(F.coalesce("left_slice", "right_slice") == own_slice)
+        .select(F.coalesce("left_key", "right_key").alias(key), "left", "right")
     )

@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import as_column
+from clickloom.operators.skew import even_cuts
 from clickloom.sinks import files
 from clickloom.sources.streams import ParquetFiles, Source, TextFiles
 from clickloom.streaming.job import Job
-from clickloom.workspace import new_folder, run_together, shuffle_partitions
+from clickloom.workspace import new_folder, run_together, session_settings, shuffle_partitions
 
-ROWS_PER_TASK = 1_000_000
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 1_000_000
+SAMPLES_PER_BATCH = 200
 MAX_BATCHES = 10_000
 
 
@@ -36,12 +39,14 @@ class Archive:
 
     def split(self, cuts: list[int], folder: str) -> None:
         """Write the rows between each two ``cuts`` to their own ``batch=<n>`` in ``folder``."""
-        batch = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < as_column(self.position)))
+        earlier_cuts = F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < F.col("batch"))
+        # The generator keeps the position in compiled code, where the optimizer would paste it into the lambda.
+        placed = self.rows.withColumn("batch", F.explode(F.array(self.position)))
+        batched = placed.withColumn("batch", F.size(earlier_cuts))
         if self.as_text:
-            lines = self.rows.select(F.concat_ws(",", "seq", "line"), batch.alias("batch"))
-            lines.write.partitionBy("batch").text(folder)
+            batched.select(F.concat_ws(",", "seq", "line"), "batch").write.partitionBy("batch").text(folder)
         else:
-            self.rows.withColumn("batch", batch).write.partitionBy("batch").parquet(folder)
+            batched.write.partitionBy("batch").parquet(folder)
 
 
 def replay(build_job: Callable[..., Job], *archives: Archive, output: str | None = None, batches: int = 2, **rules) -> Job:
@@ -53,7 +58,11 @@ def replay(build_job: Callable[..., Job], *archives: Archive, output: str | None
     spark = archives[0].rows.sparkSession
     folder = new_folder(spark, "replay")
     places = [f"{folder}/input-{number}" for number in range(len(archives))]
-    cuts = _batch_cuts(archives, batches)
+    row_count = reduce(DataFrame.union, (archive.rows.select(F.lit(1)) for archive in archives)).count()
+    # Every state partition costs time in every batch and none is ever coalesced, so a small archive gets few.
+    partitions = min(shuffle_partitions(spark), 2 + row_count // MIN_ROWS_PER_TASK)
+    batches = min(max(batches, math.ceil(row_count / (partitions * MAX_ROWS_PER_TASK))), MAX_BATCHES)
+    cuts = _batch_cuts(archives, row_count, batches)
     run_together(spark, lambda pair: pair[0].split(cuts, f"{pair[1]}/pending"), zip(archives, places))
     for place in places:
         files.make_folder(spark, f"{place}/delivered")
@@ -64,7 +73,8 @@ def replay(build_job: Callable[..., Job], *archives: Archive, output: str | None
                 files.publish(spark, f"{place}/pending/batch={batch}", f"{place}/delivered/{batch}")
 
     sources = (archive.source(f"{place}/delivered") for archive, place in zip(archives, places))
-    job = build_job(spark, *sources, output or f"{folder}/output", **rules)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        job = build_job(spark, *sources, output or f"{folder}/output", **rules)
     for batch in range(len(cuts)):
         deliver(batch)
         job.catch_up(close_windows=False)
@@ -73,15 +83,7 @@ def replay(build_job: Callable[..., Job], *archives: Archive, output: str | None
     return job
 
 
-def _batch_cuts(archives: tuple[Archive, ...], at_least: int) -> list[int]:
-    places = reduce(DataFrame.union, (each.rows.select(as_column(each.position).alias("position")) for each in archives))
-    batch_rows = ROWS_PER_TASK * shuffle_partitions(places.sparkSession)
-    return even_cuts(places, "position", min(max(at_least, math.ceil(places.count() / batch_rows)), MAX_BATCHES))
-
-
-def even_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
-    """Return the ascending values of an integer column that cut the rows into about equal ``parts``."""
-    if parts == 1:
-        return []
-    quantiles = F.percentile_approx(column, [part / parts for part in range(1, parts)], accuracy=20 * parts)
-    return sorted(set(rows.agg(quantiles).first()[0] or []))
+def _batch_cuts(archives: tuple[Archive, ...], row_count: int, batches: int) -> list[int]:
+    fraction = min(1.0, SAMPLES_PER_BATCH * batches / max(row_count, 1))
+    samples = (each.rows.sample(fraction, seed=0).select(as_column(each.position).alias("position")) for each in archives)
+    return even_cuts(reduce(DataFrame.union, samples), "position", batches)

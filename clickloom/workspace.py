@@ -69,8 +69,8 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Return the number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Return the number of tasks to spread a shuffle over: the session's setting, or else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
