@@ -51,12 +51,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def parse_source(text: str, batch_limit: int | None = None) -> Source:
     """Turn the command line's notation for a source into one."""
     kind, _, place = text.partition(":")
+    limit = {"batch_limit": batch_limit} if batch_limit else {}
     if kind in ("text", "numbered") and place:
-        return TextFiles(place, numbered=kind == "numbered", batch_limit=batch_limit)
+        return TextFiles(place, numbered=kind == "numbered", **limit)
     if kind == "parquet" and place:
-        return ParquetFiles(place, batch_limit)
+        return ParquetFiles(place, **limit)
     if kind == "kafka" and "/" in place:
-        return KafkaTopic(*place.rsplit("/", 1), batch_limit=batch_limit)
+        return KafkaTopic(*place.rsplit("/", 1), **limit)
     raise SystemExit(f"cannot read {text!r}: a source is {SOURCE_FORMS}")
 
 
@@ -92,7 +93,7 @@ def _add_job_options(parser: argparse.ArgumentParser, build: Callable[..., Job])
     for name, parameter in _job_parameters(build).items():
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         if default is parameter.empty:
-            parser.add_argument(flag, required=True, help=SOURCE_FORMS if parameter.annotation == Source else "a folder")
+            parser.add_argument(flag, required=True, help="a folder" if name == "output" else SOURCE_FORMS)
         elif isinstance(default, Sliding):
             parser.add_argument(flag, type=int, default=default.size, help="default: %(default)s")
             parser.add_argument("--slide", type=int, default=default.slide, help="default: %(default)s")

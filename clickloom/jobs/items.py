@@ -14,9 +14,9 @@ from clickloom.sinks.versioned import VersionedTable
 from clickloom.sources.records import accepted, parse_messages, rejected
 from clickloom.sources.schemas import TABLES
 from clickloom.sources.streams import Source
-from clickloom.streaming.dedup import drop_resent
+from clickloom.streaming.dedup import drop_nearby_copies, drop_resent
 from clickloom.streaming.job import Job
-from clickloom.streaming.windows import spark_window, window_end
+from clickloom.streaming.windows import on_window_clock, spark_window, window_end
 from clickloom.workspace import cached
 
 ITEM_RANKING = "window_end bigint, row_num bigint, item_id bigint, cnt bigint"
@@ -39,8 +39,8 @@ def hot_items_job(
     job.append("rejected", drop_resent(rejected(messages), MESSAGE_ID, REDELIVERY_HORIZON))
 
     # A redelivered message has its original's event time, so it is either remembered or already late.
-    views = item_views(accepted(messages)).select(*MESSAGE_ID, "item_id", "epoch_s")
-    once = job.watermarked(views, "epoch_s", disorder).dropDuplicates([*MESSAGE_ID, "event_time"])
+    views = drop_nearby_copies(item_views(accepted(messages)).select(*MESSAGE_ID, "item_id", "epoch_s"))
+    once = on_window_clock(job, views, "epoch_s", disorder).dropDuplicates([*MESSAGE_ID, "event_time"])
 
     def rank(counts: DataFrame) -> DataFrame:
         return top_n(counts, ["window_end"], "cnt", "item_id", top)
@@ -64,7 +64,8 @@ def hot_items_changelog_job(
     """
     job = Job(spark, output, window=window, top=top, disorder=disorder)
     views = item_views(job.feed(source, "behavior")).select("item_id", "epoch_s")
-    _view_counts(job.watermarked(views, "epoch_s", disorder), window).createOrReplaceTempView("live_item_view_counts")
+    counts = _view_counts(on_window_clock(job, views, "epoch_s", disorder), window)
+    counts.createOrReplaceTempView("live_item_view_counts")
     published = VersionedTable(spark, job.progress_path("open_rankings"), ITEM_RANKING, keep_history=False)
 
     def publish_changes(updated: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,7 @@ from clickloom.sinks.outputs import append_batch
 from clickloom.sources.schemas import TABLES
 from clickloom.sources.streams import Source
 from clickloom.streaming.job import Job
-from clickloom.streaming.windows import closed_spans, spark_window, window_end
+from clickloom.streaming.windows import closed_spans, on_window_clock, spark_window, window_end
 
 REACH_WINDOW = Sliding(size=DAY, slide=HOUR)
 
@@ -29,7 +29,8 @@ def channel_counts_job(
     def publish(spans: DataFrame, batch_id: int) -> None:
         append_batch(activity_counts(spans, window), job.path("counts"), batch_id)
 
-    job.each_batch("counts", closed_spans(job, events, ACTIVITY_KEYS, to_seconds("epoch_ms"), window, disorder), publish)
+    closed = closed_spans(job, events, ACTIVITY_KEYS, to_seconds("epoch_ms"), window, disorder)
+    job.each_batch("counts", closed, publish)
     job.declare("counts", "window_start bigint, window_end bigint, channel string, behavior string, cnt bigint")
     return job
 
@@ -45,7 +46,7 @@ def channel_reach_job(
     events = channel_activity(job.stream(source, TABLES["marketing_events"])).where(present("user_id"))
     # Each event updates the sketch of its slide only; the windows are merged from those.
     reach = (
-        job.watermarked(events, to_seconds("epoch_ms"), disorder)
+        on_window_clock(job, events, to_seconds("epoch_ms"), disorder)
         .groupBy(spark_window("event_time", Sliding(window.slide, window.slide)), "channel")
         .agg(F.count("*").alias("cnt"), distinct_sketch("user_id").alias("audience"))
         .groupBy(spark_window("window", window), "channel")

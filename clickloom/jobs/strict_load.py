@@ -45,7 +45,8 @@ def load_sound_files(lines: DataFrame, output: str) -> DataFrame:
 
     stored = reduce(DataFrame.union, run_together(spark, load, FEEDS))
     loaded = stored.groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
-    return append_batch(verdicts.join(loaded, "file_name", "left").fillna(0, ["loaded_rows"]), f"{output}/load_log", run)
+    entries = verdicts.join(loaded, "file_name", "left").fillna(0, ["loaded_rows"])
+    return append_batch(entries, f"{output}/load_log", run)
 
 
 def read_load_log(spark: SparkSession, output: str) -> DataFrame:

@@ -11,6 +11,7 @@ from clickloom.sources.streams import Source
 from clickloom.streaming.dedup import drop_resent
 from clickloom.streaming.job import Job
 from clickloom.streaming.sequences import followed_within
+from clickloom.streaming.windows import on_window_clock
 
 
 def behavior_dedup_job(spark: SparkSession, source: Source, output: str, horizon: int = DAY) -> Job:
@@ -32,7 +33,7 @@ def sessions_job(spark: SparkSession, source: Source, output: str, gap: int = 30
     job = Job(spark, output, gap=gap)
     events = job.stream(source, TABLES["behavior_log"]).where(present("user_id", "epoch_s"))
     sessions = (
-        job.watermarked(events, "epoch_s", disorder)
+        on_window_clock(job, events, "epoch_s", disorder)
         .groupBy("user_id", F.session_window("event_time", f"{gap} seconds"))
         .agg(
             F.min("epoch_s").alias("first_time"),

@@ -21,7 +21,8 @@ def category_view_forecast(behavior: DataFrame, cutoff: int, output: str, histor
     """
     hour, views = F.col("hour"), F.col("views")
     hourly = materialize(
-        behavior.where((F.col("behavior") == "pv") & present("category_id") & (F.col("epoch_s") < cutoff + HOURS * HOUR))
+        behavior.where((F.col("behavior") == "pv") & present("category_id"))
+        .where(F.col("epoch_s") < cutoff + HOURS * HOUR)
         .groupBy("category_id", floor_div(F.col("epoch_s") - cutoff, HOUR).alias("hour"))
         .agg(F.count("*").alias("views")),
         "hourly-views",
@@ -33,7 +34,8 @@ def category_view_forecast(behavior: DataFrame, cutoff: int, output: str, histor
     # The squared error is expanded into sums, so that hours without a view need no rows.
     seen = F.when(recent, views).otherwise(0).cast("double")
     level = F.sum(seen) / days
-    squared_error = F.sum(seen * seen) - 2 * level * F.sum(seen * share) + level * level * days * sum(s * s for s in shares)
+    squared_shares = days * sum(each * each for each in shares)
+    squared_error = F.sum(seen * seen) - 2 * level * F.sum(seen * share) + level * level * squared_shares
     categories = (
         hourly.where(hour < 0)
         .groupBy("category_id")

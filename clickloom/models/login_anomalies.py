@@ -21,42 +21,49 @@ LEAST_LIKELY = 1e-6
 
 
 def learn_profiles(logins: DataFrame, path: str) -> None:
-    """Save how often each account used each of its ``addresses``, and the totals of all ``accounts``."""
+    """Save each account's use of its ``addresses``, the totals of all ``accounts``, and address ``sharing``."""
     counts = {"logins": F.lit(True), "failures": is_failure()} | {name: _band() == n for n, name in enumerate(BANDS)}
     by_address = _attempts(logins).groupBy("user_id", "address")
     addresses = write_table(by_address.agg(*(F.count_if(c).alias(n) for n, c in counts.items())), f"{path}/addresses")
     accounts = addresses.groupBy("user_id").agg(F.count("*").alias("addresses"), *(F.sum(n).alias(n) for n in counts))
     write_table(accounts, f"{path}/accounts")
+    write_table(addresses.groupBy("address").agg(F.count("*").alias("sharers")), f"{path}/sharing")
 
 
 def score_logins(logins: DataFrame, path: str) -> DataFrame:
     """Score each login attempt against the saved profiles.
 
-    ``score`` adds up the surprise, in bits, of the attempt's address, time of day and outcome. An account
-    with little or no history is judged by the average account.
+    ``score`` adds up the surprise, in bits, of the attempt's address, time of day and outcome. A short history
+    is filled up with that of the average account.
     """
-    spark = logins.sparkSession
-    accounts, addresses = spark.read.parquet(f"{path}/accounts"), spark.read.parquet(f"{path}/addresses")
-    usual = accounts.agg(*(F.avg(F.col(name) / F.col("logins")).alias(name) for name in HABITS)).fillna(0.5).first()
+    read = logins.sparkSession.read.parquet
+    accounts, addresses, sharing = (read(f"{path}/{name}") for name in ("accounts", "addresses", "sharing"))
+    mean_rates = (F.avg(F.col(name) / F.col("logins")).alias(name) for name in HABITS)
+    usual = accounts.agg(*mean_rates, F.sum("addresses").alias("links")).fillna(0, "links").fillna(0.5).first()
+
+    def known(name: str) -> Column:
+        return F.coalesce(name, F.lit(0))
 
     def rate(habit: str) -> Column:
-        own, overall = (F.coalesce(name, F.lit(0)) for name in (habit, "logins"))
-        return (own + PRIOR_LOGINS * usual[habit]) / (overall + PRIOR_LOGINS)
+        return (known(habit) + PRIOR_LOGINS * usual[habit]) / (known("logins") + PRIOR_LOGINS)
 
-    # An account's first login from each address was from a new one, which gives its rate of new addresses.
-    # A known address is never taken to be less likely than a new one.
-    new_address = rate("addresses")
+    # A new address takes an account that tries new ones, and then this one in particular: a gateway that many
+    # share is far likelier than a stranger's home. An account without any history has no address to depart from.
+    this_new_address = rate("addresses") * (known("sharers") + 1) / (usual.links + 1)
     chances = {
-        "address_surprise": F.greatest(new_address, F.col("address_logins") / F.col("logins")),
+        "address_surprise": F.when(F.col("logins").isNull(), 1).otherwise(
+            F.coalesce(F.col("address_logins") / F.col("logins"), this_new_address)
+        ),
         "hour_surprise": F.array(*map(rate, BANDS))[_band()],
         "outcome_surprise": F.when(is_failure(), rate("failures")).otherwise(1 - rate("failures")),
     }
     surprises = {name: F.log2(1 / F.greatest(chance, F.lit(LEAST_LIKELY))) for name, chance in chances.items()}
 
-    attempts = _attempts(logins)
-    known = addresses.select("user_id", "address", F.col("logins").alias("address_logins"))
-    with_address = salted_join(attempts, known, ["user_id", "address"], "left")
-    return salted_join(with_address, accounts, ["user_id"], "left", hot_keys(attempts, ["user_id"])).select(
+    attempts = scored = _attempts(logins)
+    own_addresses = addresses.select("user_id", "address", F.col("logins").alias("address_logins"))
+    for lookup, keys in ((own_addresses, ["user_id", "address"]), (accounts, ["user_id"]), (sharing, ["address"])):
+        scored = salted_join(scored, lookup, keys, "left", hot_keys(attempts, keys))
+    return scored.select(
         *logins.columns,
         F.col("address_logins").isNull().alias("new_address"),
         *(surprise.alias(name) for name, surprise in surprises.items()),

@@ -5,13 +5,15 @@ by its popularity in that category. A short history says little about taste, so
 of the whole shop.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.predicates import present
 from clickloom.operators.ordered import total, with_preceding
 from clickloom.operators.ranking import top_n
-from clickloom.operators.skew import salted_join
+from clickloom.operators.skew import hot_keys, salted_join
 from clickloom.sinks.outputs import write_report, write_table
 from clickloom.workspace import materialize
 
@@ -30,11 +32,10 @@ def item_recommendations(behavior: DataFrame, cutoff: int, output: str, count: i
     """
     spark, events = behavior.sparkSession, behavior.where(present("user_id", "item_id"))
     learn_tastes(events.where(F.col("epoch_s") < cutoff), f"{output}/model")
-    candidates = materialize(score_candidates(spark, f"{output}/model", count), "candidates")
-    personal = top_n(candidates.drop("popularity"), ["user_id"], "score", "item_id", count)
-    personal = write_table(personal, f"{output}/recommendations")
-    popular = top_n(candidates, ["user_id"], "popularity", "item_id", count)
-    write_report(spark, output, _hit_rates(events.where(F.col("epoch_s") >= cutoff), model=personal, popularity=popular))
+    seen, shelves, tastes = (spark.read.parquet(f"{output}/model/{name}") for name in ("seen", "shelves", "tastes"))
+    personal = write_table(recommend(seen, shelves, tastes, count), f"{output}/recommendations")
+    popular = recommend(seen, shelves, tastes.where(F.col("shelf") == WHOLE_SHOP), count)
+    write_report(spark, output, _hit_rates(events.where(F.col("epoch_s") >= cutoff), personal, popular))
     return personal
 
 
@@ -48,44 +49,51 @@ def learn_tastes(events: DataFrame, path: str) -> None:
 
     shelved = items.select(shelf, "item_id", "users", (-F.col("users")).alias("unpopularity"))
     ranked = with_preceding(shelved, ["shelf"], ["unpopularity", "item_id"], place=total(F.lit(1)))
-    popularity = (F.col("users") / seen.count()).alias("popularity")
-    write_table(ranked.fillna(0, ["place"]).select("shelf", "place", "item_id", popularity), f"{path}/shelves")
+    write_table(ranked.fillna(0, ["place"]).select("shelf", "place", "item_id", "users"), f"{path}/shelves")
 
-    tastes = salted_join(seen, items, ["item_id"]).select("user_id", shelf).groupBy("user_id", "shelf").count()
-    write_table(tastes.withColumn("all_items", F.max("count").over(Window.partitionBy("user_id"))), f"{path}/tastes")
+    # An item's score, its chance of being the user's next, is its number of users times this affinity.
+    pair_count = seen.count()
+    own_taste = F.when(F.col("shelf") != WHOLE_SHOP, F.col("count") / F.col("shelf_users")).otherwise(0)
+    all_items = F.max("count").over(Window.partitionBy("user_id"))
+    affinity = (own_taste + F.try_divide(F.lit(PRIOR_ITEMS), F.lit(pair_count))) / (all_items + PRIOR_ITEMS)
+    described = salted_join(seen, items, ["item_id"], hot=hot_keys(seen, ["item_id"], pair_count))
+    counts = materialize(described.select("user_id", shelf).groupBy("user_id", "shelf").count(), "tastes")
+    tastes = salted_join(counts, shelved.groupBy("shelf").agg(F.sum("users").alias("shelf_users")), ["shelf"])
+    write_table(tastes.select("user_id", "shelf", "count", affinity.alias("affinity")), f"{path}/tastes")
 
 
-def score_candidates(spark: SparkSession, path: str, count: int) -> DataFrame:
-    """Score, from a saved model, every new item that can be among a user's best ``count``.
+def recommend(seen: DataFrame, shelves: DataFrame, tastes: DataFrame, count: int) -> DataFrame:
+    """Give each user exactly the ``count`` best new items by a saved model, without scoring all items.
 
-    Within a category, and across all categories that a user has not touched, scores follow popularity. The best
-    items therefore lie at the front of the user's shelves, and no other item needs to be looked at.
+    Within a category, and across all categories that a user has not touched, scores follow popularity. So it
+    is enough to go as deep into each of the user's shelves as guarantees ``count`` new items. The score at that
+    depth is also a floor for all of the user's other shelves.
     """
-    seen, shelves, tastes = (spark.read.parquet(f"{path}/{name}") for name in ("seen", "shelves", "tastes"))
-    weights = shelves.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity"))
-    own_taste = F.when(F.col("shelf") != WHOLE_SHOP, F.col("count") / F.col("shelf_popularity")).otherwise(0)
-    fronts = salted_join(tastes, weights, ["shelf"]).select(
-        "user_id",
-        "shelf",
-        F.explode(F.sequence(F.lit(0), F.col("count") + count - 1)).alias("place"),
-        ((own_taste + PRIOR_ITEMS) / (F.col("all_items") + PRIOR_ITEMS)).alias("affinity"),
+    score, spot = F.col("affinity") * F.col("users"), ["shelf", "place"]
+    deepest = tastes.withColumn("place", F.col("count") + (count - 1))
+    every_place = F.explode(F.sequence(F.lit(0), "place"))
+    fronts = (
+        salted_join(deepest, shelves, spot, "left")
+        .withColumn("floor", F.max(F.coalesce(score, F.lit(0))).over(Window.partitionBy("user_id")))
+        .select("user_id", "shelf", every_place.alias("place"), "affinity", "floor")
     )
-    return (
-        salted_join(fronts, shelves, ["shelf", "place"])
+    candidates = (
+        salted_join(fronts, shelves, spot, hot=hot_keys(deepest.withColumn("place", every_place), spot))
+        .where(score >= F.col("floor"))
         .groupBy("user_id", "item_id")
-        .agg(F.max(F.col("affinity") * F.col("popularity")).alias("score"), F.max("popularity").alias("popularity"))
+        .agg(F.max(score).alias("score"))
         .join(seen, ["user_id", "item_id"], "left_anti")
     )
+    return top_n(candidates, ["user_id"], "score", "item_id", count)
 
 
 def _hit_rates(later_events: DataFrame, model: DataFrame, popularity: DataFrame) -> dict:
     """Give for both lists the share of returning users who went on to touch one of its items."""
     sources = {"later": later_events, "model": model, "popularity": popularity}
-    first, second, third = (rows.select("user_id", "item_id", F.lit(name).alias("source")) for name, rows in sources.items())
+    tagged = (rows.select("user_id", "item_id", F.lit(name).alias("source")) for name, rows in sources.items())
     lists = ("model", "popularity")
     users = (
-        first.union(second)
-        .union(third)
+        reduce(DataFrame.union, tagged)
         .groupBy("user_id", "item_id")
         .agg(*(F.bool_or(F.col("source") == name).alias(name) for name in sources))
         .groupBy("user_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.analyses.items import BEHAVIORS, behavior_counts
 from clickloom.functions.predicates import present
 from clickloom.sinks.outputs import write_table
-from clickloom.workspace import cached, materialize
+from clickloom.workspace import materialize
 
 COUNTS = [f"{name}_cnt" for name in BEHAVIORS]
 
@@ -19,18 +19,22 @@ def user_segments(behavior: DataFrame, output: str, segments: int = 5, seed: int
     Writes each segment's centre and size to ``<output>/segments``.
     """
     users = materialize(behavior.where(present("user_id")).groupBy("user_id").agg(*behavior_counts()), "user-counts")
-    point = array_to_vector(F.array(*map(F.log1p, COUNTS)))
-    if users.isEmpty():
-        assigned = users.withColumn("segment", F.lit(0))
-    else:
-        # Most users share their counts with many others, so each distinct point is clustered once, with a weight.
-        with cached(users.groupBy(*COUNTS).count().withColumn("features", point)) as points:
-            model = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=seed).fit(points)
-        activity = [centre.sum() for centre in model.clusterCenters()]
-        by_activity = F.lit(sorted(range(len(activity)), key=activity.__getitem__))
-        segment = (F.array_position(by_activity, F.col("prediction")) - 1).cast("int")
-        assigned = model.transform(users.withColumn("features", point)).select(*users.columns, segment.alias("segment"))
-
+    assigned = _cluster(users, segments, seed)
     centre = (F.avg(F.log1p(name)).alias(f"log_{name}") for name in COUNTS)
     write_table(assigned.groupBy("segment").agg(F.count("*").alias("users"), *centre), f"{output}/segments")
     return assigned
+
+
+def _cluster(users: DataFrame, segments: int, seed: int) -> DataFrame:
+    point = array_to_vector(F.array(*map(F.log1p, COUNTS)))
+    # Most users share their counts with many others, so each distinct point is clustered once, with a weight.
+    points = materialize(users.groupBy(*COUNTS).count(), "user-points")
+    segments = min(segments, points.count())
+    if segments < 2:
+        return users.withColumn("segment", F.lit(0))
+    k_means = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=seed)
+    model = k_means.fit(points.withColumn("features", point))
+    activity = [centre.sum() for centre in model.clusterCenters()]
+    by_activity = F.lit(sorted(range(len(activity)), key=activity.__getitem__))
+    segment = (F.array_position(by_activity, F.col("prediction")) - 1).cast("int")
+    return model.transform(users.withColumn("features", point)).select(*users.columns, segment.alias("segment"))

@@ -6,34 +6,30 @@ on a node is salted for the hubs.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from clickloom.operators.skew import hot_keys, salted_join
-from clickloom.workspace import materialize, new_folder
+from clickloom.operators.skew import SALT, hot_keys, one_task_rows, per_salt, salted_join, with_salt
+from clickloom.workspace import cached, materialize, new_folder, shuffle_partitions
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``: connected nodes get the same ``component``.
 
-    Each step merges every node into the neighbour with the lowest hash. This shrinks the graph by a constant
-    factor on average whatever its shape, so even a long chain takes a logarithmic number of steps (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", ICDE 2020). Loops are ignored.
+    In each step, a node merges into the lowest hash found at or next to its lowest-hashed neighbour. This shrinks
+    the graph by a constant factor on average whatever its shape, so even a long chain takes a logarithmic number
+    of steps (after Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    Loops are ignored.
     """
     steps = []
     arcs = _distinct_arcs(edges)
     arc_count = arcs.count()
     while arc_count or not steps:
-        seed = F.lit(len(steps))
-        lower = F.when(F.xxhash64(seed, "a") < F.xxhash64(seed, "b"), F.col("a")).otherwise(F.col("b"))
-        merged_into = F.min_by(lower, F.xxhash64(seed, lower)).alias("component")
-        step = materialize(arcs.groupBy(F.col("a").alias("node")).agg(merged_into), "components")
-        steps.append(step)
-
         hubs = hot_keys(arcs, ["a"], arc_count)
+        steps.append(_merge_targets(arcs, hubs, seed=len(steps)))
         contracted = arcs.where(F.col("a") < F.col("b"))
         for end in ("a", "b"):
-            joined = salted_join(contracted, step.withColumnRenamed("node", end), [end], hot=hubs)
+            joined = salted_join(contracted, steps[-1].withColumnRenamed("node", end), [end], hot=hubs)
             contracted = joined.drop(end).withColumnRenamed("component", end)
         arcs = _distinct_arcs(contracted)
         arc_count = arcs.count()
@@ -45,6 +41,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(relabel, reversed(steps))
 
 
+def _merge_targets(arcs: DataFrame, hubs: list[int], seed: int) -> DataFrame:
+    def hashed(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    lowest = arcs.groupBy("a").agg(F.min_by("b", hashed("b")).alias("b"))
+    two_hops = salted_join(lowest, lowest.toDF("b", "c"), ["b"], hot=hubs)
+    target = F.when(hashed("b") < hashed("c"), F.col("b")).otherwise(F.col("c"))
+    return materialize(two_hops.select(F.col("a").alias("node"), target.alias("component")), "components")
+
+
 def _distinct_arcs(edges: DataFrame) -> DataFrame:
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     ends = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -94,14 +100,18 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     scores = arcs.where(is_loop).select("src", F.lit(1 / max(node_count, 1)).alias("score"))
     hubs = hot_keys(arcs, ["src"], arc_count)
 
-    for _ in range(iterations if node_count else 0):
-        passed_on = Observation()
-        received = (
-            salted_join(arcs, scores, ["src"], hot=hubs)
-            .groupBy(F.col("dst").alias("src"))
-            .agg(F.sum(F.col("score") * F.col("share") * damping).alias("score"))
-        )
-        received = materialize(received.observe(passed_on, F.sum("score").alias("total")), "page-rank")
-        # Whatever did not travel along an edge is the random jump plus the score of the dead ends.
-        scores = received.withColumn("score", F.col("score") + (1 - passed_on.get["total"]) / node_count)
+    # The arcs are shuffled once and stay in place; each step moves only the scores.
+    spark = edges.sparkSession
+    tasks = min(shuffle_partitions(spark), 2 + arc_count // (one_task_rows(spark) + 1))
+    with cached(with_salt(arcs, ["src"], hubs).repartition(tasks, "src", SALT)) as placed_arcs:
+        for _ in range(iterations if node_count else 0):
+            passed_on = Observation()
+            received = (
+                placed_arcs.join(per_salt(scores, ["src"], hubs), ["src", SALT])
+                .groupBy(F.col("dst").alias("src"))
+                .agg(F.sum(F.col("score") * F.col("share") * damping).alias("score"))
+            )
+            received = materialize(received.observe(passed_on, F.sum("score").alias("total")), "page-rank")
+            # Whatever did not travel along an edge is the random jump plus the score of the dead ends.
+            scores = received.withColumn("score", F.col("score") + (1 - passed_on.get["total"]) / node_count)
     return scores.withColumnRenamed("src", "node")

@@ -24,6 +24,8 @@ PIECES_PER_TASK = 4
 MAX_PIECES = 20_000
 SAMPLES_PER_PIECE = 20
 
+SALT = "_salt"
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     """One number per key. A collision at worst splits a key that had no need of it."""
@@ -50,10 +52,19 @@ def salted_join(
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = F.when(key_hash(keys).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return with_salt(rows, keys, hot).join(per_salt(lookup, keys, hot), [*keys, SALT], how).drop(SALT)
+
+
+def with_salt(rows: DataFrame, keys: Sequence[str], hot: list[int]) -> DataFrame:
+    """Add the column ``SALT``, which deals the rows of each ``hot`` key out over all tasks."""
+    # A retried task must send each row where it went before, and a sum of fractions may differ in its last bit.
+    stable = (name for name, kind in rows.dtypes if kind not in ("float", "double"))
+    return rows.withColumn(SALT, F.pmod(F.hash(*stable), _salt_count(rows, keys, hot)))
+
+
+def per_salt(lookup: DataFrame, keys: Sequence[str], hot: list[int]) -> DataFrame:
+    """Repeat each row for every value of ``SALT`` that :func:`with_salt` gives its key."""
+    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), _salt_count(lookup, keys, hot) - 1)))
 
 
 def cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
@@ -102,6 +113,10 @@ def one_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(ONE_TASK_ROWS, str(DEFAULT_ONE_TASK_ROWS)))
 
 
+def _salt_count(rows: DataFrame, keys: Sequence[str], hot: list[int]) -> Column:
+    return F.when(key_hash(keys).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+
+
 def _sample(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame | None:
     """Draw a few rows for each piece that the input would fill, or None if keyed input is too small to matter."""
     spark = rows.sparkSession

@@ -102,7 +102,8 @@ def ad_clicks_by_province_uncapped(spark: SparkSession, data_dir: str) -> DataFr
 
 
 AD_CLICKS_BY_PROVINCE_UNCAPPED_SQL = f"""
-    SELECT window_end, strftime(make_timestamp(window_end * 1000000), '%Y/%m/%d-%H:%M:%S') AS window_label, province, cnt
+    SELECT window_end, strftime(make_timestamp(window_end * 1000000), '%Y/%m/%d-%H:%M:%S') AS window_label,
+           province, cnt
     FROM ({_by_province("ad_click_log", "true")})
 """
 

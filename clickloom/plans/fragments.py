@@ -68,5 +68,6 @@ ACCESS_REQUESTS = r"""(
            epoch_ms(try_strptime(f[4] || ' ' || f[5], '%d/%m/%Y:%H:%M:%S %z')) AS epoch_ms, f[6] AS method, f[7] AS url
     FROM (SELECT seq, string_split(line, ' ') AS f FROM access_lines)
     WHERE f[7] <> '' AND epoch_ms IS NOT NULL
-      AND regexp_full_match(f[4] || ' ' || f[5], '\d\d/\d\d/\d{4}:\d\d:\d\d:\d\d [+-]\d\d[0-5]\d') AND f[5][2:] <= '1800'
+      AND regexp_full_match(f[4] || ' ' || f[5], '\d\d/\d\d/\d{4}:\d\d:\d\d:\d\d [+-]\d\d[0-5]\d')
+      AND f[5][2:] <= '1800'
 )"""

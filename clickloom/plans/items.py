@@ -38,7 +38,8 @@ def hot_items_from_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the behaviour topic through the live item ranking, and return the stored ranking."""
-    topic = Archive(read_table(spark, data_dir, "behavior_topic"), feed_time(F.col("msg_value").cast("string"), "behavior"))
+    event_time = feed_time(F.col("msg_value").cast("string"), "behavior")
+    topic = Archive(read_table(spark, data_dir, "behavior_topic"), event_time)
     return replay(jobs.hot_items_job, topic, output=output).read("ranking")
 
 
@@ -87,7 +88,8 @@ def hot_items_report(spark: SparkSession, data_dir: str, output: str | None = No
 HOT_ITEMS_REPORT_SQL = f"""
     SELECT window_end,
            'Window end: ' || strftime(make_timestamp(window_end * 1000000), '%Y-%m-%d %H:%M:%S') || '.0\n'
-           || string_agg('NO' || row_num || ': \titem ID = ' || item_id || '\tpopularity = ' || cnt, '\n' ORDER BY row_num)
+           || string_agg('NO' || row_num || ': \titem ID = ' || item_id || '\tpopularity = ' || cnt, '\n'
+                         ORDER BY row_num)
            || '\n' || repeat('=', 34) AS report
     FROM ({HOT_ITEMS_SQL}) GROUP BY window_end
 """

@@ -90,7 +90,8 @@ PAGE_IMPORTANCE_SQL = f"""
         SELECT step + 1, url,
                0.15 / n + 0.85 * (coalesce(received, 0) + sum(CASE WHEN leads_on THEN 0 ELSE score END) OVER () / n)
         FROM ranks JOIN urls USING (url) LEFT JOIN (
-            SELECT to_url AS url, sum(score * probability) AS received FROM ranks JOIN moves ON url = from_url GROUP BY 1
+            SELECT to_url AS url, sum(score * probability) AS received
+            FROM ranks JOIN moves ON url = from_url GROUP BY 1
         ) USING (url)
         WHERE step < 20
     )

@@ -34,4 +34,5 @@ def login_attack_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blacklist_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how closely each account is tied to a click-cap offender through shared login addresses."""
-    return risk.blacklist_distance(read_table(spark, data_dir, "ad_click_log"), read_table(spark, data_dir, "login_log"))
+    clicks, logins = (read_table(spark, data_dir, table) for table in ("ad_click_log", "login_log"))
+    return risk.blacklist_distance(clicks, logins)

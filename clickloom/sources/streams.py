@@ -10,13 +10,17 @@ from pyspark.sql.streaming import DataStreamReader
 
 from clickloom.sources.schemas import column_types
 
+# Without a limit, a job would take a whole backlog as one batch.
+FILES_PER_BATCH = 1000
+MESSAGES_PER_BATCH = 50_000_000
+
 
 @dataclass(frozen=True)
 class ParquetFiles:
     """A folder into which Parquet files arrive. ``batch_limit`` is the most files that one batch takes."""
 
     path: str
-    batch_limit: int | None = None
+    batch_limit: int | None = FILES_PER_BATCH
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """Read the columns of ``schema`` as a stream."""
@@ -33,7 +37,7 @@ class TextFiles:
 
     path: str
     numbered: bool = False
-    batch_limit: int | None = None
+    batch_limit: int | None = FILES_PER_BATCH
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """Read a stream of the columns in ``schema``, out of ``seq``, ``file_name`` and ``line``."""
@@ -60,7 +64,7 @@ class KafkaTopic:
     servers: str
     topic: str
     starting_offsets: str = "earliest"
-    batch_limit: int | None = None
+    batch_limit: int | None = MESSAGES_PER_BATCH
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """Read a stream of the columns in ``schema``, out of those that :func:`from_kafka` gives."""

@@ -1,7 +1,8 @@
 """Removing rows that a stream delivers more than once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +14,19 @@ def drop_resent(rows: DataFrame, identity: Sequence[str], horizon: int) -> DataF
     late, or that come from a device with a reset clock.
     """
     return (
-        rows.withColumn("arrival_time", F.current_timestamp())
+        drop_nearby_copies(rows)
+        .withColumn("arrival_time", F.current_timestamp())
         .withWatermark("arrival_time", f"{horizon} seconds")
         .dropDuplicatesWithinWatermark(list(identity))
         .drop("arrival_time")
     )
+
+
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop equal rows that a task reads together. Spark would send a whole flood of copies to one state partition."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -16,9 +16,10 @@ from clickloom.sources.schemas import LINES
 from clickloom.sources.streams import Source
 from clickloom.workspace import cached, run_together, session_settings, shuffle_partitions
 
-# Event times are held between 1970, where Spark's watermark starts, and this second in 2255, as pandas requires.
-LAST_SECOND = 9_000_000_000
-END_OF_INPUT = 10 * LAST_SECOND
+# The last second that pandas can hold as a timestamp lies in 2262, and Spark's some 290,000 years later.
+LAST_PANDAS_SECOND = 9_000_000_000
+LAST_SECOND = 8_000_000_000_000
+END_OF_INPUT = 9_000_000_000_000
 
 SHARDS_PER_PARTITION = 4
 
@@ -81,13 +82,16 @@ class Job:
         self.append(name, rejected(records))
         return accepted(records)
 
-    def watermarked(self, events: DataFrame, seconds: Column | str, disorder: int) -> DataFrame:
+    def watermarked(
+        self, events: DataFrame, seconds: Column | str, disorder: int, last_second: int = LAST_PANDAS_SECOND
+    ) -> DataFrame:
         """Add ``event_time``, with a watermark that trails the newest event by ``disorder`` seconds.
 
         Spark drops rows that lie exactly on the watermark. Events are therefore placed in the middle of their
-        second, and only those more than ``disorder`` whole seconds behind the newest are late.
+        second, and only those more than ``disorder`` whole seconds behind the newest are late. ``event_time`` is
+        held between 1970, where Spark's watermark starts, and ``last_second``.
         """
-        second = F.least(F.greatest(seconds, F.lit(0)), F.lit(LAST_SECOND))
+        second = F.least(F.greatest(seconds, F.lit(0)), F.lit(last_second))
         stamped = events.withColumn("event_time", F.timestamp_millis(second * 1000 + 500))
         # The end signal moves the watermark and goes no further. It has no nulls, so no filter removes it early.
         end = F.timestamp_seconds(F.lit(END_OF_INPUT))

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import as_column
 from clickloom.operators.skew import even_cuts
 from clickloom.sinks import files
 from clickloom.sources.streams import ParquetFiles, Source, TextFiles
@@ -34,8 +33,10 @@ class Archive:
     as_text: bool = False
 
     def source(self, folder: str) -> Source:
-        """The source through which a job reads what is delivered to ``folder``."""
-        return TextFiles(folder, numbered=True) if self.as_text else ParquetFiles(folder)
+        """The source through which a job reads each delivery to ``folder`` as one batch."""
+        if self.as_text:
+            return TextFiles(folder, numbered=True, batch_limit=None)
+        return ParquetFiles(folder, batch_limit=None)
 
     def split(self, cuts: list[int], folder: str) -> None:
         """Write the rows between each two ``cuts`` to their own ``batch=<n>`` in ``folder``."""
@@ -49,13 +50,17 @@ class Archive:
             batched.write.partitionBy("batch").parquet(folder)
 
 
-def replay(build_job: Callable[..., Job], *archives: Archive, output: str | None = None, batches: int = 2, **rules) -> Job:
+def replay(
+    build_job: Callable[..., Job], *archives: Archive, output: str | None = None, batches: int = 2, **rules
+) -> Job:
     """Deliver the archives to ``build_job(spark, *sources, output, **rules)``, finish the job and return it.
 
     There are at least ``batches`` deliveries, and more if they would be large. The job stops and resumes
     between them, just as one does that runs on a schedule.
     """
     spark = archives[0].rows.sparkSession
+    if output and files.list_names(spark, output):
+        raise FileExistsError(f"{output} is not empty; a replay would add its rows a second time")
     folder = new_folder(spark, "replay")
     places = [f"{folder}/input-{number}" for number in range(len(archives))]
     row_count = reduce(DataFrame.union, (archive.rows.select(F.lit(1)) for archive in archives)).count()
@@ -80,10 +85,12 @@ def replay(build_job: Callable[..., Job], *archives: Archive, output: str | None
         job.catch_up(close_windows=False)
     deliver(len(cuts))
     job.finish()
+    for place in places:
+        files.discard(spark, place)
     return job
 
 
 def _batch_cuts(archives: tuple[Archive, ...], row_count: int, batches: int) -> list[int]:
     fraction = min(1.0, SAMPLES_PER_BATCH * batches / max(row_count, 1))
-    samples = (each.rows.sample(fraction, seed=0).select(as_column(each.position).alias("position")) for each in archives)
+    samples = (each.rows.sample(fraction, seed=0).select(each.position).toDF("position") for each in archives)
     return even_cuts(reduce(DataFrame.union, samples), "position", batches)

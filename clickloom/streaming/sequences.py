@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.functions.times import MINUTE, floor_to
+from clickloom.functions.times import floor_to
 from clickloom.streaming.shards import Shard, Step, run_step
 
+# Shorter slices spread a hot key better, but copy more of the events.
 REACHES_PER_SLICE = 4
+SHORTEST_SLICE = 10
 
 
 def adjacent_within(
@@ -103,7 +105,7 @@ def _true(condition: Column) -> Column:
 
 def _sliced(events: DataFrame, anchor: Column, reach: int) -> DataFrame:
     """Put each event in its own ``slice``, and a copy in that of the time ``reach`` seconds later if it differs."""
-    length = max(MINUTE, REACHES_PER_SLICE * abs(reach))
+    length = max(SHORTEST_SLICE, REACHES_PER_SLICE * abs(reach))
     own, other = floor_to("epoch_s", length), floor_to(F.col("epoch_s") + reach, length)
     return events.withColumn("slice", F.explode(F.array_distinct(F.array(own, other)))).withColumn(
         "is_anchor", _true(anchor) & (F.col("slice") == own)

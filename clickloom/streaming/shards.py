@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from clickloom.streaming.job import LAST_SECOND
+from clickloom.streaming.job import LAST_PANDAS_SECOND
 
 FOREVER = 2**62
 
@@ -29,9 +29,9 @@ class Shard:
     def __init__(self, state: GroupState):
         self._state = state
         self._kept = dict(zip(*state.get)) if state.exists else {}
-        self._deadline = LAST_SECOND + 1
+        self._deadline = LAST_PANDAS_SECOND + 1
         second = state.getCurrentWatermarkMs() // 1000
-        self.watermark = -FOREVER if second == 0 else FOREVER if second > LAST_SECOND else second
+        self.watermark = -FOREVER if second == 0 else FOREVER if second > LAST_PANDAS_SECOND else second
 
     def recall(self, name: str, arrived: pd.DataFrame) -> pd.DataFrame:
         """Return the rows kept as ``name``, followed by the ``arrived`` ones. They stay only if kept again."""

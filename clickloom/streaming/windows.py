@@ -7,19 +7,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import Sliding, as_column
-from clickloom.streaming.job import Job
+from clickloom.functions.times import DAY, Sliding, as_column
+from clickloom.streaming.job import LAST_SECOND, Job
 from clickloom.streaming.shards import Shard, run_step
 
+# Exactly 10,000 years, so that a watermark in a progress report differs from the true one only in its first digit.
+CLOCK_LEAD = 25 * 146_097 * DAY
+
+
+def on_window_clock(job: Job, events: DataFrame, seconds: Column | str, disorder: int) -> DataFrame:
+    """Watermark events for Spark's own windows, which take their bounds from ``event_time``.
+
+    Spark drops anything before 1970 as late, and devices with reset clocks send such times. This clock
+    therefore runs ``CLOCK_LEAD`` ahead.
+    """
+    return job.watermarked(events, as_column(seconds) + CLOCK_LEAD, disorder, LAST_SECOND)
+
 
 def spark_window(time: str, window: Sliding) -> Column:
     """Spark's own sliding window, which keeps state per window and suits overlaps of up to a few dozen."""
-    return F.window(time, f"{window.size} seconds", f"{window.slide} seconds")
+    return F.window(time, *(f"{seconds} seconds" for seconds in (window.size, window.slide, CLOCK_LEAD % window.slide)))
 
 
 def window_end() -> Column:
     """The end of a :func:`spark_window` in epoch seconds."""
-    return F.unix_seconds("window.end").alias("window_end")
+    return (F.unix_seconds("window.end") - CLOCK_LEAD).alias("window_end")
 
 
 def closed_spans(
@@ -41,7 +53,8 @@ def closed_spans(
 
     def step(arrived: pd.DataFrame, shard: Shard) -> pd.DataFrame:
         first_open = shard.watermark // slide * slide + slide
-        spans = arrived.assign(last_end=arrived.first_end + (size - slide), first_end=arrived.first_end.clip(first_open))
+        spans = arrived.assign(last_end=arrived.first_end + (size - slide))
+        spans["first_end"] = spans.first_end.clip(lower=first_open)
         return release_closed(spans[spans.first_end <= spans.last_end], shard, slide)
 
     counts = slides.mapInArrow(count_locally, slides.withColumn("cnt", F.lit(0).cast("long")).schema)

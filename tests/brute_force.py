@@ -111,4 +111,5 @@ def random_orders(seed, count=700):
 
 
 def random_clicks(seed, count=700):
-    return random_log(seed, count, [[7] * 8 + list(range(12)), [1, 1, 2**62 + 1], ["north", "North", "", "岚泽"], ["town"]])
+    users, ads = [7] * 8 + list(range(12)), [1, 1, 2**62 + 1]
+    return random_log(seed, count, [users, ads, ["north", "North", "", "岚泽"], ["town"]])

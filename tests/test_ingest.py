@@ -10,7 +10,7 @@ from clickloom.sources.records import accepted, parse_access_log, parse_feed, pa
 from clickloom.sources.schemas import FEEDS, LINES
 from clickloom.sources.streams import TextFiles, from_kafka
 from clickloom.workspace import session_settings
-from tests.support import MIDNIGHT, Inbox, bag, frame, numbered
+from tests.support import MIDNIGHT, Inbox, bag, frame, log, numbered
 
 STORED_AT = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -103,7 +103,7 @@ def test_strict_loads_fail_on_a_bad_line_and_publish_nothing_of_its_batch(spark,
 
 
 def test_the_quarantine_reports_counts_per_source(spark, tmp_path):
-    csv = frame(spark, "csv_lines", numbered([("login", "a", "1,,fail,5"), ("login", "a", "x,,fail,5"), ("cart", "b", "")]))
+    csv = log(spark, "csv_lines", [("login", "a", "1,,fail,5"), ("login", "a", "x,,fail,5"), ("cart", "b", "")])
     bad = ingest.quarantine_bad_lines(csv, lines_of(spark, [access_line()]), str(tmp_path))
     assert bag(bad, "seq", "reason") == bag([(20, "bad_number"), (30, "unknown_feed")])
     assert bag(spark.read.parquet(f"{tmp_path}/report")) == bag([("csv_lines", 3, 1, 2), ("access_lines", 1, 1, 0)])

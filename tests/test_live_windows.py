@@ -18,7 +18,8 @@ def random_views(seed):
 
 
 def item_ranking(rows):
-    return brute_force.ranking(brute_force.window_counts([(row[2], row[-1]) for row in rows if row[4] == "pv"], WINDOW), 2)
+    views = [(item, second) for _, _, item, _, kind, second in rows if kind == "pv"]
+    return brute_force.ranking(brute_force.window_counts(views, WINDOW), 2)
 
 
 def request_line(url, second):
@@ -100,10 +101,12 @@ def test_the_revised_ranking_depends_on_arrival_order_but_not_on_batches(spark,
 
 
 def test_channel_counts_match_a_loop(spark, tmp_path):
-    rows = brute_force.random_log(4, 400, [["view", "install", "uninstall", None], ["store", "", None]], steps=(0, 1, 70))
+    kinds, channels = ["view", "install", "uninstall", None], ["store", "", None]
+    rows = brute_force.random_log(4, 400, [kinds, channels], steps=(0, 1, 70))
     inbox = Inbox(tmp_path / "in", "marketing_events")
     build = partial(marketing.channel_counts_job, spark, inbox.source, tmp_path / "out", WINDOW, disorder=3)
-    job = run_in_parts(build, inbox, [(seq, "u", kind, channel, second * 1000 + 999) for seq, kind, channel, second in rows])
+    events = [(seq, "u", kind, channel, second * 1000 + 999) for seq, kind, channel, second in rows]
+    job = run_in_parts(build, inbox, events)
     used = [((row[2], row[1]), row[3]) for row in rows if row[1] in ("view", "install") and row[2] is not None]
     expected = [(end - 60, end, *key, count) for (end, key), count in brute_force.window_counts(used, WINDOW).items()]
     assert bag(job.read("counts")) == bag(expected)

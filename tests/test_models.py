@@ -73,13 +73,14 @@ def test_fewer_kinds_of_user_than_segments(spark, tmp_path):
 
 def test_the_forecast_beats_repeating_the_day_before_from_the_past_alone(spark, data_dir, tmp_path):
     rows = sorted(predictions.category_view_forecast(spark, data_dir, f"{tmp_path}/a").collect())
-    views = read_table(spark, data_dir, "behavior_log").where("behavior = 'pv'").select("category_id", "epoch_s").dropna()
-    hourly = Counter((category, second // 3600 * 3600) for category, second in views.collect())
+    views = read_table(spark, data_dir, "behavior_log").where("behavior = 'pv'").select("category_id", "epoch_s")
+    hourly = Counter((category, second // 3600 * 3600) for category, second in views.dropna().collect())
     categories = sorted({category for category, hour in hourly if hour < CUTOFF})
     cells = [(category, CUTOFF + 3600 * hour) for category in categories for hour in range(24)]
     assert [row[:2] + row[3:] for row in rows] == [(c, h, hourly[c, h], hourly[c, h - 86400]) for c, h in cells]
     errors = [sum(abs(row[name] - row.actual) for row in rows) for name in ("forecast", "day_before")]
-    assert min(row.forecast for row in rows) >= 0 and errors[0] < errors[1] == reported(tmp_path / "a")["day_before_error"]
+    assert min(row.forecast for row in rows) >= 0
+    assert errors[0] < errors[1] == reported(tmp_path / "a")["day_before_error"]
     blind = sorted(forecast.category_view_forecast(past_behavior(spark, data_dir), CUTOFF, f"{tmp_path}/b").collect())
     assert [row.forecast for row in blind] == pytest.approx([row.forecast for row in rows])
 
@@ -109,16 +110,19 @@ def test_recommendations_are_new_to_the_user_and_hit_more_often_than_popularity(
 def test_recommendations_equal_scoring_every_item_for_every_user(spark, tmp_path, split_hot_keys):
     drawn = brute_force.random_log(1, 400, [[0] * 10 + list(range(25)), [1] * 9 + list(range(40))])
     category = {item: item % 4 or None for item in range(40)}
-    behavior = frame(spark, "behavior_log", [(seq, user, item, category[item], None, at) for seq, user, item, at in drawn])
+    behavior = log(spark, "behavior_log", [(user, item, category[item], None, at) for _, user, item, at in drawn])
     seen = {(user, item) for _, user, item, second in drawn if second < MIDNIGHT}
     audience, shelf_size = Counter(item for _, item in seen), Counter(category[item] for _, item in seen)
 
     expected, prior = {}, recommendations.PRIOR_ITEMS
     for user in {user for user, _ in seen}:
         own = Counter(category[item] for other, item in seen if other == user)
-        taste = {shelf: (own[shelf] + prior * size / len(seen)) / (own.total() + prior) for shelf, size in shelf_size.items()}
-        unseen = (item for item in audience if (user, item) not in seen)
-        scores = sorted((taste[category[item]] * audience[item] / shelf_size[category[item]] for item in unseen), reverse=True)
+        scores = []
+        for item in audience.keys() - {item for other, item in seen if other == user}:
+            size = shelf_size[category[item]]
+            taste = (own[category[item]] + prior * size / len(seen)) / (own.total() + prior)
+            scores.append(taste * audience[item] / size)
+        scores.sort(reverse=True)
         expected |= {(user, rank): score for rank, score in enumerate(scores[:3], start=1)}
     rows = recommendations.item_recommendations(behavior, MIDNIGHT, str(tmp_path), count=3).collect()
     assert {(row.user_id, row.row_num): row.score for row in rows} == pytest.approx(expected)

@@ -16,7 +16,8 @@ SCHEMA = "key string, time bigint, seq bigint, value bigint"
 def skewed_rows(count=600):
     chance = random.Random(1)
     keys = ["hot"] * 10 + [None] * 5 + list("abcdefgh")
-    return [(chance.choice(keys), chance.randint(-20, 20), seq, chance.choice([None] * 30 + [seq])) for seq in range(count)]
+    values = (chance.choice([None] * 30 + [seq]) for seq in range(count))
+    return [(chance.choice(keys), chance.randint(-20, 20), seq, value) for seq, value in enumerate(values)]
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["keyed", "one sequence"])

@@ -43,7 +43,8 @@ def test_bursts_match_a_loop_wherever_blocks_are_cut(spark, split_hot_keys, dura
     rows = brute_force.random_logins(duration + block_length, odd=True) + unbroken
     events = logins.attempts(frame(spark, "login_log", rows))
     expected = brute_force.failure_bursts(rows, duration, threshold)
-    assert expected and bag(bursts(events, ["user_id"], F.col("failed"), duration, threshold, block_length)) == bag(expected)
+    found = bursts(events, ["user_id"], F.col("failed"), duration, threshold, block_length)
+    assert expected and bag(found) == bag(expected)
 
 
 def test_failure_pairs_match_a_loop(spark, either_plan):
@@ -79,10 +80,12 @@ def test_order_verdicts_match_a_loop(spark, either_plan):
 
 
 def test_the_cap_warns_once_and_restarts_for_another_ad_or_day(spark):
-    clicks = [(1, 1, MIDNIGHT - 1)] * 5 + [(1, 2, MIDNIGHT - 1)] * 2 + [(1, 1, MIDNIGHT), (None, 1, MIDNIGHT), (1, 1, None)]
-    routed = ads.route_clicks(log(spark, "ad_click_log", [(user, ad, "", "", time) for user, ad, time in clicks]), cap=2)
-    rows = routed.orderBy("seq").collect()
-    assert [row.route for row in rows] == "passed passed warning dropped dropped passed passed passed invalid invalid".split()
+    clicks = [(1, 1, MIDNIGHT - 1)] * 5 + [(1, 2, MIDNIGHT - 1)] * 2
+    clicks += [(1, 1, MIDNIGHT), (None, 1, MIDNIGHT), (1, 1, None)]
+    stored = log(spark, "ad_click_log", [(user, ad, "", "", time) for user, ad, time in clicks])
+    rows = ads.route_clicks(stored, cap=2).orderBy("seq").collect()
+    routes = [row.route for row in rows]
+    assert routes == ["passed"] * 2 + ["warning"] + ["dropped"] * 2 + ["passed"] * 3 + ["invalid"] * 2
     assert [row.msg for row in rows if row.msg] == ["Click ad over 2 times today."]
     assert [row.day for row in rows[-4:]] == [date(2024, 12, 31), date(2025, 1, 1), date(2025, 1, 1), None]
 

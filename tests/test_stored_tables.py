@@ -60,7 +60,8 @@ def test_without_history_a_writer_removes_only_its_own_old_versions(spark, tmp_p
 
 
 def test_a_late_order_event_never_overwrites_a_newer_state(spark, tmp_path):
-    events = [(1, "pay", "second", 30), (1, None, "", 40), (1, "pay", None, 20), (1, "create", "", 10), (2, "pay", "x", 5)]
+    events = [(1, "pay", "second", 30), (1, None, "", 40)]
+    events += [(1, "pay", None, 20), (1, "create", "", 10), (2, "pay", "x", 5)]
     for seen in (2, 5, 5):
         table = merges.order_state_table(spark, tmp_path)
         merges.merge_order_events(table, log(spark, "order_log", events[:seen]))
