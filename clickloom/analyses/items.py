@@ -2,17 +2,16 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.predicates import present
 from clickloom.functions.sketches import distinct_sketch
 from clickloom.functions.times import HOUR, MINUTE, Sliding, day_of, floor_div, floor_to
+from clickloom.operators.itemsets import frequent_sets
 from clickloom.operators.ranking import ranking_reports, sliding_top_n, top_n
-from clickloom.operators.skew import salted_join
 from clickloom.operators.windows import sliding_aggregate, sliding_counts, sum_spans, to_spans
-from clickloom.workspace import materialize, shuffle_partitions
+from clickloom.workspace import materialize
 
 ITEM_WINDOW = Sliding(size=HOUR, slide=5 * MINUTE)
 TOP_ITEMS = 5
@@ -152,29 +151,8 @@ def frequent_item_sets(behavior: DataFrame, min_baskets: int = 3, one_basket_in:
     A set must occur in at least ``min_baskets`` baskets, and in at least one of every ``one_basket_in``.
     """
     wanted = behavior.where(F.col("behavior").isin("cart", "fav", "buy") & present("user_id", "item_id", "epoch_s"))
-    entries = materialize(wanted.select("user_id", day_of("epoch_s").alias("day"), "item_id").distinct(), "baskets")
-    basket_count = entries.select("user_id", "day").distinct().count()
-    needed = max(min_baskets, math.ceil(basket_count / one_basket_in))
-
-    # Rare items go before baskets are assembled, so even a crawler's basket holds only the frequent ones.
-    frequent = entries.groupBy("item_id").count().where(F.col("count") >= needed).select("item_id")
-    baskets = materialize(
-        salted_join(entries, frequent, ["item_id"], "left_semi")
-        .groupBy("user_id", "day")
-        .agg(F.collect_list("item_id").alias("items"))
-        .where(F.size("items") >= 2)
-        .select("items"),
-        "baskets",
-    )
-    candidates = baskets.count()
-    if candidates < needed:
-        found = baskets.limit(0).withColumn("freq", F.lit(0).cast("long"))
-    else:
-        # FP-growth rounds its threshold up; half a basket less keeps floating point from adding one.
-        miner = FPGrowth(minSupport=(needed - 0.5) / candidates, numPartitions=shuffle_partitions(baskets.sparkSession))
-        found = miner.fit(baskets).freqItemsets
-    return found.where(F.size("items") >= 2).select(
-        F.sort_array("items").alias("item_ids"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / basket_count).alias("support"),
-    )
+    basket = F.struct("user_id", day_of("epoch_s").alias("day")).alias("basket")
+    entries = materialize(wanted.select(basket, F.col("item_id").alias("item")).distinct(), "baskets")
+    basket_count = entries.select("basket").distinct().count()
+    found = frequent_sets(entries, needed=max(min_baskets, math.ceil(basket_count / one_basket_in)))
+    return found.toDF("item_ids", "baskets").withColumn("support", F.try_divide("baskets", F.lit(basket_count)))
