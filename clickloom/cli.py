@@ -31,6 +31,7 @@ JOBS: dict[str, Callable[..., Job]] = {
     "channel-reach": marketing.channel_reach_job,
     "ad-blacklist": ads.ad_blacklist_job,
     "province-clicks": ads.province_clicks_job,
+    "province-clicks-uncapped": ads.uncapped_province_clicks_job,
     "login-bursts": logins.failure_burst_job,
     "login-pairs": logins.failure_pattern_job,
     "login-pairs-on-arrival": logins.failure_arrival_job,
@@ -102,6 +103,7 @@ def _add_job_options(parser: argparse.ArgumentParser, build: Callable[..., Job])
         else:
             parser.add_argument(flag, type=int, default=default, help="default: %(default)s")
     parser.add_argument("--batch-limit", type=int, help="the most files or messages that one batch takes")
+    parser.add_argument("--print", action="store_true", help="also print a few of the new rows of each output")
     parser.add_argument(
         "--mode",
         choices=("follow", "catch-up", "finish"),
@@ -155,6 +157,8 @@ def _run_job(options: argparse.Namespace) -> None:
             value = Sliding(value, options.slide)
         arguments[name] = value
     job = options.build(_session(), **arguments)
+    if options.print:
+        job.print_outputs()
     if options.mode == "follow":
         await_queries(job.start())
     elif options.mode == "catch-up":

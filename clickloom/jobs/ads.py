@@ -5,17 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.analyses.ads import CAP_KEYS, CLICK_CAP, CLICK_WINDOW
+from clickloom.analyses.ads import CAP_KEYS, CLICK_CAP, CLICK_WINDOW, with_window_label
 from clickloom.functions.messages import WARNING_LABEL, cap_warning
 from clickloom.functions.times import SHOP_UTC_OFFSET, Sliding, day_of
 from clickloom.operators.windows import sum_spans
-from clickloom.sinks.outputs import append_batch
 from clickloom.sources.schemas import TABLES
 from clickloom.sources.streams import Source
 from clickloom.streaming.caps import cap_candidates, number_settled
 from clickloom.streaming.job import Job
 from clickloom.streaming.shards import Shard, Step, run_step
-from clickloom.streaming.windows import release_closed
+from clickloom.streaming.windows import closed_spans, release_closed
 
 
 def ad_blacklist_job(
@@ -80,8 +79,8 @@ def province_clicks_job(
         day, message = day_of("epoch_s", utc_offset).alias("day"), cap_warning(cap).alias("msg")
         warnings = batch.where("is_warning").select(*CAP_KEYS, day, "epoch_s", message)
         counts = sum_spans(batch.where(~F.col("is_warning")).select(*span_columns), ["province"], window)
-        append_batch(warnings, job.path(WARNING_LABEL), batch_id)
-        append_batch(counts, job.path("counts"), batch_id)
+        job.append_batch(WARNING_LABEL, warnings, batch_id)
+        job.append_batch("counts", counts, batch_id)
 
     schema = (
         "is_warning boolean, user_id bigint, ad_id bigint, epoch_s bigint, "
@@ -94,6 +93,24 @@ def province_clicks_job(
     return job
 
 
+def uncapped_province_clicks_job(
+    spark: SparkSession, source: Source, output: str, window: Sliding = CLICK_WINDOW, disorder: int = 0
+) -> Job:
+    """Count all ad clicks per province, without the cap, once per window as it closes.
+
+    Outputs: ``counts``, with a display label per window, and ``rejected`` lines.
+    """
+    job = Job(spark, output, window=window)
+
+    def publish(spans: DataFrame, batch_id: int) -> None:
+        job.append_batch("counts", with_window_label(sum_spans(spans, ["province"], window)), batch_id)
+
+    closed = closed_spans(job, job.feed(source, "ad_click"), ["province"], "epoch_s", window, disorder)
+    job.each_batch("counts", closed, publish)
+    job.declare("counts", "window_end bigint, window_label string, province string, cnt bigint")
+    return job
+
+
 def _run_capped(
     job: Job, clicks: DataFrame, cap: int, utc_offset: int, disorder: int, step: Step, schema: str
 ) -> DataFrame:

@@ -9,7 +9,6 @@ from clickloom.jobs.ingest import MESSAGE_ID, REDELIVERY_HORIZON
 from clickloom.jobs.rankings import publish_rankings
 from clickloom.operators.changelog import apply_changes, changes
 from clickloom.operators.ranking import top_n
-from clickloom.sinks.outputs import append_batch
 from clickloom.sinks.versioned import VersionedTable
 from clickloom.sources.records import accepted, parse_messages, rejected
 from clickloom.sources.schemas import TABLES
@@ -73,9 +72,9 @@ def hot_items_changelog_job(
             return
         old = published.read()
         # Counts only grow, so a window's new leaders are among its old ones and the items just updated.
-        known = old.drop("row_num").unionByName(updated).groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt"))
+        known = updated.unionByName(old.drop("row_num")).groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt"))
         with cached(rank_in_sql(known, "ranking_candidates", top)) as new:
-            append_batch(changes(old, new, batch_id), job.path("changelog"), batch_id)
+            job.append_batch("changelog", changes(old, new, batch_id), batch_id)
             # Rows of later batches are late for any window that the watermark before this batch had closed.
             newest_end = published.progress.get("newest_end", 0)
             still_open = new.where(F.col("window_end") > newest_end - window.size - disorder)

@@ -13,7 +13,6 @@ from clickloom.analyses.logins import (
 )
 from clickloom.functions.messages import arrival_pair_alert, burst_alert, event_pair_alert
 from clickloom.functions.predicates import equals, present
-from clickloom.sinks.outputs import append_batch
 from clickloom.sinks.versioned import VersionedTable
 from clickloom.sources.schemas import TABLES
 from clickloom.sources.streams import Source
@@ -74,7 +73,7 @@ def failure_arrival_job(spark: SparkSession, source: Source, output: str, durati
             return
         events = batch.withColumn("is_new", F.lit(1)).unionByName(last_failures.read().withColumn("is_new", F.lit(0)))
         alerts = failure_pairs(events, order, duration).withColumn("msg", arrival_pair_alert(duration))
-        append_batch(alerts, job.path("alerts"), batch_id)
+        job.append_batch("alerts", alerts, batch_id)
         last = F.max_by(F.struct("epoch_s", "seq", "failed"), F.struct(*order)).alias("last")
         last_events = events.groupBy("user_id").agg(last).select("user_id", "last.*")
         last_failures.replace(last_events.where("failed"), batch=batch_id)

@@ -7,7 +7,6 @@ from clickloom.analyses.marketing import ACTIVITY_KEYS, MARKETING_WINDOW, activi
 from clickloom.functions.predicates import present
 from clickloom.functions.sketches import distinct_sketch
 from clickloom.functions.times import DAY, HOUR, Sliding, to_seconds
-from clickloom.sinks.outputs import append_batch
 from clickloom.sources.schemas import TABLES
 from clickloom.sources.streams import Source
 from clickloom.streaming.job import Job
@@ -27,7 +26,7 @@ def channel_counts_job(
     events = channel_activity(job.stream(source, TABLES["marketing_events"]))
 
     def publish(spans: DataFrame, batch_id: int) -> None:
-        append_batch(activity_counts(spans, window), job.path("counts"), batch_id)
+        job.append_batch("counts", activity_counts(spans, window), batch_id)
 
     closed = closed_spans(job, events, ACTIVITY_KEYS, to_seconds("epoch_ms"), window, disorder)
     job.each_batch("counts", closed, publish)

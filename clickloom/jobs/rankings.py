@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from clickloom.sinks.outputs import append_batch, append_text, in_window_order
+from clickloom.sinks.outputs import append_text, in_window_order
 from clickloom.streaming.job import Job
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -17,7 +17,7 @@ def publish_rankings(job: Job, closed: DataFrame, rank: Transform, render: Trans
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        ranking = append_batch(rank(batch), job.path("ranking"), batch_id)
+        ranking = job.append_batch("ranking", rank(batch), batch_id)
         append_text(in_window_order(render(ranking)), job.path("reports"), batch_id)
 
     job.each_batch("ranking", closed, publish)

@@ -14,7 +14,7 @@ from clickloom.functions.predicates import present
 from clickloom.operators.ordered import total, with_preceding
 from clickloom.operators.ranking import top_n
 from clickloom.operators.skew import hot_keys, salted_join
-from clickloom.sinks.outputs import write_report, write_table
+from clickloom.sinks.outputs import write_quality, write_table
 from clickloom.workspace import materialize
 
 # Every item stands on two shelves: that of its category, and this one.
@@ -35,7 +35,7 @@ def item_recommendations(behavior: DataFrame, cutoff: int, output: str, count: i
     seen, shelves, tastes = (spark.read.parquet(f"{output}/model/{name}") for name in ("seen", "shelves", "tastes"))
     personal = write_table(recommend(seen, shelves, tastes, count), f"{output}/recommendations")
     popular = recommend(seen, shelves, tastes.where(F.col("shelf") == WHOLE_SHOP), count)
-    write_report(spark, output, _hit_rates(events.where(F.col("epoch_s") >= cutoff), personal, popular))
+    write_quality(spark, output, _hit_rates(events.where(F.col("epoch_s") >= cutoff), personal, popular))
     return personal
 
 

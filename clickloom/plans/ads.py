@@ -35,6 +35,11 @@ def _by_province(clicks: str, counted: str) -> str:
     """
 
 
+def _all_by_province(clicks: str) -> str:
+    label = "strftime(make_timestamp(window_end * 1000000), '%Y/%m/%d-%H:%M:%S')"
+    return f"SELECT window_end, {label} AS window_label, province, cnt FROM ({_by_province(clicks, 'true')})"
+
+
 NUMBERED_CLICKS = _numbered("ad_click_log")
 
 
@@ -101,11 +106,16 @@ def ad_clicks_by_province_uncapped(spark: SparkSession, data_dir: str) -> DataFr
     return ads.with_window_label(ads.clicks_by_province(_clicks(spark, data_dir), cap=None))
 
 
-AD_CLICKS_BY_PROVINCE_UNCAPPED_SQL = f"""
-    SELECT window_end, strftime(make_timestamp(window_end * 1000000), '%Y/%m/%d-%H:%M:%S') AS window_label,
-           province, cnt
-    FROM ({_by_province("ad_click_log", "true")})
-"""
+AD_CLICKS_BY_PROVINCE_UNCAPPED_SQL = _all_by_province("ad_click_log")
+
+
+def ad_clicks_by_province_uncapped_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replay the ad-click feed through the live province count without the cap, and return the stored counts."""
+    clicks = feed_files(spark, data_dir, "ad_click")
+    return replay(jobs.uncapped_province_clicks_job, clicks, output=output).read("counts")
+
+
+AD_CLICKS_BY_PROVINCE_UNCAPPED_JOB_SQL = _all_by_province(sql.AD_CLICK_FEED)
 
 
 def ad_cap_impact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

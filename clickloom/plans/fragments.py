@@ -27,6 +27,17 @@ def top(rows: str, key: str, n: int, count: str = "count(*)", name: str = "cnt")
     """
 
 
+def reports(ranking: str, key: str, caption: str) -> str:
+    """One text report for each window of a ranking."""
+    line = f"'NO' || row_num || ': \t{caption} = ' || {key} || '\tpopularity = ' || cnt"
+    return f"""
+        SELECT window_end,
+               'Window end: ' || strftime(make_timestamp(window_end * 1000000), '%Y-%m-%d %H:%M:%S') || '.0\n'
+               || string_agg({line}, '\n' ORDER BY row_num) || '\n' || repeat('=', 34) AS report
+        FROM ({ranking}) GROUP BY window_end
+    """
+
+
 def integer(text: str) -> str:
     """A text read as a 64-bit integer; null unless it is a sign and digits."""
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"

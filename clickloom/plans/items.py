@@ -8,7 +8,7 @@ from clickloom.jobs import items as jobs
 from clickloom.jobs.merges import item_counts_table, merge_item_counts
 from clickloom.plans import fragments as sql
 from clickloom.plans.archives import feed_files
-from clickloom.sinks.outputs import in_window_order, write_table
+from clickloom.sinks.outputs import write_reports
 from clickloom.sources.records import feed_time
 from clickloom.sources.tables import read_table
 from clickloom.streaming.replay import Archive, replay
@@ -79,20 +79,10 @@ ITEM_MEAN_EVENT_TIME_SQL = f"""
 
 def hot_items_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each window's item ranking as a text report, in window order, and return the reports."""
-    output = output or new_folder(spark, "item-reports")
-    reports = write_table(items.item_reports(hot_items(spark, data_dir)), f"{output}/table")
-    in_window_order(reports).write.text(f"{output}/text")
-    return reports
-
-
-HOT_ITEMS_REPORT_SQL = f"""
-    SELECT window_end,
-           'Window end: ' || strftime(make_timestamp(window_end * 1000000), '%Y-%m-%d %H:%M:%S') || '.0\n'
-           || string_agg('NO' || row_num || ': \titem ID = ' || item_id || '\tpopularity = ' || cnt, '\n'
-                         ORDER BY row_num)
-           || '\n' || repeat('=', 34) AS report
-    FROM ({HOT_ITEMS_SQL}) GROUP BY window_end
-"""
+    return write_reports(items.item_reports(hot_items(spark, data_dir)), output or new_folder(spark, "item-reports"))
+
+
+HOT_ITEMS_REPORT_SQL = sql.reports(HOT_ITEMS_SQL, "item_id", "item ID")
 
 
 def hot_items_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ from clickloom.analyses import pages
 from clickloom.jobs import pages as jobs
 from clickloom.plans import fragments as sql
 from clickloom.plans.archives import access_log_files, by_arrival
+from clickloom.sinks.outputs import write_reports
 from clickloom.sources.tables import read_table
 from clickloom.streaming.replay import replay
+from clickloom.workspace import new_folder
 
 _REQUESTS_WITH_MARK = f"(SELECT *, max({sql.SECOND}) OVER {sql.EARLIER_ARRIVALS} - 60 AS mark FROM page_requests)"
 
@@ -28,6 +30,14 @@ def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 HOT_PAGES_SQL = sql.top(_windowed_views("page_requests"), "url", 3)
 
 
+def hot_pages_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each window's page ranking as a text report, in window order, and return the reports."""
+    return write_reports(pages.page_reports(hot_pages(spark, data_dir)), output or new_folder(spark, "page-reports"))
+
+
+HOT_PAGES_REPORT_SQL = sql.reports(HOT_PAGES_SQL, "url", "page URL")
+
+
 def hot_pages_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the raw access logs through the live page ranking, and return the stored ranking."""
     return replay(jobs.hot_pages_job, access_log_files(spark, data_dir), output=output).read("ranking")

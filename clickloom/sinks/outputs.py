@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from clickloom.sinks import files
@@ -68,16 +68,28 @@ def in_window_order(reports: DataFrame) -> DataFrame:
     return reports.orderBy("window_end").select("report")
 
 
-def write_report(spark: SparkSession, output: str, figures: dict) -> None:
+def write_reports(reports: DataFrame, output: str) -> DataFrame:
+    """Store window reports as a ``table`` and as ``text`` files in ``output``, and return the table."""
+    stored = write_table(reports, f"{output}/table")
+    in_window_order(stored).write.text(f"{output}/text")
+    return stored
+
+
+def write_quality(spark: SparkSession, output: str, figures: dict) -> None:
     """Log a few figures on a model's quality, and store them as ``quality.json`` in ``output``."""
     logging.getLogger(__name__).info("%s: %s", output, figures)
     files.write_text(spark, f"{output}/quality.json", json.dumps(figures, indent=2))
 
 
-def print_rows(rows: DataFrame, label: str | None = None, limit: int = 20) -> StreamingQuery | None:
-    """Print a result for a person to look at. For a stream, this starts a query that prints every batch."""
-    if label is not None:
-        rows = rows.select(F.lit(label).alias("output"), "*")
-    if not rows.isStreaming:
-        return rows.show(limit, truncate=False)
-    return rows.writeStream.format("console").options(numRows=limit, truncate=False).start()
+def print_rows(rows: DataFrame, label: str | None = None) -> None:
+    """Print the first rows of a table for a person to look at."""
+    _labelled(rows, label).show(truncate=False)
+
+
+def console_writer(rows: DataFrame, label: str | None = None) -> DataStreamWriter:
+    """Return a writer that, once started, prints the first rows of every batch of a stream."""
+    return _labelled(rows, label).writeStream.format("console").option("truncate", False)
+
+
+def _labelled(rows: DataFrame, label: str | None) -> DataFrame:
+    return rows if label is None else rows.select(F.lit(label).alias("output"), "*")

@@ -53,8 +53,7 @@ class TextFiles:
             split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
             place = F.col("_metadata.file_block_start") + F.pandas_udf(_count_up, "long").asNondeterministic()(split)
             seq, line = F.unix_micros("_metadata.file_modification_time") * 1000 + place, F.col("value")
-        columns = {"seq": seq, "file_name": F.col("_metadata.file_name"), "line": line}
-        return text.select(*(columns[name].alias(name) for name in column_types(schema)))
+        return _pick(text.select(seq.alias("seq"), "_metadata.file_name", line.alias("line")), schema, self)
 
 
 @dataclass(frozen=True)
@@ -72,7 +71,7 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(**options, startingOffsets=self.starting_offsets)
         if self.batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", self.batch_limit)
-        return from_kafka(reader.load()).select(*column_types(schema))
+        return _pick(from_kafka(reader.load()), schema, self)
 
 
 Source = ParquetFiles | TextFiles | KafkaTopic
@@ -94,6 +93,13 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def _pick(rows: DataFrame, schema: str, source: Source) -> DataFrame:
+    missing = [name for name in column_types(schema) if name not in rows.columns]
+    if missing:
+        raise ValueError(f"this job needs the columns {missing}, which {source} does not have")
+    return rows.select(*column_types(schema))
+
+
 def _folder_reader(spark: SparkSession, batch_limit: int | None) -> DataStreamReader:
     # By default Spark ignores files a week older than the newest, which would lose a backlog copied in late.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickloom.sinks import files
-from clickloom.sinks.outputs import read_output
+from clickloom.sinks.outputs import append_batch, console_writer, print_rows, read_output
 from clickloom.sources.records import accepted, parse_feed, rejected
 from clickloom.sources.schemas import LINES
 from clickloom.sources.streams import Source
@@ -21,6 +21,7 @@ LAST_PANDAS_SECOND = 9_000_000_000
 LAST_SECOND = 8_000_000_000_000
 END_OF_INPUT = 9_000_000_000_000
 
+PROGRESS = "_progress"
 SHARDS_PER_PARTITION = 4
 
 # Used for each setting that the session leaves open: state off the heap, saved incrementally, and sessions
@@ -55,10 +56,16 @@ class Job:
         self.output = str(output).rstrip("/")
         self._writers: list[DataStreamWriter] = []
         self._readers: dict[str, Callable[[], DataFrame]] = {}
-        self._limits_batches = False
+        self._appended: dict[str, DataFrame] = {}
+        self._limits_batches = self._prints = False
         self._end_signal = self.progress_path("end_of_input")
-        self._partitions = self._settle_layout(rules)
-        self.shards = SHARDS_PER_PARTITION * self._partitions
+        self._partitions, self.shards = lay_out_state(spark, self.output, shuffle_partitions(spark))
+
+        rules = json.loads(json.dumps(rules, default=asdict))
+        first_rules = _first_recorded(spark, self.progress_path("rules.json"), rules)
+        if first_rules != rules:
+            raise ValueError(f"{self.output} was started with other rules: {first_rules}")
+        files.make_folder(spark, self._end_signal)
 
     def path(self, name: str) -> str:
         """Return the folder of the output ``name``."""
@@ -66,7 +73,7 @@ class Job:
 
     def progress_path(self, name: str) -> str:
         """Return a place for something that the job needs in order to resume."""
-        return f"{self.output}/_progress/{name}"
+        return f"{self.output}/{PROGRESS}/{name}"
 
     def stream(self, source: Source, schema: str) -> DataFrame:
         """Open one of the job's sources."""
@@ -104,6 +111,7 @@ class Job:
         """Append a stream to the Parquet output ``name``, exactly once."""
         writer = rows.writeStream.format("parquet").option("path", self.path(name))
         self._add(name, writer.partitionBy(*partition_by) if partition_by else writer)
+        self._appended[name] = rows
         self.declare(name, rows.schema)
 
     def each_batch(
@@ -120,6 +128,19 @@ class Job:
 
         self._add(name, rows.writeStream.outputMode(mode).foreachBatch(handle_cached))
 
+    def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """From a batch handler, append ``rows`` to the Parquet output ``name`` once, and return them as stored."""
+        stored = append_batch(rows, self.path(name), batch_id)
+        if self._prints:
+            print_rows(stored, label=name)
+        return stored
+
+    def print_outputs(self) -> None:
+        """Also print the first rows of each batch appended to an output. This can double the job's work."""
+        self._prints = True
+        for name, rows in self._appended.items():
+            self._add(f"{name}_printed", console_writer(rows, label=name))
+
     def declare(self, name: str, schema: StructType | str) -> None:
         """Make the Parquet output ``name`` available to :meth:`read`."""
         self.offer(name, lambda: read_output(self.spark, self.path(name), schema))
@@ -164,17 +185,18 @@ class Job:
         with session_settings(self.spark, settings):
             return run_together(self.spark, lambda writer: writer.trigger(**trigger).start(), self._writers)
 
-    def _settle_layout(self, rules: dict) -> int:
-        """Record the rules and the number of state partitions on the first run, and hold later runs to them."""
-        path = self.progress_path("job.json")
-        wanted = json.dumps({"partitions": shuffle_partitions(self.spark), "rules": rules}, default=asdict)
-        if not files.exists(self.spark, path):
-            files.make_folder(self.spark, self._end_signal)
-            files.write_text(self.spark, path, wanted)
-        saved = json.loads(files.read_text(self.spark, path))
-        if saved["rules"] != json.loads(wanted)["rules"]:
-            raise ValueError(f"{self.output} was started with other rules: {saved['rules']}")
-        return saved["partitions"]
+
+def lay_out_state(spark: SparkSession, output: str, partitions: int) -> tuple[int, int]:
+    """Return the numbers of state partitions and shards of the job at ``output``. The first call fixes them."""
+    wanted = {"partitions": partitions, "shards": SHARDS_PER_PARTITION * partitions}
+    layout = _first_recorded(spark, f"{output}/{PROGRESS}/layout.json", wanted)
+    return layout["partitions"], layout["shards"]
+
+
+def _first_recorded(spark: SparkSession, path: str, value: dict) -> dict:
+    if not files.exists(spark, path):
+        files.write_text(spark, path, json.dumps(value))
+    return json.loads(files.read_text(spark, path))
 
 
 def await_queries(queries: Sequence[StreamingQuery]) -> None:

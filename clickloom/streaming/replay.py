@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from clickloom.operators.skew import even_cuts
 from clickloom.sinks import files
 from clickloom.sources.streams import ParquetFiles, Source, TextFiles
-from clickloom.streaming.job import Job
-from clickloom.workspace import new_folder, run_together, session_settings, shuffle_partitions
+from clickloom.streaming.job import Job, lay_out_state
+from clickloom.workspace import new_folder, run_together, shuffle_partitions
 
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
@@ -62,30 +62,33 @@ def replay(
     if output and files.list_names(spark, output):
         raise FileExistsError(f"{output} is not empty; a replay would add its rows a second time")
     folder = new_folder(spark, "replay")
-    places = [f"{folder}/input-{number}" for number in range(len(archives))]
-    row_count = reduce(DataFrame.union, (archive.rows.select(F.lit(1)) for archive in archives)).count()
+    output = output or f"{folder}/output"
+    inputs = {f"{folder}/input-{number}": archive for number, archive in enumerate(archives)}
+
     # Every state partition costs time in every batch and none is ever coalesced, so a small archive gets few.
+    row_count = reduce(DataFrame.union, (archive.rows.select(F.lit(1)) for archive in archives)).count()
     partitions = min(shuffle_partitions(spark), 2 + row_count // MIN_ROWS_PER_TASK)
+    lay_out_state(spark, output, partitions)
     batches = min(max(batches, math.ceil(row_count / (partitions * MAX_ROWS_PER_TASK))), MAX_BATCHES)
     cuts = _batch_cuts(archives, row_count, batches)
-    run_together(spark, lambda pair: pair[0].split(cuts, f"{pair[1]}/pending"), zip(archives, places))
-    for place in places:
+
+    def prepare(place: str) -> Source:
+        inputs[place].split(cuts, f"{place}/pending")
         files.make_folder(spark, f"{place}/delivered")
+        return inputs[place].source(f"{place}/delivered")
 
     def deliver(batch: int) -> None:
-        for place in places:
+        for place in inputs:
             if files.exists(spark, f"{place}/pending/batch={batch}"):
                 files.publish(spark, f"{place}/pending/batch={batch}", f"{place}/delivered/{batch}")
 
-    sources = (archive.source(f"{place}/delivered") for archive, place in zip(archives, places))
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        job = build_job(spark, *sources, output or f"{folder}/output", **rules)
+    job = build_job(spark, *run_together(spark, prepare, inputs), output, **rules)
     for batch in range(len(cuts)):
         deliver(batch)
         job.catch_up(close_windows=False)
     deliver(len(cuts))
     job.finish()
-    for place in places:
+    for place in inputs:
         files.discard(spark, place)
     return job
 

@@ -3,6 +3,9 @@
 Calling Python once per user costs far more than the rules themselves. Keys are therefore hashed into shards,
 and a step handles all keys of a shard at once with array operations. Spark partitions the shards, stores
 their state and wakes them when the watermark reaches their next deadline.
+
+A step holds one shard's share of one batch in memory, plus the rows that it kept. The first is bounded by the
+source's batch limit and the second by the watermark, and both shrink as shuffle partitions are added.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -3,9 +3,8 @@
 import pytest
 
 from clickloom.cli import JOBS, main, parse_source
+from clickloom.jobs.orders import order_pay_job
 from clickloom.plans.catalog import QUERIES
-from clickloom.sinks.outputs import print_rows
-from clickloom.sources.schemas import LINES
 from clickloom.sources.streams import KafkaTopic, ParquetFiles
 from tests.support import MIDNIGHT, Inbox, bag
 
@@ -36,19 +35,26 @@ def test_a_query_prints_or_saves_its_result(spark, data_dir, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 6
 
 
-def test_a_job_runs_on_plain_csv_files_with_its_own_rules(spark, tmp_path):
+def test_a_job_runs_on_plain_csv_files_with_its_own_rules(spark, tmp_path, capsys):
     inbox = Inbox(tmp_path / "in")
     inbox.deliver([(1, 2, province, "town", MIDNIGHT) for province in ("north", "north", "south")])
-    rules = ["--cap", "2", "--window", "10", "--slide", "5", "--mode", "finish"]
+    rules = ["--cap", "2", "--window", "10", "--slide", "5", "--mode", "finish", "--print"]
     main(["job", "province-clicks", "--source", f"text:{inbox.folder}", "--output", f"{tmp_path}/out", *rules])
     counts = spark.read.parquet(f"{tmp_path}/out/counts").drop("batch")
     assert bag(counts) == bag([(MIDNIGHT + 5, "north", 2), (MIDNIGHT + 10, "north", 2)])
+    assert f"|counts|{MIDNIGHT + 5}|north" in capsys.readouterr().out
 
 
-def test_a_stream_can_be_printed(spark, tmp_path):
+def test_printing_leaves_the_stored_outputs_as_they_are(spark, tmp_path):
     inbox = Inbox(tmp_path / "in")
-    inbox.deliver([(1, "a line")])
-    query = print_rows(inbox.source.stream(spark, LINES), label="lines")
-    query.processAllAvailable()
-    query.stop()
-    assert sum(progress.sink.numOutputRows for progress in query.recentProgress) == 1
+    inbox.deliver([(1, 7, "create", "", MIDNIGHT)])
+    job = order_pay_job(spark, inbox.source, tmp_path / "out")
+    job.print_outputs()
+    reports = [progress.sink for query in job.finish() for progress in query.recentProgress]
+    assert [sink.numOutputRows for sink in reports if "Console" in sink.description and sink.numOutputRows > 0] == [1]
+    assert bag(job.read("verdicts")) == bag([(1, 7, "timeout", "warning")])
+
+
+def test_a_source_of_the_wrong_kind_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="needs the columns"):
+        main(["job", "hot-items", "--source", f"text:{tmp_path}", "--output", f"{tmp_path}/out"])
