@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import DAY, day_of, to_seconds
-from clickloom.sinks.outputs import write_table
+from clickloom.sinks.outputs import write_figures, write_table
 from clickloom.sources.records import accepted, judge_feeds, parse_access_log, parse_feed, parse_messages, rejected
 from clickloom.sources.schemas import LINES, TABLES
 from clickloom.sources.streams import Source
@@ -66,20 +66,18 @@ def csv_feeds_job(
 def quarantine_bad_lines(csv_lines: DataFrame, access_lines: DataFrame, output: str) -> DataFrame:
     """Store every malformed line, whole, with its origin and the reason, and return them.
 
-    Writes ``<output>/lines``, and the numbers of lines read, accepted and rejected to ``<output>/report``.
+    Writes ``<output>/lines``, and the numbers of lines read, accepted and rejected to ``<output>/report.json``.
     """
-    sources = {"csv_lines": judge_feeds(csv_lines), "access_lines": parse_access_log(access_lines)}
-    first, second = (
-        lines.select(F.lit(name).alias("source_table"), "seq", "file_name", "reason", "line")
-        for name, lines in sources.items()
-    )
-    bad = write_table(first.union(second).where(F.col("reason").isNotNull()), f"{output}/lines")
-
-    first, second = (
-        lines.agg(F.lit(name).alias("source_table"), F.count("*").alias("read"))
-        for name, lines in zip(sources, (csv_lines, access_lines))
-    )
-    counts = first.union(second).join(bad.groupBy("source_table").count(), "source_table", "left").fillna(0)
-    verdicts = (F.col("read") - F.col("count")).alias("accepted"), F.col("count").alias("rejected")
-    write_table(counts.select("source_table", "read", *verdicts), f"{output}/report")
+    csv_lines = csv_lines.withColumn("source_table", F.lit("csv_lines"))
+    access_lines = access_lines.withColumn("source_table", F.lit("access_lines"))
+    columns = ["source_table", "seq", "file_name", "reason", "line"]
+    judged = judge_feeds(csv_lines).select(columns).union(parse_access_log(access_lines).select(columns))
+    bad = write_table(judged.where(F.col("reason").isNotNull()), f"{output}/lines")
+
+    def tally(name: str, lines: DataFrame) -> dict[str, int]:
+        read, refused = lines.count(), bad.where(F.col("source_table") == name).count()
+        return {"read": read, "accepted": read - refused, "rejected": refused}
+
+    report = {"csv_lines": tally("csv_lines", csv_lines), "access_lines": tally("access_lines", access_lines)}
+    write_figures(bad.sparkSession, f"{output}/report.json", report)
     return bad

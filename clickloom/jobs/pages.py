@@ -1,6 +1,6 @@
 """Live rankings of the most requested pages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.analyses.pages import PAGE_DISORDER, PAGE_WINDOW, TOP_PAGES, first_open_end, is_page_view, page_reports
@@ -62,6 +62,10 @@ def revised_pages_job(
     ranking = VersionedTable(spark, job.path("ranking"), f"{PAGE_RANKING}, day date", "day", keep_history=False)
     counts = VersionedTable(spark, job.progress_path("open_counts"), PAGE_SPANS, keep_history=False)
 
+    def open_from(newest_ms: Column) -> Column:
+        return window.first_end(to_seconds(newest_ms) - patience)
+
+    # The ranking is stored before the counts that record the batch, so a repeated batch stores it again unchanged.
     def revise(batch: DataFrame, batch_id: int) -> None:
         if counts.progress.get("batch") == batch_id:
             return
@@ -74,11 +78,14 @@ def revised_pages_job(
             .select("url", first_open_end(window, patience), window.last_end(to_seconds("epoch_ms")), F.lit(1))
             .toDF(*counts.schema.names)
         )
-        with cached(merge_spans(_non_empty(arrived).unionByName(counts.read()), ["url"])) as spans:
-            _replace_windows(ranking, sliding_top_n(spans, "url", window, top))
-            first_open = window.first_end(F.lit(newest_ms // 1000 - patience).cast("long"))
-            still_open = _non_empty(spans.withColumn("first_end", F.greatest("first_end", first_open)))
-            counts.replace(still_open, batch=batch_id, newest_ms=newest_ms)
+        with cached(_non_empty(arrived).unionByName(counts.read())) as spans:
+            days = _days_reached(spans)
+            final = ranking.read(days).where(F.col("window_end") < open_from(newest_before))
+            revised = sliding_top_n(spans, "url", window, top).withColumn("day", day_of("window_end"))
+            ranking.replace(revised.unionByName(final), days)
+
+            still_open = spans.withColumn("first_end", F.greatest("first_end", open_from(F.lit(newest_ms))))
+            counts.replace(merge_spans(_non_empty(still_open), ["url"]), batch=batch_id, newest_ms=newest_ms)
 
     requests = job.stream(source, TABLES["page_requests"]).where(present("epoch_ms"))
     job.each_batch("ranking", requests.select("seq", "epoch_ms", "method", "url"), revise)
@@ -90,8 +97,7 @@ def _non_empty(spans: DataFrame) -> DataFrame:
     return spans.where(F.col("first_end") <= F.col("last_end"))
 
 
-def _replace_windows(ranking: VersionedTable, revised: DataFrame) -> None:
-    with cached(revised.withColumn("day", day_of("window_end"))) as rows:
-        days = [row.day for row in rows.select("day").distinct().collect()]
-        untouched = ranking.read(days).join(rows, "window_end", "left_anti")
-        ranking.replace(rows.unionByName(untouched), days)
+def _days_reached(spans: DataFrame) -> list[str]:
+    ranges = spans.select(day_of("first_end").alias("first"), day_of("last_end").alias("last")).distinct()
+    days = F.sequence("first", "last").cast("array<string>")
+    return sorted({day for row in ranges.select(days).collect() for day in row[0]})

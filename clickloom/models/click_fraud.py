@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.predicates import present
 from clickloom.functions.times import DAY, HOUR, MINUTE, SHOP_UTC_OFFSET, floor_to
 from clickloom.models import classifier
-from clickloom.sinks.outputs import write_quality, write_table
+from clickloom.sinks.outputs import write_figures, write_table
 from clickloom.workspace import materialize
 
 FEATURES = ["clicks", "ads", "provinces", "minutes", "hours", "night_share"]
@@ -24,7 +24,7 @@ def click_fraud_scores(clicks: DataFrame, reviews: DataFrame, output: str) -> Da
     scored = classifier.score(users, FEATURES, f"{output}/model")
     scores = write_table(scored.select("user_id", "click_cnt", "score"), f"{output}/scores")
     held_out = scores.join(decided.where("holdout"), "user_id")
-    write_quality(clicks.sparkSession, output, classifier.ranking_quality(held_out, "is_fraud"))
+    write_figures(clicks.sparkSession, f"{output}/quality.json", classifier.ranking_quality(held_out, "is_fraud"))
     return scores
 
 

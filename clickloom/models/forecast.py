@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.predicates import present
 from clickloom.functions.times import HOUR, floor_div
-from clickloom.sinks.outputs import write_quality, write_table
+from clickloom.sinks.outputs import write_figures, write_table
 from clickloom.workspace import materialize
 
 HOURS = 24
@@ -58,7 +58,8 @@ def category_view_forecast(behavior: DataFrame, cutoff: int, output: str, histor
         f"{output}/forecast",
     )
     errors = (F.sum(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error") for name in ("forecast", "day_before"))
-    write_quality(behavior.sparkSession, output, forecast.agg(F.sum("actual").alias("views"), *errors).first().asDict())
+    quality = forecast.agg(F.sum("actual").alias("views"), *errors).first().asDict()
+    write_figures(behavior.sparkSession, f"{output}/quality.json", quality)
     return forecast
 
 

@@ -7,7 +7,7 @@ from clickloom.analyses.items import BEHAVIORS, behavior_counts
 from clickloom.functions.predicates import present
 from clickloom.functions.times import DAY, HOUR, floor_div
 from clickloom.models import classifier
-from clickloom.sinks.outputs import write_quality, write_table
+from clickloom.sinks.outputs import write_figures, write_table
 from clickloom.workspace import materialize
 
 FEATURES = [*BEHAVIORS, "active_hours", "idle_hours"]
@@ -27,7 +27,7 @@ def purchase_propensity(behavior: DataFrame, cutoff: int, output: str, horizon:
     classifier.train(examples, FEATURES, "bought", f"{output}/model")
     scored = classifier.score(_users_at(behavior, cutoff, horizon), FEATURES, f"{output}/model")
     scores = write_table(scored.select("user_id", "score", "bought"), f"{output}/scores")
-    write_quality(behavior.sparkSession, output, classifier.ranking_quality(scores, "bought"))
+    write_figures(behavior.sparkSession, f"{output}/quality.json", classifier.ranking_quality(scores, "bought"))
     return scores
 
 

@@ -14,8 +14,8 @@ from clickloom.functions.predicates import present
 from clickloom.operators.ordered import total, with_preceding
 from clickloom.operators.ranking import top_n
 from clickloom.operators.skew import hot_keys, salted_join
-from clickloom.sinks.outputs import write_quality, write_table
-from clickloom.workspace import materialize
+from clickloom.sinks.outputs import write_figures, write_table
+from clickloom.workspace import materialize, shuffle_partitions
 
 # Every item stands on two shelves: that of its category, and this one.
 WHOLE_SHOP = "all"
@@ -35,7 +35,8 @@ def item_recommendations(behavior: DataFrame, cutoff: int, output: str, count: i
     seen, shelves, tastes = (spark.read.parquet(f"{output}/model/{name}") for name in ("seen", "shelves", "tastes"))
     personal = write_table(recommend(seen, shelves, tastes, count), f"{output}/recommendations")
     popular = recommend(seen, shelves, tastes.where(F.col("shelf") == WHOLE_SHOP), count)
-    write_quality(spark, output, _hit_rates(events.where(F.col("epoch_s") >= cutoff), personal, popular))
+    quality = _hit_rates(events.where(F.col("epoch_s") >= cutoff), personal, popular)
+    write_figures(spark, f"{output}/quality.json", quality)
     return personal
 
 
@@ -74,6 +75,7 @@ def recommend(seen: DataFrame, shelves: DataFrame, tastes: DataFrame, count: int
     every_place = F.explode(F.sequence(F.lit(0), "place"))
     fronts = (
         salted_join(deepest, shelves, spot, "left")
+        .repartition(shuffle_partitions(tastes.sparkSession), "user_id")
         .withColumn("floor", F.max(F.coalesce(score, F.lit(0))).over(Window.partitionBy("user_id")))
         .select("user_id", "shelf", every_place.alias("place"), "affinity", "floor")
     )

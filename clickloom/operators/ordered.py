@@ -7,7 +7,7 @@ cut into pieces, the window runs inside each piece, and one summary per piece is
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.operators.skew import cut_into_pieces
@@ -57,7 +57,7 @@ def _scan(
 ) -> DataFrame:
     direction, last_by = (F.asc, F.max_by) if forward else (F.desc, F.min_by)
 
-    def passed(groups: Sequence[str], by: Sequence[str]):
+    def passed(groups: Sequence[str], by: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*groups).orderBy(*map(direction, by)).rowsBetween(Window.unboundedPreceding, -1)
 
     def within(groups: Sequence[str]) -> dict[str, Column]:
@@ -72,18 +72,19 @@ def _scan(
     if pieces is None:
         return rows.withColumns(within(keys))
 
-    earlier_pieces = passed(["_hot_key"], ["_piece"])
+    earlier_pieces = passed([*keys, "_hot_key"], ["_piece"])
     far = (each.aggregate(F.col(name)).over(earlier_pieces).alias(name) for name, each in summaries.items())
+    owner = F.struct("_piece", *keys)
     handed_on = (
         pieces.where(F.col("_hot_key").isNotNull())
-        .groupBy("_piece")
+        .groupBy("_piece", *keys)
         .agg(F.max("_hot_key").alias("_hot_key"), *(of_piece(each).alias(name) for name, each in summaries.items()))
-        .select("_piece", F.struct(*far).alias("_far"))
+        .select(owner.alias("_owner"), F.struct(*far).alias("_far"))
     )
     # One row per piece: the broadcast is bounded by the sample size, however large the input is.
     return (
         pieces.withColumns(within([*keys, "_piece"]))
-        .join(F.broadcast(handed_on), "_piece", "left")
+        .join(F.broadcast(handed_on), owner == F.col("_owner"), "left")
         .withColumns({name: each.combine(F.col(name), F.col("_far")[name]) for name, each in summaries.items()})
-        .drop("_hot_key", "_piece", "_far")
+        .drop("_hot_key", "_piece", "_owner", "_far")
     )

@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 from clickloom.functions.messages import REPORT_FOOTER, REPORT_HEADER, REPORT_LINE
 from clickloom.functions.times import Sliding, floor_to, utc_text
 from clickloom.operators.skew import one_task_rows
-from clickloom.operators.windows import distinct_spans, sum_spans
+from clickloom.operators.windows import distinct_spans, merge_spans, sum_spans
 from clickloom.workspace import cached, materialize
 
 # Ruling keys out takes an extra pass, which pays once the rows to rank would keep this many tasks busy.
 PRUNING_PAYS_OFF = 100
 
-# Contenders are broadcast as two numbers each. Beyond this many, all keys are ranked instead.
-MAX_CONTENDERS = 5_000_000
+# Contenders are broadcast as two numbers each. Beyond this many, they meet the merged spans in a shuffle.
+MAX_BROADCAST_CONTENDERS = 1_000_000
 
 
 def top_n(rows: DataFrame, groups: Sequence[str], score: Column | str, key: str, n: int) -> DataFrame:
     """Keep each group's ``n`` highest scores, numbered by ``row_num``. Ties go to the smaller key.
 
-    Every task keeps only its own best ``n`` rows of a group before the shuffle, so groups can be any size.
+    For ``n`` up to 1,000, Spark has every task keep only its own best rows of a group before the shuffle, so
+    groups can be any size.
     """
     best_first = Window.partitionBy(*groups).orderBy(F.desc(score), key)
     others = [name for name in rows.columns if name not in groups]
@@ -77,10 +78,11 @@ def _contenders(spans: DataFrame, key: str, window: Sliding, n: int, distinct: s
         )
         strong = totals.join(bars, "block", "left").where(3 * F.col("total") >= F.coalesce("lowest_bar", F.lit(0)))
         needed = materialize(strong.select(F.xxhash64(key).alias("hash"), blocks_around(2)).distinct(), "contenders")
-    if needed.count() > MAX_CONTENDERS:
-        return spans
-    hashed = placed.withColumn("hash", F.xxhash64(key))
-    return hashed.join(F.broadcast(needed), ["hash", "block"], "left_semi").select(*spans.columns)
+    if needed.count() <= MAX_BROADCAST_CONTENDERS:
+        needed = F.broadcast(needed)
+    else:
+        placed = placed.distinct() if distinct else merge_spans(placed, [key, "block"])
+    return placed.withColumn("hash", F.xxhash64(key)).join(needed, ["hash", "block"], "left_semi").select(spans.columns)
 
 
 def ranking_reports(ranking: DataFrame, key: str, caption: str) -> DataFrame:

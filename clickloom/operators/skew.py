@@ -123,5 +123,6 @@ def _sample(rows: DataFrame, keys: Sequence[str], row_count: int | None = None)
     row_count = rows.count() if row_count is None else row_count
     if row_count <= (one_task_rows(spark) if keys else 0):
         return None
-    pieces = min(PIECES_PER_TASK * shuffle_partitions(spark), MAX_PIECES)
+    smallest_piece = 1 + one_task_rows(spark) // 20
+    pieces = min(PIECES_PER_TASK * shuffle_partitions(spark), 4 + row_count // smallest_piece, MAX_PIECES)
     return rows.sample(min(1.0, pieces * SAMPLES_PER_PIECE / row_count), seed=0)

@@ -1,10 +1,10 @@
 """The stored tables as archives that a live job can be replayed over."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import to_seconds
-from clickloom.sources.records import access_log_time, feed_time
+from clickloom.sources.records import parse_access_log, parse_feed, parse_messages
 from clickloom.sources.tables import read_table
 from clickloom.streaming.replay import Archive
 
@@ -20,13 +20,23 @@ def by_arrival(spark: SparkSession, data_dir: str, table: str) -> Archive:
     return Archive(read_table(spark, data_dir, table), "seq")
 
 
-def feed_files(spark: SparkSession, data_dir: str, feed: str, position: Column | str | None = None) -> Archive:
-    """The lines of a CSV feed as files, delivered by event time unless another ``position`` is given."""
+def feed_files(spark: SparkSession, data_dir: str, feed: str, position: str = "epoch_s") -> Archive:
+    """The raw lines of a CSV feed as files, delivered by event time unless another ``position`` is given."""
     lines = read_table(spark, data_dir, "csv_lines").where(F.col("feed") == feed)
-    return Archive(lines, feed_time(F.col("line"), feed) if position is None else position, as_text=True)
+    return Archive(parse_feed(lines, feed), position, as_text=True)
 
 
-def access_log_files(spark: SparkSession, data_dir: str, position: Column | str | None = None) -> Archive:
-    """The access-log lines as files, delivered by event time unless another ``position`` is given."""
-    lines = read_table(spark, data_dir, "access_lines")
-    return Archive(lines, access_log_time(F.split("line", " ")) if position is None else position, as_text=True)
+def access_log_files(spark: SparkSession, data_dir: str, position: str = "epoch_ms") -> Archive:
+    """The raw access-log lines as files, delivered by event time unless another ``position`` is given."""
+    return Archive(parse_access_log(read_table(spark, data_dir, "access_lines")), position, as_text=True)
+
+
+def topic_by_event_time(spark: SparkSession, data_dir: str) -> Archive:
+    """The raw messages of the behaviour topic, delivered so that none is late."""
+    messages = read_table(spark, data_dir, "behavior_topic")
+    return Archive(parse_messages(messages, "behavior").select(*messages.columns, "epoch_s"), "epoch_s")
+
+
+def topic_by_arrival(spark: SparkSession, data_dir: str) -> Archive:
+    """The raw messages of the behaviour topic, delivered in the order the broker stored them."""
+    return Archive(read_table(spark, data_dir, "behavior_topic"), F.unix_seconds("broker_time"))

@@ -45,10 +45,10 @@ def integer(text: str) -> str:
 
 def records(lines: str, *fields: str) -> str:
     """The sound CSV records of ``lines``. Fields named ``epoch_s`` or ``*_id``, but not ``pay_id``, are integers."""
-    columns = (
-        f"{integer(f'f[{place}]') if name.endswith(('_id', '_s')) and name != 'pay_id' else f'f[{place}]'} AS {name}"
-        for place, name in enumerate(fields, start=1)
-    )
+    columns = []
+    for place, name in enumerate(fields, start=1):
+        text, is_integer = f"f[{place}]", name.endswith(("_id", "_s")) and name != "pay_id"
+        columns.append(f"{integer(text) if is_integer else text} AS {name}")
     return f"""(
         SELECT * FROM (
             SELECT * EXCLUDE (f), {", ".join(columns)}

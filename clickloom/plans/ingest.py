@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from clickloom.jobs import ingest
 from clickloom.jobs.strict_load import load_sound_files
 from clickloom.plans import fragments as sql
-from clickloom.plans.archives import access_log_files, feed_files
+from clickloom.plans.archives import access_log_files, feed_files, topic_by_arrival
 from clickloom.sources.schemas import FEEDS
 from clickloom.sources.tables import read_table
-from clickloom.streaming.replay import Archive, replay
+from clickloom.streaming.replay import replay
 from clickloom.workspace import new_folder
 
 
 def ingest_behavior_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the behaviour topic in a typed table by day, each message once, and return the table."""
-    topic = Archive(read_table(spark, data_dir, "behavior_topic"), F.unix_seconds("broker_time"))
-    return replay(ingest.behavior_topic_job, topic, output=output).read("behavior")
+    return replay(ingest.behavior_topic_job, topic_by_arrival(spark, data_dir), output=output).read("behavior")
 
 
 INGEST_BEHAVIOR_TOPIC_SQL = f"SELECT *, {sql.day_of('epoch_s')} AS day FROM {sql.BEHAVIOR_MESSAGES}"

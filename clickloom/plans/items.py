@@ -1,17 +1,15 @@
 """Queries on item popularity."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickloom.analyses import items
 from clickloom.jobs import items as jobs
 from clickloom.jobs.merges import item_counts_table, merge_item_counts
 from clickloom.plans import fragments as sql
-from clickloom.plans.archives import feed_files
+from clickloom.plans.archives import feed_files, topic_by_event_time
 from clickloom.sinks.outputs import write_reports
-from clickloom.sources.records import feed_time
 from clickloom.sources.tables import read_table
-from clickloom.streaming.replay import Archive, replay
+from clickloom.streaming.replay import replay
 from clickloom.workspace import new_folder
 
 
@@ -38,9 +36,7 @@ def hot_items_from_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the behaviour topic through the live item ranking, and return the stored ranking."""
-    event_time = feed_time(F.col("msg_value").cast("string"), "behavior")
-    topic = Archive(read_table(spark, data_dir, "behavior_topic"), event_time)
-    return replay(jobs.hot_items_job, topic, output=output).read("ranking")
+    return replay(jobs.hot_items_job, topic_by_event_time(spark, data_dir), output=output).read("ranking")
 
 
 HOT_ITEMS_JOB_SQL = sql.top(_windowed_views(sql.BEHAVIOR_MESSAGES), "item_id", 5)

@@ -75,10 +75,10 @@ def write_reports(reports: DataFrame, output: str) -> DataFrame:
     return stored
 
 
-def write_quality(spark: SparkSession, output: str, figures: dict) -> None:
-    """Log a few figures on a model's quality, and store them as ``quality.json`` in ``output``."""
-    logging.getLogger(__name__).info("%s: %s", output, figures)
-    files.write_text(spark, f"{output}/quality.json", json.dumps(figures, indent=2))
+def write_figures(spark: SparkSession, path: str, figures: dict) -> None:
+    """Log a few figures on how a job or model did, and store them as a JSON file."""
+    logging.getLogger(__name__).info("%s: %s", path, figures)
+    files.write_text(spark, path, json.dumps(figures, indent=2))
 
 
 def print_rows(rows: DataFrame, label: str | None = None) -> None:

@@ -44,23 +44,13 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
 
     A line has seven fields between single spaces: ``192.0.2.1 - - 31/12/2024:21:58:09 +0800 GET /deals``.
     """
-    ip, user_id, method, url = (F.get("_fields", index) for index in (0, 1, 5, 6))
-    epoch_ms = access_log_time(F.col("_fields")) * 1000
+    ip, user_id, _, local_time, utc_offset, method, url = (F.get("_fields", index) for index in range(7))
+    epoch_ms = (_local_seconds(local_time) - _offset_seconds(utc_offset)) * 1000
     reason = F.when(F.coalesce("url", F.lit("")) == "", "short").when(F.col("epoch_ms").isNull(), "bad_time")
     fields = {"ip": ip, "user_id": user_id, "epoch_ms": _once(epoch_ms), "method": method, "url": url}
     return _judged(_split(lines, " ").withColumns(fields), reason)
 
 
-def access_log_time(fields: Column) -> Column:
-    """The epoch second that the fields of an access-log line name; null if it is not a real time."""
-    return _local_seconds(F.get(fields, 3)) - _offset_seconds(F.get(fields, 4))
-
-
-def feed_time(line: Column, feed: str) -> Column:
-    """The number in the time field of a CSV line, without judging the rest of the line."""
-    return F.get(F.split(line, ","), list(column_types(FEEDS[feed])).index("epoch_s")).try_cast("long")
-
-
 def accepted(records: DataFrame, strict: bool = False) -> DataFrame:
     """Keep the sound records. With ``strict``, a bad line fails the job instead of being left out."""
     sound = F.col("reason").isNull()

@@ -20,7 +20,8 @@ def closed_bursts(
 
     Returns the keys, ``first_time``, ``last_time`` and ``cnt``. One burst decides where the next begins, so a
     key stays in one shard. Its events are first condensed second by second, in parallel, and the shard gets at
-    most two rows per second of each batch.
+    most two rows per second of each batch. This relies on ``seq`` being the order of arrival: of a key's events
+    in one second, those in a later batch come later.
     """
     keys = list(keys)
     order = [*keys, "epoch_s", "seq"]

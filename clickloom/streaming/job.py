@@ -1,6 +1,7 @@
 """A live job: the streaming queries behind its outputs, with their checkpoints, in one folder."""
 
 import json
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
@@ -42,6 +43,9 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
+# Queries copy their settings from the shared session, so jobs in different threads start one at a time.
+_STARTING = threading.Lock()
+
 
 class Job:
     """Collects the outputs of a live job and runs them.
@@ -182,7 +186,7 @@ class Job:
         settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
         settings["spark.sql.shuffle.partitions"] = str(self._partitions)
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(close_windows).lower()
-        with session_settings(self.spark, settings):
+        with _STARTING, session_settings(self.spark, settings):
             return run_together(self.spark, lambda writer: writer.trigger(**trigger).start(), self._writers)
 
 

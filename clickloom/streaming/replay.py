@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.times import as_column
 from clickloom.operators.skew import even_cuts
 from clickloom.sinks import files
 from clickloom.sources.streams import ParquetFiles, Source, TextFiles
@@ -25,7 +26,7 @@ class Archive:
     """Archived ``rows``, to be delivered by ascending ``position``.
 
     With event time as the position no row is late; with ``seq`` the rows come as they once did. The lines of
-    a raw feed are delivered ``as_text``, in the numbered files that their collectors write.
+    a raw feed are delivered ``as_text``: only ``seq`` and ``line``, in the numbered files that collectors write.
     """
 
     rows: DataFrame
@@ -40,10 +41,8 @@ class Archive:
 
     def split(self, cuts: list[int], folder: str) -> None:
         """Write the rows between each two ``cuts`` to their own ``batch=<n>`` in ``folder``."""
-        earlier_cuts = F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < F.col("batch"))
-        # The generator keeps the position in compiled code, where the optimizer would paste it into the lambda.
-        placed = self.rows.withColumn("batch", F.explode(F.array(self.position)))
-        batched = placed.withColumn("batch", F.size(earlier_cuts))
+        earlier_cuts = F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < as_column(self.position))
+        batched = self.rows.withColumn("batch", F.size(earlier_cuts))
         if self.as_text:
             batched.select(F.concat_ws(",", "seq", "line"), "batch").write.partitionBy("batch").text(folder)
         else:

@@ -1,5 +1,6 @@
 """Parsing and loading raw input. All lines here are made up, the corrupted ones included."""
 
+import json
 from datetime import UTC, date, datetime
 
 import pytest
@@ -106,7 +107,10 @@ def test_the_quarantine_reports_counts_per_source(spark, tmp_path):
     csv = log(spark, "csv_lines", [("login", "a", "1,,fail,5"), ("login", "a", "x,,fail,5"), ("cart", "b", "")])
     bad = ingest.quarantine_bad_lines(csv, lines_of(spark, [access_line()]), str(tmp_path))
     assert bag(bad, "seq", "reason") == bag([(20, "bad_number"), (30, "unknown_feed")])
-    assert bag(spark.read.parquet(f"{tmp_path}/report")) == bag([("csv_lines", 3, 1, 2), ("access_lines", 1, 1, 0)])
+    assert json.loads((tmp_path / "report.json").read_text()) == {
+        "csv_lines": {"read": 3, "accepted": 1, "rejected": 2},
+        "access_lines": {"read": 1, "accepted": 1, "rejected": 0},
+    }
 
 
 def test_a_refused_file_loads_once_repaired_and_a_loaded_one_is_skipped(spark, tmp_path):

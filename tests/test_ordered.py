@@ -33,6 +33,12 @@ def test_summaries_match_a_loop(spark, either_plan, scan, keys):
     assert bag(result) == bag(expected)
 
 
+def test_keys_with_the_same_hash_stay_apart(spark, split_hot_keys):
+    rows = spark.range(400).selectExpr("if(id % 2 = 0, 5, NULL) AS a", "if(id % 2 = 1, 5, NULL) AS b", "id AS seq")
+    counted = with_preceding(rows, ["a", "b"], ["seq"], before=total(F.lit(1)))
+    assert bag(counted, "seq", "before") == bag([(seq, seq // 2 or None) for seq in range(400)])
+
+
 def test_a_flood_within_one_second_is_cut_into_small_pieces(spark, split_hot_keys):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "0L AS time", "id AS seq")
     sizes = dict(cut_into_pieces(rows, ["key"], ["time", "seq"]).groupBy("_piece").count().collect())

@@ -48,7 +48,9 @@ def test_ranking_matches_a_loop(spark, either_plan, window):
     assert bag(sliding_top_n(spans, "key", window, 2)) == bag(expected)
 
 
-def test_ranking_of_partly_closed_windows_matches_a_loop(spark, split_hot_keys):
+@pytest.mark.parametrize("broadcast_limit", [0, 10_000], ids=["shuffled", "broadcast"])
+def test_ranking_of_partly_closed_windows_matches_a_loop(spark, split_hot_keys, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("clickloom.operators.ranking.MAX_BROADCAST_CONTENDERS", broadcast_limit)
     chance, window, spans = random.Random(4), Sliding(60, 5), []
     for key, second in long_tail(4):
         ends = brute_force.window_ends(second, window)[chance.choice([0, 0, 4]) : chance.choice([12, 12, 7])]
