@@ -15,6 +15,7 @@ from clickloom.sources.schemas import TABLES
 from clickloom.sources.streams import Source
 from clickloom.streaming.dedup import drop_nearby_copies, drop_resent
 from clickloom.streaming.job import Job
+from clickloom.streaming.shards import FOREVER
 from clickloom.streaming.windows import on_window_clock, spark_window, window_end
 from clickloom.workspace import cached
 
@@ -76,7 +77,7 @@ def hot_items_changelog_job(
         with cached(rank_in_sql(known, "ranking_candidates", top)) as new:
             job.append_batch("changelog", changes(old, new, batch_id), batch_id)
             # Rows of later batches are late for any window that the watermark before this batch had closed.
-            newest_end = published.progress.get("newest_end", 0)
+            newest_end = published.progress.get("newest_end", -FOREVER)
             still_open = new.where(F.col("window_end") > newest_end - window.size - disorder)
             published.replace(still_open, batch=batch_id, newest_end=new.agg(F.max("window_end")).first()[0])
 

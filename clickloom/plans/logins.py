@@ -33,8 +33,7 @@ def _runs(events: str) -> str:
     """Events numbered by ``run``: a user's unbroken failures, together with the event that ends them."""
     return f"""(
         SELECT *, event_type IS NOT DISTINCT FROM 'fail' AS failed,
-               count(*) FILTER (event_type IS DISTINCT FROM 'fail')
-                   OVER (PARTITION BY user_id ORDER BY epoch_s DESC, seq DESC) AS run
+               sum(if(event_type = 'fail', 0, 1)) OVER (PARTITION BY user_id ORDER BY epoch_s DESC, seq DESC) AS run
         FROM {events} WHERE user_id IS NOT NULL AND epoch_s IS NOT NULL
     )"""
 

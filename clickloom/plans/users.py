@@ -33,7 +33,7 @@ USER_SESSIONS_STREAM_SQL = f"""
     WITH pauses AS (
         SELECT *, epoch_s - lag(epoch_s) OVER (PARTITION BY user_id ORDER BY epoch_s, seq) AS pause FROM {_EVENTS}
     ), sessions AS (
-        SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY epoch_s, seq) AS session
+        SELECT *, sum(if(pause > 1800, 1, 0)) OVER (PARTITION BY user_id ORDER BY epoch_s, seq) AS session
         FROM pauses
     )
     SELECT user_id, min(epoch_s) AS first_time, max(epoch_s) AS last_time, count(*) AS event_cnt,
