@@ -15,6 +15,7 @@ from clickloom.sources.streams import ParquetFiles, Source, TextFiles
 from clickloom.streaming.job import Job, lay_out_state
 from clickloom.workspace import new_folder, run_together, shuffle_partitions
 
+# These size the deliveries. A sample decides where they are cut; every archived row is in exactly one.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 SAMPLES_PER_BATCH = 200

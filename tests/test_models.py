@@ -36,6 +36,15 @@ def test_propensity_ranks_buyers_first_from_the_past_alone(spark, data_dir, tmp_
     assert {row.user_id: row.score for row in blind} == pytest.approx({row.user_id: row.score for row in rows})
 
 
+def test_propensity_learns_that_daily_buyers_buy_again(spark, tmp_path):
+    events = [(user, "buy" if user < 10 else "pv", -days * 86400 + 9) for user in range(20) for days in (1, 2)]
+    events += [(0, "buy", 0), (1, "buy", 86400), (2, "Buy", 5), (20, None, -CUTOFF), (21, "buy", 0), (None, "buy", -1)]
+    behavior = log(spark, "behavior_log", [(user, None, None, kind, CUTOFF + at) for user, kind, at in events])
+    rows = sorted(propensity.purchase_propensity(behavior, CUTOFF, str(tmp_path)).collect())
+    assert [(row.user_id, row.bought) for row in rows] == [(user, user == 0) for user in range(21)]
+    assert all((row.score > 0.5) == (row.user_id < 10) for row in rows[:20])
+
+
 def test_fraud_scores_rank_held_out_frauds_first_without_their_verdicts(spark, data_dir, tmp_path):
     clicks, reviews = (read_table(spark, data_dir, table) for table in ("ad_click_log", "ad_user_reviews"))
     rows = predictions.click_fraud_scores(spark, data_dir, f"{tmp_path}/a").collect()
@@ -85,6 +94,15 @@ def test_the_forecast_beats_repeating_the_day_before_from_the_past_alone(spark,
     assert [row.forecast for row in blind] == pytest.approx([row.forecast for row in rows])
 
 
+def test_a_steady_rhythm_is_forecast_exactly_and_a_reset_clock_does_not_dilute_it(spark, tmp_path):
+    views = [(1, CUTOFF + 3600 * hour - 86400 * days) for days in (1, 2, 3) for hour in (0, 0, 23)]
+    views += [(1, 5), (2, 5), (3, CUTOFF), (None, CUTOFF - 1), (4, None)]
+    behavior = log(spark, "behavior_log", [(None, None, category, "pv", second) for category, second in views])
+    rows = sorted(forecast.category_view_forecast(behavior, CUTOFF, str(tmp_path)).collect())
+    assert [row.category_id for row in rows] == [1] * 24 + [2] * 24
+    assert [row.forecast for row in rows] == pytest.approx([2] + [0] * 22 + [1] + [0] * 24, abs=1e-9)
+
+
 def test_recommendations_are_new_to_the_user_and_hit_more_often_than_popularity(spark, data_dir, tmp_path):
     before, after, lists = defaultdict(set), defaultdict(set), defaultdict(list)
     for row in read_table(spark, data_dir, "behavior_log").select("user_id", "item_id", "epoch_s").dropna().collect():

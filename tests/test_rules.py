@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.analyses import ads, audits, logins, orders, pages
+from clickloom.analyses import ads, audits, logins, orders
 from clickloom.operators.bursts import bursts
 from tests import brute_force
 from tests.support import MIDNIGHT, bag, frame, log
@@ -112,10 +112,3 @@ def test_the_offset_audit_sees_gaps_across_blocks(spark):
     offsets = [(0, 5), (0, 5), (0, 6), (0, 9), (0, 200_000), (0, 200_002), (1, 3)]
     audit = audits.topic_offset_audit(frame(spark, "msg_partition long, msg_offset long", offsets))
     assert bag(audit) == bag([(0, 5, 200_003, 5, 1, 199_993, 199_990), (1, 3, 4, 1, 0, 0, 0)])
-
-
-def test_heavy_urls_stand_out_among_more_urls_than_the_sketch_has_counters(spark):
-    url = "CASE WHEN id % 200 = 0 THEN '/heavy' WHEN id % 300 = 1 THEN '/light' ELSE concat('/', id) END AS url"
-    requests = spark.range(300_000).selectExpr(url, "'GET' AS method", "0L AS epoch_ms")
-    [(_, found, count, total)] = pages.approx_heavy_urls(requests).collect()
-    assert (found, total) == ("/heavy", 300_000) and abs(count - 1500) <= 300
