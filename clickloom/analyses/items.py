@@ -94,6 +94,7 @@ def hot_items_by_unique_viewers(behavior: DataFrame, window: Sliding = ITEM_WIND
 def hot_item_streaks(behavior: DataFrame, window: Sliding = ITEM_WINDOW, top: int = TOP_ITEMS) -> DataFrame:
     """Describe each unbroken stay of an item in the ranking: when it began, how long it lasted, how high it rose."""
     # Along a streak the window end and the count of appearances rise together, so their difference names it.
+    # An item appears at most once per window, however often it is viewed.
     appearances = F.row_number().over(Window.partitionBy("item_id").orderBy("window_end")).cast("long")
     return (
         hot_items(behavior, window, top)

@@ -86,6 +86,7 @@ def install_attribution(events: DataFrame, lookback: int = DAY) -> DataFrame:
         .groupBy("user_id", "channel")
         .agg(F.count("*").alias("touches"), F.min(place).alias("first"), F.max(place).alias("last"))
     )
+    # A journey has one row per channel, however many views the user has.
     journey, touches = Window.partitionBy("user_id"), F.coalesce("touches", F.lit(1))
     return (
         installs.join(viewed, "user_id", "left")

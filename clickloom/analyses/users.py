@@ -52,6 +52,7 @@ def hourly_traffic(behavior: DataFrame) -> DataFrame:
         .groupBy("user_id", hour_end("epoch_s").alias("window_end"))
         .agg(F.count("*").alias("pv_cnt"))
     )
+    # By now even a crawler has only one row per hour, so a window over a user is small.
     hours = (
         visits.withColumn("first_hour", F.min("window_end").over(Window.partitionBy("user_id")))
         .groupBy("window_end")
@@ -96,6 +97,7 @@ def purchase_funnel(behavior: DataFrame) -> DataFrame:
 
 def user_retention(behavior: DataFrame) -> DataFrame:
     """Show how many of each day's new users are active again on each later day."""
+    # One row per user and day, so both windows below are as small as the calendar.
     active = behavior.where(present("user_id", "epoch_s")).select("user_id", day_of("epoch_s").alias("day")).distinct()
     return (
         active.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))

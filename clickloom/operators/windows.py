@@ -95,7 +95,8 @@ def sliding_counts(events: DataFrame, keys: Sequence[str], seconds: Column | str
 def distinct_spans(spans: DataFrame, keys: Sequence[str], member: str, window: Sliding) -> DataFrame:
     """Trim the spans of single events so that ``cnt`` adds up to the distinct ``member`` values per window.
 
-    Each visit of a member covers only the windows that the member's previous visit does not reach.
+    Each visit of a member covers only the windows that the member's previous visit does not reach. Visits within
+    one slide count as one, which bounds the rows of even the busiest member.
     """
     reached = F.lag("last_end").over(Window.partitionBy(*keys, member).orderBy("last_end"))
     return spans.distinct().withColumn("first_end", F.greatest("first_end", reached + window.slide)).drop(member)

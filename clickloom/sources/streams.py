@@ -33,6 +33,7 @@ class TextFiles:
 
     If the files are ``numbered``, their collector has put each line's arrival number and a comma before it,
     and that is its ``seq``. Otherwise ``seq`` orders lines by their file's time and their place in the file.
+    Files with the same modification time then count as arriving side by side, and their numbers overlap.
     """
 
     path: str

@@ -3,7 +3,7 @@
 Events wait in state until the watermark passes them, so they are matched in event order whatever order they
 arrive in. Each pattern reaches only a fixed time from the event that it reports on, its *anchor*. A key's
 history can therefore be cut into slices of time that are matched apart, each with a copy of the neighbouring
-events within reach, and a hot key spreads over all shards.
+events within reach, and a hot key's backlog spreads over all shards.
 """
 
 from collections.abc import Sequence

@@ -110,7 +110,7 @@ def test_the_backfill_reaches_across_midnight_skips_finished_days_and_redoes_sin
     assert run(after, first_day=NEW_YEAR, last_day=NEW_YEAR, again=True) == {EVE: 1, NEW_YEAR: 2}
 
 
-def test_the_backfill_checks_all_schemas_before_writing_anything(spark, tmp_path):
+def test_the_backfill_validates_all_schemas_before_writing_anything(spark, tmp_path):
     data_dir = store_failures(tmp_path / "data", [0, 1])
     pq.write_table(arrow_table("seq long, order_id string", [(1, "x")]), f"{data_dir}/order_log.parquet")
     with pytest.raises(ValueError, match="order_id should be bigint but is string"):
