@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from clickloom.llm.ragged import changes, offsets_of
 # Array code makes several temporaries per input byte. Slices of this size keep them small and in the CPU's cache.
 SLICE_SIZE = 1 << 20
 
+MAX_TASKS = 50_000
+
 
 def column_named(name: str) -> Column:
     """Refer to a top-level column, whatever characters its name holds."""
@@ -73,6 +75,20 @@ def annotate(
     return source.mapInArrow(extend, result).toDF(*kept, *added.names)
 
 
+def keep_where(rows: DataFrame, column: str, accepts: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """Keep the rows whose ``column`` passes ``accepts``, with all their columns as they are."""
+    verdict = unused_name(rows, "accepted")
+    return annotate(rows, column, lambda values: [accepts(values)], f"{verdict} boolean").where(verdict).drop(verdict)
+
+
+def costly_groups(rows: DataFrame, keys: Sequence[str], groups: int) -> GroupedData:
+    """Group by ``keys`` and give most of the ``groups`` a task of their own.
+
+    Spark would merge small partitions by their bytes, which says little about groups that are slow to compute.
+    """
+    return rows.repartition(min(2 * groups + 1, MAX_TASKS), *keys).groupBy(*keys)
+
+
 def map_sorted_groups(
     rows: DataFrame,
     key: str,
