@@ -3,7 +3,7 @@
 The construction follows Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization DFA" (2024). It
 starts with one state that loops on every byte, and adds one gadget per merge ``left + right``, in order:
 
-* wherever an arc is labelled ``left``, a new arc labelled with the merged token leads to where ``right`` leads;
+* wherever ``left`` is followed by ``right``, one arc labelled with the merged token spans the two;
 * the arcs labelled ``left`` are turned to a fresh copy of their target, which lacks the arc ``right``.
 
 Every word is spelled by exactly one path from the start, and the labels on that path are its encoding.
@@ -41,11 +41,15 @@ class TokenAutomaton:
             target[merged] = target[right]
             copied_from.append(target[left])
             target[left] = len(copied_from) - 1
-        self.target = np.array(target)
-        self.gap_edges = _gap_edges(np.unique(self.target), np.array(copied_from), removed, self.width)
+        self.target, copied_from = np.array(target), np.array(copied_from)
+        self.gap_edges = _gap_edges(np.unique(self.target), copied_from, removed, self.width)
 
-        merged_tokens = {merged for _, _, merged in merges}
-        self._index_endings({label: i for i, label in enumerate(labels) if len(label) == 1 or i in merged_tokens})
+        # A gadget adds no arc if earlier merges already keep its two tokens from following each other.
+        in_use = {token for token, label in enumerate(labels) if len(label) == 1}
+        for (left, right, merged), is_idle in zip(merges, _idle_gadgets(copied_from, removed)):
+            if not is_idle and left in in_use and right in in_use:
+                in_use.add(merged)
+        self._index_endings({labels[token]: token for token in in_use})
 
     def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Look up in the transition table whether each state has an arc labelled with its token."""
@@ -136,6 +140,16 @@ def _lay_out_columns(width: int, merges: Sequence[tuple[int, int, int]]) -> tupl
     return np.array(column), np.array([(0, 0), *removed])
 
 
+def _idle_gadgets(copied_from: np.ndarray, removed: np.ndarray) -> np.ndarray:
+    """Tell for each gadget whether the state that it copies lacked the arc ``right`` already."""
+    originals, right = copied_from[1:], removed[1:, 0]
+    is_idle = np.zeros(len(right), bool)
+    while (originals != START).any():
+        is_idle |= (removed[originals, 0] <= right) & (right < removed[originals, 1])
+        originals = copied_from[originals]
+    return is_idle
+
+
 def _gap_edges(states: np.ndarray, copied_from: np.ndarray, removed: np.ndarray, width: int) -> np.ndarray:
     """List the runs of missing cells: a state lacks what its own gadget removed, and what its original lacked."""
     cell_type = np.min_scalar_type(len(copied_from) * width)
