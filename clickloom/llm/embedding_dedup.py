@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickloom.llm.batches import costly_groups
 from clickloom.llm.components import local_roots, smallest_reachable
@@ -19,6 +20,8 @@ from clickloom.llm.ragged import Ragged
 from clickloom.llm.vector_shards import SHARD_SCHEMA, Search, Shard, verify
 from clickloom.workspace import materialize
 
+LINKS = pa.schema({"id": pa.int64(), "links": pa.int64(), "root": pa.int64(), "recall": pa.float64()})
+
 
 def near_duplicate_groups(
     embeddings: DataFrame, search: Search = Search(), shard_values: int = 1 << 22, min_shards: int = 3
@@ -97,11 +100,14 @@ def _build_shards(vectors: DataFrame, shards: int, search: Search) -> DataFrame:
 def _search_shards(indexed: DataFrame, shards: int, search: Search) -> DataFrame:
     def link(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         _, low, high = (part.as_py() for part in key)
-        loaded = {shard: Shard.from_rows(rows.filter(pc.field("shard") == shard), search) for shard in {low, high}}
+        parts = {shard: rows.filter(pc.field("shard") == shard) for shard in (low, high)}
+        if not all(parts.values()):
+            return LINKS.empty_table()
+        loaded = {shard: Shard.from_rows(part, search) for shard, part in parts.items()}
         return link_shards(loaded[low], loaded[high])
 
     paired = indexed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).withColumns(
         {"length": F.size("vector"), "low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
     )
     tiles = costly_groups(paired, ["length", "low", "high"], shards * (shards + 1) // 2)
-    return tiles.applyInArrow(link, "id long, links long, root long, recall double")
+    return tiles.applyInArrow(link, from_arrow_schema(LINKS))
