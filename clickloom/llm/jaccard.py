@@ -25,6 +25,9 @@ from clickloom.workspace import materialize
 
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
+# With so many MinHash keys of so many hashes each, near copies share a key and texts that share a passage rarely do.
+FAMILY_KEYS, KEY_HASHES = 8, 6
+
 
 def similar_groups(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, counter_bits: int = 20, block_shingles: int = 1 << 19
@@ -80,7 +83,7 @@ def _profiles(texts: DataFrame, similarity: Similarity, order: ShingleOrder) ->
         shingles = similarity.shingles(batch)
         sets = order.sorted_sets(shingles)
         digests = [hashlib.blake2b(members, digest_size=16).digest() for members in sets]
-        keys = band_keys(shingles, bands=8, band_size=6)
+        keys = band_keys(shingles, FAMILY_KEYS, KEY_HASHES)
         return [sets.lengths, digests, keys.to_lists(), fronts(sets, similarity).to_lists()]
 
     schema = "size long, digest binary, keys array<long>, front array<long>"
