@@ -1,8 +1,7 @@
 """Toxicity by the votes of the nearest labelled examples, under exact TF-IDF cosine.
 
 A toxic text is mostly ordinary text, so over all words its neighbours would be chosen by topic. The vectors
-therefore span only the terms that the labels tie to toxicity. Terms are lower-cased words and their stems, which
-let inflected forms meet. Document frequencies come from the whole corpus.
+therefore span only the words that the labels tie to toxicity. Document frequencies come from the whole corpus.
 """
 
 import math
@@ -20,11 +19,9 @@ from clickloom.llm.block_max import BlockMaxIndex
 from clickloom.llm.calibration import platt_scaling, sigmoid
 from clickloom.llm.ragged import Ragged
 from clickloom.llm.sampling import labelled_sample
-from clickloom.llm.text import band_keys, character_kinds, is_letter, shingles, span_hashes, spans
+from clickloom.llm.text import band_keys, character_kinds, is_letter, shingles, word_hashes
 from clickloom.workspace import materialize
 
-STEM_BYTES = 6
-
 # A term must be this many times as common in toxic examples as in others.
 MIN_LIFT = 8
 
@@ -113,19 +110,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return keep_where(docs, "text", lambda texts: model.judge(texts)[0] < threshold)
 
 
-def hashed_terms(texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """Return the words of each text, and its terms: each word, followed by its stem if it is long enough."""
+def hashed_terms(texts: pa.Array) -> Ragged:
+    """Return the lower-cased runs of letters in each text."""
     data = Ragged.of_texts(pc.utf8_lower(texts))
-    starts, lengths = spans(data, character_kinds(data.values, is_letter).view(bool))
-    words = span_hashes(data, starts, lengths)
-    stems = ~span_hashes(data, starts, np.minimum(lengths, STEM_BYTES)).values
-    both = Ragged(np.column_stack([words.values, stems]).ravel(), 2 * words.offsets)
-    return words, both.where(np.column_stack([lengths > 0, lengths >= STEM_BYTES]).ravel())
+    return word_hashes(data, character_kinds(data.values, is_letter).view(bool))
 
 
 def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """Return the places in ``vocabulary`` of each text's distinct terms, and how often each occurs."""
-    _, terms = hashed_terms(texts)
+    terms = hashed_terms(texts)
     places = pc.index_in(terms.values, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
     return terms.holding(places).where(places >= 0).tally()
 
@@ -154,8 +147,8 @@ def _distinct_examples(sample: DataFrame) -> DataFrame:
     """Return ``doc_id``, ``label`` and ``terms`` of the examples that share no MinHash key with an earlier one."""
 
     def describe(texts: pa.Array) -> list[pa.Array]:
-        words, terms = hashed_terms(texts)
-        return [terms.tally()[0].to_lists(), band_keys(shingles(words, 3), bands=6, band_size=6).to_lists()]
+        terms = hashed_terms(texts)
+        return [terms.tally()[0].to_lists(), band_keys(shingles(terms, 3), bands=6, band_size=6).to_lists()]
 
     described = annotate(sample, "text", describe, "terms array<long>, keys array<long>", ["doc_id", "label"])
     described = materialize(described, "examples")
