@@ -15,9 +15,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple
     """Draw at most ``per_class`` ids of each class from ``labels`` (``doc_id``, ``label``), by a hash of the id.
 
     Returns their ``doc_id``, ``label`` and ``text``, and the share of each class that was drawn. Null ids and
-    null labels are ignored, and repeated labels count once.
+    null labels are ignored, and a repeated label is drawn once.
     """
-    labels = labels.select("doc_id", "label").dropna().distinct()
+    labels = labels.select("doc_id", "label").dropna()
     sizes = dict(labels.groupBy("label").count().limit(MAX_CLASSES + 1).collect())
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"the labels hold more than {MAX_CLASSES} classes")
@@ -26,7 +26,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
     shares = [F.when(F.col("label") == label, (2 * per_class + 100) / size) for label, size in sizes.items()]
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id"))
-    thinned = labels.where(draw < F.coalesce(*shares, F.lit(0.0))).withColumn("place", place)
+    thinned = labels.where(draw < F.coalesce(*shares, F.lit(0.0))).distinct().withColumn("place", place)
     drawn = materialize(thinned.where(F.col("place") <= per_class).drop("place"), "sample")
     sample = join_narrow(docs.select("doc_id", "text"), drawn, "doc_id")
     return sample, {label: min(1.0, per_class / size) for label, size in sizes.items()}
