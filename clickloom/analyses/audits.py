@@ -24,7 +24,7 @@ OFFSETS_PER_BLOCK = 2**16
 
 def disorder_audit(log: DataFrame, name: str, allowed_disorder: int) -> DataFrame:
     """Say in one row how far out of order a log arrived, and how many rows a live job would drop as late."""
-    millis = F.col("epoch_ms") if "epoch_ms" in log.columns else F.col("epoch_s") * 1000
+    millis = F.col("epoch_ms") if "epoch_ms" in log.columns else F.try_multiply("epoch_s", F.lit(1000))
     lag = lag_behind("time")
     return with_newest_seen(log.select("seq", millis.alias("time")), "time").agg(
         F.lit(name).alias("log_name"),

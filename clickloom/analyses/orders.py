@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.messages import order_result
 from clickloom.functions.predicates import equals, filled, present
-from clickloom.functions.times import MINUTE, day_of, floor_to, hour_end
+from clickloom.functions.times import MINUTE, day_of, floor_to, hour_end, is_usable, time_between
 from clickloom.operators.lateness import mark_late
 from clickloom.operators.ordered import nearest, with_following
 from clickloom.operators.sequences import EVENT_ORDER, elapsed, followed_by, in_time
@@ -56,7 +56,7 @@ def verdicts_changed_by_lateness(orders: DataFrame, limit: int = PAY_LIMIT, diso
     pays = {"any_pay": nearest(F.when(is_pay(), time)), "seen_pay": nearest(F.when(is_pay() & ~late, time))}
 
     def verdict(pay_time: str) -> Column:
-        return F.when(F.col(pay_time) - time < limit, "paid").otherwise("timeout")
+        return F.when(time_between(time, pay_time) < limit, "paid").otherwise("timeout")
 
     return (
         with_following(events, ["order_id"], EVENT_ORDER, **pays)
@@ -78,7 +78,7 @@ def order_anomalies(orders: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:
     kinds = {
         "pay_without_create": create.isNull(),
         "pay_before_create": pay < create,
-        "pay_after_timeout": pay["epoch_s"] - create["epoch_s"] >= limit,
+        "pay_after_timeout": time_between(create["epoch_s"], pay["epoch_s"]) >= limit,
         "paid_twice": F.col("several_ids"),
     }
     applicable = F.array_compact(F.array(*(F.when(applies, kind) for kind, applies in kinds.items())))
@@ -117,7 +117,7 @@ def pay_hourly(orders: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:
 
 def open_orders_backlog(orders: DataFrame, limit: int = PAY_LIMIT, step: int = MINUTE) -> DataFrame:
     """Count the distinct orders waiting for payment at every multiple of ``step`` seconds that has one."""
-    opened = F.col("first.epoch_s")
+    opened = F.when(is_usable("first.epoch_s"), F.col("first.epoch_s"))
     closed = F.least("then.epoch_s", opened + limit)
     first_tick, last_tick = floor_to(opened + (step - 1), step), floor_to(closed - 1, step)
     return (

@@ -12,6 +12,11 @@ def present(*names: str) -> Column:
     return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
 
 
+def holds(condition: Column) -> Column:
+    """True where the condition is true, and false, never null, elsewhere."""
+    return F.coalesce(condition, F.lit(False))
+
+
 def filled(name: str) -> Column:
     """True where a text column is neither null nor empty."""
     return F.col(name).isNotNull() & (F.col(name) != "")

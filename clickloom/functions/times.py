@@ -12,6 +12,12 @@ DAY = 86400
 # The shop's day runs from midnight to midnight at UTC+8.
 SHOP_UTC_OFFSET = 8 * HOUR
 
+# Seconds within 136 years of the 64-bit limits leave no room for their windows, days and deadlines.
+LAST_USABLE_SECOND = 2**63 - 2**32
+FOREVER = 2**63 - 2**31
+
+YEAR_2100 = 4_102_444_800
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
@@ -19,13 +25,29 @@ def as_column(value: Column | str) -> Column:
 
 
 def floor_to(value: Column | str, step: int) -> Column:
-    """Round an integer down to a multiple of ``step``, also below zero."""
-    return as_column(value) - F.pmod(value, F.lit(step))
+    """Round an integer down to a multiple of ``step``, also below zero; null if that does not fit in 64 bits."""
+    return F.try_subtract(value, F.pmod(value, F.lit(step)))
 
 
 def floor_div(value: Column | str, step: int) -> Column:
     """Divide an integer, rounding down, without a detour through floating point."""
-    return F.call_function("div", floor_to(value, step), F.lit(step))
+    return F.call_function("div", as_column(value), F.lit(step)) - (as_column(value) % step < 0).cast("long")
+
+
+def time_between(earlier: Column | str, later: Column | str) -> Column:
+    """Subtract two times. A difference that does not fit in 64 bits is ``FOREVER``, with its sign."""
+    earlier, later = as_column(earlier), as_column(later)
+    return F.coalesce(F.try_subtract(later, earlier), F.when(later > earlier, FOREVER).when(later < earlier, -FOREVER))
+
+
+def is_usable(seconds: Column | str) -> Column:
+    """True for the epoch seconds whose windows, days and deadlines fit in 64 bits."""
+    return as_column(seconds).between(-LAST_USABLE_SECOND, LAST_USABLE_SECOND)
+
+
+def is_modern(seconds: Column | str) -> Column:
+    """True for the epoch seconds of the years 1970 to 2099."""
+    return as_column(seconds).between(0, YEAR_2100 - 1)
 
 
 def to_seconds(millis: Column | str) -> Column:
@@ -40,23 +62,32 @@ def day_of(seconds: Column | str, utc_offset: int = SHOP_UTC_OFFSET) -> Column:
 
 
 def day_end(seconds: Column | str, utc_offset: int = SHOP_UTC_OFFSET) -> Column:
-    """Return the epoch second of the next local midnight."""
-    return floor_to(as_column(seconds) + utc_offset, DAY) + (DAY - utc_offset)
+    """Return the epoch second of the next local midnight; null unless the second is usable."""
+    return F.when(is_usable(seconds), floor_to(F.try_add(seconds, F.lit(utc_offset)), DAY)) + (DAY - utc_offset)
 
 
 def utc_text(seconds: Column | str) -> Column:
-    """Write an epoch second as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz")).cast("string")
+    """Write an epoch second as ``yyyy-MM-dd HH:mm:ss`` in UTC, or as its number if no timestamp can hold it."""
+    return F.coalesce(_calendar_text(seconds), as_column(seconds).cast("string"))
 
 
 def utc_label(seconds: Column | str) -> Column:
-    """Write an epoch second as ``yyyy/MM/dd-HH:mm:ss`` in UTC."""
-    return F.translate(utc_text(seconds), "- ", "/-")
+    """Write an epoch second as ``yyyy/MM/dd-HH:mm:ss`` in UTC, or as its number if no timestamp can hold it."""
+    return F.coalesce(F.translate(_calendar_text(seconds), "- ", "/-"), as_column(seconds).cast("string"))
+
+
+def _calendar_text(seconds: Column | str) -> Column:
+    limit = 2**63 // 1_000_000 - DAY
+    held = F.when(as_column(seconds).between(-limit, limit), as_column(seconds))
+    return F.timestamp_add("SECOND", held, F.lit("1970-01-01").cast("timestamp_ntz")).cast("string")
 
 
 @dataclass(frozen=True)
 class Sliding:
-    """Windows ``[end - size, end)`` in epoch seconds, one for each ``end`` that is a multiple of ``slide``."""
+    """Windows ``[end - size, end)`` in epoch seconds, one for each ``end`` that is a multiple of ``slide``.
+
+    A second that is not usable lies in no window: its ends are null.
+    """
 
     size: int
     slide: int
@@ -72,13 +103,13 @@ class Sliding:
 
     def first_end(self, seconds: Column | str) -> Column:
         """Return the end of the earliest window that holds ``seconds``."""
-        return floor_to(seconds, self.slide) + self.slide
+        return F.when(is_usable(seconds), floor_to(seconds, self.slide)) + self.slide
 
     def last_end(self, seconds: Column | str) -> Column:
         """Return the end of the latest window that holds ``seconds``."""
-        return floor_to(seconds, self.slide) + self.size
+        return F.when(is_usable(seconds), floor_to(seconds, self.slide)) + self.size
 
 
 def hour_end(seconds: Column | str) -> Column:
     """Return the end of the clock hour that holds an epoch second."""
-    return floor_to(seconds, HOUR) + HOUR
+    return Sliding(HOUR, HOUR).first_end(seconds)

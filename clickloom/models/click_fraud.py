@@ -36,14 +36,14 @@ def _click_habits(clicks: DataFrame) -> DataFrame:
         "minutes": floor_to("epoch_s", MINUTE),
         "hours": floor_to("epoch_s", HOUR),
     }
-    at_night = F.pmod(F.col("epoch_s") + SHOP_UTC_OFFSET, F.lit(DAY)) < NIGHT_ENDS
+    at_night = F.pmod(F.try_add("epoch_s", F.lit(SHOP_UTC_OFFSET)), F.lit(DAY)) < NIGHT_ENDS
     return (
         clicks.where(present("user_id"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("click_cnt"),
             F.log1p(F.count("*")).alias("clicks"),
-            *(F.log1p(F.count_distinct(value)).alias(name) for name, value in spread_over.items()),
+            *(F.log1p(F.approx_count_distinct(value, rsd=0.1)).alias(name) for name, value in spread_over.items()),
             (F.count_if(at_night) / F.count("*")).alias("night_share"),
         )
     )

@@ -77,4 +77,4 @@ def _attempts(logins: DataFrame) -> DataFrame:
 
 
 def _band() -> Column:
-    return floor_div(F.pmod(F.col("epoch_s") + SHOP_UTC_OFFSET, F.lit(DAY)), BAND_LENGTH).cast("int")
+    return floor_div(F.pmod(F.col("epoch_s") % DAY + SHOP_UTC_OFFSET, F.lit(DAY)), BAND_LENGTH).cast("int")

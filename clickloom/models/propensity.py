@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.analyses.items import BEHAVIORS, behavior_counts
 from clickloom.functions.predicates import present
-from clickloom.functions.times import DAY, HOUR, floor_div
+from clickloom.functions.times import DAY, HOUR, floor_div, time_between
 from clickloom.models import classifier
 from clickloom.sinks.outputs import write_figures, write_table
 from clickloom.workspace import materialize
@@ -38,7 +38,7 @@ def _users_at(behavior: DataFrame, moment: int, horizon: int) -> DataFrame:
     weight = F.when(past, F.pow(0.5, age / HALF_LIFE_HOURS))
     return (
         behavior.where(present("user_id") & (F.col("epoch_s") < moment + horizon))
-        .groupBy("user_id", floor_div(moment - 1 - F.col("epoch_s"), HOUR).alias("age"))
+        .groupBy("user_id", floor_div(time_between("epoch_s", F.lit(moment - 1)), HOUR).alias("age"))
         .agg(*behavior_counts())
         .groupBy("user_id")
         .agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.times import time_between
 from clickloom.operators.ordered import highest, with_preceding
 from clickloom.operators.sequences import ARRIVAL_ORDER
 
@@ -14,7 +15,7 @@ def with_newest_seen(log: DataFrame, time: str) -> DataFrame:
 
 def lag_behind(time: str) -> Column:
     """How far a row's ``time`` lies behind ``newest_seen``: 0 for a row in order, null for one without a time."""
-    return F.greatest("newest_seen", time) - F.col(time)
+    return time_between(time, F.greatest("newest_seen", time))
 
 
 def mark_late(log: DataFrame, time: str, allowed: int) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.times import time_between
 from clickloom.operators.ordered import nearest, with_following, with_preceding
 
 EVENT_ORDER = ("epoch_s", "seq")
@@ -44,7 +45,7 @@ def followed_by(
 
 def elapsed(time: str = "epoch_s") -> Column:
     """The time from the first step of a match to the second; null without a second step."""
-    return F.col("then")[time] - F.col("first")[time]
+    return time_between(F.col("first")[time], F.col("then")[time])
 
 
 def in_time(limit: int, time: str = "epoch_s") -> Column:

@@ -42,17 +42,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: list[int] | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: list[int] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, spreading the hot keys over all tasks.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``hot`` from :func:`hot_keys` when
-    the same rows are joined repeatedly.
+    the same rows are joined repeatedly. Pass ``tasks`` when the join multiplies rows, as Spark would size its
+    tasks by their small input.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    return with_salt(rows, keys, hot).join(per_salt(lookup, keys, hot), [*keys, SALT], how).drop(SALT)
+    if hot:
+        rows, lookup, keys = with_salt(rows, keys, hot), per_salt(lookup, keys, hot), [*keys, SALT]
+    return (rows.repartition(tasks, *keys) if tasks else rows).join(lookup, list(keys), how).drop(SALT)
 
 
 def with_salt(rows: DataFrame, keys: Sequence[str], hot: list[int]) -> DataFrame:
@@ -89,14 +95,18 @@ def cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     as_json = json.dumps([dict(zip(sample.columns, cut)) for cut in sorted(cuts)])
     sorted_cuts = F.from_json(F.lit(as_json), ArrayType(sample.schema))
 
-    # A row's piece is the number of cuts at or before it, found bit by bit with a binary search.
-    piece, place = F.col("_piece"), F.col("_place")
-    rows = rows.withColumn("_hot_key", F.when(key_hash(keys).isin(hot), key_hash(keys))).withColumns(
-        {"_place": F.struct("_hot_key", *order), "_piece": F.when(F.col("_hot_key").isNotNull(), 0)}
-    )
-    for bit in (1 << shift for shift in reversed(range(len(cuts).bit_length()))):
-        is_past_cut = F.get(sorted_cuts, piece.bitwiseOR(bit - 1)) <= place
-        rows = rows.withColumn("_piece", F.when(is_past_cut, piece.bitwiseOR(bit)).otherwise(piece))
+    rows = rows.withColumn("_hot_key", F.when(key_hash(keys).isin(hot), key_hash(keys)))
+    place = F.when(F.col("_hot_key").isNotNull(), F.struct("_hot_key", *order))
+    return with_cuts_passed(rows, "_piece", place, sorted_cuts, len(cuts))
+
+
+def with_cuts_passed(rows: DataFrame, name: str, place: Column, sorted_cuts: Column, cut_count: int) -> DataFrame:
+    """Add how many cuts lie at or before ``place``, found bit by bit with a binary search; null without a place."""
+    passed = F.col(name)
+    rows = rows.withColumn("_place", place).withColumn(name, F.when(F.col("_place").isNotNull(), 0))
+    for bit in (1 << shift for shift in reversed(range(cut_count.bit_length()))):
+        is_past_cut = F.get(sorted_cuts, passed.bitwiseOR(bit - 1)) <= F.col("_place")
+        rows = rows.withColumn(name, F.when(is_past_cut, passed.bitwiseOR(bit)).otherwise(passed))
     return rows.drop("_place")
 
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import Sliding, floor_to
+from clickloom.functions.times import Sliding, floor_to, is_usable
 from clickloom.workspace import shuffle_partitions
 
 # A running sum covers this many windows, or one window length if that is more, so that a key's history is
@@ -37,6 +37,12 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spans.groupBy(*keys, "first_end", "last_end").agg(*sums)
 
 
+def clip_spans(spans: DataFrame, first: Column | int | None = None, last: Column | int | None = None) -> DataFrame:
+    """Keep the parts of the spans in the windows that end from ``first`` to ``last``."""
+    ends = {"first_end": F.greatest("first_end", F.lit(first)), "last_end": F.least("last_end", F.lit(last))}
+    return spans.withColumns(ends).where(F.col("first_end") <= F.col("last_end"))
+
+
 def _stretches(merged_spans: DataFrame, keys: Sequence[str], window: Sliding) -> DataFrame:
     """Turn overlapping spans into disjoint ones that hold the totals. Uncovered windows are left out."""
     values = _values(merged_spans, keys)
@@ -136,7 +142,8 @@ def trailing_counts(events: DataFrame, keys: Sequence[str], time: str, length: i
         return F.coalesce(F.sum("cnt").over(in_order.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
     return (
-        events.groupBy(*keys, time)
+        events.where(is_usable(time))
+        .groupBy(*keys, time)
         .agg(F.count("*").alias("cnt"))
         .withColumn("block", F.explode(blocks))
         .withColumn("trailing", up_to(0) - up_to(-length))
