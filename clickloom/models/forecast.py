@@ -4,43 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.predicates import present
-from clickloom.functions.times import HOUR, floor_div
+from clickloom.functions.times import HOUR, floor_div, time_between
+from clickloom.operators.skew import salted_join
 from clickloom.sinks.outputs import write_figures, write_table
 from clickloom.workspace import materialize
 
 HOURS = 24
 
 
-def category_view_forecast(behavior: DataFrame, cutoff: int, output: str, history_days: int = 28) -> DataFrame:
+def category_view_forecast(behavior: DataFrame, cutoff: int, output: str, half_life_days: int = 28) -> DataFrame:
     """Forecast the 24 hours after ``cutoff`` for every category viewed before it, beside what really happened.
 
     A category's daily level is spread over the hours by the rhythm of the whole shop, which is far less noisy
     than its own. Views come in clumps, so the typical hour lies below the mean one. The forecast aims at the
     median, about a third of the variance-to-mean ratio lower, as that minimises the absolute error.
-    Writes ``forecast`` and ``quality.json`` to ``output``.
+    All history counts. A day weighs by the shop's traffic on it, halved for every ``half_life_days`` of its age, so
+    the few views of a reset clock carry no weight. Writes ``forecast`` and ``quality.json`` to ``output``.
     """
     hour, views = F.col("hour"), F.col("views")
     hourly = materialize(
         behavior.where((F.col("behavior") == "pv") & present("category_id"))
         .where(F.col("epoch_s") < cutoff + HOURS * HOUR)
-        .groupBy("category_id", floor_div(F.col("epoch_s") - cutoff, HOUR).alias("hour"))
+        .groupBy("category_id", floor_div(time_between(F.lit(cutoff), "epoch_s"), HOUR).alias("hour"))
         .agg(F.count("*").alias("views")),
         "hourly-views",
     )
-    recent = hour.between(-HOURS * history_days, -1)
-    shares, days = _daily_rhythm(hourly.where(recent))
+    history = materialize(_weighted_by_day(hourly.where(hour < 0), half_life_days), "hourly-views")
+    shares = _daily_rhythm(history)
     share = F.lit(shares)[F.pmod(hour, F.lit(HOURS)).cast("int")]
 
     # The squared error is expanded into sums, so that hours without a view need no rows.
-    seen = F.when(recent, views).otherwise(0).cast("double")
-    level = F.sum(seen) / days
-    squared_shares = days * sum(each * each for each in shares)
-    squared_error = F.sum(seen * seen) - 2 * level * F.sum(seen * share) + level * level * squared_shares
-    categories = (
-        hourly.where(hour < 0)
-        .groupBy("category_id")
-        .agg(level.alias("level"), F.try_divide(squared_error, F.sum(seen)).alias("dispersion"))
-    )
+    seen = views * F.col("weight")
+    level = F.sum(seen)
+    squared_shares = sum(each * each for each in shares)
+    squared_error = F.sum(seen * views) - 2 * level * F.sum(seen * share) + level * level * squared_shares
+    dispersion = F.try_divide(squared_error, level).alias("dispersion")
+    categories = history.groupBy("category_id").agg(level.alias("level"), dispersion)
 
     keys = ["category_id", "hour"]
     forecast = write_table(
@@ -63,10 +62,17 @@ def category_view_forecast(behavior: DataFrame, cutoff: int, output: str, histor
     return forecast
 
 
-def _daily_rhythm(hourly: DataFrame) -> tuple[list[float], int]:
-    """Return each hour's share of a day's views, and the number of days that this was measured over."""
-    by_hour = hourly.groupBy(F.pmod("hour", F.lit(HOURS)).alias("hour_of_day"))
-    rows = by_hour.agg(F.sum("views").alias("views"), F.count_distinct("hour").alias("days")).collect()
-    views = {row.hour_of_day: row.views for row in rows}
+def _weighted_by_day(hourly: DataFrame, half_life_days: int) -> DataFrame:
+    """Add the ``weight`` of each row's day. The weights of all days add up to 1."""
+    dated = hourly.withColumn("day", floor_div("hour", HOURS))
+    age = F.lit(dated.agg(F.max("day")).first()[0]) - F.col("day")
+    days = dated.groupBy("day").agg((F.sum("views") * F.pow(0.5, age / half_life_days)).alias("weight"))
+    total = days.agg(F.sum("weight")).first()[0] or 1
+    return salted_join(dated, days.withColumn("weight", F.col("weight") / total), ["day"])
+
+
+def _daily_rhythm(history: DataFrame) -> list[float]:
+    """Return each hour's share of a day's views."""
+    views = dict(history.groupBy(F.pmod("hour", F.lit(HOURS))).agg(F.sum(F.col("views") * F.col("weight"))).collect())
     total = sum(views.values()) or 1
-    return [views.get(hour, 0) / total for hour in range(HOURS)], max((row.days for row in rows), default=1)
+    return [views.get(hour, 0) / total for hour in range(HOURS)]
