@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.analyses.ads import cap_offences
@@ -17,6 +18,8 @@ from clickloom.sinks.versioned import VersionedTable
 from clickloom.sources.tables import check_table, read_table
 from clickloom.workspace import run_together
 
+EPOCH = date(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class Analysis:
@@ -78,43 +81,44 @@ def backfill(
 ) -> None:
     """Store the ``analyses`` for the days from ``first_day`` to ``last_day``, by default for all days.
 
-    Work is committed every ``days_per_step`` days, and days finished by an earlier run are skipped. With
-    ``again`` they are recomputed instead, which replaces those days and no others.
+    Work is committed every ``days_per_step`` days, each day with the number of input rows that it depends on. Logs
+    only grow, so a day whose number is unchanged is finished and is skipped. One that has gained rows, because it
+    was still running or rows came late, is replaced. With ``again``, all days of the range are.
     """
     unknown = set(analyses) - ANALYSES.keys()
     if unknown:
         raise ValueError(f"unknown analyses {sorted(unknown)}; choose from {list(ANALYSES)}")
     run_together(spark, lambda name: check_table(spark, data_dir, ANALYSES[name].table), analyses)
+    first, last = (day and (day - EPOCH).days for day in (first_day, last_day))
 
     def run(name: str) -> None:
         analysis, table = ANALYSES[name], result_table(spark, output, name)
         log = read_table(spark, data_dir, analysis.table)
-        finished = {date.fromisoformat(day) for day in table.progress.get("days", [])}
-        days = _days_affected(_rows_for(log, analysis, first_day, last_day), analysis)
-        days = days | finished if again else days - finished
-        days = sorted(day for day in days if (first_day or day) <= day <= (last_day or day))
-        for start in range(0, len(days), days_per_step):
-            step = days[start : start + days_per_step]
-            results = analysis.compute(_rows_for(log, analysis, step[0], step[-1]))
-            finished.update(step)
-            table.replace(results.where(F.col("day").isin(step)), step, days=sorted(map(str, finished)))
+        finished = dict(table.progress.get("input_rows", {}))
+        days = [day for day in _input_rows(log, analysis, first, last) if again or finished.get(day.name) != day.rows]
+        for step in batched(days, days_per_step):
+            results = analysis.compute(_rows_for(log, analysis, step[0].number, step[-1].number))
+            done = {day.name: day.rows for day in step}
+            finished |= done
+            table.replace(results.where(F.col("day").cast("string").isin(*done)), done, input_rows=finished)
 
     run_together(spark, run, dict.fromkeys(analyses))
 
 
-def _rows_for(log: DataFrame, analysis: Analysis, first_day: date | None, last_day: date | None) -> DataFrame:
-    """Keep the rows that can affect a range of days, with filters that let the scan skip the rest."""
-    if first_day:
-        log = log.where(F.col("epoch_s") >= _midnight(first_day) - analysis.before)
-    if last_day:
-        log = log.where(F.col("epoch_s") < _midnight(last_day + timedelta(days=1)) + analysis.after)
+def _rows_for(log: DataFrame, analysis: Analysis, first: int | None, last: int | None) -> DataFrame:
+    """Keep the rows that can affect a range of day numbers, with filters that let the scan skip the rest."""
+    if first is not None:
+        log = log.where(F.col("epoch_s") >= first * DAY - SHOP_UTC_OFFSET - analysis.before)
+    if last is not None:
+        log = log.where(F.col("epoch_s") < (last + 1) * DAY - SHOP_UTC_OFFSET + analysis.after)
     return log
 
 
-def _days_affected(log: DataFrame, analysis: Analysis) -> set[date]:
-    reached = F.array(day_of("epoch_s"), day_of(F.col("epoch_s") + analysis.before))
-    return {row[0] for row in log.select(F.explode(reached)).dropna().distinct().collect()}
-
-
-def _midnight(day: date) -> int:
-    return (day - date(1970, 1, 1)).days * DAY - SHOP_UTC_OFFSET
+def _input_rows(log: DataFrame, analysis: Analysis, first: int | None, last: int | None) -> list[Row]:
+    """Return in order each day of the range that input can affect: its ``number``, ``name`` and input ``rows``."""
+    reached = (day_of(F.try_add("epoch_s", F.lit(shift))) for shift in (-analysis.after, 0, analysis.before))
+    days = _rows_for(log, analysis, first, last).select(F.explode(F.array_distinct(F.array(*reached))).alias("day"))
+    counted = days.dropna().groupBy("day").agg(F.count("*").alias("rows"))
+    listed = counted.select(F.unix_date("day").alias("number"), F.col("day").cast("string").alias("name"), "rows")
+    in_range = F.col("number").between(*(F.coalesce(F.lit(end), "number") for end in (first, last)))
+    return sorted(listed.where(in_range).collect())

@@ -87,29 +87,18 @@ def merge_offenders(table: VersionedTable, clicks: DataFrame, cap: int = CLICK_C
     """Merge the cap offenders of each day in ``clicks`` that the blacklist does not hold yet.
 
     A day is merged only once, so it must be complete: pass today as ``before`` to leave it for a later run.
+    However many days are new, the blacklist is rewritten once.
     """
-    offences = cap_offences(clicks, cap)
-    offences = materialize(offences.where(F.col("day") < before) if before else offences, "offences")
-    days = {row[0] for row in offences.select(F.col("day").cast("string")).distinct().collect()}
-    for day in sorted(days - set(table.progress.get("days", []))):
-        entries = offences.where(F.col("day") == day).select(
-            *CAP_KEYS,
-            F.col("day").alias("first_day"),
-            F.col("day").alias("last_day"),
-            F.lit(1).alias("offence_days"),
-            (F.col("clicks") - cap).alias("dropped_clicks"),
-        )
-        merged = (
-            entries.unionByName(table.read())
-            .groupBy(*CAP_KEYS)
-            .agg(
-                F.min("first_day").alias("first_day"),
-                F.max("last_day").alias("last_day"),
-                _sum_of("offence_days"),
-                _sum_of("dropped_clicks"),
-            )
-        )
-        table.replace(merged, days=[*table.progress.get("days", []), day])
+    merged_days, day = table.progress.get("days", []), F.col("day")
+    offences = cap_offences(clicks, cap).where(~day.cast("string").isin(merged_days))
+    offences = materialize(offences.where(day < before) if before else offences.dropna(), "offences")
+    days = sorted(row[0] for row in offences.select(day.cast("string")).distinct().collect())
+    if not days:
+        return
+    entries = offences.select(*CAP_KEYS, day, day, F.lit(1), F.col("clicks") - cap).toDF(*table.schema.names)
+    span = F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+    sums = _sum_of("offence_days"), _sum_of("dropped_clicks")
+    table.replace(entries.union(table.read()).groupBy(*CAP_KEYS).agg(*span, *sums), days=[*merged_days, *days])
 
 
 def _merge_new_rows(

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickloom.jobs import merges
-from clickloom.jobs.backfill import backfill, result_table
+from clickloom.jobs.backfill import ANALYSES, backfill, result_table
 from clickloom.sinks import files
 from clickloom.sinks.outputs import append_batch, read_output
 from clickloom.sinks.versioned import VersionedTable
@@ -106,8 +106,37 @@ def test_the_backfill_reaches_across_midnight_skips_finished_days_and_redoes_sin
         return dict(result_table(spark, output, "login_pairs").read().groupBy("day").count().collect())
 
     assert run(before, first_day=NEW_YEAR) == {NEW_YEAR: 1}
-    assert run(before, days_per_step=1) == run(after) == {EVE: 1, NEW_YEAR: 1}
-    assert run(after, first_day=NEW_YEAR, last_day=NEW_YEAR, again=True) == {EVE: 1, NEW_YEAR: 2}
+    assert run(before, days_per_step=1) == run(before) == {EVE: 1, NEW_YEAR: 1}
+    assert result_table(spark, output, "login_pairs").version == 2
+    for _ in range(2):
+        assert run(after, first_day=NEW_YEAR, last_day=NEW_YEAR, again=True) == {EVE: 1, NEW_YEAR: 2}
+    assert result_table(spark, output, "login_pairs").version == 4
+
+
+def test_backfills_over_growing_input_equal_one_fresh_backfill(spark, tmp_path):
+    # Per log: the rows known on the eve, and those that arrive afterwards, some of them late.
+    logs = {
+        "behavior_log": (
+            [(1, 5, 1, "pv", MIDNIGHT - 60), (1, 5, 1, "pv", MIDNIGHT * 1000), (1, 5, 1, "pv", 2**63 - 1)],
+            [(1, 6, 1, "pv", MIDNIGHT + 7200)],
+        ),
+        "ad_click_log": ([(1, 2, "", "", MIDNIGHT - 9)] * 100, [(1, 2, "", "", MIDNIGHT - 5)]),
+        "login_log": ([(1, "", "fail", MIDNIGHT - 1)], [(1, "", "fail", MIDNIGHT)]),
+        "order_log": ([(order, "create", "", MIDNIGHT - 300) for order in (1, 2)], [(1, "pay", "x", MIDNIGHT + 300)]),
+    }
+
+    def run(parts, output):
+        folder = tmp_path / f"{output}-{parts}"
+        folder.mkdir()
+        for table, deliveries in logs.items():
+            pq.write_table(arrow_table(table, numbered(sum(deliveries[:parts], []))), folder / f"{table}.parquet")
+        backfill(spark, str(folder), f"{tmp_path}/{output}")
+        tables = {name: result_table(spark, f"{tmp_path}/{output}", name).read() for name in ANALYSES}
+        return {name: bag(rows.withColumn("day", rows.day.cast("string"))) for name, rows in tables.items()}
+
+    assert [rows.total() for rows in run(1, "nightly").values()] == [24, 0, 0, 2]
+    nightly = run(2, "nightly")
+    assert nightly == run(2, "fresh") and [rows.total() for rows in nightly.values()] == [36, 1, 1, 1]
 
 
 def test_the_backfill_validates_all_schemas_before_writing_anything(spark, tmp_path):
