@@ -1,69 +1,69 @@
-"""Frequent item sets, also when some baskets hold a crawler's share of the catalogue."""
+"""Frequent pairs and sets of items, also when some baskets hold a crawler's share of the catalogue.
+
+``entries`` always holds distinct pairs of ``basket`` and ``item``, and should be a stored table. No basket is ever
+gathered into one row, and every join is salted for its hot keys.
+"""
 
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.skew import hot_keys, salted_join
+from clickloom.operators.ranking import top_n
+from clickloom.operators.skew import salted_join
 from clickloom.workspace import materialize, shuffle_partitions
 
-# Spark's FP-growth recurses once per item of a basket, and several hundred overflow an executor's stack.
-LONGEST_ORDINARY_BASKET = 100
+# Each basket set aside costs one lookup per candidate pair, so only an item's very longest ones are.
+LONGEST_BASKETS = 8
 
 
-def frequent_sets(entries: DataFrame, needed: int) -> DataFrame:
-    """Find the sets of two or more items that ``needed`` baskets share: the sorted ``items`` and their ``freq``.
+def frequent_pairs(entries: DataFrame, needed: int) -> DataFrame:
+    """Find the pairs that ``needed`` baskets share: ``item``, the commoner ``other``, ``freq`` and each one's baskets.
 
-    ``entries`` holds distinct pairs of ``basket`` and ``item``.
+    Pairing the items of a basket costs the square of its length. But a frequent pair also occurs outside the few
+    longest baskets of its two items. So these are left out when candidates are formed, and merely looked up.
     """
-    # Rare items go before baskets are assembled, so even a crawler's basket holds only the frequent ones.
-    frequent = entries.groupBy("item").count().where(F.col("count") >= needed).select("item")
-    assembled = salted_join(entries, frequent, ["item"], "left_semi").groupBy("basket")
-    baskets = materialize(assembled.agg(F.collect_list("item").alias("items")).where(F.size("items") >= 2), "baskets")
-    is_long = F.size("items") > LONGEST_ORDINARY_BASKET
-    ordinary_count, long_count = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
-    if 2 * long_count >= needed or ordinary_count < needed:
-        return _grow_item_by_item(_entries_of(baskets), needed)
+    spare = min(needed - 1, LONGEST_BASKETS)
+    common = entries.groupBy("item").agg(F.count("*").alias("item_baskets")).where(F.col("item_baskets") >= needed)
+    entries = materialize(salted_join(entries, common, ["item"]), "baskets")
+    measured = salted_join(entries, entries.groupBy("basket").count(), ["basket"])
+    aside = materialize(top_n(measured, ["item"], "count", "basket", spare).select("item", "basket"), "baskets")
 
-    # A few long baskets can add only a few to any count. So the ordinary ones are mined with a threshold that much
-    # lower, and the long ones merely looked up. Half a basket less keeps floating point from raising the threshold.
-    miner = FPGrowth(
-        minSupport=(needed - long_count - 0.5) / ordinary_count, numPartitions=shuffle_partitions(entries.sparkSession)
+    ordinary = materialize(entries.join(aside, ["item", "basket"], "left_anti"), "baskets")
+    others = ordinary.withColumnsRenamed({"item": "other", "item_baskets": "other_baskets"})
+    candidates = materialize(
+        salted_join(ordinary, others, ["basket"], tasks=shuffle_partitions(entries.sparkSession))
+        .where(F.struct("item_baskets", "item") < F.struct("other_baskets", "other"))
+        .groupBy("item", "other", "item_baskets", "other_baskets")
+        .agg(F.count("*").alias("freq"))
+        .where(F.col("freq") >= needed - spare),
+        "item-pairs",
     )
-    mined = miner.fit(baskets.where(~is_long)).freqItemsets
-    found = mined.where(F.size("items") >= 2).withColumn("items", F.sort_array("items"))
-    if long_count:
-        found = _add_occurrences(materialize(found, "item-sets"), _entries_of(baskets.where(is_long)))
-    return found.where(F.col("freq") >= needed)
-
 
-def _entries_of(baskets: DataFrame) -> DataFrame:
-    return baskets.select("basket", F.explode("items").alias("item"))
+    # A basket set aside for one item of a pair counts if it holds the second, and only once if set aside for both.
+    def looked_up(end: str, second: str, holders: DataFrame) -> DataFrame:
+        tried = salted_join(candidates, aside.withColumnRenamed("item", end), [end])
+        held = tried.join(holders.withColumnRenamed("item", second), ["basket", second], "left_semi")
+        return held.select(*candidates.columns).withColumn("freq", F.lit(1))
 
+    found = looked_up("item", "other", entries).union(looked_up("other", "item", ordinary))
+    totals = candidates.union(found).groupBy(*candidates.columns[:-1]).agg(F.sum("freq").alias("freq"))
+    return totals.where(F.col("freq") >= needed)
 
-def _add_occurrences(sets: DataFrame, entries: DataFrame) -> DataFrame:
-    """Raise each set's ``freq`` by the number of baskets in ``entries`` that hold all of its items."""
-    members = sets.select("items", F.explode("items").alias("item"))
-    held = salted_join(members, entries, ["item"]).groupBy("items", "basket").count()
-    whole = held.where(F.col("count") == F.size("items")).select("items", F.lit(1).alias("freq"))
-    return sets.unionByName(whole).groupBy("items").agg(F.sum("freq").alias("freq"))
 
+def frequent_sets(entries: DataFrame, needed: int) -> DataFrame:
+    """Find the sets of two or more items that ``needed`` baskets share: the sorted ``items`` and their ``freq``.
 
-def _grow_item_by_item(entries: DataFrame, needed: int) -> DataFrame:
-    """Extend each frequent set by the greater items of the baskets that hold it. Slower, but fit for any input."""
-    long_baskets = hot_keys(entries, ["basket"])
-    holders = entries.select("basket", F.array("item").alias("items"))
-    levels = []
+    Sets grow from their rarest item on. A basket that holds a frequent set is tried only with the items that form
+    a frequent pair with the set's last one, so the work follows the size of the answer.
+    """
+    pairs = materialize(frequent_pairs(entries, needed).select("item", "other"), "item-pairs")
+    holders, levels = entries.select("basket", "item", F.array("item").alias("items")), []
     while not levels or not levels[-1].isEmpty():
-        spread = holders.repartition(shuffle_partitions(entries.sparkSession), "basket", "items")
-        grown = (
-            salted_join(spread, entries, ["basket"], hot=long_baskets)
-            .where(F.col("item") > F.array_max("items"))
-            .select("basket", F.array_append("items", F.col("item")).alias("items"))
-        )
+        tried = salted_join(holders, pairs, ["item"], tasks=shuffle_partitions(entries.sparkSession))
+        tried = tried.withColumns({"item": F.col("other"), "items": F.array_append("items", F.col("other"))})
+        grown = materialize(tried.drop("other").join(entries, ["basket", "item"], "left_semi"), "item-sets")
         counted = grown.groupBy("items").agg(F.count("*").alias("freq"))
         levels.append(materialize(counted.where(F.col("freq") >= needed), "item-sets"))
-        holders = materialize(grown.join(levels[-1], "items", "left_semi"), "item-sets")
-    return reduce(DataFrame.union, levels)
+        holders = materialize(salted_join(grown, levels[-1], ["items"], "left_semi"), "item-sets")
+    return reduce(DataFrame.union, levels).withColumn("items", F.sort_array("items"))

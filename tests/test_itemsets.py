@@ -1,17 +1,20 @@
-"""Frequent item sets, with and without baskets too long for FP-growth."""
+"""Frequent item sets, with and without very long baskets."""
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
-from clickloom.operators.itemsets import LONGEST_ORDINARY_BASKET, frequent_sets
-from tests.support import frame
+from clickloom.operators.itemsets import frequent_pairs, frequent_sets
+from tests.support import bag, frame
 
 
-@pytest.mark.parametrize(
-    ("long_baskets", "length"), [(0, 0), (1, LONGEST_ORDINARY_BASKET - 3), (1, 1200), (4, 150)], ids=str
-)
+def entries(spark, baskets):
+    return frame(spark, "basket long, item long", [(n, item) for n, basket in enumerate(baskets) for item in basket])
+
+
+@pytest.mark.parametrize(("long_baskets", "length"), [(0, 0), (1, 97), (1, 1200), (4, 150)], ids=str)
 def test_sets_match_counting_every_subset(spark, split_hot_keys, long_baskets, length):
     chance, needed, shared = random.Random(1), 3, {0, 1, 20}
     baskets = [set(chance.sample(range(10), chance.randint(1, 5))) for _ in range(40)]
@@ -24,6 +27,19 @@ def test_sets_match_counting_every_subset(spark, split_hot_keys, long_baskets, l
         candidates.update(pairs)
 
     counts = {subset: sum(basket.issuperset(subset) for basket in baskets) for subset in candidates}
-    entries = frame(spark, "basket long, item long", [(n, item) for n, basket in enumerate(baskets) for item in basket])
-    found = sorted((tuple(row.items), row.freq) for row in frequent_sets(entries, needed).collect())
+    found = sorted((tuple(row.items), row.freq) for row in frequent_sets(entries(spark, baskets), needed).collect())
     assert found == sorted((subset, count) for subset, count in counts.items() if count >= needed)
+
+
+def test_two_equal_long_baskets_cause_no_search_through_their_subsets(spark):
+    baskets = [range(40), range(40), range(38, 139), *([item] for item in range(139) for _ in range(2))]
+    assert frequent_sets(entries(spark, baskets), needed=3).collect() == [([38, 39], 3)]
+
+
+@pytest.mark.parametrize("needed", [1, 12])
+def test_pairs_are_counted_exactly_whichever_baskets_are_set_aside(spark, needed):
+    chance = random.Random(2)
+    baskets = [sorted(chance.sample(range(15), chance.randint(1, 12))) for _ in range(50)]
+    counts = Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
+    found = frequent_pairs(entries(spark, baskets), needed).selectExpr("least(item, other)", "greatest(item, other)", "freq")
+    assert bag(found) == bag([(*pair, count) for pair, count in counts.items() if count >= needed])
