@@ -23,6 +23,9 @@ WHOLE_SHOP = "all"
 # The shop's taste weighs as much as this many items of the user's own.
 PRIOR_ITEMS = 5
 
+# A shelf is walked in ranges of this many places, so that a crawler's depth is shared among tasks.
+PLACES_PER_RANGE = 256
+
 
 def item_recommendations(behavior: DataFrame, cutoff: int, output: str, count: int = 10) -> DataFrame:
     """Recommend ``count`` new items to each user seen before ``cutoff``, learning only from earlier events.
@@ -72,15 +75,10 @@ def recommend(seen: DataFrame, shelves: DataFrame, tastes: DataFrame, count: int
     """
     score, spot = F.col("affinity") * F.col("users"), ["shelf", "place"]
     deepest = tastes.withColumn("place", F.col("count") + (count - 1))
-    every_place = F.explode(F.sequence(F.lit(0), "place"))
-    fronts = (
-        salted_join(deepest, shelves, spot, "left")
-        .repartition(shuffle_partitions(tastes.sparkSession), "user_id")
-        .withColumn("floor", F.max(F.coalesce(score, F.lit(0))).over(Window.partitionBy("user_id")))
-        .select("user_id", "shelf", every_place.alias("place"), "affinity", "floor")
-    )
+    floor = F.max(F.coalesce(score, F.lit(0))).over(Window.partitionBy("user_id")).alias("floor")
+    fronts = places_up_to(salted_join(deepest, shelves, spot, "left").select("user_id", *spot, "affinity", floor))
     candidates = (
-        salted_join(fronts, shelves, spot, hot=hot_keys(deepest.withColumn("place", every_place), spot))
+        salted_join(fronts, shelves, spot, hot=hot_keys(places_up_to(deepest), spot))
         .where(score >= F.col("floor"))
         .groupBy("user_id", "item_id")
         .agg(F.max(score).alias("score"))
@@ -89,6 +87,17 @@ def recommend(seen: DataFrame, shelves: DataFrame, tastes: DataFrame, count: int
     return top_n(candidates, ["user_id"], "score", "item_id", count)
 
 
+def places_up_to(depths: DataFrame) -> DataFrame:
+    """Repeat each user's row for every ``place`` from 0 to its own, range by range across all tasks."""
+    start, place = F.col("range_start"), F.col("place")
+    return (
+        depths.withColumn("range_start", F.explode(F.sequence(F.lit(0), place, F.lit(PLACES_PER_RANGE))))
+        .repartition(shuffle_partitions(depths.sparkSession), "user_id", "range_start")
+        .withColumn("place", F.explode(F.sequence(start, F.least(place, start + (PLACES_PER_RANGE - 1)))))
+        .drop("range_start")
+    )
+
+
 def _hit_rates(later_events: DataFrame, model: DataFrame, popularity: DataFrame) -> dict:
     """Give for both lists the share of returning users who went on to touch one of its items."""
     sources = {"later": later_events, "model": model, "popularity": popularity}

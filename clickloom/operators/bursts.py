@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import HOUR, floor_to
+from clickloom.functions.times import HOUR, floor_to, is_usable, time_between
 from clickloom.operators.ordered import nearest, with_following
 from clickloom.operators.sequences import EVENT_ORDER
+from clickloom.workspace import materialize
 
 
 def bursts(
@@ -26,11 +27,13 @@ def bursts(
     length = max(block_length, duration + 1)
     own_block, previous_block = floor_to("second", length), floor_to(F.col("second") - duration, length)
     # A block holds at most one entry for each of its seconds and for the `duration` seconds after its end.
-    blocks = (
-        _hits_per_second(events, keys, F.coalesce(hit, F.lit(False)), duration)
+    blocks = materialize(
+        _hits_per_second(events.where(is_usable("epoch_s")), keys, F.coalesce(hit, F.lit(False)), duration)
         .withColumn("block", F.explode(F.sequence(previous_block, own_block, F.lit(length))))
         .groupBy(*keys, "block")
         .agg(F.sort_array(F.collect_list(F.struct("second", "until", "cnt"))).alias("seconds"))
+        .where((_sum(F.col("seconds.cnt")) > threshold) | _reaches_past(F.col("block") + length)),
+        "burst-blocks",
     )
     seconds, block_end = F.col("seconds"), F.col("block") + length
     covered = F.coalesce("covered", F.col("block") - 1)
@@ -87,7 +90,7 @@ def _carried_over(blocks: DataFrame, keys: Sequence[str], duration: int, length:
 
     def walk(entered: Column, crossing: Column) -> Column:
         covered = F.try_element_at(entered, F.lit(-1))["covered"]
-        overhang = F.greatest(covered + 1 - crossing["block"], F.lit(0)).cast("int")
+        overhang = F.greatest(time_between(crossing["block"], covered + 1), F.lit(0)).cast("int")
         entry = F.struct((crossing["block"] + length).alias("block"), crossing["exits"][overhang].alias("covered"))
         return F.array_append(entered, entry)
 
@@ -95,12 +98,16 @@ def _carried_over(blocks: DataFrame, keys: Sequence[str], duration: int, length:
     nothing_entered = F.array().cast("array<struct<block: bigint, covered: bigint>>")
     # A key has at most one crossing per block of its history, however many events it has.
     return (
-        blocks.where(F.exists("seconds", lambda s: (s["second"] < block_end) & (s["until"] >= block_end)))
+        blocks.where(_reaches_past(block_end))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(crossing)).alias("crossings"))
         .select(*keys, F.inline(F.aggregate("crossings", nothing_entered, walk)))
     )
 
 
+def _reaches_past(block_end: Column) -> Column:
+    return F.exists("seconds", lambda entry: (entry["second"] < block_end) & (entry["until"] >= block_end))
+
+
 def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)

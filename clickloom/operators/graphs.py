@@ -4,6 +4,7 @@ Every step is stored in the shared working folder, so a lost executor costs one
 on a node is salted for the hubs.
 """
 
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -61,31 +62,44 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Search breadth first from the distinct ``sources`` (``node``) through shared groups (``node``, ``group``).
 
     Returns each reached ``node``, its ``hops`` and the smallest ``source`` at that distance. The search passes
-    from nodes to groups and back, so a group's members are never paired with each other.
+    from nodes to groups and back, so a group's members are never paired with each other. The links are shuffled
+    once for each direction and stay in place; a hop moves only its frontier.
     """
     spark = memberships.sparkSession
     links = materialize(memberships.distinct(), "memberships")
     link_count = links.count()
-    busy_nodes, large_groups = (hot_keys(links, [end], link_count) for end in ("node", "group"))
+    hot = {end: hot_keys(links, [end], link_count) for end in ("node", "group")}
     folder = new_folder(spark, "distances")
     origins = sources.select("node", F.col("node").alias("source"))
-    smallest = F.min("source").alias("source")
 
     def store(level: DataFrame, hops: int) -> DataFrame:
         level.write.parquet(f"{folder}/hops={hops}")
         return spark.read.schema(origins.schema).parquet(f"{folder}/hops={hops}")
 
+    def follow(placed: DataFrame, frontier: DataFrame, near: str, far: str) -> DataFrame:
+        joined = placed.join(per_salt(frontier, [near], hot[near]), [near, SALT])
+        return joined.groupBy(far).agg(F.min("source").alias("source"))
+
     hops = 0
-    behind = frontier = store(origins, hops)
-    while not frontier.isEmpty():
-        hops += 1
-        groups = salted_join(links, frontier, ["node"], hot=busy_nodes).groupBy("group").agg(smallest)
-        reached = salted_join(links, groups, ["group"], hot=large_groups).groupBy("node").agg(smallest)
-        # Links are mutual, so a neighbour of the frontier is either new or at most one level behind it.
-        behind, frontier = frontier, store(reached.join(frontier.union(behind), "node", "left_anti"), hops)
+    frontier, groups = store(origins, hops), links.limit(0)
+    with _placed(links, "node", hot["node"], link_count) as by_node:
+        with _placed(links, "group", hot["group"], link_count) as by_group:
+            # Links are mutual, so whatever is reached is either new or was reached in the step before.
+            while not frontier.isEmpty():
+                hops += 1
+                entered = follow(by_node, frontier, "node", "group").join(groups, "group", "left_anti")
+                groups = materialize(entered, "groups")
+                frontier = store(follow(by_group, groups, "group", "node").join(frontier, "node", "left_anti"), hops)
     return spark.read.schema(origins.schema).parquet(folder).select("node", "hops", "source")
 
 
+def _placed(links: DataFrame, key: str, hot: list[int], link_count: int) -> AbstractContextManager[DataFrame]:
+    """Keep the links salted, partitioned and sorted by ``key``, so that joins on it move only their other side."""
+    spark = links.sparkSession
+    tasks = min(shuffle_partitions(spark), 2 + link_count // (one_task_rows(spark) + 1))
+    return cached(with_salt(links, [key], hot).repartition(tasks, key, SALT).sortWithinPartitions(key, SALT))
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Score the nodes of the edges ``(src, dst, share)``, where the shares leaving a node add up to 1.
 
@@ -101,9 +115,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     hubs = hot_keys(arcs, ["src"], arc_count)
 
     # The arcs are shuffled once and stay in place; each step moves only the scores.
-    spark = edges.sparkSession
-    tasks = min(shuffle_partitions(spark), 2 + arc_count // (one_task_rows(spark) + 1))
-    with cached(with_salt(arcs, ["src"], hubs).repartition(tasks, "src", SALT)) as placed_arcs:
+    with _placed(arcs, "src", hubs, arc_count) as placed_arcs:
         for _ in range(iterations if node_count else 0):
             passed_on = Observation()
             received = (

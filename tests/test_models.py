@@ -103,6 +103,19 @@ def test_a_steady_rhythm_is_forecast_exactly_and_a_reset_clock_does_not_dilute_i
     assert [row.forecast for row in rows] == pytest.approx([2] + [0] * 22 + [1] + [0] * 24, abs=1e-9)
 
 
+def test_the_forecast_learns_from_history_of_any_age(spark, tmp_path):
+    hours = [CUTOFF + 3600 * hour - 86400 * days for days in (0, 60, 61, 62) for hour in range(24)]
+    behavior = log(spark, "behavior_log", [(None, None, 1, "pv", second) for second in hours * 3])
+    rows = forecast.category_view_forecast(behavior, CUTOFF, str(tmp_path)).collect()
+    assert [row[2:] for row in rows] == [(pytest.approx(3), 3, 0)] * 24
+
+
+def test_a_crawlers_shelf_is_walked_by_several_tasks(spark):
+    places = recommendations.places_up_to(frame(spark, "user_id long, place long", [(1, 9999), (2, 0)]))
+    assert bag(places) == bag([(2, 0), *((1, place) for place in range(10_000))])
+    assert max(bag(places.selectExpr("spark_partition_id()")).values()) < 5000
+
+
 def test_recommendations_are_new_to_the_user_and_hit_more_often_than_popularity(spark, data_dir, tmp_path):
     before, after, lists = defaultdict(set), defaultdict(set), defaultdict(list)
     for row in read_table(spark, data_dir, "behavior_log").select("user_id", "item_id", "epoch_s").dropna().collect():
