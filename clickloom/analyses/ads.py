@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.messages import WARNING_LABEL, cap_warning
 from clickloom.functions.predicates import present
 from clickloom.functions.sketches import distinct_sketch
-from clickloom.functions.times import HOUR, SHOP_UTC_OFFSET, Sliding, day_of, utc_label
+from clickloom.functions.times import HOUR, SHOP_UTC_OFFSET, Sliding, day_of, time_between, utc_label
 from clickloom.operators.caps import first_per_day, number_per_day
 from clickloom.operators.ordered import nearest, with_preceding
 from clickloom.operators.ranking import top_n
@@ -34,15 +34,14 @@ def route_clicks(clicks: DataFrame, cap: int = CLICK_CAP, utc_offset: int = SHOP
     """Give every click a ``route``: passed, warning (the first beyond the cap), dropped, or invalid."""
     numbered = number_per_day(clicks.where(is_countable()), CAP_KEYS, utc_offset)
     invalid = clicks.where(~is_countable()).withColumn("day", day_of("epoch_s", utc_offset))
-    number = F.col("number")
+    judged, number = numbered.unionByName(invalid, allowMissingColumns=True), F.col("number")
+    return judged.select(*clicks.columns, "day", number.alias("click_no"), *click_route(number, cap))
+
+
+def click_route(number: Column, cap: int) -> tuple[Column, Column]:
+    """The ``route`` and ``msg`` of a click with the given number in its day; a click without one is invalid."""
     route = F.when(number.isNull(), "invalid").when(number <= cap, "passed").when(number == cap + 1, WARNING_LABEL)
-    return numbered.unionByName(invalid, allowMissingColumns=True).select(
-        *clicks.columns,
-        "day",
-        number.alias("click_no"),
-        route.otherwise("dropped").alias("route"),
-        F.when(number == cap + 1, cap_warning(cap)).alias("msg"),
-    )
+    return route.otherwise("dropped").alias("route"), F.when(number == cap + 1, cap_warning(cap)).alias("msg")
 
 
 def daily_clicks(clicks: DataFrame, utc_offset: int = SHOP_UTC_OFFSET) -> DataFrame:
@@ -149,7 +148,7 @@ def click_attribution(clicks: DataFrame, behavior: DataFrame, lookback: int = HO
     last_click = nearest(F.when(is_click, F.struct("ad_id", "epoch_s")))
     return (
         with_preceding(timeline, ["user_id"], ["epoch_s", "is_purchase", "seq"], click=last_click)
-        .where(is_click | (F.col("epoch_s") - F.col("click.epoch_s") < lookback))
+        .where(is_click | (time_between("click.epoch_s", "epoch_s") < lookback))
         .groupBy(F.coalesce("ad_id", "click.ad_id").alias("ad_id"))
         .agg(
             F.count_if(is_click).alias("passed_clicks"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.predicates import present
 from clickloom.functions.sketches import distinct_sketch
 from clickloom.functions.times import HOUR, MINUTE, Sliding, day_of, floor_div, floor_to
-from clickloom.operators.itemsets import frequent_sets
+from clickloom.operators.itemsets import frequent_pairs, frequent_sets
 from clickloom.operators.ranking import ranking_reports, sliding_top_n, top_n
 from clickloom.operators.windows import sliding_aggregate, sliding_counts, sum_spans, to_spans
 from clickloom.workspace import materialize
@@ -115,7 +115,7 @@ def trending_items(behavior: DataFrame, window: Sliding = ITEM_WINDOW, top: int
     """Rank the items whose views grew most against the window that ended one window length earlier."""
     views, one, zero = item_views(behavior), F.lit(1), F.lit(0)
     now = to_spans(views, ["item_id"], "epoch_s", window, cnt=one, prev_cnt=zero)
-    later = to_spans(views, ["item_id"], F.col("epoch_s") + window.size, window, cnt=zero, prev_cnt=one)
+    later = to_spans(views, ["item_id"], F.try_add("epoch_s", F.lit(window.size)), window, cnt=zero, prev_cnt=one)
     growth = F.col("cnt") - F.col("prev_cnt")
     growing = sum_spans(now.unionByName(later), ["item_id"], window).where(growth > 0)
     return top_n(growing, ["window_end"], growth, "item_id", top)
@@ -157,3 +157,16 @@ def frequent_item_sets(behavior: DataFrame, min_baskets: int = 3, one_basket_in:
     basket_count = entries.select("basket").distinct().count()
     found = frequent_sets(entries, needed=max(min_baskets, math.ceil(basket_count / one_basket_in)))
     return found.toDF("item_ids", "baskets").withColumn("support", F.try_divide("baskets", F.lit(basket_count)))
+
+
+def related_items(behavior: DataFrame, top: int = TOP_ITEMS, min_shared: int = 2) -> DataFrame:
+    """Give each item the items whose viewers overlap most with its own, as a share of all who viewed either."""
+    views = behavior.where((F.col("behavior") == "pv") & present("user_id", "item_id"))
+    entries = materialize(views.select("user_id", "item_id").toDF("basket", "item").distinct(), "viewers")
+    similarity = F.col("freq") / (F.col("item_baskets") + F.col("other_baskets") - F.col("freq"))
+    both_ways = frequent_pairs(entries, min_shared).select(
+        F.stack(F.lit(2), "item", "other", "other", "item").alias("item_id", "related_item_id"),
+        F.col("freq").alias("shared_viewers"),
+        similarity.alias("similarity"),
+    )
+    return top_n(both_ways, ["item_id"], "similarity", "related_item_id", top)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.predicates import equals, present
-from clickloom.functions.times import DAY, Sliding, day_of, hour_end, to_seconds
+from clickloom.functions.times import DAY, Sliding, day_of, hour_end, time_between, to_seconds
 from clickloom.operators.sequences import followed_by, in_time
 from clickloom.operators.skew import salted_join
 from clickloom.operators.windows import sum_spans, to_spans
@@ -18,14 +18,15 @@ ANONYMOUS_USER = "00000000-0000-0000-0000-000000000000"
 _JOURNEY_ORDER = ("epoch_ms", "seq")
 
 
-def channel_activity(events: DataFrame) -> DataFrame:
-    """Keep the events that count for a channel: all but uninstalls."""
-    return events.where((F.col("behavior") != "uninstall") & present("channel", "behavior", "epoch_ms"))
+def is_channel_activity() -> Column:
+    """True for the events that count for a channel: all but uninstalls."""
+    return (F.col("behavior") != "uninstall") & present("channel", "behavior", "epoch_ms")
 
 
 def marketing_by_channel(events: DataFrame, window: Sliding = MARKETING_WINDOW) -> DataFrame:
     """Count events other than uninstalls per window, channel and behaviour."""
-    return activity_counts(to_spans(channel_activity(events), ACTIVITY_KEYS, to_seconds("epoch_ms"), window), window)
+    spans = to_spans(events.where(is_channel_activity()), ACTIVITY_KEYS, to_seconds("epoch_ms"), window)
+    return activity_counts(spans, window)
 
 
 def activity_counts(spans: DataFrame, window: Sliding) -> DataFrame:
@@ -82,7 +83,7 @@ def install_attribution(events: DataFrame, lookback: int = DAY) -> DataFrame:
     views = known.where(F.col("behavior") == "view").select("user_id", "channel", *_JOURNEY_ORDER)
     viewed = (
         salted_join(views, installs.select("user_id", "install"), ["user_id"])
-        .where((place < F.col("install")) & (F.col("install.epoch_ms") - F.col("epoch_ms") < lookback * 1000))
+        .where((place < F.col("install")) & (time_between("epoch_ms", "install.epoch_ms") < lookback * 1000))
         .groupBy("user_id", "channel")
         .agg(F.count("*").alias("touches"), F.min(place).alias("first"), F.max(place).alias("last"))
     )

@@ -5,10 +5,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.predicates import present
-from clickloom.functions.times import MINUTE, Sliding, day_of, to_seconds
+from clickloom.functions.predicates import holds, present
+from clickloom.functions.times import MINUTE, Sliding, day_of, time_between, to_seconds
 from clickloom.operators.graphs import page_rank
 from clickloom.operators.lateness import with_newest_seen
+from clickloom.operators.ordered import nearest, with_preceding
 from clickloom.operators.ranking import ranking_reports, sliding_top_n
 from clickloom.operators.sequences import adjacent, elapsed
 from clickloom.operators.skew import salted_join
@@ -19,6 +20,8 @@ PAGE_WINDOW = Sliding(size=10 * MINUTE, slide=5)
 TOP_PAGES = 3
 PAGE_DISORDER = 60
 
+_VISIT_ORDER = ("epoch_ms", "seq")
+
 
 def is_page_view() -> Column:
     """True for GET requests that have a URL and a time."""
@@ -61,14 +64,46 @@ def views_lost_to_lateness(
     return sum_spans(spans.where(F.col("first_end") <= F.col("last_end")), [], window)
 
 
+def _visited_pages(requests: DataFrame) -> DataFrame:
+    pages = requests.where(is_page_view() & present("ip") & ~F.col("url").startswith("/static/"))
+    return pages.select("ip", *_VISIT_ORDER, "url")
+
+
+def entries_and_exits(requests: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
+    """Count per day and page the visits that hold it, start with it, end with it, and see nothing else.
+
+    A visit is an address's pages up to a pause of more than ``max_pause`` seconds, and belongs to its first day.
+    """
+    time, place = F.col("epoch_ms"), F.struct(*_VISIT_ORDER)
+    paused = with_preceding(_visited_pages(requests), ["ip"], _VISIT_ORDER, previous=nearest(time))
+    opens = F.when(~holds(time_between("previous", time) <= max_pause * 1000), time)
+    marked = materialize(paused.withColumn("start", opens).drop("previous"), "visits")
+    pages = materialize(
+        with_preceding(marked, ["ip"], _VISIT_ORDER, earlier_start=nearest(F.col("start")))
+        .groupBy("ip", F.coalesce("start", "earlier_start").alias("start"), "url")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last")),
+        "visits",
+    )
+    roles = {"entries": F.min_by("url", "first"), "exits": F.max_by("url", "last")}
+    roles["bounces"] = F.when(F.count("*") == 1, roles["entries"])
+    visits = pages.groupBy("ip", "start").agg(*(url.alias(role) for role, url in roles.items()))
+    return (
+        visits.unpivot("start", list(roles), "role", "url")
+        .where(present("url"))
+        .union(pages.select("start", F.lit("visits"), "url"))
+        .groupBy(day_of(to_seconds("start")).alias("day"), "url")
+        .agg(*(F.count_if(F.col("role") == role).alias(role) for role in ("visits", *roles)))
+        .withColumn("bounce_rate", F.try_divide("bounces", "entries"))
+    )
+
+
 def page_transitions(requests: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
     """Count how each address moves from one page to the next, and how likely each move is.
 
     Static assets are not pages. A reload makes no move, but does restart the pause.
     """
-    pages = requests.where(is_page_view() & present("ip") & ~F.col("url").startswith("/static/"))
     any_page = F.lit(True)
-    steps = adjacent(pages.select("ip", "epoch_ms", "seq", "url"), ["ip"], any_page, any_page, ("epoch_ms", "seq"))
+    steps = adjacent(_visited_pages(requests), ["ip"], any_page, any_page, _VISIT_ORDER)
     moves = materialize(
         steps.where((F.col("first.url") != F.col("then.url")) & (elapsed("epoch_ms") <= max_pause * 1000))
         .groupBy(F.col("first.url").alias("from_url"), F.col("then.url").alias("to_url"))

@@ -1,6 +1,6 @@
 """How users browse, buy and come back, from the behaviour log."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.predicates import equals, present
@@ -29,10 +29,14 @@ def view_then_buy(behavior: DataFrame, limit: int = 15 * MINUTE) -> DataFrame:
     )
 
 
+def is_cart_event() -> Column:
+    """True for the cart additions and purchases that name a user, an item and a time."""
+    return F.col("behavior").isin("cart", "buy") & present("user_id", "item_id", "epoch_s")
+
+
 def cart_events(behavior: DataFrame) -> DataFrame:
-    """Keep the cart additions and purchases that name a user, an item and a time."""
-    wanted = F.col("behavior").isin("cart", "buy") & present("user_id", "item_id", "epoch_s")
-    return behavior.where(wanted).select("user_id", "item_id", "epoch_s", "seq", "behavior")
+    """Keep what it takes to tell which carts were abandoned."""
+    return behavior.where(is_cart_event()).select("user_id", "item_id", "epoch_s", "seq", "behavior")
 
 
 def abandoned_carts(behavior: DataFrame, limit: int = CART_LIMIT) -> DataFrame:
@@ -41,7 +45,7 @@ def abandoned_carts(behavior: DataFrame, limit: int = CART_LIMIT) -> DataFrame:
     carts = followed_by(cart_events(behavior), keys, equals("behavior", "cart"), equals("behavior", "buy"))
     added = F.col("first.epoch_s")
     return carts.where(~in_time(limit)).select(
-        "first.seq", *keys, added.alias("cart_time"), (added + limit).alias("deadline")
+        "first.seq", *keys, added.alias("cart_time"), F.try_add(added, F.lit(limit)).alias("deadline")
     )
 
 

@@ -22,6 +22,7 @@ JOBS: dict[str, Callable[..., Job]] = {
     "ingest-feeds": ingest.csv_feeds_job,
     "hot-items": items.hot_items_job,
     "hot-items-changelog": items.hot_items_changelog_job,
+    "hot-items-on-arrival": items.window_closing_job,
     "hot-pages": pages.hot_pages_job,
     "hot-pages-revised": pages.revised_pages_job,
     "behavior-dedup": users.behavior_dedup_job,
@@ -30,9 +31,11 @@ JOBS: dict[str, Callable[..., Job]] = {
     "channel-counts": marketing.channel_counts_job,
     "channel-reach": marketing.channel_reach_job,
     "ad-blacklist": ads.ad_blacklist_job,
+    "ad-cap-on-arrival": ads.arrival_cap_job,
     "province-clicks": ads.province_clicks_job,
     "province-clicks-uncapped": ads.uncapped_province_clicks_job,
     "login-bursts": logins.failure_burst_job,
+    "login-bursts-on-arrival": logins.arrival_burst_job,
     "login-pairs": logins.failure_pattern_job,
     "login-pairs-on-arrival": logins.failure_arrival_job,
     "account-takeover": logins.account_takeover_job,
@@ -49,8 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(options)
 
 
-def parse_source(text: str, batch_limit: int | None = None) -> Source:
-    """Turn the command line's notation for a source into one."""
+def parse_source(text: str, batch_limit: int | None = None, consumer: Sequence[str] = ()) -> Source:
+    """Turn the command line's notation for a source, and Kafka settings as ``NAME=VALUE``, into a source."""
     kind, _, place = text.partition(":")
     limit = {"batch_limit": batch_limit} if batch_limit else {}
     if kind in ("text", "numbered") and place:
@@ -58,7 +61,7 @@ def parse_source(text: str, batch_limit: int | None = None) -> Source:
     if kind == "parquet" and place:
         return ParquetFiles(place, **limit)
     if kind == "kafka" and "/" in place:
-        return KafkaTopic(*place.rsplit("/", 1), **limit)
+        return KafkaTopic(*place.rsplit("/", 1), **limit, consumer=dict(each.partition("=")[::2] for each in consumer))
     raise SystemExit(f"cannot read {text!r}: a source is {SOURCE_FORMS}")
 
 
@@ -103,6 +106,7 @@ def _add_job_options(parser: argparse.ArgumentParser, build: Callable[..., Job])
         else:
             parser.add_argument(flag, type=int, default=default, help="default: %(default)s")
     parser.add_argument("--batch-limit", type=int, help="the most files or messages that one batch takes")
+    parser.add_argument("--consumer", action="append", default=[], metavar="NAME=VALUE", help="a Kafka setting")
     parser.add_argument("--print", action="store_true", help="also print a few of the new rows of each output")
     parser.add_argument(
         "--mode",
@@ -152,7 +156,7 @@ def _run_job(options: argparse.Namespace) -> None:
     for name, parameter in _job_parameters(options.build).items():
         value = getattr(options, name)
         if parameter.annotation == Source:
-            value = parse_source(value, options.batch_limit)
+            value = parse_source(value, options.batch_limit, options.consumer)
         elif parameter.annotation is Sliding:
             value = Sliding(value, options.slide)
         arguments[name] = value

@@ -1,20 +1,24 @@
 """The daily click cap on the live ad-click feed."""
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from clickloom.analyses.ads import CAP_KEYS, CLICK_CAP, CLICK_WINDOW, with_window_label
+from clickloom.analyses.ads import CAP_KEYS, CLICK_CAP, CLICK_WINDOW, click_route, is_countable, with_window_label
 from clickloom.functions.messages import WARNING_LABEL, cap_warning
-from clickloom.functions.times import SHOP_UTC_OFFSET, Sliding, day_of
-from clickloom.operators.windows import sum_spans
+from clickloom.functions.times import SHOP_UTC_OFFSET, Sliding, day_end, day_of, is_modern
+from clickloom.operators.lateness import with_newest_seen
+from clickloom.operators.sequences import ARRIVAL_ORDER
+from clickloom.operators.windows import sum_spans, to_spans
 from clickloom.sources.schemas import TABLES
 from clickloom.sources.streams import Source
-from clickloom.streaming.caps import cap_candidates, number_settled
+from clickloom.streaming.caps import each_numbered_batch, numbered, with_counters
+from clickloom.streaming.feeds import Feed
+from clickloom.streaming.intake import LATE, PASSED, admit_csv, relay
 from clickloom.streaming.job import Job
-from clickloom.streaming.shards import Shard, Step, run_step
-from clickloom.streaming.windows import closed_spans, release_closed
+from clickloom.streaming.windows import OpenWindows, closed_spans
+from clickloom.workspace import cached
+
+JUDGED_CLICKS = "seq bigint, user_id bigint, ad_id bigint, cap_day date, lag_s bigint, click_no bigint, route string"
 
 
 def ad_blacklist_job(
@@ -27,25 +31,55 @@ def ad_blacklist_job(
 ) -> Job:
     """Pass on each user's first ``cap`` clicks on an ad per day, and warn once about the next.
 
-    Outputs: ``clicks``, with the labels ``passed`` and ``warning``, and ``rejected`` lines.
+    A late click still counts while its day is open, after the clicks already judged.
+    Outputs: ``clicks``, with the labels ``passed`` and ``warning``, ``late`` clicks and ``rejected`` lines.
+    """
+    job = Job(spark, output, cap=cap, utc_offset=utc_offset, disorder=disorder)
+    feed = admit_csv(job, source, "ad_click", disorder, counts_until=day_end("epoch_s", utc_offset))
+
+    def publish(clicks: DataFrame, _: int, batch_id: int) -> None:
+        route, message = click_route(F.col("number"), cap)
+        columns = *feed.events.columns, day_of("epoch_s", utc_offset).alias("day"), message, route.alias("label")
+        job.append_parts("clicks", clicks.where(F.col("number") <= cap + 1).select(*columns), "label", batch_id)
+
+    each_numbered_batch(job, "clicks", feed, CAP_KEYS, utc_offset, publish)
+    job.declare("clicks", f"{TABLES['ad_click_log']}, day date, msg string, label string")
+    return job
+
+
+def arrival_cap_job(
+    spark: SparkSession, source: Source, output: str, cap: int = CLICK_CAP, utc_offset: int = SHOP_UTC_OFFSET
+) -> Job:
+    """Judge every click by the daily cap as it arrives, on the day of the newest click so far, and lose none.
+
+    Reads typed clicks. One that lacks a user, an ad or a time from 1970 to 2099 is ``invalid``.
+    Outputs: all ``clicks``, split by ``route``, and once more the ``late`` ones, whose ``lag_s`` is above 0.
     """
     job = Job(spark, output, cap=cap, utc_offset=utc_offset)
+    columns = ["seq", *CAP_KEYS, "cap_day", "lag_s"]
+
+    def in_arrival_order(clicks: DataFrame) -> DataFrame:
+        tick = F.when(is_countable() & is_modern("epoch_s"), F.col("epoch_s"))
+        return with_newest_seen(clicks.select("seq", *CAP_KEYS, tick.alias("tick")), "tick")
 
-    def step(arrived: pd.DataFrame, shard: Shard) -> pd.DataFrame:
-        numbered = number_settled(arrived, shard, CAP_KEYS)
-        return numbered[numbered.number <= cap + 1]
-
-    schema = f"{TABLES['ad_click_log']}, number bigint"
-    clicks = _run_capped(job, job.feed(source, "ad_click"), cap, utc_offset, disorder, step, schema)
-    over = F.col("number") > cap
-    routed = clicks.withColumns(
-        {
-            "day": day_of("epoch_s", utc_offset),
-            "msg": F.when(over, cap_warning(cap)),
-            "label": F.when(over, WARNING_LABEL).otherwise("passed"),
-        }
-    )
-    job.append("clicks", routed.drop("number"), partition_by=["label"])
+    def date(clicks: DataFrame, earlier: Column) -> DataFrame:
+        clock = F.when(F.col("tick").isNotNull(), F.greatest("tick", "newest_seen", earlier))
+        times = {"cap_day": day_of(clock, utc_offset), "day_end": day_end(clock, utc_offset)}
+        marks = {"lag_s": clock - F.col("tick"), "is_event": clock.isNotNull(), "route": F.lit(PASSED)}
+        return clicks.withColumns(times | marks).drop("newest_seen")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        invalid = batch.where(~F.col("is_event") & F.col("tick").isNull())
+        clicks = numbered(batch, CAP_KEYS, ARRIVAL_ORDER).unionByName(invalid, allowMissingColumns=True)
+        number = F.col("number")
+        with cached(clicks.select(*columns, number.alias("click_no"), *click_route(number, cap))) as judged:
+            job.append_parts("clicks", judged, "route", batch_id)
+            job.append_batch(LATE, judged.where(F.col("lag_s") > 0), batch_id)
+
+    feed = Feed.of(job, relay(job, source, TABLES["ad_click_log"], in_arrival_order, date, (), reads_once=True), 0)
+    job.each_batch("clicks", with_counters(feed, CAP_KEYS), publish, mode="update")
+    for name in ("clicks", LATE):
+        job.declare(name, f"{JUDGED_CLICKS}, msg string")
     return job
 
 
@@ -60,34 +94,25 @@ def province_clicks_job(
 ) -> Job:
     """Apply the daily click cap and count the remaining clicks per province, once per window as it closes.
 
-    Outputs: ``counts``, ``warning`` and ``rejected`` lines.
+    A late click of an open day uses up the cap, and counts in those of its windows that are open.
+    Outputs: ``counts``, ``warning``, ``late`` clicks and ``rejected`` lines.
     """
-    job = Job(spark, output, cap=cap, utc_offset=utc_offset, window=window)
-    size, slide = window.size, window.slide
-    span_columns, warning_columns = ["province", "first_end", "last_end", "cnt"], [*CAP_KEYS, "epoch_s"]
-
-    # Counts add up however they are split, so each shard counts the clicks that it has just let pass.
-    def step(arrived: pd.DataFrame, shard: Shard) -> pd.DataFrame:
-        clicks = number_settled(arrived, shard, CAP_KEYS)
-        slide_start = clicks.epoch_s // slide * slide
-        clicks = clicks.assign(first_end=slide_start + slide, last_end=slide_start + size, cnt=1)
-        spans = release_closed(clicks.loc[clicks.number <= cap, span_columns], shard, slide)
-        warnings = clicks.loc[clicks.number == cap + 1, span_columns + warning_columns].assign(is_warning=True)
-        return pd.concat([spans.assign(**dict.fromkeys(warning_columns, 0), is_warning=False), warnings])
+    job = Job(spark, output, cap=cap, utc_offset=utc_offset, window=window, disorder=disorder)
+    feed = admit_csv(job, source, "ad_click", disorder, counts_until=day_end("epoch_s", utc_offset))
+    windows = OpenWindows(job, "province string", window)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish(clicks: DataFrame, watermark: int, batch_id: int) -> None:
+        if windows.has_seen(batch_id):
+            return
         day, message = day_of("epoch_s", utc_offset).alias("day"), cap_warning(cap).alias("msg")
-        warnings = batch.where("is_warning").select(*CAP_KEYS, day, "epoch_s", message)
-        counts = sum_spans(batch.where(~F.col("is_warning")).select(*span_columns), ["province"], window)
-        job.append_batch(WARNING_LABEL, warnings, batch_id)
-        job.append_batch("counts", counts, batch_id)
-
-    schema = (
-        "is_warning boolean, user_id bigint, ad_id bigint, epoch_s bigint, "
-        "province string, first_end bigint, last_end bigint, cnt bigint"
-    )
-    clicks = job.feed(source, "ad_click").drop("city")
-    job.each_batch("counts", _run_capped(job, clicks, cap, utc_offset, disorder, step, schema), publish)
+        with cached(clicks.select(*CAP_KEYS, "province", "epoch_s", "number")) as clicks:
+            warnings = clicks.where(F.col("number") == cap + 1).select(*CAP_KEYS, day, "epoch_s", message)
+            job.append_batch(WARNING_LABEL, warnings, batch_id)
+            spans = to_spans(clicks.where(F.col("number") <= cap), ["province"], "epoch_s", window)
+            with windows.advance(spans, watermark, batch_id) as closed:
+                job.append_batch("counts", sum_spans(closed, ["province"], window), batch_id)
+
+    each_numbered_batch(job, "counts", feed, CAP_KEYS, utc_offset, publish)
     job.declare("counts", "window_end bigint, province string, cnt bigint")
     job.declare(WARNING_LABEL, "user_id bigint, ad_id bigint, day date, epoch_s bigint, msg string")
     return job
@@ -98,21 +123,14 @@ def uncapped_province_clicks_job(
 ) -> Job:
     """Count all ad clicks per province, without the cap, once per window as it closes.
 
-    Outputs: ``counts``, with a display label per window, and ``rejected`` lines.
+    Outputs: ``counts``, with a display label per window, ``late`` clicks and ``rejected`` lines.
     """
-    job = Job(spark, output, window=window)
+    job = Job(spark, output, window=window, disorder=disorder)
+    feed = admit_csv(job, source, "ad_click", disorder, counts_until=window.last_end("epoch_s"))
 
     def publish(spans: DataFrame, batch_id: int) -> None:
         job.append_batch("counts", with_window_label(sum_spans(spans, ["province"], window)), batch_id)
 
-    closed = closed_spans(job, job.feed(source, "ad_click"), ["province"], "epoch_s", window, disorder)
-    job.each_batch("counts", closed, publish)
+    job.each_batch("counts", closed_spans(feed, ["province"], "epoch_s", window, job.shards), publish)
     job.declare("counts", "window_end bigint, window_label string, province string, cnt bigint")
     return job
-
-
-def _run_capped(
-    job: Job, clicks: DataFrame, cap: int, utc_offset: int, disorder: int, step: Step, schema: str
-) -> DataFrame:
-    candidates = job.watermarked(cap_candidates(clicks, CAP_KEYS, cap + 1, utc_offset), "epoch_s", disorder)
-    return run_step(candidates, [*CAP_KEYS, "day_end"], job.shards, step, StructType.fromDDL(schema))

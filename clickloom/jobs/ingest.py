@@ -3,43 +3,66 @@
 The jobs remember which files and offsets they have read, so running one again loads only what is new.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import DAY, day_of, to_seconds
+from clickloom.functions.times import HOUR, day_of, to_seconds
 from clickloom.sinks.outputs import write_figures, write_table
 from clickloom.sources.records import accepted, judge_feeds, parse_access_log, parse_feed, parse_messages, rejected
-from clickloom.sources.schemas import LINES, TABLES
+from clickloom.sources.schemas import FEEDS, LINES, TABLES
 from clickloom.sources.streams import Source
-from clickloom.streaming.dedup import drop_resent
+from clickloom.streaming.dedup import keep_first_arrivals
+from clickloom.streaming.intake import REJECTED, Transform, each_delivery
 from clickloom.streaming.job import Job
+from clickloom.workspace import cached
 
 MESSAGE_ID = ["msg_partition", "msg_offset"]
-REDELIVERY_HORIZON = DAY
+REDELIVERY_HORIZON = HOUR
 
 
 def behavior_topic_job(spark: SparkSession, source: Source, output: str, horizon: int = REDELIVERY_HORIZON) -> Job:
-    """Land each message of a behaviour topic once, however often it is redelivered within ``horizon`` seconds.
+    """Land each message of a behaviour topic once, however often and however late it is redelivered.
 
-    Outputs: ``behavior``, partitioned by day, and ``rejected`` messages with their raw bytes.
+    The live state holds the ids of the last ``horizon`` seconds of broker time; older ones are looked up.
+    Outputs: ``behavior`` and ``message_ids``, partitioned by day, and ``rejected`` messages with their raw bytes.
     """
-    job = Job(spark, output)
-    messages = parse_messages(job.stream(source, TABLES["behavior_topic"]).select(*MESSAGE_ID, "msg_value"), "behavior")
-    events = drop_resent(accepted(messages), MESSAGE_ID, horizon)
-    job.append("behavior", events.withColumn("day", day_of("epoch_s")), partition_by=["day"])
-    job.append("rejected", drop_resent(rejected(messages), MESSAGE_ID, horizon))
+    job = Job(spark, output, horizon=horizon)
+
+    def land(records: DataFrame, _: bool, batch_id: int) -> None:
+        events = accepted(records).drop("broker_time").withColumn("day", day_of("epoch_s"))
+        job.append_parts("behavior", events, "day", batch_id)
+        job.append_batch(REJECTED, rejected(records), batch_id)
+
+    each_new_message(job, source, land, horizon)
+    job.declare("behavior", f"msg_partition bigint, msg_offset bigint, {FEEDS['behavior']}, day date")
     return job
 
 
+def each_new_message(
+    job: Job, source: Source, handle: Callable[[DataFrame, bool, int], None], horizon: int = REDELIVERY_HORIZON
+) -> None:
+    """Call ``handle(records, input_ended, batch_id)`` with the parsed messages that are not redeliveries."""
+
+    def parse(messages: DataFrame, input_ended: bool, batch_id: int) -> None:
+        with cached(parse_messages(messages, "behavior")) as records:
+            handle(records, input_ended, batch_id)
+
+    stored_at = F.unix_seconds("broker_time")
+    keep_first_arrivals(job, "message_ids", source, TABLES["behavior_topic"], MESSAGE_ID, stored_at, horizon, parse)
+    job.declare(REJECTED, "msg_partition bigint, msg_offset bigint, reason string, msg_value binary")
+
+
 def access_log_job(spark: SparkSession, source: Source, output: str, strict: bool = False) -> Job:
     """Turn access-log lines into typed requests. With ``strict``, a bad line fails its whole batch.
 
     Outputs: ``requests``, partitioned by day, and ``rejected`` lines.
     """
     job = Job(spark, output)
-    lines = parse_access_log(job.stream(source, LINES))
-    requests = accepted(lines, strict=True) if strict else job.set_bad_aside(lines)
-    job.append("requests", requests.withColumn("day", day_of(to_seconds("epoch_ms"))), partition_by=["day"])
+    _land_lines(job, source, parse_access_log, "requests", REJECTED, strict, day_of(to_seconds("epoch_ms")))
+    job.declare("requests", f"{TABLES['page_requests']}, day date")
     return job
 
 
@@ -58,11 +81,26 @@ def csv_feeds_job(
     """
     job = Job(spark, output)
     for feed, source in {"behavior": behavior, "ad_click": ad_click, "login": login, "order": order}.items():
-        lines = parse_feed(job.stream(source, LINES), feed)
-        job.append(feed, accepted(lines, strict=True) if strict else job.set_bad_aside(lines, f"{feed}_rejected"))
+        _land_lines(job, source, partial(parse_feed, feed=feed), feed, f"{feed}_rejected", strict)
+        job.declare(feed, f"seq bigint, {FEEDS[feed]}")
     return job
 
 
+def _land_lines(
+    job: Job, source: Source, parse: Transform, table: str, bad_lines: str, strict: bool, day: Column | None = None
+) -> None:
+    def land(lines: DataFrame, number: int, _: dict) -> None:
+        with cached(parse(lines)) as records:
+            if day is None:
+                job.append_batch(table, accepted(records, strict), number)
+            else:
+                job.append_parts(table, accepted(records, strict).withColumn("day", day), "day", number)
+            job.append_batch(bad_lines, rejected(records), number)
+
+    each_delivery(job, table, source, LINES, land)
+    job.declare(bad_lines, "seq bigint, file_name string, reason string, line string")
+
+
 def quarantine_bad_lines(csv_lines: DataFrame, access_lines: DataFrame, output: str) -> DataFrame:
     """Store every malformed line, whole, with its origin and the reason, and return them.
 

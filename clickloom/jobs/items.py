@@ -1,25 +1,31 @@
 """Live rankings of the most viewed items."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.analyses.items import ITEM_WINDOW, TOP_ITEMS, item_reports, item_views, rank_in_sql
-from clickloom.functions.times import Sliding
-from clickloom.jobs.ingest import MESSAGE_ID, REDELIVERY_HORIZON
+from clickloom.analyses.items import ITEM_WINDOW, TOP_ITEMS, item_reports, rank_in_sql
+from clickloom.functions.predicates import equals
+from clickloom.functions.times import FOREVER, HOUR, Sliding, floor_to
+from clickloom.jobs.ingest import MESSAGE_ID, each_new_message
 from clickloom.jobs.rankings import publish_rankings
 from clickloom.operators.changelog import apply_changes, changes
-from clickloom.operators.ranking import top_n
+from clickloom.operators.ordered import highest, with_preceding
+from clickloom.operators.ranking import sliding_top_n, top_n
+from clickloom.operators.windows import clip_spans, sum_spans, to_spans
 from clickloom.sinks.versioned import VersionedTable
 from clickloom.sources.records import accepted, parse_messages, rejected
 from clickloom.sources.schemas import TABLES
 from clickloom.sources.streams import Source
-from clickloom.streaming.dedup import drop_nearby_copies, drop_resent
+from clickloom.streaming.dedup import drop_nearby_copies
+from clickloom.streaming.intake import LATE, REJECTED, admit, admit_csv
 from clickloom.streaming.job import Job
-from clickloom.streaming.shards import FOREVER
-from clickloom.streaming.windows import on_window_clock, spark_window, window_end
+from clickloom.streaming.windows import OpenWindows, spark_window, window_end
 from clickloom.workspace import cached
 
 ITEM_RANKING = "window_end bigint, row_num bigint, item_id bigint, cnt bigint"
+CLOSED_BY = "closing_partition bigint, closing_offset bigint"
 
 
 def hot_items_job(
@@ -30,17 +36,17 @@ def hot_items_job(
     top: int = TOP_ITEMS,
     disorder: int = 0,
 ) -> Job:
-    """Rank the most viewed items of a behaviour topic, once per window as it closes.
+    """Rank the most viewed items of a behaviour topic, once per window as a message of any kind closes it.
 
-    Outputs: ``ranking``, the text ``reports``, and ``rejected`` messages.
+    Outputs: ``ranking``, the text ``reports``, ``late`` views and ``rejected`` messages.
     """
-    job = Job(spark, output, window=window, top=top)
-    messages = parse_messages(job.stream(source, TABLES["behavior_topic"]), "behavior")
-    job.append("rejected", drop_resent(rejected(messages), MESSAGE_ID, REDELIVERY_HORIZON))
+    job = Job(spark, output, window=window, top=top, disorder=disorder)
+    parse = partial(parse_messages, feed="behavior")
+    feed = admit(job, source, TABLES["behavior_topic"], disorder, parse, wanted=_is_view())
 
     # A redelivered message has its original's event time, so it is either remembered or already late.
-    views = drop_nearby_copies(item_views(accepted(messages)).select(*MESSAGE_ID, "item_id", "epoch_s"))
-    once = on_window_clock(job, views, "epoch_s", disorder).dropDuplicates([*MESSAGE_ID, "event_time"])
+    views = drop_nearby_copies(feed.events.select(*MESSAGE_ID, "item_id", "epoch_s"))
+    once = feed.on_window_clock(views, "epoch_s", window.slide).dropDuplicates([*MESSAGE_ID, "event_time"])
 
     def rank(counts: DataFrame) -> DataFrame:
         return top_n(counts, ["window_end"], "cnt", "item_id", top)
@@ -59,12 +65,13 @@ def hot_items_changelog_job(
 ) -> Job:
     """Rank the most viewed items of a behaviour feed in SQL, and publish every change as it happens.
 
-    Outputs: the ``changelog`` of rows to retract and add, and ``rejected`` lines. Reading ``ranking`` applies
-    the changelog. The streaming counts are offered to SQL as the view ``live_item_view_counts``.
+    Outputs: the ``changelog`` of rows to retract and add, ``late`` views and ``rejected`` lines. Reading ``ranking``
+    applies the changelog. The streaming counts are offered to SQL as the view ``live_item_view_counts``.
     """
     job = Job(spark, output, window=window, top=top, disorder=disorder)
-    views = item_views(job.feed(source, "behavior")).select("item_id", "epoch_s")
-    counts = _view_counts(on_window_clock(job, views, "epoch_s", disorder), window)
+    feed = admit_csv(job, source, "behavior", disorder, wanted=_is_view())
+    views = feed.rows.where("is_event").select("item_id", "epoch_s", "tick")
+    counts = _view_counts(feed.on_window_clock(views, "epoch_s", window.slide), window, F.max("tick").alias("newest"))
     counts.createOrReplaceTempView("live_item_view_counts")
     published = VersionedTable(spark, job.progress_path("open_rankings"), ITEM_RANKING, keep_history=False)
 
@@ -73,13 +80,12 @@ def hot_items_changelog_job(
             return
         old = published.read()
         # Counts only grow, so a window's new leaders are among its old ones and the items just updated.
-        known = updated.unionByName(old.drop("row_num")).groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt"))
+        candidates = updated.drop("newest").unionByName(old.drop("row_num"))
+        known = candidates.groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt"))
         with cached(rank_in_sql(known, "ranking_candidates", top)) as new:
             job.append_batch("changelog", changes(old, new, batch_id), batch_id)
-            # Rows of later batches are late for any window that the watermark before this batch had closed.
-            newest_end = published.progress.get("newest_end", -FOREVER)
-            still_open = new.where(F.col("window_end") > newest_end - window.size - disorder)
-            published.replace(still_open, batch=batch_id, newest_end=new.agg(F.max("window_end")).first()[0])
+            clock = updated.agg(F.greatest(F.max("newest"), F.lit(published.progress.get("clock", -FOREVER)))).first()[0]
+            published.replace(new.where(F.col("window_end") > clock - disorder), batch=batch_id, clock=clock)
 
     job.each_batch("changelog", spark.table("live_item_view_counts"), publish_changes, mode="update")
     job.declare("changelog", f"change_no bigint, is_add boolean, {ITEM_RANKING}")
@@ -87,6 +93,71 @@ def hot_items_changelog_job(
     return job
 
 
-def _view_counts(views: DataFrame, window: Sliding) -> DataFrame:
-    counts = views.groupBy(spark_window("event_time", window), "item_id").agg(F.count("*").alias("cnt"))
-    return counts.select(window_end(), "item_id", "cnt")
+def window_closing_job(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    window: Sliding = ITEM_WINDOW,
+    top: int = TOP_ITEMS,
+    max_lead: int = HOUR,
+) -> Job:
+    """Rank a topic's items message by message, and tell what closed each window and how many views it missed.
+
+    Messages count in the order the broker stored them, wherever batches are cut. Those stamped before 1970, or more
+    than ``max_lead`` seconds after they were stored, are ``rejected``. The other outputs are ``ranking`` and ``late``:
+    the views that missed the windows from ``first_end`` to ``last_end``. Reading ``windows`` combines the two.
+    """
+    job = Job(spark, output, window=window, top=top, max_lead=max_lead)
+    windows = OpenWindows(job, "item_id bigint", window)
+    time, clock = F.col("epoch_s"), F.col("clock")
+
+    def publish(records: DataFrame, input_ended: bool, batch_id: int) -> None:
+        if windows.has_seen(batch_id):
+            return
+        bad_clock = F.when(~time.between(0, F.unix_seconds("broker_time") + max_lead), "bad_clock")
+        records = records.withColumn("reason", F.coalesce("reason", bad_clock))
+        job.append_batch(REJECTED, rejected(records), batch_id)
+
+        sound = accepted(records).withColumn("stored_at", F.unix_micros("broker_time"))
+        scanned = with_preceding(sound, [], ["stored_at", *MESSAGE_ID], clock=highest(time))
+        earlier = F.lit(max(windows.watermark, -1))
+        with cached(scanned.withColumn("clock", F.greatest(clock, earlier))) as messages:
+            views = to_spans(messages.where(_is_view()), [*MESSAGE_ID, "item_id", "clock"], time, window)
+            job.append_batch(LATE, clip_spans(views, last=floor_to(clock, window.slide)).drop("clock"), batch_id)
+            watermark = FOREVER if input_ended else messages.agg(F.greatest(F.max(time), earlier)).first()[0]
+            with windows.advance(clip_spans(views, first=window.first_end(clock)), watermark, batch_id) as closed:
+                ranking = _top_lists(closed, window, top).join(_closers(messages, window), "window_end", "left")
+                job.append_batch("ranking", ranking, batch_id)
+
+    def read_windows() -> DataFrame:
+        missed = sum_spans(job.read(LATE).select("first_end", "last_end", F.lit(1).alias("missed")), [], window)
+        joined = job.read("ranking").join(missed, "window_end", "left").fillna(0, ["missed"])
+        return joined.select("window_end", "top_items", "counted", "missed", "closing_partition", "closing_offset")
+
+    each_new_message(job, source, publish)
+    job.declare("ranking", f"window_end bigint, top_items array<bigint>, counted bigint, {CLOSED_BY}")
+    job.declare(LATE, "msg_partition bigint, msg_offset bigint, item_id bigint, first_end bigint, last_end bigint")
+    job.offer("windows", read_windows)
+    return job
+
+
+def _is_view() -> Column:
+    return equals("behavior", "pv")
+
+
+def _view_counts(views: DataFrame, window: Sliding, *further: Column) -> DataFrame:
+    groups = views.groupBy(spark_window("event_time", window), "shift", "item_id")
+    return groups.agg(F.count("*").alias("cnt"), *further).select(window_end(), "*").drop("window", "shift")
+
+
+def _top_lists(spans: DataFrame, window: Sliding, top: int) -> DataFrame:
+    best_first = F.sort_array(F.collect_list(F.struct("row_num", "item_id")))["item_id"].alias("top_items")
+    lists = sliding_top_n(spans, "item_id", window, top).groupBy("window_end").agg(best_first)
+    return lists.join(sum_spans(spans.drop("item_id"), [], window).withColumnRenamed("cnt", "counted"), "window_end")
+
+
+def _closers(messages: DataFrame, window: Sliding) -> DataFrame:
+    """Name the message that closes each window. Windows that begin after the clock before it hold no view yet."""
+    first, last = window.first_end("clock"), F.least(window.last_end("clock"), "epoch_s")
+    ends = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(window.slide))))
+    return messages.select(ends, *MESSAGE_ID).toDF("window_end", "closing_partition", "closing_offset")

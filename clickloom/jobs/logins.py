@@ -1,6 +1,8 @@
 """Live alerts on password guessing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.analyses.logins import (
@@ -13,10 +15,16 @@ from clickloom.analyses.logins import (
 )
 from clickloom.functions.messages import arrival_pair_alert, burst_alert, event_pair_alert
 from clickloom.functions.predicates import equals, present
-from clickloom.sinks.versioned import VersionedTable
-from clickloom.sources.schemas import TABLES
+from clickloom.functions.times import is_modern
+from clickloom.operators.lateness import with_newest_seen
+from clickloom.operators.sequences import ARRIVAL_ORDER
+from clickloom.sources.records import accepted, parse_feed, rejected
+from clickloom.sources.schemas import LINES, TABLES
 from clickloom.sources.streams import Source
+from clickloom.streaming.arrivals import bursts_by_arrival, delivery_ends, pairs_across_deliveries, runs_per_clock
 from clickloom.streaming.bursts import closed_bursts
+from clickloom.streaming.feeds import Feed
+from clickloom.streaming.intake import LATE, PASSED, REJECTED, admit, admit_csv, by_route, relay
 from clickloom.streaming.job import Job
 from clickloom.streaming.sequences import adjacent_within, run_before
 
@@ -32,10 +40,11 @@ def failure_burst_job(
     """Alert on more than ``threshold`` login failures within ``duration`` seconds of a first one.
 
     An alert is written when its deadline passes, even if the user sends nothing more.
-    Outputs: ``alerts`` and ``rejected`` lines.
+    Outputs: ``alerts``, ``late`` events and ``rejected`` lines.
     """
-    job = Job(spark, output, threshold=threshold, duration=duration)
-    found = closed_bursts(job, job.feed(source, "login"), ["user_id"], is_failure(), duration, threshold, disorder)
+    job = Job(spark, output, threshold=threshold, duration=duration, disorder=disorder)
+    feed = admit_csv(job, source, "login", disorder)
+    found = closed_bursts(feed, ["user_id"], is_failure(), duration, threshold, job.shards)
     job.append("alerts", found.withColumn("msg", burst_alert(duration, "cnt")).drop("cnt"))
     return job
 
@@ -45,10 +54,11 @@ def failure_pattern_job(
 ) -> Job:
     """Alert on two login failures that are adjacent in event time, even if they arrive out of order.
 
-    Outputs: ``alerts`` and ``rejected`` lines.
+    Outputs: ``alerts``, ``late`` events and ``rejected`` lines.
     """
-    job = Job(spark, output, duration=duration)
-    events = job.watermarked(attempts(job.feed(source, "login")), "epoch_s", disorder)
+    job = Job(spark, output, duration=duration, disorder=disorder)
+    feed = admit_csv(job, source, "login", disorder)
+    events = feed.watermarked(attempts(feed.events))
     pairs = adjacent_within(events, ["user_id"], F.col("failed"), F.col("failed"), duration, job.shards)
     alerts = pairs.select("seq", "user_id", "first_time", F.col("epoch_s").alias("last_time"))
     job.append("alerts", alerts.withColumn("msg", event_pair_alert("first_time", "last_time")))
@@ -60,26 +70,59 @@ def failure_arrival_job(spark: SparkSession, source: Source, output: str, durati
 
     Outputs: ``alerts`` and ``rejected`` lines.
 
-    Each batch goes through the batch rule, which can split a hot user's events, behind the last event of every
-    user who left off with a failure. Those events are all that the job remembers.
+    Pairs within a delivery come from the batch rule, which can split a hot user's events. State is asked only about
+    each user's first event of the delivery, and told only of the last.
     """
     job = Job(spark, output, duration=duration)
-    schema = "user_id bigint, epoch_s bigint, seq bigint, failed boolean"
-    last_failures = VersionedTable(spark, job.progress_path("last_failures"), schema, keep_history=False)
-    order = ("is_new", "seq")
-
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        if last_failures.progress.get("batch") == batch_id:
-            return
-        events = batch.withColumn("is_new", F.lit(1)).unionByName(last_failures.read().withColumn("is_new", F.lit(0)))
-        alerts = failure_pairs(events, order, duration).withColumn("msg", arrival_pair_alert(duration))
-        job.append_batch("alerts", alerts, batch_id)
-        last = F.max_by(F.struct("epoch_s", "seq", "failed"), F.struct(*order)).alias("last")
-        last_events = events.groupBy("user_id").agg(last).select("user_id", "last.*")
-        last_failures.replace(last_events.where("failed"), batch=batch_id)
-
-    job.each_batch("alerts", attempts(job.feed(source, "login")), alert)
-    job.declare("alerts", "seq bigint, user_id bigint, first_time bigint, last_time bigint, msg string")
+
+    def summarise(records: DataFrame, _: Column) -> DataFrame:
+        events = attempts(accepted(records))
+        pairs, ends = failure_pairs(events, ARRIVAL_ORDER, duration), delivery_ends(events, "user_id", F.col("failed"))
+        summaries = pairs.unionByName(ends, allowMissingColumns=True).withColumn("tick", F.lit(None).cast("long"))
+        return by_route({PASSED: summaries, REJECTED: rejected(records)})
+
+    summaries = relay(job, source, LINES, partial(parse_feed, feed="login"), summarise, [REJECTED])
+    across = pairs_across_deliveries(summaries.where(~present("first_time")), "user_id", duration)
+    alerts = across.union(summaries.where(present("first_time")).select(*across.columns))
+    job.append("alerts", alerts.withColumn("msg", arrival_pair_alert(duration)))
+    return job
+
+
+def arrival_burst_job(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    threshold: int = BURST_THRESHOLD,
+    duration: int = FAILURE_DURATION,
+    disorder: int = LOGIN_DISORDER,
+) -> Job:
+    """Alert on failure bursts in order of arrival: a late failure still joins a burst, a late success cancels it.
+
+    Reads typed login events. A burst closes when the newest time of any user rises to ``disorder`` seconds past its
+    deadline, wherever batches are cut. Outputs: ``alerts``, the ``late`` rows, which count all the same, and the
+    ``rejected`` ones, which lack a user or a time from 1970 to 2099.
+    """
+    job = Job(spark, output, threshold=threshold, duration=duration, disorder=disorder)
+
+    def judge(logins: DataFrame) -> DataFrame:
+        reason = F.when(~present("user_id", "epoch_s"), "incomplete").when(~is_modern("epoch_s"), "bad_clock")
+        return logins.withColumn("reason", reason)
+
+    def summarise(records: DataFrame, earlier: Column) -> DataFrame:
+        clock = F.greatest("newest_seen", earlier, F.lit(-1))
+        events = with_newest_seen(accepted(records), "epoch_s").withColumn("clock", clock).drop("newest_seen")
+        runs = runs_per_clock(events, "user_id", is_failure()).withColumn("is_event", F.lit(True))
+        tick = accepted(records).agg(F.max("epoch_s").alias("tick"))
+        parts = {
+            PASSED: runs.unionByName(tick, allowMissingColumns=True),
+            LATE: events.where(F.col("epoch_s") < F.col("clock") - disorder),
+            REJECTED: records.where(present("reason")),
+        }
+        return by_route(parts)
+
+    feed = Feed.of(job, relay(job, source, TABLES["login_log"], judge, summarise), 0)
+    found = bursts_by_arrival(feed.watermarked(feed.events), "user_id", duration + disorder, threshold, job.shards)
+    job.append("alerts", found.withColumn("msg", burst_alert(duration, "cnt")).withColumnRenamed("cnt", "fail_count"))
     return job
 
 
@@ -93,11 +136,11 @@ def account_takeover_job(
 ) -> Job:
     """Alert when a success directly follows at least ``failures`` failures within ``duration`` seconds.
 
-    Reads typed login events. Output: ``alerts``.
+    Reads typed login events. Outputs: ``alerts``, and the ``late`` and ``rejected`` events.
     """
-    job = Job(spark, output, failures=failures, duration=duration)
-    logins = job.stream(source, TABLES["login_log"]).where(present("user_id", "epoch_s"))
-    events, succeeded = job.watermarked(logins, "epoch_s", disorder), equals("event_type", "success")
+    job = Job(spark, output, failures=failures, duration=duration, disorder=disorder)
+    feed = admit(job, source, TABLES["login_log"], disorder, wanted=present("user_id"))
+    events, succeeded = feed.watermarked(feed.events), equals("event_type", "success")
     alerts = run_before(events, ["user_id"], is_failure(), succeeded, failures, duration, job.shards)
     success_time, fail_cnt = F.col("epoch_s").alias("success_time"), F.col("run_length").alias("fail_cnt")
     job.append("alerts", alerts.select("seq", "user_id", "ip", success_time, "first_time", fail_cnt))

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.analyses.marketing import ACTIVITY_KEYS, MARKETING_WINDOW, activity_counts, channel_activity
+from clickloom.analyses.marketing import ACTIVITY_KEYS, MARKETING_WINDOW, activity_counts, is_channel_activity
 from clickloom.functions.predicates import present
 from clickloom.functions.sketches import distinct_sketch
 from clickloom.functions.times import DAY, HOUR, Sliding, to_seconds
 from clickloom.sources.schemas import TABLES
 from clickloom.sources.streams import Source
+from clickloom.streaming.intake import admit
 from clickloom.streaming.job import Job
-from clickloom.streaming.windows import closed_spans, on_window_clock, spark_window, window_end
+from clickloom.streaming.windows import closed_spans, spark_window, window_end
 
 REACH_WINDOW = Sliding(size=DAY, slide=HOUR)
 
@@ -20,16 +21,16 @@ def channel_counts_job(
 ) -> Job:
     """Count marketing events other than uninstalls per channel and behaviour, once per window as it closes.
 
-    Output: ``counts``.
+    Outputs: ``counts``, and the ``late`` and ``rejected`` events.
     """
-    job = Job(spark, output, window=window)
-    events = channel_activity(job.stream(source, TABLES["marketing_events"]))
+    job, second = Job(spark, output, window=window, disorder=disorder), to_seconds("epoch_ms")
+    rules = {"seconds": second, "wanted": is_channel_activity(), "counts_until": window.last_end(second)}
+    feed = admit(job, source, TABLES["marketing_events"], disorder, **rules)
 
     def publish(spans: DataFrame, batch_id: int) -> None:
         job.append_batch("counts", activity_counts(spans, window), batch_id)
 
-    closed = closed_spans(job, events, ACTIVITY_KEYS, to_seconds("epoch_ms"), window, disorder)
-    job.each_batch("counts", closed, publish)
+    job.each_batch("counts", closed_spans(feed, ACTIVITY_KEYS, second, window, job.shards), publish)
     job.declare("counts", "window_start bigint, window_end bigint, channel string, behavior string, cnt bigint")
     return job
 
@@ -39,16 +40,17 @@ def channel_reach_job(
 ) -> Job:
     """Estimate the distinct users that each channel reached, keeping one small sketch per channel and window.
 
-    Output: ``reach``.
+    Outputs: ``reach``, and the ``late`` and ``rejected`` events.
     """
-    job = Job(spark, output, window=window)
-    events = channel_activity(job.stream(source, TABLES["marketing_events"])).where(present("user_id"))
+    job, second = Job(spark, output, window=window, disorder=disorder), to_seconds("epoch_ms")
+    wanted = is_channel_activity() & present("user_id")
+    feed = admit(job, source, TABLES["marketing_events"], disorder, seconds=second, wanted=wanted)
     # Each event updates the sketch of its slide only; the windows are merged from those.
     reach = (
-        on_window_clock(job, events, to_seconds("epoch_ms"), disorder)
-        .groupBy(spark_window("event_time", Sliding(window.slide, window.slide)), "channel")
+        feed.on_window_clock(feed.events, second, window.slide)
+        .groupBy(spark_window("event_time", Sliding(window.slide, window.slide)), "shift", "channel")
         .agg(F.count("*").alias("cnt"), distinct_sketch("user_id").alias("audience"))
-        .groupBy(spark_window("window", window), "channel")
+        .groupBy(spark_window("window", window), "shift", "channel")
         .agg(F.sum("cnt").alias("cnt"), F.hll_sketch_estimate(F.hll_union_agg("audience")).alias("reach"))
     )
     job.append("reach", reach.select("channel", window_end(), "cnt", "reach"))

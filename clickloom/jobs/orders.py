@@ -3,11 +3,13 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.analyses.orders import PAY_LIMIT, identified_payments, is_create, is_pay
+from clickloom.analyses.orders import PAY_LIMIT, is_create, is_pay
 from clickloom.functions.messages import order_label, order_result
+from clickloom.functions.predicates import filled
 from clickloom.functions.times import MINUTE
 from clickloom.sources.schemas import TABLES
 from clickloom.sources.streams import Source
+from clickloom.streaming.intake import admit, admit_csv
 from clickloom.streaming.job import Job
 from clickloom.streaming.joins import match_within
 from clickloom.streaming.sequences import followed_within
@@ -16,10 +18,11 @@ from clickloom.streaming.sequences import followed_within
 def order_pay_job(spark: SparkSession, source: Source, output: str, limit: int = PAY_LIMIT, disorder: int = 0) -> Job:
     """Decide for every created order whether it is paid in under ``limit`` seconds or times out.
 
-    Outputs: ``verdicts``, with the labels ``payed`` and ``warning``, and ``rejected`` lines.
+    Outputs: ``verdicts``, with the labels ``payed`` and ``warning``, ``late`` events and ``rejected`` lines.
     """
-    job = Job(spark, output, limit=limit)
-    events = job.watermarked(job.feed(source, "order").drop("pay_id"), "epoch_s", disorder)
+    job = Job(spark, output, limit=limit, disorder=disorder)
+    feed = admit_csv(job, source, "order", disorder, wanted=is_create() | is_pay())
+    events = feed.watermarked(feed.events.drop("pay_id"))
     creates = followed_within(events, ["order_id"], is_create(), is_pay(), limit, job.shards)
     verdicts = creates.select("seq", "order_id", order_result(F.col("followed")).alias("result"))
     job.append("verdicts", verdicts.withColumn("label", order_label(F.col("result"))), partition_by=["label"])
@@ -31,12 +34,13 @@ def receipt_match_job(
 ) -> Job:
     """Match the pays in a stream of order events with the receipts under ``limit`` seconds away.
 
-    Output: ``payments``, split by ``status`` into ``matched``, ``no_receipt`` and ``no_payment``.
+    Outputs: ``payments``, split by ``status`` into ``matched``, ``no_receipt`` and ``no_payment``, and per source
+    the rows set aside: ``pay_late``, ``pay_rejected``, ``receipt_late`` and ``receipt_rejected``.
     """
-    job = Job(spark, output, limit=limit)
-    pays = identified_payments(job.stream(orders, TABLES["order_log"]).where(is_pay())).drop("event_type")
-    slips = identified_payments(job.stream(receipts, TABLES["receipt_log"]))
-    sides = (job.watermarked(side, "epoch_s", disorder) for side in (pays, slips))
+    job = Job(spark, output, limit=limit, disorder=disorder)
+    pays = admit(job, orders, TABLES["order_log"], disorder, wanted=is_pay() & filled("pay_id"), prefix="pay_")
+    slips = admit(job, receipts, TABLES["receipt_log"], disorder, wanted=filled("pay_id"), prefix="receipt_")
+    sides = (feed.on_window_clock(feed.events, "epoch_s") for feed in (pays, slips))
     status = F.when(F.col("right").isNull(), "no_receipt").when(F.col("left").isNull(), "no_payment")
     payments = match_within(*sides, "pay_id", limit).select(
         F.col("left.seq").alias("pay_seq"),

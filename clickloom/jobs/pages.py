@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.analyses.pages import PAGE_DISORDER, PAGE_WINDOW, TOP_PAGES, first_open_end, is_page_view, page_reports
-from clickloom.functions.predicates import present
 from clickloom.functions.times import Sliding, day_of, to_seconds
 from clickloom.jobs.rankings import publish_rankings
 from clickloom.operators.lateness import with_newest_seen
 from clickloom.operators.ranking import sliding_top_n
-from clickloom.operators.windows import merge_spans
+from clickloom.operators.windows import clip_spans, merge_spans
 from clickloom.sinks.versioned import VersionedTable
 from clickloom.sources.records import parse_access_log
-from clickloom.sources.schemas import LINES, TABLES
+from clickloom.sources.schemas import LINES, TABLES, column_types
 from clickloom.sources.streams import Source
+from clickloom.streaming.intake import LATE, REJECTED, admit, believed, each_delivery
 from clickloom.streaming.job import Job
 from clickloom.streaming.windows import closed_spans
 from clickloom.workspace import cached
@@ -32,11 +32,11 @@ def hot_pages_job(
 ) -> Job:
     """Rank the most requested URLs of raw access logs, once per window as it closes.
 
-    Outputs: ``ranking``, the text ``reports``, and ``rejected`` lines.
+    Outputs: ``ranking``, the text ``reports``, ``late`` requests and ``rejected`` lines.
     """
-    job = Job(spark, output, window=window, top=top)
-    views = job.set_bad_aside(parse_access_log(job.stream(source, LINES))).where(is_page_view())
-    closed = closed_spans(job, views, ["url"], to_seconds("epoch_ms"), window, disorder)
+    job, second = Job(spark, output, window=window, top=top, disorder=disorder), to_seconds("epoch_ms")
+    feed = admit(job, source, LINES, disorder, parse_access_log, second, is_page_view(), window.last_end(second))
+    closed = closed_spans(feed, ["url"], second, window, job.shards)
     publish_rankings(job, closed, lambda spans: sliding_top_n(spans, "url", window, top), page_reports, PAGE_RANKING)
     return job
 
@@ -52,7 +52,8 @@ def revised_pages_job(
 ) -> Job:
     """Keep a page ranking that late requests revise for another ``grace`` seconds after a window closes.
 
-    Output: ``ranking``, a :class:`~clickloom.sinks.versioned.VersionedTable` partitioned by day.
+    Outputs: ``ranking``, a :class:`~clickloom.sinks.versioned.VersionedTable` partitioned by day, the ``late`` requests
+    that missed a window even so, and the ``rejected`` ones, whose windows lie beyond any calendar.
 
     Spark's watermark moves only between batches. Here each request is judged by the newest one that arrived
     before it, so the ranking does not depend on where batches are cut.
@@ -66,37 +67,35 @@ def revised_pages_job(
         return window.first_end(to_seconds(newest_ms) - patience)
 
     # The ranking is stored before the counts that record the batch, so a repeated batch stores it again unchanged.
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        if counts.progress.get("batch") == batch_id:
+    def revise(requests: DataFrame, number: int, _: dict) -> None:
+        if counts.progress.get("batch") == number:
             return
-        newest_before = F.lit(counts.progress.get("newest_ms")).cast("long")
-        newest_ms = batch.agg(F.greatest(F.max("epoch_ms"), newest_before)).first()[0]
-        arrived = (
-            with_newest_seen(batch, "epoch_ms")
-            .where(is_page_view())
-            .withColumn("newest_seen", F.greatest("newest_seen", newest_before))
-            .select("url", first_open_end(window, patience), window.last_end(to_seconds("epoch_ms")), F.lit(1))
-            .toDF(*counts.schema.names)
-        )
-        with cached(_non_empty(arrived).unionByName(counts.read())) as spans:
+        second, newest_before = to_seconds("epoch_ms"), F.lit(counts.progress.get("newest_ms")).cast("long")
+        requests = requests.withColumn("tick_ms", believed(second) * 1000)
+        newest_ms = requests.agg(F.greatest(F.max("tick_ms"), newest_before)).first()[0]
+        views = with_newest_seen(requests, "tick_ms").where(is_page_view())
+        views = views.withColumn("newest_seen", F.greatest("newest_seen", newest_before))
+        has_days = day_of(window.first_end(second)).isNotNull() & day_of(window.last_end(second)).isNotNull()
+        first_open = first_open_end(window, patience)
+        with cached(views):
+            for name, chosen in {REJECTED: ~has_days, LATE: has_days & (first_open > window.first_end(second))}.items():
+                job.append_batch(name, views.where(chosen).select(*column_types(TABLES["page_requests"])), number)
+            arrived = views.where(has_days).select("url", first_open, window.last_end(second), F.lit(1))
+            spans = clip_spans(arrived.toDF(*counts.schema.names)).unionByName(counts.read())
             days = _days_reached(spans)
             final = ranking.read(days).where(F.col("window_end") < open_from(newest_before))
             revised = sliding_top_n(spans, "url", window, top).withColumn("day", day_of("window_end"))
             ranking.replace(revised.unionByName(final), days)
+            still_open = clip_spans(spans, first=open_from(F.lit(newest_ms).cast("long")))
+            counts.replace(merge_spans(still_open, ["url"]), batch=number, newest_ms=newest_ms)
 
-            still_open = spans.withColumn("first_end", F.greatest("first_end", open_from(F.lit(newest_ms))))
-            counts.replace(merge_spans(_non_empty(still_open), ["url"]), batch=batch_id, newest_ms=newest_ms)
-
-    requests = job.stream(source, TABLES["page_requests"]).where(present("epoch_ms"))
-    job.each_batch("ranking", requests.select("seq", "epoch_ms", "method", "url"), revise)
+    each_delivery(job, "ranking", source, TABLES["page_requests"], revise)
     job.offer("ranking", lambda: ranking.read().drop("day"))
+    for name in (LATE, REJECTED):
+        job.declare(name, TABLES["page_requests"])
     return job
 
 
-def _non_empty(spans: DataFrame) -> DataFrame:
-    return spans.where(F.col("first_end") <= F.col("last_end"))
-
-
 def _days_reached(spans: DataFrame) -> list[str]:
     ranges = spans.select(day_of("first_end").alias("first"), day_of("last_end").alias("last")).distinct()
     days = F.sequence("first", "last").cast("array<string>")

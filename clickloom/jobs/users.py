@@ -3,38 +3,38 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.analyses.users import CART_LIMIT, cart_events
+from clickloom.analyses.users import CART_LIMIT, cart_events, is_cart_event
 from clickloom.functions.predicates import equals, present
 from clickloom.functions.times import DAY, MINUTE
-from clickloom.sources.schemas import TABLES
+from clickloom.sources.schemas import FEEDS, TABLES, column_types
 from clickloom.sources.streams import Source
-from clickloom.streaming.dedup import drop_resent
+from clickloom.streaming.dedup import keep_first_arrivals
+from clickloom.streaming.intake import admit
 from clickloom.streaming.job import Job
 from clickloom.streaming.sequences import followed_within
-from clickloom.streaming.windows import on_window_clock
 
 
 def behavior_dedup_job(spark: SparkSession, source: Source, output: str, horizon: int = DAY) -> Job:
-    """Write each behaviour event once, however often it is resent within ``horizon`` seconds of first arriving.
+    """Write each behaviour event once, however often and however late it is resent.
 
-    Output: ``events``.
+    The live state holds the last ``horizon`` seconds of event time; older events are looked up in their stored day.
+    Output: ``events``, partitioned by day.
     """
-    job = Job(spark, output)
-    events = job.stream(source, TABLES["behavior_log"]).where(present("epoch_s")).drop("seq")
-    job.append("events", drop_resent(events, events.columns, horizon))
+    job, fields = Job(spark, output, horizon=horizon), FEEDS["behavior"]
+    keep_first_arrivals(job, "events", source, fields, list(column_types(fields)), F.col("epoch_s"), horizon)
     return job
 
 
 def sessions_job(spark: SparkSession, source: Source, output: str, gap: int = 30 * MINUTE, disorder: int = 0) -> Job:
     """Cut each user's activity at pauses of more than ``gap`` seconds, and write each session when it ends.
 
-    Output: ``sessions``.
+    Outputs: ``sessions``, and the ``late`` and ``rejected`` events.
     """
-    job = Job(spark, output, gap=gap)
-    events = job.stream(source, TABLES["behavior_log"]).where(present("user_id", "epoch_s"))
+    job = Job(spark, output, gap=gap, disorder=disorder)
+    feed = admit(job, source, TABLES["behavior_log"], disorder, wanted=present("user_id"))
     sessions = (
-        on_window_clock(job, events, "epoch_s", disorder)
-        .groupBy("user_id", F.session_window("event_time", f"{gap} seconds"))
+        feed.on_window_clock(feed.events, "epoch_s")
+        .groupBy("user_id", "shift", F.session_window("event_time", f"{gap} seconds"))
         .agg(
             F.min("epoch_s").alias("first_time"),
             F.max("epoch_s").alias("last_time"),
@@ -43,7 +43,7 @@ def sessions_job(spark: SparkSession, source: Source, output: str, gap: int = 30
             F.count_if(equals("behavior", "buy")).alias("buy_cnt"),
         )
     )
-    job.append("sessions", sessions.drop("session_window"))
+    job.append("sessions", sessions.drop("session_window", "shift"))
     return job
 
 
@@ -52,10 +52,11 @@ def abandoned_carts_job(
 ) -> Job:
     """Report each cart addition once ``limit`` seconds have passed without the user buying the item.
 
-    Output: ``carts``.
+    Outputs: ``carts``, and the ``late`` and ``rejected`` events.
     """
-    job = Job(spark, output, limit=limit)
-    events = job.watermarked(cart_events(job.stream(source, TABLES["behavior_log"])), "epoch_s", disorder)
+    job = Job(spark, output, limit=limit, disorder=disorder)
+    feed = admit(job, source, TABLES["behavior_log"], disorder, wanted=is_cart_event())
+    events = feed.watermarked(cart_events(feed.events))
     keys = ["user_id", "item_id"]
     carts = followed_within(events, keys, equals("behavior", "cart"), equals("behavior", "buy"), limit, job.shards)
     times = F.col("epoch_s").alias("cart_time"), F.col("decided_time").alias("deadline")

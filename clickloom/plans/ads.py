@@ -8,7 +8,7 @@ from clickloom.functions.messages import WARNING_LABEL
 from clickloom.jobs import ads as jobs
 from clickloom.jobs.merges import blacklist_table, merge_offenders
 from clickloom.plans import fragments as sql
-from clickloom.plans.archives import feed_files
+from clickloom.plans.archives import by_arrival, feed_files
 from clickloom.sinks.outputs import write_labelled, write_table
 from clickloom.sources.tables import read_table
 from clickloom.streaming.replay import replay
@@ -71,6 +71,28 @@ AD_BLACKLIST_JOB_SQL = f"""
 """
 
 
+def ad_cap_late_clicks_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replay the clicks as they arrived, late ones and bad clocks included, and give the cap's verdict on each."""
+    return replay(jobs.arrival_cap_job, by_arrival(spark, data_dir, "ad_click_log"), output=output).read("clicks")
+
+
+AD_CAP_LATE_CLICKS_JOB_SQL = f"""
+    WITH clicks AS (
+        SELECT *, max(epoch_s) OVER (ORDER BY seq) AS clock, {sql.day_of("clock")} AS cap_day FROM ad_click_log
+        WHERE user_id IS NOT NULL AND ad_id IS NOT NULL AND epoch_s >= 0 AND epoch_s < 4102444800
+    ), judged AS (
+        SELECT seq, cap_day, clock - epoch_s AS lag_s,
+               row_number() OVER (PARTITION BY user_id, ad_id, cap_day ORDER BY seq) AS click_no
+        FROM clicks
+    )
+    SELECT seq, user_id, ad_id, cap_day, lag_s, click_no,
+           CASE WHEN click_no <= 100 THEN 'passed' WHEN click_no = 101 THEN 'warning'
+                WHEN click_no > 101 THEN 'dropped' ELSE 'invalid' END AS route,
+           CASE WHEN click_no = 101 THEN 'Click ad over 100 times today.' END AS msg
+    FROM ad_click_log LEFT JOIN judged USING (seq)
+"""
+
+
 def ad_blacklist_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge each day's cap offenders into a standing blacklist, and return it."""
     table = blacklist_table(spark, output or new_folder(spark, "blacklist"))

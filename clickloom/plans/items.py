@@ -6,7 +6,7 @@ from clickloom.analyses import items
 from clickloom.jobs import items as jobs
 from clickloom.jobs.merges import item_counts_table, merge_item_counts
 from clickloom.plans import fragments as sql
-from clickloom.plans.archives import feed_files, topic_by_event_time
+from clickloom.plans.archives import feed_files, topic_by_arrival, topic_by_event_time
 from clickloom.sinks.outputs import write_reports
 from clickloom.sources.tables import read_table
 from clickloom.streaming.replay import replay
@@ -192,3 +192,50 @@ FREQUENT_ITEM_SETS_SQL = f"""
     SELECT item_ids, count(*) AS baskets, count(*) / (SELECT n FROM total) AS support
     FROM sets WHERE len(item_ids) >= 2 GROUP BY item_ids
 """
+
+
+def related_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every item the five items whose viewers overlap most with its own."""
+    return items.related_items(_behavior(spark, data_dir))
+
+
+RELATED_ITEMS_SQL = """
+    WITH viewers AS (
+        SELECT *, count(*) OVER (PARTITION BY item_id) AS audience
+        FROM (SELECT DISTINCT user_id, item_id FROM behavior_log WHERE behavior = 'pv' AND user_id IS NOT NULL)
+    ), pairs AS (
+        SELECT a.item_id, b.item_id AS related_item_id, count(*) AS shared_viewers,
+               count(*) / (max(a.audience + b.audience) - count(*)) AS similarity
+        FROM viewers a JOIN viewers b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+        GROUP BY a.item_id, b.item_id HAVING count(*) >= 2
+    )
+    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, related_item_id) AS row_num,
+           related_item_id, shared_viewers, similarity
+    FROM pairs QUALIFY row_num <= 5
+"""
+
+
+def item_window_closing_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replay the topic as it arrived, and give each window's top items, what closed it and the views it missed."""
+    return replay(jobs.window_closing_job, topic_by_arrival(spark, data_dir), output=output).read("windows")
+
+
+ITEM_WINDOW_CLOSING_JOB_SQL = f"""
+    WITH messages AS (
+        SELECT *, row_number() OVER arrival AS place, max(epoch_s) OVER arrival AS clock
+        FROM {sql.BEHAVIOR_MESSAGES} NATURAL JOIN (SELECT DISTINCT * EXCLUDE (msg_value) FROM behavior_topic)
+        WHERE epoch_s BETWEEN 0 AND epoch(broker_time) + 3600
+        WINDOW arrival AS (ORDER BY broker_time, msg_partition, msg_offset)
+    ), advances AS (
+        SELECT clock, place AS closed_at, msg_partition AS closing_partition, msg_offset AS closing_offset
+        FROM messages QUALIFY place = min(place) OVER (PARTITION BY clock)
+    ), counts AS (
+        SELECT window_end, closing_partition, closing_offset, item_id,
+               count(*) FILTER (ifnull(place < closed_at, true)) AS cnt, count(*) FILTER (place > closed_at) AS late
+        FROM (SELECT item_id, place, {sql.window_ends("epoch_s", 3600, 300)} FROM messages WHERE behavior = 'pv')
+        ASOF LEFT JOIN advances ON window_end <= clock GROUP BY ALL
+    )
+    SELECT window_end, (list(item_id ORDER BY cnt DESC, item_id) FILTER (cnt > 0))[:5] AS top_items,
+           sum(cnt)::BIGINT AS counted, sum(late)::BIGINT AS missed, closing_partition, closing_offset
+    FROM counts GROUP BY window_end, closing_partition, closing_offset HAVING counted > 0
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.analyses import logins
 from clickloom.jobs import logins as jobs
 from clickloom.plans import fragments as sql
-from clickloom.plans.archives import by_event_time, feed_files
+from clickloom.plans.archives import by_arrival, by_event_time, feed_files
 from clickloom.sinks.outputs import write_labelled
 from clickloom.sources.tables import read_table
 from clickloom.streaming.replay import replay
@@ -70,6 +70,11 @@ def login_fail_burst_job(spark: SparkSession, data_dir: str, output: str | None
 LOGIN_FAIL_BURST_JOB_SQL = f"SELECT * EXCLUDE (fail_count) FROM ({_bursts(sql.LOGIN_FEED)})"
 
 
+def login_burst_late_rows_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replay the logins as they arrived through the burst detector in which late rows still count."""
+    return replay(jobs.arrival_burst_job, by_arrival(spark, data_dir, "login_log"), output=output).read("alerts")
+
+
 def login_fail_pairs_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find login failures that arrived back to back, under two seconds apart."""
     return logins.failure_pairs_by_arrival(_logins(spark, data_dir))

@@ -137,3 +137,25 @@ EXACT_DAILY_URL_COUNTS_SQL = f"""
         FROM page_requests WHERE method = 'GET' AND url IS NOT NULL AND epoch_ms IS NOT NULL GROUP BY ALL
     )
 """
+
+
+def page_entries_and_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day on which pages web visits begin, end and bounce."""
+    return pages.entries_and_exits(_requests(spark, data_dir))
+
+
+PAGE_ENTRIES_AND_EXITS_SQL = f"""
+    WITH marked AS (
+        SELECT *, ifnull(epoch_ms - lag(epoch_ms) OVER (PARTITION BY ip ORDER BY epoch_ms, seq), 0) > 1800000 AS opens
+        FROM page_requests
+        WHERE method = 'GET' AND ip IS NOT NULL AND epoch_ms IS NOT NULL AND NOT starts_with(url, '/static/')
+    ), whole_visits AS (
+        SELECT min({sql.day_of(sql.SECOND)}) AS day, list(url ORDER BY epoch_ms, seq) AS urls
+        FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY ip ORDER BY epoch_ms, seq) AS visit FROM marked)
+        GROUP BY ip, visit
+    )
+    SELECT day, url, count(*) AS visits, count(*) FILTER (url = urls[1]) AS entries,
+           count(*) FILTER (url = urls[-1]) AS exits, count(*) FILTER (list_unique(urls) = 1) AS bounces,
+           bounces / nullif(entries, 0) AS bounce_rate
+    FROM (SELECT *, unnest(list_distinct(urls)) AS url FROM whole_visits) GROUP BY day, url
+"""

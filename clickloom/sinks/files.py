@@ -11,11 +11,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_local(spark: SparkSession, path: str) -> bool:
-    """Say whether ``path`` lies on a disk mounted on this machine."""
-    return _locate(spark, path)[0].getUri().getScheme() == "file"
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Return the sorted names in a folder, without the hidden ones that Spark's readers also skip."""
     system, location = _locate(spark, path)

@@ -3,7 +3,7 @@
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,24 @@ def append_text(lines: DataFrame, path: str, batch_id: int) -> None:
     _write_once(lines.sparkSession, lines.write.text, path, batch_id)
 
 
+def append_parts(
+    rows: DataFrame, column: str, path: str, batch_id: int, places: Mapping[str, str] | None = None
+) -> list[str]:
+    """Like :func:`append_batch`, in one pass, for the outputs ``<path>/<column>=<value>`` or ``places[value]``.
+
+    Each output gets its part whole or not at all. Returns the folders that this call has added.
+    """
+    spark, staged, added = rows.sparkSession, f"{path}/_staging/{uuid.uuid4().hex}", []
+    rows.write.partitionBy(column).parquet(staged)
+    for part in files.list_names(spark, staged):
+        folder = batch_path(places[part.removeprefix(f"{column}=")] if places else f"{path}/{part}", batch_id)
+        if not files.exists(spark, folder):
+            files.publish(spark, f"{staged}/{part}", folder)
+            added.append(folder)
+    files.discard(spark, staged)
+    return added
+
+
 def _write_once(spark: SparkSession, write: Callable[[str], None], path: str, batch_id: int) -> None:
     if not files.exists(spark, batch_path(path, batch_id)):
         staged = f"{path}/_staging/{uuid.uuid4().hex}"

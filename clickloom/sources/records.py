@@ -18,6 +18,11 @@ INTEGER = r"^[+-]?[0-9]+\z"
 LOCAL_TIME = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 UTC_OFFSET = r"^[+-]((0[0-9]|1[0-7])[0-5][0-9]|1800)\z"
 
+# The columns that hold a record as it came, those that a bad record keeps, and those that a sound one does not.
+RAW_TEXT = ("line", "msg_value")
+ORIGIN = ("seq", "file_name", "msg_partition", "msg_offset", "reason", *RAW_TEXT)
+UNTYPED = ("reason", "file_name", "received_s", *RAW_TEXT)
+
 
 def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
     """Add the fields of a CSV ``feed``, read from ``line`` without quoting or trimming. Extra fields are ignored."""
@@ -57,13 +62,12 @@ def accepted(records: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         complaint = F.format_string("malformed line in %s (%s): %s", "file_name", "reason", "line")
         sound = F.assert_true(sound, complaint).isNull()
-    return records.where(sound).drop("reason", "line", "file_name", "msg_value")
+    return records.where(sound).drop(*UNTYPED)
 
 
 def rejected(records: DataFrame) -> DataFrame:
     """Keep the bad records, whole, with where they came from and the reason."""
-    origin = ("seq", "file_name", "msg_partition", "msg_offset", "reason", "line", "msg_value")
-    return records.where(F.col("reason").isNotNull()).select(*(name for name in origin if name in records.columns))
+    return records.where(F.col("reason").isNotNull()).select(*(name for name in ORIGIN if name in records.columns))
 
 
 def _once(value: Column) -> Column:

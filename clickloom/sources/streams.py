@@ -1,19 +1,31 @@
-"""Where live jobs read from: a folder of text files, a folder of Parquet files or a Kafka topic."""
+"""Where live jobs read from: a folder of text files, a folder of Parquet files or a Kafka topic.
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+A source's ``stream`` is read in batches, and its ``deliveries`` turn a batch into rows of a job's schema. These also
+have ``received_s``, the epoch second at which their file or message was stored.
+"""
+
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import batched
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from clickloom.sources.schemas import column_types
+from clickloom.sources.schemas import LINES, column_types
 
 # Without a limit, a job would take a whole backlog as one batch.
 FILES_PER_BATCH = 1000
 MESSAGES_PER_BATCH = 50_000_000
 
+# A line's ``seq`` is made of its file's number and its place there, or of its offset and its partition.
+PLACES_PER_FILE = 2**36
+PARTITIONS_PER_TOPIC = 2**16
+
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class ParquetFiles:
@@ -24,16 +36,20 @@ class ParquetFiles:
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """Read the columns of ``schema`` as a stream."""
-        return _folder_reader(spark, self.batch_limit).schema(schema).parquet(str(self.path))
+        return _with_file_time(folder_reader(spark, self.batch_limit).schema(schema).parquet(str(self.path)))
+
+    def deliveries(self, batch: DataFrame, schema: str, notes: dict) -> Iterator[DataFrame]:
+        """Deliver each batch as it is."""
+        yield batch
 
 
 @dataclass(frozen=True)
 class TextFiles:
-    """A folder into which headerless CSV or log files arrive. ``batch_limit`` is the most files per batch.
+    """A folder into which headerless CSV or log files arrive. ``batch_limit`` is the most files per delivery.
 
-    If the files are ``numbered``, their collector has put each line's arrival number and a comma before it,
-    and that is its ``seq``. Otherwise ``seq`` orders lines by their file's time and their place in the file.
-    Files with the same modification time then count as arriving side by side, and their numbers overlap.
+    Files are taken by modification time and then by path. If they are ``numbered``, their collector has put each
+    line's arrival number and a comma before it, and that is its ``seq``. Otherwise ``seq`` is unique and rises from
+    line to line and from file to file, whatever the limit.
     """
 
     path: str
@@ -41,38 +57,61 @@ class TextFiles:
     batch_limit: int | None = FILES_PER_BATCH
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Read a stream of the columns in ``schema``, out of ``seq``, ``file_name`` and ``line``."""
-        reader = _folder_reader(spark, self.batch_limit)
+        """Stream the names of new files. Spark's own limit would take files of equal age in any order."""
+        _require(column_types(LINES), schema, self)
+        listing = folder_reader(spark).format("binaryFile").schema(FILE_LISTING).load(str(self.path))
+        return listing.select(F.unix_micros("modificationTime"), "path", "_metadata.file_path", "length")
+
+    def deliveries(self, batch: DataFrame, schema: str, notes: dict) -> Iterator[DataFrame]:
+        """Read the listed files in order. ``notes`` holds the files so far and the limit, which a repeat must keep."""
+        listed = list(enumerate(sorted(batch.collect()), start=notes.get("files", 0)))
+        notes["files"] = notes.get("files", 0) + len(listed)
+        for some in batched(listed, notes["batch_limit"] or len(listed) + 1):
+            yield self._lines(batch.sparkSession, dict(some)).select(*column_types(schema), "received_s")
+
+    def _lines(self, spark: SparkSession, by_number: Mapping[int, Row]) -> DataFrame:
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in by_number.values()]
+        text = spark.read.text(literal_paths, lineSep="\n" if self.numbered else None)
         if self.numbered:
-            text = reader.text(str(self.path), lineSep="\n")
             number = F.substring_index("value", ",", 1)
             seq = number.try_cast("long")
             line = F.when(seq.isNull(), F.col("value")).otherwise(F.substr("value", F.length(number) + 2))
         else:
-            text = reader.text(str(self.path))
+            if too_large := [file.path for file in by_number.values() if file.length >= PLACES_PER_FILE]:
+                raise ValueError(f"lines cannot be numbered in files of {PLACES_PER_FILE} bytes or more: {too_large}")
+            numbers = F.map_from_arrays(F.lit([file.file_path for file in by_number.values()]), F.lit(list(by_number)))
             # A split's byte offset exceeds the number of lines before it, so the sum rises through the file.
-            split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-            place = F.col("_metadata.file_block_start") + F.pandas_udf(_count_up, "long").asNondeterministic()(split)
-            seq, line = F.unix_micros("_metadata.file_modification_time") * 1000 + place, F.col("value")
-        return _pick(text.select(seq.alias("seq"), "_metadata.file_name", line.alias("line")), schema, self)
+            split = numbers[F.col("_metadata.file_path")] * PLACES_PER_FILE + F.col("_metadata.file_block_start")
+            seq, line = split + F.pandas_udf(_count_up, "long").asNondeterministic()(split), F.col("value")
+        return _with_file_time(text.select(seq.alias("seq"), "_metadata.file_name", line.alias("line")))
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic, read through Spark's Kafka connector. ``batch_limit`` is the most messages per batch."""
+    """A Kafka topic, read through Spark's Kafka connector. ``batch_limit`` is the most messages per batch.
+
+    ``consumer`` holds settings by their Kafka names, such as ``group.id`` or ``security.protocol``.
+    """
 
     servers: str
     topic: str
     starting_offsets: str = "earliest"
     batch_limit: int | None = MESSAGES_PER_BATCH
+    consumer: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """Read a stream of the columns in ``schema``, out of those that :func:`from_kafka` gives."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic}
-        reader = spark.readStream.format("kafka").options(**options, startingOffsets=self.starting_offsets)
-        if self.batch_limit:
-            reader = reader.option("maxOffsetsPerTrigger", self.batch_limit)
-        return _pick(from_kafka(reader.load()), schema, self)
+        settings = {"bootstrap.servers": self.servers, **self.consumer}
+        options = {f"kafka.{name}": value for name, value in settings.items()}
+        options |= {"subscribe": self.topic, "startingOffsets": self.starting_offsets}
+        options |= {"maxOffsetsPerTrigger": self.batch_limit} if self.batch_limit else {}
+        records = from_kafka(spark.readStream.format("kafka").options(**options).load())
+        _require(records.columns, schema, self)
+        return records.select(*column_types(schema), "received_s")
+
+    def deliveries(self, batch: DataFrame, schema: str, notes: dict) -> Iterator[DataFrame]:
+        """Deliver each batch as it is."""
+        yield batch
 
 
 Source = ParquetFiles | TextFiles | KafkaTopic
@@ -81,32 +120,36 @@ Source = ParquetFiles | TextFiles | KafkaTopic
 def from_kafka(records: DataFrame) -> DataFrame:
     """Present Kafka records both as topic messages and as lines.
 
-    A line's ``seq`` is its offset, which orders a key's events if the topic is partitioned by that key.
+    A line's ``seq`` is unique and rises with its offset, so it orders a key's events if the topic is keyed by it.
     """
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").cast("long").alias("msg_partition"),
         F.col("timestamp").alias("broker_time"),
         F.col("value").alias("msg_value"),
-        F.col("offset").alias("seq"),
+        (F.col("offset") * PARTITIONS_PER_TOPIC + F.col("partition")).alias("seq"),
         F.concat_ws("-", "topic", "partition").alias("file_name"),
         F.coalesce(F.col("value").cast("string"), F.lit("")).alias("line"),
+        F.unix_seconds("timestamp").alias("received_s"),
     )
 
 
-def _pick(rows: DataFrame, schema: str, source: Source) -> DataFrame:
-    missing = [name for name in column_types(schema) if name not in rows.columns]
-    if missing:
-        raise ValueError(f"this job needs the columns {missing}, which {source} does not have")
-    return rows.select(*column_types(schema))
-
-
-def _folder_reader(spark: SparkSession, batch_limit: int | None) -> DataStreamReader:
+def folder_reader(spark: SparkSession, batch_limit: int | None = None) -> DataStreamReader:
+    """Prepare to stream every file below a folder."""
     # By default Spark ignores files a week older than the newest, which would lose a backlog copied in late.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", batch_limit) if batch_limit else reader
 
 
+def _with_file_time(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("received_s", F.unix_seconds("_metadata.file_modification_time"))
+
+
+def _require(available: Sequence[str], schema: str, source: Source) -> None:
+    if missing := [name for name in column_types(schema) if name not in available]:
+        raise ValueError(f"this job needs the columns {missing}, which {source} does not have")
+
+
 def _count_up(splits: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Number the lines of each file split from 0, as a task reads them."""
     seen = pd.Series(dtype="int64")

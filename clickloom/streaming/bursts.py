@@ -8,33 +8,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.streaming.job import Job
+from clickloom.functions.times import floor_div
+from clickloom.streaming.feeds import Feed
 from clickloom.streaming.sequences import positions
 from clickloom.streaming.shards import Shard, run_step, shard_of
 
+# A flood within one second is condensed in stretches of ``seq``, which bounds what one task gets of it.
+ARRIVALS_PER_STRETCH = 2**20
+
 
 def closed_bursts(
-    job: Job, events: DataFrame, keys: Sequence[str], hit: Column, duration: int, threshold: int, disorder: int
+    feed: Feed, keys: Sequence[str], hit: Column, duration: int, threshold: int, shards: int
 ) -> DataFrame:
     """Report each burst of more than ``threshold`` hits once the watermark passes its deadline.
 
     Returns the keys, ``first_time``, ``last_time`` and ``cnt``. One burst decides where the next begins, so a
     key stays in one shard. Its events are first condensed second by second, in parallel, and the shard gets at
-    most two rows per second of each batch. This relies on ``seq`` being the order of arrival: of a key's events
-    in one second, those in a later batch come later.
+    most two rows per second and stretch of arrivals. This relies on ``seq`` being the order of arrival: of a key's
+    events in one second, those in a later batch come later.
     """
     keys = list(keys)
-    order = [*keys, "epoch_s", "seq"]
+    order, group = [*keys, "epoch_s", "seq"], [*keys, "epoch_s", "stretch"]
 
     def condense(rows: pd.DataFrame) -> pd.DataFrame:
         """Reduce a key's second to its last other event and one row that counts the hits after that."""
         rows = rows.drop(columns="shard").sort_values(order, ascending=False)
-        others_passed = (~rows.is_hit).groupby([rows[name] for name in (*keys, "epoch_s")]).cumsum()
+        others_passed = (~rows.is_hit).groupby([rows[name] for name in group]).cumsum()
         tail = rows[others_passed == np.where(rows.is_hit, 0, 1)]
-        return tail.groupby([*keys, "epoch_s", "is_hit"], as_index=False).agg(seq=("seq", "max"), cnt=("seq", "size"))
+        runs = tail.groupby([*group, "is_hit"], as_index=False).agg(seq=("seq", "max"), cnt=("seq", "size"))
+        return runs.drop(columns="stretch")
 
     def step(arrived: pd.DataFrame, shard: Shard) -> pd.DataFrame:
-        rows = shard.recall("seconds", arrived).sort_values(order, ignore_index=True)
+        rows = shard.recall(arrived).sort_values(order, ignore_index=True)
         time, is_hit = rows.epoch_s.to_numpy(), rows.is_hit.to_numpy()
         same_key = rows.duplicated(keys).to_numpy(dtype=bool)
         position = positions(time, same_key & is_hit & np.roll(is_hit, 1), duration + 1)
@@ -42,7 +47,7 @@ def closed_bursts(
 
         deadline = time[starts] + duration
         undecided = np.repeat(deadline >= shard.watermark, stops - starts)
-        shard.keep("seconds", rows[undecided], due=deadline[deadline >= shard.watermark] + 1)
+        shard.keep(rows[undecided], due=deadline[deadline >= shard.watermark] + 1)
 
         discarded = np.append(same_key, False)[stops] & (np.append(time, 0)[stops] <= deadline)
         hits_before = np.append(0, np.cumsum(rows.cnt.to_numpy() * is_hit))
@@ -51,15 +56,16 @@ def closed_bursts(
         )
         return found[(deadline < shard.watermark) & ~discarded & (found.cnt > threshold)]
 
-    marked = events.select(*keys, "epoch_s", F.coalesce(hit, F.lit(False)).alias("is_hit"), "seq")
+    marked = feed.events.select(*keys, "epoch_s", F.coalesce(hit, F.lit(False)).alias("is_hit"), "seq")
     seconds = (
-        marked.withColumn("shard", shard_of([*keys, "epoch_s"], job.shards))
+        marked.withColumn("stretch", floor_div("seq", ARRIVALS_PER_STRETCH))
+        .withColumn("shard", shard_of(group, shards))
         .groupBy("shard")
         .applyInPandas(condense, marked.withColumn("cnt", F.col("seq")).schema)
     )
     found = StructType.fromDDL("first_time bigint, last_time bigint, cnt bigint")
-    schema = StructType([*events.select(*keys).schema, *found])
-    return run_step(job.watermarked(seconds, "epoch_s", disorder), keys, job.shards, step, schema)
+    schema = StructType([*marked.select(*keys).schema, *found])
+    return run_step(feed.watermarked(seconds), keys, shards, step, schema)
 
 
 def _chain(stop_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

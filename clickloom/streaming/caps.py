@@ -1,42 +1,68 @@
-"""The daily cap on a stream."""
+"""Numbering each key's events of a day on a stream.
 
-from collections.abc import Iterator, Sequence
+Spark's own aggregation keeps one counter per key and day, so a batch reads and writes only the counters that it
+touches. The batch's events travel beside the updated counters, and are numbered backwards from them.
+"""
+
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clickloom.functions.times import day_end
-from clickloom.streaming.shards import Shard
+from clickloom.functions.times import FOREVER, day_end
+from clickloom.operators.ordered import highest, total, with_following
+from clickloom.operators.sequences import EVENT_ORDER
+from clickloom.sinks.versioned import VersionedTable
+from clickloom.streaming.feeds import END_OF_INPUT, Feed
+from clickloom.streaming.job import Job
 
 
-def cap_candidates(events: DataFrame, keys: Sequence[str], most: int, utc_offset: int) -> DataFrame:
-    """Add ``day_end``, and drop events that already have ``most`` earlier ones of their key and day beside them.
+def with_counters(feed: Feed, keys: Sequence[str]) -> DataFrame:
+    """Return the feed's rows and, in update mode, a row with the new ``counter`` of each key and ``day_end`` in them.
 
-    This runs before the shuffle, so most of a bot's flood never reaches the task that holds its counter.
+    A day's counters are released when the watermark reaches its end.
     """
     group = [*keys, "day_end"]
+    timed = feed.on_window_clock(feed.events.select(*group), F.col("day_end") - 1)
+    counters = timed.groupBy(*group, "event_time").agg(F.count("*").alias("counter")).drop("event_time")
+    after_all_events = counters.withColumns(dict.fromkeys(EVENT_ORDER, F.lit(2**63 - 1)))
+    return feed.rows.unionByName(after_all_events, allowMissingColumns=True)
 
-    def trim(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.sort_values(["epoch_s", "seq"]).groupby(group, sort=False).head(most)
 
-    dated = events.withColumn("day_end", day_end("epoch_s", utc_offset))
-    return dated.mapInPandas(trim, dated.schema)
+def numbered(batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Return the events in a batch of :func:`with_counters`, each with its ``number`` within its key and day."""
+    rows = batch.where(F.col("is_event") | F.col("counter").isNotNull())
+    later = {"later": total(F.col("is_event").cast("int")), "newest": highest(F.col("counter"))}
+    counter = F.greatest("counter", "newest")
+    return (
+        with_following(rows, [*keys, "day_end"], order, **later)
+        .where("is_event")
+        .withColumns({"counter": counter, "number": counter - F.coalesce("later", F.lit(0))})
+        .drop(*later)
+    )
 
 
-def number_settled(arrived: pd.DataFrame, shard: Shard, keys: Sequence[str]) -> pd.DataFrame:
-    """Return the events that the watermark has passed, each with its ``number`` within its key and day.
+def each_numbered_batch(
+    job: Job, name: str, feed: Feed, keys: Sequence[str], utc_offset: int, handle: Callable[[DataFrame, int, int], None]
+) -> None:
+    """Number a feed's events per key and day in event order, and call ``handle(events, watermark, batch_id)``.
 
-    Later events wait, as an earlier one may still arrive. A day's counters are released when the day ends.
+    If the feed allows disorder, the events of those last few seconds wait in a table, as earlier ones may follow.
     """
-    group = [*keys, "day_end"]
-    events = shard.recall("waiting", arrived)
-    waiting = events[events.epoch_s >= shard.watermark]
-    shard.keep("waiting", waiting, due=waiting.epoch_s + 1)
-
-    settled = events[events.epoch_s < shard.watermark].sort_values(["epoch_s", "seq"])
-    tally = shard.recall("counters", settled[group].assign(number=1))
-    tally["number"] = tally.groupby(group, sort=False).number.cumsum()
-    counters = tally[tally.day_end > shard.watermark].drop_duplicates(group, keep="last")
-    shard.keep("counters", counters, due=counters.day_end)
-    return settled.assign(number=tally.number.to_numpy()[len(tally) - len(settled) :])
+    dated = Feed(feed.rows.withColumn("day_end", day_end("epoch_s", utc_offset)), feed.disorder)
+    rows = with_counters(dated, keys)
+    schema = ", ".join(map(" ".join, rows.dtypes))
+    waiting = VersionedTable(job.spark, job.progress_path(f"{name}_waiting"), schema, keep_history=False)
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        if waiting.progress.get("batch") == batch_id:
+            return
+        clock = batch.agg(F.greatest(F.max("tick"), F.lit(waiting.progress.get("clock", -FOREVER)))).first()[0]
+        watermark = FOREVER if clock == END_OF_INPUT else clock - feed.disorder
+        events = numbered(batch.unionByName(waiting.read()), keys, EVENT_ORDER)
+        waits = F.col("epoch_s").between(watermark + 1, clock)
+        handle(events.where(~waits), watermark, batch_id)
+        if feed.disorder:
+            waiting.replace(events.where(waits), batch=batch_id, clock=clock)
+
+    job.each_batch(name, rows, settle, mode="update")

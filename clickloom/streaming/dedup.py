@@ -1,25 +1,66 @@
-"""Removing rows that a stream delivers more than once."""
+"""Removing rows that a stream delivers more than once, however far apart."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.predicates import holds
+from clickloom.functions.times import day_of
+from clickloom.sinks.outputs import read_output
+from clickloom.sources.streams import Source
+from clickloom.streaming.feeds import END_OF_INPUT, Feed
+from clickloom.streaming.intake import PASSED, believed, relay
+from clickloom.streaming.job import Job
+from clickloom.workspace import cached
 
-def drop_resent(rows: DataFrame, identity: Sequence[str], horizon: int) -> DataFrame:
-    """Pass on the first of all rows with the same ``identity``, and forget it ``horizon`` seconds after it arrived.
 
-    The horizon runs on arrival time. A watermark on event time would also drop first copies that are merely
-    late, or that come from a device with a reset clock.
+def keep_first_arrivals(
+    job: Job,
+    name: str,
+    source: Source,
+    schema: str,
+    identity: Sequence[str],
+    seconds: Column,
+    horizon: int,
+    handle: Callable[[DataFrame, bool, int], None] | None = None,
+) -> None:
+    """Append each distinct ``identity`` to the output ``name`` once, by day. Rows without ``seconds`` are ignored.
+
+    Copies must agree in ``seconds``. Spark's state holds the rows within ``horizon`` seconds of the clock, and older
+    arrivals are looked up in their stored day. So the horizon trades state for lookups, and changes no result.
+    ``handle(rows, input_ended, batch_id)`` receives the first arrivals with all their columns.
     """
-    return (
-        drop_nearby_copies(rows)
-        .withColumn("arrival_time", F.current_timestamp())
-        .withWatermark("arrival_time", f"{horizon} seconds")
-        .dropDuplicatesWithinWatermark(list(identity))
-        .drop("arrival_time")
-    )
+
+    def route(rows: DataFrame, clock: Column) -> DataFrame:
+        marks = {"is_old": holds(seconds < clock - horizon), "is_event": F.lit(True), "tick": believed(seconds)}
+        return rows.withColumns(marks).withColumn("route", F.lit(PASSED))
+
+    passed = relay(job, source, schema, lambda rows: rows.where(seconds.isNotNull()), route, (), reads_once=True)
+    feed, is_old, day = Feed.of(job, passed, horizon), F.col("is_old"), day_of(seconds)
+    recent = feed.on_window_clock(drop_nearby_copies(feed.events.where(~is_old)), seconds)
+    recent = recent.dropDuplicates([*identity, "event_time"]).select(*feed.events.columns)
+    identities = ", ".join(map(" ".join, recent.select(*identity).dtypes))
+
+    def unseen(old: DataFrame, new: DataFrame, days: list[str], batch_id: int) -> DataFrame:
+        stored = read_output(job.spark, job.path(name), f"{identities}, day string, batch bigint")
+        earlier = stored.where(F.coalesce("day", F.lit("")).isin(days) & (F.col("batch") < batch_id))
+        known = earlier.select(*identity).union(new.select(*identity)).select(F.struct(*identity).alias("known"))
+        return old.dropDuplicates(list(identity)).join(known, F.struct(*identity) == F.col("known"), "left_anti")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        old_day = F.when(is_old, F.coalesce(day.cast("string"), F.lit("")))
+        days, last_tick = batch.agg(F.collect_set(old_day), F.max("tick")).first()
+        new, old = (batch.where(part).drop("is_old", "is_event", "tick") for part in (~is_old, is_old))
+        with cached(new.unionByName(unseen(old, new, days, batch_id)) if days else new) as firsts:
+            job.append_parts(name, firsts.select(*identity, day.alias("day")), "day", batch_id)
+            if handle:
+                handle(firsts, last_tick == END_OF_INPUT, batch_id)
+
+    bypassing = feed.rows.where(is_old | ~F.col("is_event"))
+    job.each_batch(name, bypassing.unionByName(recent, allowMissingColumns=True), store)
+    job.declare(name, identities)
 
 
 def drop_nearby_copies(rows: DataFrame) -> DataFrame:

@@ -5,23 +5,14 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickloom.sinks import files
-from clickloom.sinks.outputs import append_batch, console_writer, print_rows, read_output
-from clickloom.sources.records import accepted, parse_feed, rejected
-from clickloom.sources.schemas import LINES
-from clickloom.sources.streams import Source
+from clickloom.sinks.outputs import append_batch, append_parts, console_writer, print_rows, read_output
 from clickloom.workspace import cached, run_together, session_settings, shuffle_partitions
 
-# The last second that pandas can hold as a timestamp lies in 2262, and Spark's some 290,000 years later.
-LAST_PANDAS_SECOND = 9_000_000_000
-LAST_SECOND = 8_000_000_000_000
-END_OF_INPUT = 9_000_000_000_000
-
 PROGRESS = "_progress"
 SHARDS_PER_PARTITION = 4
 
@@ -36,20 +27,15 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# On a local disk Hadoop already keeps checksums, and the default manager starts a process for every rename.
-LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
+# Streams turn adaptive execution off for the sake of their state. The work on one batch has none.
+BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
 # Queries copy their settings from the shared session, so jobs in different threads start one at a time.
 _STARTING = threading.Lock()
 
 
 class Job:
-    """Collects the outputs of a live job and runs them.
+    """Collects the queries of a live job and runs them: first its intakes, then the rules that they feed.
 
     Each output is the folder ``<output>/<name>``, and progress is kept in ``<output>/_progress``. A job built
     again on the same folder resumes where it stopped. Its ``rules`` must then be the same, as the saved state
@@ -59,18 +45,22 @@ class Job:
     def __init__(self, spark: SparkSession, output: str, **rules):
         self.spark = spark
         self.output = str(output).rstrip("/")
+        self.end_signal = self.progress_path("end_of_input")
+        self._partitions, self.shards = lay_out_state(spark, self.output, shuffle_partitions(spark))
+        self._intakes: list[DataStreamWriter] = []
         self._writers: list[DataStreamWriter] = []
         self._readers: dict[str, Callable[[], DataFrame]] = {}
         self._appended: dict[str, DataFrame] = {}
-        self._limits_batches = self._prints = False
-        self._end_signal = self.progress_path("end_of_input")
-        self._partitions, self.shards = lay_out_state(spark, self.output, shuffle_partitions(spark))
+        self._prints = False
+        self._following: list[StreamingQuery] = []
+        self._delivering: set[str] = set()
+        self._turn = threading.Lock()
 
         rules = json.loads(json.dumps(rules, default=asdict))
-        first_rules = _first_recorded(spark, self.progress_path("rules.json"), rules)
+        first_rules = first_recorded(spark, self.progress_path("rules.json"), rules)
         if first_rules != rules:
             raise ValueError(f"{self.output} was started with other rules: {first_rules}")
-        files.make_folder(spark, self._end_signal)
+        files.make_folder(spark, self.end_signal)
 
     def path(self, name: str) -> str:
         """Return the folder of the output ``name``."""
@@ -80,37 +70,19 @@ class Job:
         """Return a place for something that the job needs in order to resume."""
         return f"{self.output}/{PROGRESS}/{name}"
 
-    def stream(self, source: Source, schema: str) -> DataFrame:
-        """Open one of the job's sources."""
-        self._limits_batches |= source.batch_limit is not None
-        return source.stream(self.spark, schema)
-
-    def feed(self, source: Source, feed: str) -> DataFrame:
-        """Read a CSV feed as typed events, and set its bad lines aside."""
-        return self.set_bad_aside(parse_feed(self.stream(source, LINES), feed))
+    def add_intake(self, name: str, writer: DataStreamWriter) -> None:
+        """Add a query that reads one of the job's sources."""
+        self._intakes.append(writer.option("checkpointLocation", self.progress_path(name)))
 
-    def set_bad_aside(self, records: DataFrame, name: str = "rejected") -> DataFrame:
-        """Send the bad ones of parsed records to the output ``name``, and return the others."""
-        self.append(name, rejected(records))
-        return accepted(records)
-
-    def watermarked(
-        self, events: DataFrame, seconds: Column | str, disorder: int, last_second: int = LAST_PANDAS_SECOND
-    ) -> DataFrame:
-        """Add ``event_time``, with a watermark that trails the newest event by ``disorder`` seconds.
-
-        Spark drops rows that lie exactly on the watermark. Events are therefore placed in the middle of their
-        second, and only those more than ``disorder`` whole seconds behind the newest are late. ``event_time`` is
-        held between 1970, where Spark's watermark starts, and ``last_second``.
-        """
-        second = F.least(F.greatest(seconds, F.lit(0)), F.lit(last_second))
-        stamped = events.withColumn("event_time", F.timestamp_millis(second * 1000 + 500))
-        # The end signal moves the watermark and goes no further. It has no nulls, so no filter removes it early.
-        end = F.timestamp_seconds(F.lit(END_OF_INPUT))
-        blanks = (F.lit(0).cast(field.dataType).alias(field.name) for field in events.schema)
-        signal = self.spark.readStream.text(self._end_signal).select(*blanks, end.alias("event_time"))
-        delay = f"{disorder * 1000 + 500} milliseconds"
-        return stamped.unionByName(signal).withWatermark("event_time", delay).where(F.col("event_time") < end)
+    def await_turn(self, intake: str) -> None:
+        """Hold an intake until the rules have taken its last delivery, so that they never face a backlog at once."""
+        with self._turn:
+            if intake in self._delivering:
+                for query in self._following:
+                    query.processAllAvailable()
+                if not self._following:
+                    self._apply_rules(close_windows=False)
+            self._delivering.add(intake)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append a stream to the Parquet output ``name``, exactly once."""
@@ -127,8 +99,7 @@ class Job:
         def handle_cached(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
                 if batch.count():
-                    # Streams turn adaptive execution off for the sake of their state; this work has none.
-                    with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                    with session_settings(batch.sparkSession, BATCH_SETTINGS):
                         handle(batch, batch_id)
 
         self._add(name, rows.writeStream.outputMode(mode).foreachBatch(handle_cached))
@@ -136,16 +107,25 @@ class Job:
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
         """From a batch handler, append ``rows`` to the Parquet output ``name`` once, and return them as stored."""
         stored = append_batch(rows, self.path(name), batch_id)
-        if self._prints:
-            print_rows(stored, label=name)
+        self.echo(name, stored)
         return stored
 
+    def append_parts(self, name: str, rows: DataFrame, column: str, batch_id: int) -> None:
+        """Like :meth:`append_batch`, for an output that has a folder for each value of ``column``."""
+        append_parts(rows, column, self.path(name), batch_id)
+        self.echo(name, rows)
+
     def print_outputs(self) -> None:
         """Also print the first rows of each batch appended to an output. This can double the job's work."""
         self._prints = True
         for name, rows in self._appended.items():
             self._add(f"{name}_printed", console_writer(rows, label=name))
 
+    def echo(self, name: str, rows: DataFrame) -> None:
+        """Print rows that went to the output ``name``, if printing is on."""
+        if self._prints:
+            print_rows(rows, label=name)
+
     def declare(self, name: str, schema: StructType | str) -> None:
         """Make the Parquet output ``name`` available to :meth:`read`."""
         self.offer(name, lambda: read_output(self.spark, self.path(name), schema))
@@ -160,45 +140,63 @@ class Job:
 
     def start(self, interval: str = "0 seconds") -> list[StreamingQuery]:
         """Start processing input as it arrives, and return the running queries."""
-        return self._start({"processingTime": interval}, close_windows=True)
+        self._following = self._start(self._writers, {"processingTime": "1 second"}, close_windows=True)
+        return self._start(self._intakes, {"processingTime": interval}, close_windows=False) + self._following
 
     def catch_up(self, close_windows: bool = True) -> list[StreamingQuery]:
         """Process the input that has arrived so far, then stop. Returns the queries, for their progress reports.
 
         Without ``close_windows``, what the last batch made final is left for the next run to write.
         """
-        queries = self._start({"availableNow": True}, close_windows)
-        await_queries(queries)
-        return queries
+        return self._take_in() + self._apply_rules(close_windows)
 
     def finish(self) -> list[StreamingQuery]:
         """Process the remaining input and declare that no more will come: all windows close and all waits end."""
-        if self._limits_batches:
-            self.catch_up(close_windows=False)
-        if not files.list_names(self.spark, self._end_signal):
-            files.write_text(self.spark, f"{self._end_signal}/signal", "end of input\n")
-        return self.catch_up()
+        intakes = self._take_in()
+        if not self.has_ended():
+            files.write_text(self.spark, f"{self.end_signal}/signal", "end of input\n")
+        return intakes + self._apply_rules(close_windows=True)
+
+    def has_ended(self) -> bool:
+        """Say whether the input has been declared complete. Whatever still arrives is late."""
+        return bool(files.list_names(self.spark, self.end_signal))
 
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         self._writers.append(writer.option("checkpointLocation", self.progress_path(name)))
 
-    def _start(self, trigger: dict, close_windows: bool) -> list[StreamingQuery]:
-        defaults = STREAM_SETTINGS | (LOCAL_DISK_SETTINGS if files.is_local(self.spark, self.output) else {})
-        settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
-        settings["spark.sql.shuffle.partitions"] = str(self._partitions)
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(close_windows).lower()
-        with _STARTING, session_settings(self.spark, settings):
-            return run_together(self.spark, lambda writer: writer.trigger(**trigger).start(), self._writers)
+    def _take_in(self) -> list[StreamingQuery]:
+        self._following = []
+        return self._run(self._intakes, close_windows=False)
+
+    def _apply_rules(self, close_windows: bool) -> list[StreamingQuery]:
+        queries = self._run(self._writers, close_windows)
+        self._delivering.clear()
+        return queries
+
+    def _run(self, writers: Sequence[DataStreamWriter], close_windows: bool) -> list[StreamingQuery]:
+        queries = self._start(writers, {"availableNow": True}, close_windows)
+        await_queries(queries)
+        return queries
+
+    def _start(self, writers: Sequence[DataStreamWriter], trigger: dict, close_windows: bool) -> list[StreamingQuery]:
+        with _STARTING:
+            settings = {key: self.spark.conf.get(key, value) for key, value in STREAM_SETTINGS.items()}
+            settings["spark.sql.shuffle.partitions"] = str(self._partitions)
+            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(close_windows).lower()
+            settings["spark.sql.streaming.multipleWatermarkPolicy"] = "min"
+            with session_settings(self.spark, settings):
+                return run_together(self.spark, lambda writer: writer.trigger(**trigger).start(), writers)
 
 
 def lay_out_state(spark: SparkSession, output: str, partitions: int) -> tuple[int, int]:
     """Return the numbers of state partitions and shards of the job at ``output``. The first call fixes them."""
     wanted = {"partitions": partitions, "shards": SHARDS_PER_PARTITION * partitions}
-    layout = _first_recorded(spark, f"{output}/{PROGRESS}/layout.json", wanted)
+    layout = first_recorded(spark, f"{output}/{PROGRESS}/layout.json", wanted)
     return layout["partitions"], layout["shards"]
 
 
-def _first_recorded(spark: SparkSession, path: str, value: dict) -> dict:
+def first_recorded(spark: SparkSession, path: str, value: dict) -> dict:
+    """Store ``value`` as JSON unless ``path`` holds one already, and return the stored one."""
     if not files.exists(spark, path):
         files.write_text(spark, path, json.dumps(value))
     return json.loads(files.read_text(spark, path))

@@ -22,7 +22,7 @@ def match_within(left: DataFrame, right: DataFrame, key: str, within: int) -> Da
 
     def sliced(rows: DataFrame, side: str) -> DataFrame:
         slices = F.sequence(floor_to(time - (within - 1), length), floor_to(time + (within - 1), length), F.lit(length))
-        row = F.struct(*(name for name in rows.columns if name not in (key, "event_time")))
+        row = F.struct(*(name for name in rows.columns if name not in (key, "event_time", "shift")))
         return rows.select(
             F.col(key).alias(f"{side}_key"),
             F.explode(slices).alias(f"{side}_slice"),

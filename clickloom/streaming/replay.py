@@ -1,5 +1,6 @@
 """Running a live job over archived logs, to try out a rule or to rebuild the job's outputs."""
 
+import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import as_column
-from clickloom.operators.skew import even_cuts
+from clickloom.operators.skew import even_cuts, with_cuts_passed
 from clickloom.sinks import files
 from clickloom.sources.streams import ParquetFiles, Source, TextFiles
 from clickloom.streaming.job import Job, lay_out_state
@@ -42,12 +43,13 @@ class Archive:
 
     def split(self, cuts: list[int], folder: str) -> None:
         """Write the rows between each two ``cuts`` to their own ``batch=<n>`` in ``folder``."""
-        earlier_cuts = F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < as_column(self.position))
-        batched = self.rows.withColumn("batch", F.size(earlier_cuts))
+        sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), "array<long>")
+        batched = with_cuts_passed(self.rows, "batch", as_column(self.position), sorted_cuts, len(cuts))
+        batched = batched.fillna(0, ["batch"])
         if self.as_text:
-            batched.select(F.concat_ws(",", "seq", "line"), "batch").write.partitionBy("batch").text(folder)
-        else:
-            batched.write.partitionBy("batch").parquet(folder)
+            batched = batched.select(F.concat_ws(",", "seq", "line"), "batch")
+        writer = batched.hint("rebalance", "batch").write.partitionBy("batch")
+        writer.format("text" if self.as_text else "parquet").save(folder)
 
 
 def replay(

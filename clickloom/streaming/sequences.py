@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.functions.predicates import holds
 from clickloom.functions.times import floor_to
 from clickloom.streaming.shards import Shard, Step, run_step
 
@@ -38,7 +39,7 @@ def adjacent_within(
         matched = follows_first & (time - time[previous] < within)
         return rows.assign(first_time=time[previous])[_settle_anchors(rows, shard, within) & matched]
 
-    sliced = _sliced(events.withColumn("is_first", _true(first)), anchor=then, reach=within - 1)
+    sliced = _sliced(events.withColumn("is_first", holds(first)), anchor=then, reach=within - 1)
     return _match(events, sliced, keys, shards, step, "first_time bigint")
 
 
@@ -60,7 +61,7 @@ def run_before(
         runs = rows.assign(first_time=time[start], run_length=index - start)
         return runs[_settle_anchors(rows, shard, within) & (runs.run_length >= at_least)]
 
-    sliced = _sliced(events.withColumn("is_repeated", _true(repeated)), anchor=then, reach=within - 1)
+    sliced = _sliced(events.withColumn("is_repeated", holds(repeated)), anchor=then, reach=within - 1)
     return _match(events, sliced, keys, shards, step, "first_time bigint, run_length bigint")
 
 
@@ -83,10 +84,10 @@ def followed_within(
 
         waiting = rows.is_anchor & (due > shard.watermark)
         needed = waiting | (rows.is_then & (time >= shard.watermark))
-        shard.keep("events", rows.assign(is_anchor=waiting)[needed], due=np.where(waiting, due, time + 1)[needed])
+        shard.keep(rows.assign(is_anchor=waiting)[needed], due=np.where(waiting, due, time + 1)[needed])
         return rows.assign(followed=followed, decided_time=due - followed)[rows.is_anchor & ~waiting]
 
-    sliced = _sliced(events.withColumn("is_then", _true(then)), anchor=first, reach=1 - within)
+    sliced = _sliced(events.withColumn("is_then", holds(then)), anchor=first, reach=1 - within)
     relevant = sliced.where(F.col("is_anchor") | F.col("is_then"))
     return _match(events, relevant, keys, shards, step, "followed boolean, decided_time bigint")
 
@@ -96,11 +97,9 @@ def positions(time: np.ndarray, continues: np.ndarray, reach: int) -> np.ndarray
 
     ``continues`` says whether an event belongs to the same run as the one before it.
     """
-    return np.cumsum(np.where(continues, np.minimum(np.diff(time, prepend=time[:1]), reach), reach))
-
-
-def _true(condition: Column) -> Column:
-    return F.coalesce(condition, F.lit(False))
+    gaps = np.diff(time, prepend=time[:1])
+    # Within a run, only a gap that has overflowed is negative.
+    return np.cumsum(np.where(continues & (gaps >= 0), np.minimum(gaps, reach), reach))
 
 
 def _sliced(events: DataFrame, anchor: Column, reach: int) -> DataFrame:
@@ -108,7 +107,7 @@ def _sliced(events: DataFrame, anchor: Column, reach: int) -> DataFrame:
     length = max(SHORTEST_SLICE, REACHES_PER_SLICE * abs(reach))
     own, other = floor_to("epoch_s", length), floor_to(F.col("epoch_s") + reach, length)
     return events.withColumn("slice", F.explode(F.array_distinct(F.array(own, other)))).withColumn(
-        "is_anchor", _true(anchor) & (F.col("slice") == own)
+        "is_anchor", holds(anchor) & (F.col("slice") == own)
     )
 
 
@@ -119,7 +118,7 @@ def _match(events: DataFrame, sliced: DataFrame, keys: Sequence[str], shards: in
 
 def _in_event_order(arrived: pd.DataFrame, shard: Shard, keys: Sequence[str]) -> tuple[pd.DataFrame, np.ndarray]:
     """Sort the shard's kept and new events, and number each key's slices."""
-    rows = shard.recall("events", arrived).sort_values([*keys, "slice", "epoch_s", "seq"], ignore_index=True)
+    rows = shard.recall(arrived).sort_values([*keys, "slice", "epoch_s", "seq"], ignore_index=True)
     return rows, np.cumsum(~rows.duplicated([*keys, "slice"]).to_numpy(dtype=bool))
 
 
@@ -128,5 +127,5 @@ def _settle_anchors(rows: pd.DataFrame, shard: Shard, within: int) -> pd.Series:
     waiting = rows.is_anchor & (rows.epoch_s >= shard.watermark)
     needed = rows.epoch_s + within > shard.watermark
     due = rows.epoch_s + np.where(waiting, 1, within)
-    shard.keep("events", rows.assign(is_anchor=waiting)[needed], due=due[needed])
+    shard.keep(rows.assign(is_anchor=waiting)[needed], due=due[needed])
     return rows.is_anchor & ~waiting

@@ -4,8 +4,8 @@ Calling Python once per user costs far more than the rules themselves. Keys are
 and a step handles all keys of a shard at once with array operations. Spark partitions the shards, stores
 their state and wakes them when the watermark reaches their next deadline.
 
-A step holds one shard's share of one batch in memory, plus the rows that it kept. The first is bounded by the
-source's batch limit and the second by the watermark, and both shrink as shuffle partitions are added.
+A step holds one shard's share of one delivery in memory, and rewrites the rows that the shard keeps. That suits
+rows which wait for a short time only. Long-lived state, such as a day's counters, is kept per key instead.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,48 +18,33 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from clickloom.streaming.job import LAST_PANDAS_SECOND
-
-FOREVER = 2**62
+from clickloom.functions.times import FOREVER
+from clickloom.streaming.feeds import ERA
 
 
 class Shard:
-    """What a step sees of its shard: the watermark, and the rows it kept from earlier batches.
-
-    No event with a time below ``watermark`` will arrive any more.
-    """
+    """What a step sees of its shard: the watermark, and the rows it kept from earlier batches."""
 
     def __init__(self, state: GroupState):
         self._state = state
-        self._kept = dict(zip(*state.get)) if state.exists else {}
-        self._deadline = LAST_PANDAS_SECOND + 1
         second = state.getCurrentWatermarkMs() // 1000
-        self.watermark = -FOREVER if second == 0 else FOREVER if second > LAST_PANDAS_SECOND else second
+        self.watermark = -FOREVER if second == 0 else FOREVER if second >= ERA else second
 
-    def recall(self, name: str, arrived: pd.DataFrame) -> pd.DataFrame:
-        """Return the rows kept as ``name``, followed by the ``arrived`` ones. They stay only if kept again."""
-        if name not in self._kept:
+    def recall(self, arrived: pd.DataFrame) -> pd.DataFrame:
+        """Return the rows kept so far, followed by the ``arrived`` ones."""
+        if not self._state.exists:
             return arrived.reset_index(drop=True)
-        kept = pa.ipc.open_stream(self._kept.pop(name)).read_all().to_pandas(use_threads=False)
+        kept = pa.ipc.deserialize_pandas(self._state.get[0], use_threads=False)
         return pd.concat([kept, arrived], ignore_index=True) if len(arrived) else kept
 
-    def keep(self, name: str, rows: pd.DataFrame, due: pd.Series) -> None:
-        """Keep ``rows``, and run the step again once the watermark reaches the earliest second in ``due``."""
-        if len(rows):
-            table = pa.Table.from_pandas(rows, preserve_index=False, nthreads=1).replace_schema_metadata()
-            buffer = pa.BufferOutputStream()
-            with pa.ipc.new_stream(buffer, table.schema) as writer:
-                writer.write_table(table)
-            self._kept[name] = buffer.getvalue().to_pybytes()
-            self._deadline = min(self._deadline, int(due.min()))
-
-    def save(self) -> None:
-        """Hand the kept rows back to Spark, or release the shard if there are none."""
-        if not self._kept:
+    def keep(self, rows: pd.DataFrame, due: pd.Series) -> None:
+        """Keep just ``rows``, and run the step again once the watermark reaches the earliest second in ``due``."""
+        if not len(rows):
             self._state.remove()
             return
-        self._state.update((list(self._kept), list(self._kept.values())))
-        self._state.setTimeoutTimestamp(max(self._deadline * 1000 - 1, self._state.getCurrentWatermarkMs() + 1))
+        self._state.update((pa.ipc.serialize_pandas(rows, nthreads=1, preserve_index=False).to_pybytes(),))
+        deadline = min(int(due.min()), ERA) * 1000 - 1
+        self._state.setTimeoutTimestamp(max(deadline, self._state.getCurrentWatermarkMs() + 1))
 
 
 Step = Callable[[pd.DataFrame, Shard], pd.DataFrame]
@@ -79,16 +64,12 @@ def run_step(events: DataFrame, keys: Sequence[str], shards: int, step: Step, sc
 
     def update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         arrived = pd.concat(batches, ignore_index=True)[columns.names]
-        shard = Shard(state)
-        results = step(columns.empty_table().to_pandas() if state.hasTimedOut else arrived, shard)
-        shard.save()
+        results = step(columns.empty_table().to_pandas() if state.hasTimedOut else arrived, Shard(state))
         if len(results):
             yield results[schema.names]
 
     return (
         events.withColumn("shard", shard_of(keys, shards))
         .groupBy("shard")
-        .applyInPandasWithState(
-            update, schema, "names array<string>, tables array<binary>", "append", GroupStateTimeout.EventTimeTimeout
-        )
+        .applyInPandasWithState(update, schema, "rows binary", "append", GroupStateTimeout.EventTimeTimeout)
     )

@@ -1,79 +1,91 @@
 """Sliding windows on streams."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import DAY, Sliding, as_column
-from clickloom.streaming.job import LAST_SECOND, Job
+from clickloom.functions.times import FOREVER, Sliding
+from clickloom.operators.windows import clip_spans, merge_spans
+from clickloom.sinks.versioned import VersionedTable
+from clickloom.streaming.feeds import Feed
+from clickloom.streaming.job import Job
 from clickloom.streaming.shards import Shard, run_step
 
-# Exactly 10,000 years, so that a watermark in a progress report differs from the true one only in its first digit.
-CLOCK_LEAD = 25 * 146_097 * DAY
-
-
-def on_window_clock(job: Job, events: DataFrame, seconds: Column | str, disorder: int) -> DataFrame:
-    """Watermark events for Spark's own windows, which take their bounds from ``event_time``.
-
-    Spark drops anything before 1970 as late, and devices with reset clocks send such times. This clock
-    therefore runs ``CLOCK_LEAD`` ahead.
-    """
-    return job.watermarked(events, as_column(seconds) + CLOCK_LEAD, disorder, LAST_SECOND)
-
 
 def spark_window(time: str, window: Sliding) -> Column:
     """Spark's own sliding window, which keeps state per window and suits overlaps of up to a few dozen."""
-    return F.window(time, *(f"{seconds} seconds" for seconds in (window.size, window.slide, CLOCK_LEAD % window.slide)))
+    return F.window(time, f"{window.size} seconds", f"{window.slide} seconds")
 
 
 def window_end() -> Column:
-    """The end of a :func:`spark_window` in epoch seconds."""
-    return (F.unix_seconds("window.end") - CLOCK_LEAD).alias("window_end")
+    """The end in epoch seconds of a :func:`spark_window` over the window clock of a feed."""
+    return (F.unix_seconds("window.end") + F.col("shift")).cast("long").alias("window_end")
 
 
-def closed_spans(
-    job: Job, events: DataFrame, keys: Sequence[str], seconds: Column | str, window: Sliding, disorder: int
-) -> DataFrame:
+def closed_spans(feed: Feed, keys: Sequence[str], seconds: Column | str, window: Sliding, shards: int) -> DataFrame:
     """Count events in widely overlapping windows, with one counter per key and slide instead of per window.
 
     Each batch of the result holds the spans (see :mod:`clickloom.operators.windows`) of exactly those
     windows that closed in it. A late event still counts in those of its windows that are open.
     """
     size, slide, keys = window.size, window.slide, list(keys)
-    slides = events.select(*keys, window.first_end(seconds).alias("first_end"), as_column(seconds).alias("newest"))
+    slides = feed.events.select(*keys, window.first_end(seconds).alias("first_end"))
 
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by([*keys, "first_end"], use_threads=False)
-            counted = groups.aggregate([("newest", "max"), ([], "count_all")])
-            yield from counted.rename_columns({"newest_max": "newest", "count_all": "cnt"}).to_batches()
+            counted = pa.table(batch).group_by([*keys, "first_end"], use_threads=False).aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "cnt"}).to_batches()
 
     def step(arrived: pd.DataFrame, shard: Shard) -> pd.DataFrame:
-        first_open = shard.watermark // slide * slide + slide
-        spans = arrived.assign(last_end=arrived.first_end + (size - slide))
-        spans["first_end"] = spans.first_end.clip(lower=first_open)
-        return release_closed(spans[spans.first_end <= spans.last_end], shard, slide)
+        last_closed = shard.watermark // slide * slide
 
-    counts = slides.mapInArrow(count_locally, slides.withColumn("cnt", F.lit(0).cast("long")).schema)
-    # Stamping a count with the time its last window ends, and waiting that much longer, leaves the watermark
-    # where it was, but Spark now drops only what is too late for every window.
-    timed = job.watermarked(counts, F.col("newest") + size, disorder + size).drop("newest")
-    schema = counts.select(*keys, "first_end", F.col("first_end").alias("last_end"), "cnt").schema
-    return run_step(timed, keys, job.shards, step, schema)
+        def still_open(spans: pd.DataFrame) -> pd.DataFrame:
+            return spans.assign(first_end=spans.first_end.clip(lower=last_closed + slide))[spans.last_end > last_closed]
 
+        spans = shard.recall(still_open(arrived.assign(last_end=arrived.first_end + (size - slide))))
+        kept = _merged(still_open(spans))
+        shard.keep(kept, due=kept.first_end)
+        return _merged(spans.assign(last_end=spans.last_end.clip(upper=last_closed))[spans.first_end <= last_closed])
 
-def release_closed(arrived: pd.DataFrame, shard: Shard, slide: int) -> pd.DataFrame:
-    """Return the parts of a shard's spans whose windows the watermark has closed, and keep the rest."""
-    spans = shard.recall("spans", arrived)
-    last_closed = shard.watermark // slide * slide
-    closed, still_open = spans[spans.first_end <= last_closed], spans[spans.last_end > last_closed]
-    still_open = _merged(still_open.assign(first_end=still_open.first_end.clip(lower=last_closed + slide)))
-    shard.keep("spans", still_open, due=still_open.first_end)
-    return _merged(closed.assign(last_end=closed.last_end.clip(upper=last_closed)))
+    counts = slides.mapInArrow(count_locally, slides.withColumn("cnt", F.lit(0).cast("long")).schema)
+    schema = counts.select(*keys, "first_end", F.col("first_end").alias("last_end"), "cnt").schema
+    return run_step(feed.watermarked(counts), keys, shards, step, schema)
 
 
 def _merged(spans: pd.DataFrame) -> pd.DataFrame:
     return spans.groupby(list(spans.columns.drop("cnt")), sort=False, as_index=False, dropna=False).cnt.sum()
+
+
+class OpenWindows:
+    """The same counters in a table, for a batch handler, which comes after the last step that Spark gives state.
+
+    ``key`` is the name and type of the column to count by.
+    """
+
+    def __init__(self, job: Job, key: str, window: Sliding):
+        schema = f"{key}, first_end bigint, last_end bigint, cnt bigint"
+        self._table = VersionedTable(job.spark, job.progress_path("open_windows"), schema, keep_history=False)
+        self._slide = window.slide
+
+    @property
+    def watermark(self) -> int:
+        """The windows that end at or before this second are closed."""
+        return self._table.progress.get("watermark", -FOREVER)
+
+    def has_seen(self, batch_id: int) -> bool:
+        """Say whether this batch has been taken in, and is only being repeated after a stop."""
+        return self._table.progress.get("batch") == batch_id
+
+    @contextmanager
+    def advance(self, spans: DataFrame, watermark: int, batch_id: int) -> Iterator[DataFrame]:
+        """Add ``spans`` to the open windows, and lend the spans of those that close. Publish them inside the block."""
+        watermark, columns = max(watermark, self.watermark), self._table.schema.names
+        was_closed, closed = (second // self._slide * self._slide for second in (self.watermark, watermark))
+        spans = clip_spans(spans.select(*columns), first=was_closed + self._slide).unionByName(self._table.read())
+        yield clip_spans(spans, last=closed)
+        still_open = merge_spans(clip_spans(spans, first=closed + self._slide), columns[:1])
+        self._table.replace(still_open, batch=batch_id, watermark=watermark)

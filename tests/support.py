@@ -84,21 +84,25 @@ class Inbox:
 
 
 def run_in_parts(build_job, inbox, rows, parts=3):
-    """Deliver ``rows`` in order, building the job anew for each part, and finish it. Its state must end up empty."""
-    size = len(rows) // parts + 1
-    for start in range(0, len(rows), size):
-        inbox.deliver(rows[start : start + size])
-        if start + size < len(rows):
-            build_job().catch_up(close_windows=start == 0)
+    """Cut ``rows`` into consecutive parts, and run these as deliveries."""
+    return run_deliveries(build_job, inbox, list(itertools.batched(rows, len(rows) // parts + 1)))
+
+
+def run_deliveries(build_job, inbox, deliveries):
+    """Build the job anew for each delivery, and finish it with the last. Its state must end up empty."""
+    for number, rows in enumerate(deliveries[:-1]):
+        inbox.deliver(rows)
+        build_job().catch_up(close_windows=number == 0)
+    inbox.deliver(deliveries[-1])
     job = build_job()
     assert state_rows(job.finish()) == 0
     return job
 
 
 def state_rows(queries):
-    """The rows in the event-time state of finished queries. Remembered message ids expire by the clock instead."""
+    """The rows in the state of finished queries."""
     operators = (operator for query in queries if query.lastProgress for operator in query.lastProgress.stateOperators)
-    return sum(each.numRowsTotal for each in operators if each.operatorName != "dedupeWithinWatermark")
+    return sum(each.numRowsTotal for each in operators)
 
 
 def forget_last_commit(job, name):

@@ -11,7 +11,7 @@ from clickloom.sources.records import accepted, parse_access_log, parse_feed, pa
 from clickloom.sources.schemas import FEEDS, LINES
 from clickloom.sources.streams import TextFiles, from_kafka
 from clickloom.workspace import session_settings
-from tests.support import MIDNIGHT, Inbox, bag, frame, log, numbered
+from tests.support import MIDNIGHT, Inbox, bag, frame, log, numbered, state_rows
 
 STORED_AT = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -66,10 +66,11 @@ def test_kafka_records_serve_as_messages_and_as_lines(spark):
 def test_each_topic_message_lands_once_however_old_or_often_redelivered(spark, tmp_path):
     inbox = Inbox(tmp_path / "in", "behavior_topic")
     good, bad = (0, 0, STORED_AT, f"1,2,3,,{MIDNIGHT}".encode()), (1, 0, STORED_AT, b"\xff")
-    for delivery in ([good, good, bad], [good, bad, (2, 0, STORED_AT, good[3]), (0, 1, STORED_AT, b"1,2,3,pv,0")]):
+    a_week_later = (2, 0, STORED_AT.replace(day=8), good[3])
+    for delivery in ([good, good, bad, a_week_later], [good, bad, a_week_later, (0, 1, STORED_AT, b"1,2,3,pv,0")]):
         inbox.deliver(delivery)
         job = ingest.behavior_topic_job(spark, inbox.source, tmp_path / "out")
-        job.catch_up()
+        assert state_rows(job.catch_up()) == 1
     expected = [(0, 0, "", date(2025, 1, 1)), (0, 2, "", date(2025, 1, 1)), (1, 0, "pv", date(1970, 1, 1))]
     assert bag(job.read("behavior"), "msg_partition", "msg_offset", "behavior", "day") == bag(expected)
     assert bag(job.read("rejected")) == bag([(0, 1, "not_utf8", b"\xff")])

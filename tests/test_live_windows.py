@@ -1,6 +1,5 @@
 """Live counts and rankings, with disorder across batches and restarts. All input is made up."""
 
-import time
 from collections import Counter
 from datetime import UTC, datetime
 from functools import partial
@@ -8,7 +7,7 @@ from functools import partial
 from clickloom.functions.times import Sliding
 from clickloom.jobs import ads, items, marketing, pages, users
 from tests import brute_force
-from tests.support import MIDNIGHT, Inbox, bag, forget_last_commit, numbered, run_in_parts
+from tests.support import MIDNIGHT, Inbox, bag, forget_last_commit, numbered, run_in_parts, state_rows
 
 WINDOW = Sliding(60, 5)
 
@@ -143,12 +142,28 @@ def test_resent_events_are_dropped_across_batches_but_old_first_copies_are_not(s
     assert bag(job.read("events")) == bag([event, with_nulls, ancient])
 
 
-def test_events_are_forgotten_once_the_resend_horizon_has_passed(spark, tmp_path):
+def test_old_events_leave_the_state_as_the_data_advances_and_their_copies_are_still_removed(spark, tmp_path):
     inbox = Inbox(tmp_path / "in", "behavior_log")
-    job = users.behavior_dedup_job(spark, inbox.source, tmp_path / "out", horizon=1)
-    inbox.deliver(numbered([(user, 1, 1, "pv", MIDNIGHT) for user in range(10)]))
+    job = users.behavior_dedup_job(spark, inbox.source, tmp_path / "out", horizon=60)
+    events = [(user, 1, None, "pv", MIDNIGHT) for user in range(10)]
+    newer, far_off = (99, 1, 1, "pv", MIDNIGHT + 61), [(1, 1, 1, "pv", second) for second in (2**63 - 1, -(2**63))]
+    for delivery, remembered in ((events + far_off, 12), ([newer], 3), (events + far_off + [newer], 3)):
+        inbox.deliver(numbered(delivery))
+        assert state_rows(job.catch_up()) == remembered
+    assert bag(job.read("events")) == bag([*events, *far_off, newer])
+
+
+def test_a_purchase_closes_an_item_window(spark, tmp_path):
+    inbox = Inbox(tmp_path / "in", "behavior_topic")
+    values = [f"1,7,1,pv,{MIDNIGHT}", f"1,7,1,buy,{MIDNIGHT + 9}"]
+    inbox.deliver([(offset, 0, datetime(2025, 1, 1), value.encode()) for offset, value in enumerate(values)])
+    job = items.hot_items_job(spark, inbox.source, tmp_path / "out", WINDOW)
     job.catch_up()
-    time.sleep(2)
-    inbox.deliver([(1000, 99, 1, 1, "pv", MIDNIGHT)])
-    [query] = job.catch_up()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert bag(job.read("ranking")) == bag([(MIDNIGHT + 5, 1, 7, 1)])
+
+
+def test_uncapped_counts_include_every_click_and_label_their_windows(spark, tmp_path):
+    inbox, clicks = Inbox(tmp_path / "in"), [(1, 2, "p", "c", MIDNIGHT - 1)] * 101 + [(1, 2, "", "c", MIDNIGHT)]
+    build = partial(ads.uncapped_province_clicks_job, spark, inbox.source, tmp_path / "out", Sliding(5, 5))
+    expected = [(MIDNIGHT, "2024/12/31-16:00:00", "p", 101), (MIDNIGHT + 5, "2024/12/31-16:00:05", "", 1)]
+    assert bag(run_in_parts(build, inbox, numbered(clicks), parts=2).read("counts")) == bag(expected)
