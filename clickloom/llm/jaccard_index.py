@@ -15,8 +15,10 @@ from clickloom.llm.batches import SLICE_SIZE, bounded_slices, map_sorted_groups,
 from clickloom.llm.ragged import Ragged, changes, offsets_of, ranges
 from clickloom.llm.shingle_sets import Similarity
 
-# Fronts are long enough for linked sets to meet in this many lists, which chance encounters hardly ever do.
-MEETINGS = 4
+# Fronts are long enough for linked sets to meet in several lists, which chance encounters hardly ever do. Small
+# sets ask for fewer meetings, since a longer front would take in their common shingles.
+MOST_MEETINGS = 4
+SHINGLES_PER_MEETING = 16
 
 STRIPES = 256
 
@@ -35,9 +37,14 @@ class ShingleOrder:
         return shingles.holding(ranks << self.shift | shingles.values & (1 << self.shift) - 1).tally()[0]
 
 
+def assured_meetings(sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """In how many lists a set of each size is sure to meet any linked set that is no smaller."""
+    return np.minimum((sizes // SHINGLES_PER_MEETING).clip(1, MOST_MEETINGS), similarity.least_overlap(sizes))
+
+
 def fronts(sets: Ragged, similarity: Similarity) -> Ragged:
     """Return the leading shingles of each sorted set that have to be indexed."""
-    lengths = np.minimum(sets.lengths - similarity.least_overlap(sets.lengths) + MEETINGS, sets.lengths)
+    lengths = sets.lengths - similarity.least_overlap(sets.lengths) + assured_meetings(sets.lengths, similarity)
     return Ragged(sets.values[ranges(sets.offsets[:-1], lengths)], offsets_of(lengths))
 
 
@@ -48,7 +55,8 @@ def candidate_units(sets: DataFrame, similarity: Similarity) -> DataFrame:
     once, with the most lenient figures of its sets, so a million near copies make no list longer than one does.
     """
     above, below = similarity.threshold.numerator, similarity.threshold.denominator
-    most_shared = F.least(F.col("size") - F.col("position") + MEETINGS - 1, "size")
+    met_before = F.greatest(F.least(F.floor(F.col("size") / SHINGLES_PER_MEETING), F.lit(MOST_MEETINGS)) - 1, F.lit(0))
+    most_shared = F.least(F.col("size") - F.col("position") + met_before, "size")
     reach = F.floor(most_shared * (above + below) / above) - F.col("size")
     entries = sets.select("unit", "alone", "size", F.posexplode("front").alias("position", "shingle"))
     entries = entries.select("shingle", "unit", "size", F.greatest(reach, F.lit(0)).alias("reach"), "alone")
@@ -58,7 +66,7 @@ def candidate_units(sets: DataFrame, similarity: Similarity) -> DataFrame:
     def meet(lists: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         shingle, unit, size, reach = (lists[name].to_numpy() for name in ("shingle", "unit", "size", "reach"))
         for smaller, larger in skip_scan(shingle, size, reach):
-            needed = np.minimum(similarity.least_overlap(size[larger]), MEETINGS)
+            needed = assured_meetings(size[smaller], similarity)
             yield pa.record_batch([*np.sort([unit[smaller], unit[larger]], axis=0), needed], names=["a", "b", "needed"])
 
     lists = entries.where("alone").drop("alone").unionByName(merged)

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.batches import SLICE_SIZE, bounded_slices, map_sorted_groups
@@ -38,8 +38,8 @@ def settle_families(texts: DataFrame, sets: DataFrame, similarity: Similarity, b
     def settle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids, is_bridge, is_home = (np.asarray(batch[name]) for name in ("id", "is_bridge", "is_home"))
         root, unit, piece = np.empty((3, len(batch)), np.int64)
-        for rows, roots, like_pivot in _compared_tiles(batch, similarity):
-            is_leftover = like_pivot[roots] & ~is_bridge[rows][roots]
+        for rows, roots, is_typical in _compared_tiles(batch, similarity):
+            is_leftover = is_typical[roots] & ~is_bridge[rows][roots]
             root[rows] = ids[rows][roots]
             unit[rows] = np.where(is_leftover, ids[rows][is_leftover.argmax()], root[rows])
             home = rows[is_home[rows]]
@@ -94,10 +94,11 @@ def _candidate_seats(units: DataFrame, candidates: DataFrame, block_shingles: in
     for end in ("a", "b"):
         pairs = pairs.join(pieces.select(F.col("unit").alias(end), F.struct("weight", "piece").alias(f"of_{end}")), end)
     visits = pairs.select(F.greatest("of_a", "of_b")["piece"].alias("host"), F.least("of_a", "of_b").alias("guest"))
-    parties = F.ceil(F.sum("guest.weight").over(Window.partitionBy("host")) / block_shingles)
-    visits = visits.withColumn("tile", F.xxhash64("host", _draw("guest.piece", parties)))
-    seats = visits.select("tile", F.explode(F.array("host", "guest.piece")).alias("piece")).distinct()
-    return seats.join(units, "piece").select("id", "tile")
+    visits = materialize(visits, "visits")
+    hosts = visits.groupBy("host").agg(F.ceil(F.sum("guest.weight") / block_shingles).alias("parties"))
+    tile = F.xxhash64("host", _draw("guest.piece", "parties")).alias("tile")
+    seats = salted_join(visits, hosts, ["host"]).select(tile, F.explode(F.array("host", "guest.piece")).alias("piece"))
+    return seats.distinct().join(units, "piece").select("id", "tile")
 
 
 def _draw(key: str, choices: Column | str) -> Column:
@@ -105,7 +106,7 @@ def _draw(key: str, choices: Column | str) -> Column:
 
 
 def _compared_tiles(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield per tile its rows, the first of them that each is connected to, and whether each resembles the pivot."""
+    """Yield per tile its rows, the first of them that each is connected to, and which resemble the most typical."""
     edges = np.append(np.flatnonzero(changes(batch["tile"].to_numpy())), len(batch))
     tile_bytes = np.add.reduceat(pc.binary_length(batch["text"]).to_numpy(), edges[:-1])
     for tiles in bounded_slices(tile_bytes, SLICE_SIZE):
@@ -116,4 +117,5 @@ def _compared_tiles(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[t
             sets = all_sets.take(rows - first)
             overlaps, sizes = derived_overlaps(sets), sets.lengths
             roots = local_roots(len(rows), *np.nonzero(np.tril(similarity.links(overlaps, sizes), -1)))
-            yield rows, roots, 2 * overlaps[0] >= sizes[0] + sizes - overlaps[0]
+            alike = 3 * overlaps >= sizes[:, None] + sizes
+            yield rows, roots, alike[alike.sum(axis=1).argmax()]

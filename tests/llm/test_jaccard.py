@@ -10,9 +10,9 @@ import pyarrow as pa
 import pytest
 
 from clickloom.llm import jaccard
-from clickloom.llm.jaccard_index import skip_scan
+from clickloom.llm.jaccard_index import ShingleOrder, fronts, skip_scan
 from clickloom.llm.ragged import Ragged
-from clickloom.llm.shingle_sets import derived_overlaps
+from clickloom.llm.shingle_sets import Similarity, derived_overlaps
 from clickloom.workspace import session_settings
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, components, documents, prose, with_clashing_columns
 from tests.support import bag, frame
@@ -92,6 +92,13 @@ def test_skipping_visits_exactly_the_entries_within_each_others_reach():
     assert sorted(found) == [(i, j) for (i, x), (j, y) in pairs if x[0] == y[0] and x[1] <= y[2] and y[1] <= x[2]]
 
 
+def test_short_texts_from_one_template_do_not_meet_in_its_lists(spark):
+    texts, similarity = [f"click here for offer {number}" for number in range(300)], Similarity(3, Fraction(9, 10))
+    order = ShingleOrder(documents(spark, texts), similarity, bits=12)
+    indexed = fronts(order.sorted_sets(similarity.shingles(pa.array(texts))), similarity).values
+    assert len(indexed) == len(set(indexed)) == len(texts)
+
+
 def test_overlaps_derived_from_a_pivot_are_exact_however_unlike_the_sets_are():
     rng = random.Random(0)
     sets = [set(rng.sample(range(6000), size)) for size in (900, 1, 3000, 5990, 6000, 40, 2500)]
