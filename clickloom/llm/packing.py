@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from clickloom.llm.batches import column_named, costly_groups, sliced
 from clickloom.llm.bpe import ENCODING_SLICE_SIZE, Tokenizer
 from clickloom.llm.ragged import Ragged, offsets_of, ranges
+from clickloom.operators.skew import hot_keys, key_hash
 from clickloom.workspace import materialize
 
 
@@ -68,19 +69,24 @@ def pack(examples: DataFrame, keys: Sequence[str], limits: Limits = Limits(), sh
     """Place examples, which have a ``length`` and ``loss_tokens``, and add or replace ``sequence_id`` and ``offset``.
 
     ``keys`` identify an example. They choose its shard and break ties, so the result does not depend on how the
-    input is partitioned. Every row is placed once, repeated ones too, and offsets are gapless from 0. An example
-    that exceeds a limit by itself, or whose needs are null or negative, is returned with nulls in both columns.
+    input is partitioned; only a key on a great many rows is dealt out row by row. Every row is placed once, repeated
+    ones too, and offsets are gapless from 0. An example that exceeds a limit by itself, or whose needs are null or
+    negative, is returned with nulls in both columns.
     """
     examples = examples.drop("sequence_id", "offset")
     stored = materialize(
         examples.select(
             F.struct(*map(column_named, examples.columns)).alias("example"),
             F.xxhash64(*map(column_named, keys)).alias("draw"),
+            F.monotonically_increasing_id().alias("row"),
             *(F.coalesce(F.col(need).cast("long"), F.lit(-1)).alias(need) for need in ("length", "loss_tokens")),
         ),
         "packing",
     )
-    shards = max(1, math.ceil(stored.count() / shard_size))
+    count = stored.count()
+    shards = max(1, math.ceil(count / shard_size))
+    is_hot = key_hash(["draw"]).isin(hot_keys(stored, ["draw"], count))
+    stored = stored.withColumn("draw", F.when(is_hot, F.xxhash64("row")).otherwise(F.col("draw"))).drop("row")
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
@@ -95,14 +101,12 @@ def pack(examples: DataFrame, keys: Sequence[str], limits: Limits = Limits(), sh
     return dealt.applyInArrow(pack_shard, schema).select("example.*", "sequence_id", "offset")
 
 
-def assemble(packed: DataFrame) -> DataFrame:
-    """Join the ``ids`` of packed examples into one row per sequence: ``input_ids`` and ``segment_lengths``."""
-    segments = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
-    return (
-        packed.where(F.col("sequence_id").isNotNull())
-        .groupBy("sequence_id")
-        .agg(F.flatten(segments).alias("input_ids"), F.transform(segments, F.size).alias("segment_lengths"))
-    )
+def assemble(packed: DataFrame, per_token: Sequence[str] = ("ids",)) -> DataFrame:
+    """Return one row per sequence, with its ``segment_lengths`` and the joined arrays, such as ids and a loss mask."""
+    segments = F.sort_array(F.collect_list(F.struct("offset", "length", *per_token)))
+    joined = (F.flatten(segments[name]).alias(name) for name in per_token)
+    placed = packed.where(F.col("sequence_id").isNotNull())
+    return placed.groupBy("sequence_id").agg(segments["length"].alias("segment_lengths"), *joined)
 
 
 def fill_bins(needs: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -26,14 +26,15 @@ def sequences_of(packed):
 def test_documents_can_be_rebuilt_from_the_assembled_sequences(spark, tokenizer, library_tokenizer):
     rng = random.Random(0)
     texts = [*ODD_TEXTS, " a" * 127, " a" * 128, *(prose(rng, rng.randint(1, 90)) for _ in range(200))]
-    pieces = packing.cut_documents(with_clashing_columns(documents(spark, texts), "start"), tokenizer, 1, max_tokens=128)
+    pieces = packing.cut_documents(with_clashing_columns(documents(spark, texts), "start"), tokenizer, 1, 128)
     packed = packing.pack(pieces, ["doc_id", "start"], packing.Limits(128, 16, 128), shard_size=500)
-    sequences = {row.sequence_id: row.input_ids for row in packing.assemble(packed).collect()}
+    sequences = {row.sequence_id: row.ids for row in packing.assemble(packed).collect()}
 
     rebuilt = defaultdict(list)
     for piece in packed.orderBy("start").collect():
         ids = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
-        assert (piece.start, piece.ids_crc32) == (len(rebuilt[piece.doc_id]), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+        assert piece.start == len(rebuilt[piece.doc_id])
+        assert piece.ids_crc32 == zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
         rebuilt[piece.doc_id] += ids
     assert rebuilt == {doc_id: [*library_tokenizer.encode(text or "").ids, 1] for doc_id, text in enumerate(texts)}
     lengths = [len(ids) for ids in sequences.values()]
@@ -53,6 +54,18 @@ def test_instruction_examples_respect_all_limits_whatever_the_partitioning(spark
     assert len(loads) <= 1.2 * (loads.sum(axis=0) / (1000, 7, 500)).max()
 
 
+def test_loss_masks_are_assembled_beside_their_ids(spark):
+    rows = [(1, 2, 1, [7, 8], [False, True]), (2, 3, 2, [4, 5, 6], [False, True, True])]
+    examples = frame(spark, f"{EXAMPLES}, ids array<int>, loss_mask array<boolean>", rows)
+    sequences = packing.assemble(packing.pack(examples, ["id"]), ["ids", "loss_mask"])
+    assert sequences.collect() == [(0, [3, 2], [4, 5, 6, 7, 8], [False, True, True, False, True])]
+
+
+def test_a_much_repeated_example_is_shared_among_the_shards(spark, split_hot_keys):
+    packed = packing.pack(frame(spark, EXAMPLES, [(1, 2048, 1)] * 600), ["id"], shard_size=200).collect()
+    assert len(sequences_of(packed)) == 600 and {row.sequence_id % 3 for row in packed} == {0, 1, 2}
+
+
 def test_examples_with_opposite_needs_are_paired():
     needs = np.array([(6, 1, 1), (6, 1, 1), (4, 1, 4), (4, 1, 4)])
     bins, _ = packing.fill_bins(needs, np.array([10, 4, 5]))
