@@ -67,17 +67,17 @@ class BlockMaxIndex:
         """The most that each query can score in each block."""
         first, last = np.searchsorted(self.run_cells, [lists.values, lists.values + self.blocks])
         runs = ranges(first, last - first)
-        return _accumulate(weights, last - first, self.run_cells[runs] % self.blocks, self.run_maxima[runs], self.blocks)
+        return _sum_up(weights, last - first, self.run_cells[runs] % self.blocks, self.run_maxima[runs], self.blocks)
 
     def _products(self, lists: Ragged, weights: Ragged, blocks: np.ndarray) -> np.ndarray:
         """The dot products of each query with the rows of its block."""
         cells = lists.values + np.repeat(blocks, lists.lengths)
         first, last = self.run_offsets[np.searchsorted(self.run_cells, [cells, cells + 1])]
         postings = ranges(first, last - first)
-        return _accumulate(weights, last - first, self.rows[postings] % BLOCK_ROWS, self.weights[postings], BLOCK_ROWS)
+        return _sum_up(weights, last - first, self.rows[postings] % BLOCK_ROWS, self.weights[postings], BLOCK_ROWS)
 
 
-def _accumulate(weights: Ragged, repeats: np.ndarray, columns: np.ndarray, factors: np.ndarray, width: int) -> np.ndarray:
+def _sum_up(weights: Ragged, repeats: np.ndarray, columns: np.ndarray, factors: np.ndarray, width: int) -> np.ndarray:
     """Multiply each query weight with its ``repeats`` factors, and sum the products per query and column."""
     cells = np.repeat(weights.owners(), repeats) * width + columns
     totals = np.bincount(cells, np.repeat(weights.values, repeats) * factors, len(weights) * width)

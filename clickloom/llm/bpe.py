@@ -27,7 +27,7 @@ PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 class Tokenizer:
     """A compiled vocabulary. ``labels[id]`` are the bytes of a token."""
 
-    def __init__(self, labels: Sequence[bytes], merges: Sequence[tuple[int, int, int]], special_ids: Sequence[int] = ()):
+    def __init__(self, labels: Sequence[bytes], merges: Sequence[tuple[int, int, int]], special_ids: Sequence[int]):
         self.automaton = TokenAutomaton(labels, merges)
         self.labels = pa.array(labels, pa.large_binary())
         self.special_tokens = {labels[token]: token for token in special_ids}

@@ -107,7 +107,8 @@ def _merged_templates(leaves: DataFrame, z_score: float) -> DataFrame:
     median = F.percentile_approx(F.when(labelled > 0, (bad + 0.5) / (labelled + 1)), 0.5)
     siblings = nodes.groupBy("parent").agg(median.alias("usual"), F.count("*").alias("branches"))
     stands_out = F.abs(bad - labelled * usual) > z_score * F.sqrt(labelled * usual * (1 - usual))
-    apart = salted_join(nodes, siblings, ["parent"]).select("node", (stands_out | (F.col("branches") == 1)).alias("apart"))
+    stays_apart = stands_out | (F.col("branches") == 1)
+    apart = salted_join(nodes, siblings, ["parent"]).select("node", stays_apart.alias("apart"))
 
     template = F.array_join(_by_depth(F.when(F.col("apart"), F.col("segment")).otherwise(WILDCARD)), "/")
     return salted_join(steps, apart, ["node"]).groupBy("leaf").agg(template.alias("template"))

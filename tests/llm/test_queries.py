@@ -52,7 +52,8 @@ def test_held_out_accuracy(spark, data_dir, query, table, label, prediction, fol
 def test_token_digests_match_the_library(spark, data_dir, library_tokenizer):
     def expected(doc_id, text):
         ids = library_tokenizer.encode(text).ids
-        return doc_id, len(ids), *(hashlib.sha256(each.encode()).hexdigest() for each in (",".join(map(str, ids)), text))
+        digests = (hashlib.sha256(each.encode()).hexdigest() for each in (",".join(map(str, ids)), text))
+        return doc_id, len(ids), *digests
 
     rows = [expected(*document) for document in stored(data_dir, "documents", "text").items()]
     assert bag(queries.token_round_trip(spark, data_dir)) == bag(rows)
@@ -63,7 +64,9 @@ def test_sample_documents_are_packed_with_little_padding(spark, data_dir):
     assert sum(piece.length for piece in pieces) > 0.99 * 2048 * len({piece.sequence_id for piece in pieces})
 
 
-@pytest.mark.parametrize("query, table", [(queries.embedding_duplicates, "embeddings"), (queries.url_verdicts, "pages")])
+@pytest.mark.parametrize(
+    "query, table", [(queries.embedding_duplicates, "embeddings"), (queries.url_verdicts, "pages")]
+)
 def test_every_row_gets_one_verdict(spark, data_dir, query, table):
     assert sorted(row[0] for row in query(spark, data_dir).collect()) == sorted(stored(data_dir, table, 0))
 
