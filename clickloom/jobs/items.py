@@ -84,7 +84,8 @@ def hot_items_changelog_job(
         known = candidates.groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt"))
         with cached(rank_in_sql(known, "ranking_candidates", top)) as new:
             job.append_batch("changelog", changes(old, new, batch_id), batch_id)
-            clock = updated.agg(F.greatest(F.max("newest"), F.lit(published.progress.get("clock", -FOREVER)))).first()[0]
+            earlier = F.lit(published.progress.get("clock", -FOREVER))
+            clock = updated.agg(F.greatest(F.max("newest"), earlier)).first()[0]
             published.replace(new.where(F.col("window_end") > clock - disorder), batch=batch_id, clock=clock)
 
     job.each_batch("changelog", spark.table("live_item_view_counts"), publish_changes, mode="update")

@@ -73,7 +73,8 @@ def test_login_alerts_go_on(spark, tmp_path, build, alerts):
 
 
 def test_order_verdicts_go_on(spark, tmp_path):
-    job = run(partial(orders.order_pay_job, spark), tmp_path, lambda time: [(1, "create", "", time), (1, "pay", "", time)])
+    build = partial(orders.order_pay_job, spark)
+    job = run(build, tmp_path, lambda second: [(1, "create", "", second), (1, "pay", "", second)])
     assert bag(job.read("verdicts"), "label") == {("payed",): len(PROCESSED)}
 
 
@@ -98,6 +99,15 @@ def test_jobs_on_milliseconds_take_both_extremes(spark, tmp_path):
     assert bag(job.read("rejected"), "epoch_ms") == bag([(stamp,) for stamp in EXTREMES])
 
 
+def test_an_empty_delivery_is_harmless_and_a_row_after_the_end_is_late(spark, tmp_path):
+    inbox, cart = Inbox(tmp_path / "in", "behavior_log"), (1, 1, 1, "cart", MIDNIGHT)
+    build = partial(users.abandoned_carts_job, spark, inbox.source, tmp_path / "out")
+    job = run_deliveries(build, inbox, [[], [(1, *cart)]])
+    inbox.deliver([(2, *cart)])
+    job.catch_up()
+    assert [bag(job.read(name), "seq") for name in ("carts", "late")] == [bag([(1,)]), bag([(2,)])]
+
+
 def test_stored_history_does_not_overflow(spark, either_plan):
     times = PROCESSED + EXTREMES
     views = log(spark, "behavior_log", [(1, 7, 1, "pv", second) for second in times])

@@ -41,5 +41,6 @@ def test_pairs_are_counted_exactly_whichever_baskets_are_set_aside(spark, needed
     chance = random.Random(2)
     baskets = [sorted(chance.sample(range(15), chance.randint(1, 12))) for _ in range(50)]
     counts = Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
-    found = frequent_pairs(entries(spark, baskets), needed).selectExpr("least(item, other)", "greatest(item, other)", "freq")
+    pairs = frequent_pairs(entries(spark, baskets), needed).collect()
+    found = [(*sorted([pair.item, pair.other]), pair.freq) for pair in pairs]
     assert bag(found) == bag([(*pair, count) for pair, count in counts.items() if count >= needed])

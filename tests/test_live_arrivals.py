@@ -79,13 +79,17 @@ def test_the_replayed_sample_logins_give_the_bursts_of_the_loop(spark, data_dir)
 
 def test_each_window_names_what_closed_it_and_what_it_missed(spark, tmp_path):
     window, stored_at = Sliding(20, 5), datetime(2025, 1, 1, tzinfo=UTC)
-    rows = brute_force.random_log(3, 300, [[1], [1, 1, 2, 3], [9], ["pv", "pv", "buy"]], disorder=25, steps=(0, 0, 1, 30))
+    fields = [[1], [1, 1, 2, 3], [9], ["pv", "pv", "buy"]]
+    rows = brute_force.random_log(3, 300, fields, disorder=25, steps=(0, 0, 1, 30))
     counted, missed, closers, clock = defaultdict(Counter), Counter(), {}, MIDNIGHT - 10_000
     for seq, _, item, _, kind, second in rows:
         closers |= dict.fromkeys(range(clock + 1, second + 1), (seq % 3, seq))
         clock = max(clock, second)
         for end in brute_force.window_ends(second, window) if kind == "pv" else ():
-            (missed if end <= clock else counted[end])[end if end <= clock else item] += 1
+            if end <= clock:
+                missed[end] += 1
+            else:
+                counted[end][item] += 1
     expected = [
         (end, sorted(sorted(views), key=lambda item: -views[item])[:2], views.total(), missed[end], *closer)
         for end, views in sorted(counted.items())
@@ -98,7 +102,8 @@ def test_each_window_names_what_closed_it_and_what_it_missed(spark, tmp_path):
     sound = [message(*row) for row in rows]
     messages = [message(-1, 1, 1, 9, "pv", -1), message(-2, 1, 1, 9, "pv", MIDNIGHT * 1000), *sound, *sound[::20]]
     inbox = Inbox(tmp_path / "in", "behavior_topic")
-    job = run_in_parts(partial(items.window_closing_job, spark, inbox.source, tmp_path / "out", window, 2), inbox, messages)
+    build = partial(items.window_closing_job, spark, inbox.source, tmp_path / "out", window, top=2)
+    job = run_in_parts(build, inbox, messages)
     assert missed.total() and sorted(job.read("windows").collect()) == expected
     assert bag(job.read("rejected"), "reason") == {("bad_clock",): 2}
 

@@ -89,10 +89,11 @@ def test_moves_skip_assets_and_reloads_and_end_after_half_an_hour(spark):
 
 
 def test_importance_flows_along_moves_and_evenly_from_dead_ends(spark):
-    scores = dict.fromkeys(["/a", "/b", "/c"], 1 / 3)
+    shares = {"/a": 0, "/b": 2 / 3, "/c": 1 / 3}
+    scores = dict.fromkeys(shares, 1 / 3)
     for _ in range(3):
         spread = 0.05 + 0.85 * (scores["/b"] + scores["/c"]) / 3
-        scores = {url: spread + 0.85 * scores["/a"] * share for url, share in {"/a": 0, "/b": 2 / 3, "/c": 1 / 3}.items()}
+        scores = {url: spread + 0.85 * scores["/a"] * share for url, share in shares.items()}
     assert dict(pages.page_importance(requests(spark, WALKS), iterations=3).collect()) == pytest.approx(scores)
 
 
@@ -156,7 +157,8 @@ def test_funnel_stages_of_a_channel_are_counted_apart(spark):
 def test_an_install_is_credited_to_the_views_of_the_day_before_it_or_to_itself(spark):
     journey = [("view", "old", 0), ("view", "x", 1), ("view", "x", 2), ("view", "x", 2), ("view", "y", DAY_MS)]
     journey += [("install", "z", DAY_MS), ("view", "after", DAY_MS), ("install", "again", DAY_MS + 1)]
-    rows = [("a", *event) for event in journey] + [(user, "install", "z", 0) for user in ("b", marketing.ANONYMOUS_USER)]
+    rows = [("a", *event) for event in journey]
+    rows += [(user, "install", "z", 0) for user in ("b", marketing.ANONYMOUS_USER)]
     credits = marketing.install_attribution(log(spark, "marketing_events", rows))
     assert bag(credits) == bag([("x", 1, 0, 0.75), ("y", 0, 1, 0.25), ("z", 1, 1, 1.0)])
 
@@ -183,7 +185,8 @@ def test_a_purchase_goes_to_the_last_allowed_click_of_the_hour(spark):
 
 
 def test_a_late_login_is_set_aside_and_breaks_no_pair(spark, tmp_path):
-    seen = [(1, "fail", 6), (2, "fail", 7), (None, "", 10), (1, "success", 6), (1, "fail", 7), (2, None, 7), (2, "fail", 8)]
+    seen = [(1, "fail", 6), (2, "fail", 7), (None, "", 10), (1, "success", 6)]
+    seen += [(1, "fail", 7), (2, None, 7), (2, "fail", 8)]
     folder = store(tmp_path, login_log=[(user, "", kind, second) for user, kind, second in seen])
     assert bag(QUERIES["login_pairs_late_dropped"](spark, folder, f"{folder}/out")) == bag([(50, 1, 6, 7)])
     assert bag(spark.read.parquet(f"{folder}/out/label=late")) == bag([(40, 1, "", "success", 6)])
@@ -200,12 +203,14 @@ def test_the_three_detectors_disagree_on_disorder_and_on_two_seconds(spark):
 def test_spraying_counts_distinct_users_per_window(spark):
     failed = [(1, "x", 0), (1, "x", 5), (2, "x", 9), (3, "x", 10), (None, "x", 5), (1, "y", 0), (1, "y", 1)]
     rows = [(user, ip, "fail", second) for user, ip, second in [*failed, (1, "", 0), (2, "", 0)]]
-    found = logins.spray_addresses(log(spark, "login_log", [*rows, (2, "y", "success", 0)]), Sliding(10, 5), min_users=2)
+    attempts = log(spark, "login_log", [*rows, (2, "y", "success", 0)])
+    found = logins.spray_addresses(attempts, Sliding(10, 5), min_users=2)
     assert bag(found) == bag([("x", 10, 2, 3), ("x", 15, 3, 3)])
 
 
 def test_lateness_hides_creates_and_pays_but_an_equal_time_is_not_late(spark):
-    rows = [(1, "create", 0), (2, "create", 0), (4, "create", 0), (None, "cancel", 899), (1, "pay", 898), (2, "pay", 899)]
+    rows = [(1, "create", 0), (2, "create", 0), (4, "create", 0), (None, "cancel", 899)]
+    rows += [(1, "pay", 898), (2, "pay", 899)]
     changed = orders.verdicts_changed_by_lateness(order_log(spark, [*rows, (3, "create", 5), (4, "pay", 900)]))
     assert bag(changed) == bag([(10, 1, "paid", "timeout"), (70, 3, "timeout", "missed")])
 
@@ -218,7 +223,8 @@ def test_each_kind_of_order_anomaly(spark):
         4: [("create", "", 0), ("pay", "a", 899), ("pay", "a", 900), ("pay", "", 901), ("pay", None, 902)],
         5: [("create", "", 0)],
     }
-    found = orders.order_anomalies(log(spark, "order_log", [(n, *row) for n, rows in histories.items() for row in rows]))
+    rows = [(order, *event) for order, events in histories.items() for event in events]
+    found = orders.order_anomalies(log(spark, "order_log", rows))
     expected = [(1, "pay_without_create", 5), (1, "paid_twice", 5), (2, "pay_before_create", 5)]
     assert bag(found) == bag([*expected, (3, "pay_after_timeout", 900)])
 
@@ -261,4 +267,5 @@ def test_risk_joins_warnings_pairs_and_purchases_by_the_shops_day(spark):
 def test_the_audit_tells_disorder_from_lateness(spark):
     attempts = log(spark, "login_log", [(None, "", "", second) for second in (None, 10, 10, 7, 6, 11)])
     assert bag(audits.disorder_audit(attempts, "login_log", 3)) == bag([("login_log", 6, 1, 2, 1, 4000)])
-    assert bag(audits.disorder_audit(requests(spark, [("", None, "/")]), "pages", 60)) == bag([("pages", 1, 1, 0, 0, None)])
+    untimed = requests(spark, [("", None, "/")])
+    assert bag(audits.disorder_audit(untimed, "pages", 60)) == bag([("pages", 1, 1, 0, 0, None)])
