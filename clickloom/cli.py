@@ -15,6 +15,7 @@ from clickloom.session import build_session
 from clickloom.sinks.outputs import print_rows
 from clickloom.sources.streams import KafkaTopic, ParquetFiles, Source, TextFiles
 from clickloom.streaming.job import Job, await_queries
+from clickloom.workspace import temporary_tables
 
 JOBS: dict[str, Callable[..., Job]] = {
     "ingest-topic": ingest.behavior_topic_job,
@@ -139,11 +140,12 @@ def _run_query(options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     if options.output and "output" not in inspect.signature(query).parameters:
         raise SystemExit(f"{options.name} writes no outputs of its own; use --save to store its result")
-    result = query(_session(), options.data, **({"output": options.output} if options.output else {}))
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        print_rows(result)
+    with temporary_tables(_session()):
+        result = query(_session(), options.data, **({"output": options.output} if options.output else {}))
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            print_rows(result)
 
 
 def _run_backfill(options: argparse.Namespace) -> None:

@@ -24,8 +24,8 @@ from clickloom.sources.records import ORIGIN, RAW_TEXT, UNTYPED, accepted, parse
 from clickloom.sources.schemas import LINES
 from clickloom.sources.streams import Source, folder_reader
 from clickloom.streaming.feeds import Feed
-from clickloom.streaming.job import BATCH_SETTINGS, Job, first_recorded
-from clickloom.workspace import cached, session_settings
+from clickloom.streaming.job import Job, batch_work, first_recorded
+from clickloom.workspace import cached
 
 PASSED, REJECTED, LATE = "passed", "rejected", "late"
 
@@ -48,7 +48,7 @@ def each_delivery(
     def read(batch: DataFrame, batch_id: int) -> None:
         before, after = (job.progress_path(f"{name}_notes/{number}.json") for number in (batch_id, batch_id + 1))
         notes = first_recorded(job.spark, before, {"deliveries": 0, "batch_limit": source.batch_limit})
-        with session_settings(batch.sparkSession, BATCH_SETTINGS):
+        with batch_work(batch.sparkSession):
             for rows in source.deliveries(batch, schema, notes):
                 handle(rows, notes["deliveries"], notes)
                 notes["deliveries"] += 1

@@ -2,7 +2,8 @@
 
 import json
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from clickloom.sinks import files
 from clickloom.sinks.outputs import append_batch, append_parts, console_writer, print_rows, read_output
-from clickloom.workspace import cached, run_together, session_settings, shuffle_partitions
+from clickloom.workspace import cached, run_together, session_settings, shuffle_partitions, temporary_tables
 
 PROGRESS = "_progress"
 SHARDS_PER_PARTITION = 4
@@ -27,9 +28,6 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# Streams turn adaptive execution off for the sake of their state. The work on one batch has none.
-BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
-
 # Queries copy their settings from the shared session, so jobs in different threads start one at a time.
 _STARTING = threading.Lock()
 
@@ -99,7 +97,7 @@ class Job:
         def handle_cached(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
                 if batch.count():
-                    with session_settings(batch.sparkSession, BATCH_SETTINGS):
+                    with batch_work(batch.sparkSession):
                         handle(batch, batch_id)
 
         self._add(name, rows.writeStream.outputMode(mode).foreachBatch(handle_cached))
@@ -188,6 +186,13 @@ class Job:
                 return run_together(self.spark, lambda writer: writer.trigger(**trigger).start(), writers)
 
 
+@contextmanager
+def batch_work(spark: SparkSession) -> Iterator[None]:
+    """Work on one batch with adaptive execution, which streams turn off, and leave no working tables behind."""
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), temporary_tables(spark):
+        yield
+
+
 def lay_out_state(spark: SparkSession, output: str, partitions: int) -> tuple[int, int]:
     """Return the numbers of state partitions and shards of the job at ``output``. The first call fixes them."""
     wanted = {"partitions": partitions, "shards": SHARDS_PER_PARTITION * partitions}

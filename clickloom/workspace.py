@@ -5,14 +5,19 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.sinks import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_TEMPORARY_TABLES: ContextVar[list[str]] = ContextVar("temporary_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -38,10 +43,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     true size.
     """
     path = new_folder(rows.sparkSession, purpose)
+    _TEMPORARY_TABLES.get([]).append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove afterwards the tables that :func:`materialize` writes in this block. Store any result before it ends."""
+    paths: list[str] = []
+    token = _TEMPORARY_TABLES.set(paths)
+    try:
+        yield
+    finally:
+        _TEMPORARY_TABLES.reset(token)
+        for path in paths:
+            files.discard(spark, path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions use them."""
@@ -76,5 +95,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a few independent Spark actions side by side, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 
 from clickloom.jobs.orders import order_pay_job
+from clickloom.sinks import files
 from clickloom.sources.records import parse_feed
 from clickloom.sources.schemas import LINES
 from clickloom.streaming.replay import Archive, replay
-from clickloom.workspace import shared_folder
+from clickloom.workspace import materialize, run_together, shared_folder, temporary_tables
 from tests import brute_force
 from tests.support import bag, frame
 
@@ -35,3 +36,13 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {}.get)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(spark)
+
+
+def test_only_the_working_tables_made_inside_the_block_are_removed(spark):
+    def stored_file(_=None):
+        return materialize(spark.range(1), "test").inputFiles()[0]
+
+    earlier = stored_file()
+    with temporary_tables(spark):
+        inside = [stored_file(), *run_together(spark, stored_file, [0])]
+    assert [files.exists(spark, path) for path in (earlier, *inside, stored_file())] == [True, False, False, True]
