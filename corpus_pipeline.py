@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.llm import exact_dedup, jaccard, language, toxicity
 from clickloom.llm.queries import TOXIC_FROM, in_fold, packing_plan, read_corpus, training_labels
-from clickloom.workspace import materialize
+from clickloom.workspace import new_folder, temporary_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,5 +52,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Each result is stored in the shared folder and read again."""
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = new_folder(spark, name)
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
