@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.license_texts import TEMPLATES
 from clickloom.operators.skew import salted_join
-from clickloom.workspace import materialize
+from clickloom.workspace import materialize, shuffle_partitions
 
 UNRECOGNISED = "NOASSERTION"
 RESULT_COLUMNS = ("license", "similarity", "license_path", "inherited")
@@ -34,7 +34,9 @@ def scan(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, thr
     named = files.select("path", "text").where(F.col("path").isNotNull())
     passages = named.select("path", F.explode(_passages(F.col("path"), F.col("text"))).alias("text"))
     passages = materialize(passages.withColumn("passage", F.unhex(F.md5("text"))), "passages")
-    matches = match_templates(passages.select("passage", "text").dropDuplicates(["passage"]), templates, threshold)
+    # Passages grow into many terms, so Spark must not size these tasks by their input.
+    spread = passages.drop("path").distinct().repartition(shuffle_partitions(files.sparkSession), "passage")
+    matches = match_templates(spread, templates, threshold)
     matched = salted_join(passages.select("path", "passage"), matches, ["passage"]).select("path", "match")
 
     unrecognised = F.when(F.col("path").rlike(LICENSE_FILE), _match(F.lit(0.0), F.lit(UNRECOGNISED), F.lit(0.0)))
