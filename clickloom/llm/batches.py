@@ -16,6 +16,9 @@ from clickloom.llm.ragged import changes, offsets_of
 # Array code makes several temporaries per input byte. Slices of this size keep them small and in the CPU's cache.
 SLICE_SIZE = 1 << 20
 
+# Spark's default is 64 MB, of which the JVM and the Python worker each hold several copies per task.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 MAX_TASKS = 50_000
 
 
@@ -46,6 +49,21 @@ def sliced(batches: Iterable[pa.RecordBatch], column: int | str, size: int = SLI
         yield from (batch[part] for part in bounded_slices(lengths.fill_null(0).to_numpy(), size))
 
 
+def map_batches(
+    rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` with a small footprint. Gives the session a limit of ``BATCH_BYTES`` unless it has its own."""
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        # Workers outlive their tasks, and would carry the peak of one stage through all later ones.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def annotate(
     rows: DataFrame,
     column: str,
@@ -72,7 +90,7 @@ def annotate(
             new = [values.cast(kind) for values, kind in zip(computed, types, strict=True)]
             yield pa.record_batch(batch.columns[: len(kept)] + new, names=result.names)
 
-    return source.mapInArrow(extend, result).toDF(*kept, *added.names)
+    return map_batches(source, extend, result).toDF(*kept, *added.names)
 
 
 def keep_where(rows: DataFrame, column: str, accepts: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -113,4 +131,4 @@ def map_sorted_groups(
         if waiting:
             yield from compute(pa.concat_batches(waiting))
 
-    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(regroup, schema)
+    return map_batches(rows.repartition(key).sortWithinPartitions(key, *order), regroup, schema)

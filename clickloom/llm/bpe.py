@@ -12,13 +12,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickloom.llm.batches import annotate
+from clickloom.llm.batches import annotate, bounded_slices
 from clickloom.llm.bpe_automaton import TokenAutomaton
 from clickloom.llm.bpe_words import word_offsets
 from clickloom.llm.ragged import Ragged
 
-# Each distinct word of a slice is encoded once, so slices are larger here than for other operators.
+# Each distinct word of a slice is encoded once, so slices are larger here than for other operators. The
+# automaton holds several numbers per byte, and takes those words a few at a time.
 ENCODING_SLICE_SIZE = 4 << 20
+WORD_SLICE_SIZE = 1 << 18
 
 # The bytes that vocabulary files spell as themselves. The others are spelled, in order, from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -53,7 +55,7 @@ class Tokenizer:
         data = Ragged.of_texts(texts)
         starts = word_offsets(data, self.special_tokens)
         words = Ragged(data.values, starts).to_binary().dictionary_encode()
-        encodings = self.automaton.encode(Ragged.of_texts(words.dictionary)).to_lists()
+        encodings = self._encode_words(words.dictionary)
         chosen = words.indices.to_numpy()
         for spelled, token in self.special_tokens.items():
             if (word := words.dictionary.index(spelled).as_py()) >= 0:
@@ -70,6 +72,11 @@ class Tokenizer:
         texts = Ragged(emitted.values, emitted.offsets[ids.offsets])
         return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        parts = bounded_slices(Ragged.of_texts(words).lengths, WORD_SLICE_SIZE)
+        encodings = [self.automaton.encode(Ragged.of_texts(words[part])).to_lists() for part in parts]
+        return pa.chunked_array(encodings, pa.list_(pa.int32())).combine_chunks()
+
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``ids``, the tokens of each whole text, to the columns in ``keep`` (by default all).

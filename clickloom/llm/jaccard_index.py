@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.batches import SLICE_SIZE, bounded_slices, map_sorted_groups, sliced
+from clickloom.llm.batches import SLICE_SIZE, bounded_slices, map_batches, map_sorted_groups, sliced
 from clickloom.llm.ragged import Ragged, changes, offsets_of, ranges
 from clickloom.llm.shingle_sets import Similarity
 
@@ -120,6 +120,6 @@ def _count_shingles(docs: DataFrame, similarity: Similarity, bits: int) -> np.nd
                 table[stripe] += counts
         return table
 
-    partial = docs.select("text").mapInArrow(count, schema).repartition("stripe")
-    summed = partial.mapInArrow(lambda batches: iter([filled_stripes(total(batches))]), schema)
+    partial = map_batches(docs.select("text"), count, schema).repartition("stripe")
+    summed = map_batches(partial, lambda batches: [filled_stripes(total(batches))], schema)
     return total(summed.toArrow().to_batches()).ravel()

@@ -144,7 +144,8 @@ def _kind(character: str) -> int:
 def _train_machines(sample: DataFrame, duels: Sequence[tuple[list[str], list[str]]], cost: float) -> list[np.ndarray]:
     """Train one machine per duel, which tells the languages on its first side from those on its second."""
     sides = [(label, duel, side is pair[0]) for duel, pair in enumerate(duels) for side in pair for label in side]
-    sides = sample.sparkSession.createDataFrame(sides, "label string, duel int, is_first boolean")
+    sides = pa.array(sides, pa.struct({"label": pa.string(), "duel": pa.int32(), "is_first": pa.bool_()}))
+    sides = sample.sparkSession.createDataFrame(pa.Table.from_struct_array(sides))
 
     def extract(texts: pa.Array) -> list[pa.Array]:
         return [letter_trigrams(texts)[0].to_lists()]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.llm.batches import column_named, costly_groups, sliced
+from clickloom.llm.batches import column_named, costly_groups, map_batches, sliced
 from clickloom.llm.bpe import ENCODING_SLICE_SIZE, Tokenizer
 from clickloom.llm.ragged import Ragged, offsets_of, ranges
 from clickloom.operators.skew import hot_keys, key_hash
@@ -62,7 +62,7 @@ def cut_documents(
             columns = [batch["doc_id"].take(doc), starts, lengths, lengths - 1, checksums, totals[doc]]
             yield pa.record_batch(columns + ([pieces.to_lists()] if with_ids else []), names=schema.names)
 
-    return source.mapInArrow(cut, schema)
+    return map_batches(source, cut, schema)
 
 
 def pack(examples: DataFrame, keys: Sequence[str], limits: Limits = Limits(), shard_size: int = 8192) -> DataFrame:
