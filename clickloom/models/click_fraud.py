@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.predicates import present
-from clickloom.functions.times import DAY, HOUR, MINUTE, SHOP_UTC_OFFSET, floor_to
+from clickloom.functions.times import DAY, HOUR, SHOP_UTC_OFFSET, floor_to
 from clickloom.models import classifier
 from clickloom.sinks.outputs import write_figures, write_table
 from clickloom.workspace import materialize
 
-FEATURES = ["clicks", "ads", "provinces", "minutes", "hours", "night_share"]
+# Chosen by cross-validation within the reviews that are not held out.
+FEATURES = ["clicks", "provinces", "hours", "night_share"]
 NIGHT_ENDS = 6 * HOUR
 
 
@@ -29,13 +30,8 @@ def click_fraud_scores(clicks: DataFrame, reviews: DataFrame, output: str) -> Da
 
 
 def _click_habits(clicks: DataFrame) -> DataFrame:
-    """Describe how much each user clicks, on how many ads, from how many places, how densely and how late."""
-    spread_over = {
-        "ads": F.col("ad_id"),
-        "provinces": F.col("province"),
-        "minutes": floor_to("epoch_s", MINUTE),
-        "hours": floor_to("epoch_s", HOUR),
-    }
+    """Describe how much each user clicks, from how many places, in how many hours and how late."""
+    spread_over = {"provinces": F.col("province"), "hours": floor_to("epoch_s", HOUR)}
     at_night = F.pmod(F.try_add("epoch_s", F.lit(SHOP_UTC_OFFSET)), F.lit(DAY)) < NIGHT_ENDS
     return (
         clicks.where(present("user_id"))
