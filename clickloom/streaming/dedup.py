@@ -15,6 +15,9 @@ from clickloom.streaming.intake import PASSED, believed, relay
 from clickloom.streaming.job import Job
 from clickloom.workspace import cached
 
+# Up to this many old arrivals are broadcast as hashes, so that the days they are looked up in need no shuffle.
+MAX_BROADCAST_HASHES = 1_000_000
+
 
 def keep_first_arrivals(
     job: Job,
@@ -43,17 +46,17 @@ def keep_first_arrivals(
     recent = recent.dropDuplicates([*identity, "event_time"]).select(*feed.events.columns)
     identities = ", ".join(map(" ".join, recent.select(*identity).dtypes))
 
-    def unseen(old: DataFrame, new: DataFrame, days: list[str], batch_id: int) -> DataFrame:
+    def stored_before(batch_id: int, days: list[str]) -> DataFrame:
         stored = read_output(job.spark, job.path(name), f"{identities}, day string, batch bigint")
-        earlier = stored.where(F.coalesce("day", F.lit("")).isin(days) & (F.col("batch") < batch_id))
-        known = earlier.select(*identity).union(new.select(*identity)).select(F.struct(*identity).alias("known"))
-        return old.dropDuplicates(list(identity)).join(known, F.struct(*identity) == F.col("known"), "left_anti")
+        return stored.where(F.coalesce("day", F.lit("")).isin(days) & (F.col("batch") < batch_id)).select(*identity)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         old_day = F.when(is_old, F.coalesce(day.cast("string"), F.lit("")))
-        days, last_tick = batch.agg(F.collect_set(old_day), F.max("tick")).first()
+        days, old_count, last_tick = batch.agg(F.collect_set(old_day), F.count(old_day), F.max("tick")).first()
         new, old = (batch.where(part).drop("is_old", "is_event", "tick") for part in (~is_old, is_old))
-        with cached(new.unionByName(unseen(old, new, days, batch_id)) if days else new) as firsts:
+        if old_count:
+            new = new.union(_unknown(old, old_count, stored_before(batch_id, days).union(new.select(*identity))))
+        with cached(new) as firsts:
             job.append_parts(name, firsts.select(*identity, day.alias("day")), "day", batch_id)
             if handle:
                 handle(firsts, last_tick == END_OF_INPUT, batch_id)
@@ -63,6 +66,15 @@ def keep_first_arrivals(
     job.declare(name, identities)
 
 
+def _unknown(rows: DataFrame, row_count: int, known: DataFrame) -> DataFrame:
+    """Keep one row of each identity that ``known`` lacks. Nulls equal each other."""
+    identity, digest = F.struct(*known.columns), F.xxhash64(*known.columns)
+    if row_count <= MAX_BROADCAST_HASHES:
+        known = known.join(F.broadcast(rows.select(digest.alias("sought"))), digest == F.col("sought"), "left_semi")
+    known_identities = known.select(identity.alias("known"))
+    return rows.dropDuplicates(known.columns).join(known_identities, identity == F.col("known"), "left_anti")
+
+
 def drop_nearby_copies(rows: DataFrame) -> DataFrame:
     """Drop equal rows that a task reads together. Spark would send a whole flood of copies to one state partition."""
 
