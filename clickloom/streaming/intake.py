@@ -106,7 +106,8 @@ def relay(
         job.offer(prefix + output, partial(read_distinct, output))
     files.make_folder(job.spark, places[PASSED])
     passed = accepted(stored) if REJECTED in outputs else stored.drop("received_s")
-    return folder_reader(job.spark).schema(passed.schema).parquet(places[PASSED])
+    # A delivery that the rules are done with may be discarded while they list the folder for new ones.
+    return folder_reader(job.spark).option("ignoreMissingFiles", True).schema(passed.schema).parquet(places[PASSED])
 
 
 def admit(
