@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.models import click_fraud, forecast, login_anomalies, propensity, recommendations, segments
 from clickloom.plans import predictions
 from clickloom.plans.predictions import CUTOFF
-from clickloom.sources.tables import read_table
+from clickloom.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.support import MIDNIGHT, bag, frame, log
 
@@ -185,3 +185,9 @@ def test_logins_given_to_the_wrong_account_stand_out_in_held_out_days(spark, dat
     impostors = login_anomalies.score_logins(frame(spark, "login_log", swapped), str(tmp_path)).collect()
     labels = [False] * len(genuine) + [True] * len(impostors)
     assert area_under_roc([row.score for row in genuine + impostors], labels) >= 0.7
+
+
+def test_reviewed_intruders_score_above_the_owners_of_accounts(spark, data_dir):
+    reviews = spark.read.parquet(table_path(data_dir, "login_reviews")).dropna().withColumnRenamed("login_seq", "seq")
+    rows = predictions.login_anomaly_scores(spark, data_dir).join(reviews, "seq").collect()
+    assert area_under_roc([row.score for row in rows], [row.is_intruder == 1 for row in rows]) >= 0.7
