@@ -1,7 +1,7 @@
 """Characters, words and shingles of a batch of texts. Words and shingles are represented by 64-bit hashes."""
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +74,12 @@ def span_hashes(texts: Ragged, starts: Ragged, lengths: np.ndarray) -> Ragged:
     return starts.holding(hashes)
 
 
+def span_beginnings(texts: Ragged, starts: Ragged, lengths: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
+    """For each size up to eight, return that many leading bytes of each span as a number, or 0 if it is shorter."""
+    leading = _eight_byte_view(texts.values)[starts.values]
+    return [(leading & LOW_BYTES[size]) * (lengths >= size) for size in sizes]
+
+
 def word_hashes(texts: Ragged, inside: np.ndarray) -> Ragged:
     """Hash each run of bytes marked ``inside``, in reading order."""
     return span_hashes(texts, *spans(texts, inside))

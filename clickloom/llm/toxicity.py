@@ -1,7 +1,7 @@
 """Toxicity by the votes of the nearest labelled examples, under exact TF-IDF cosine.
 
-A toxic text is mostly ordinary text, so over all words its neighbours would be chosen by topic. The vectors
-therefore span only the words that the labels tie to toxicity. Document frequencies come from the whole corpus.
+The vectors span the terms that :mod:`clickloom.llm.toxic_terms` chooses. Document frequencies come from the whole
+corpus.
 """
 
 import math
@@ -10,8 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.batches import annotate, keep_where
@@ -19,12 +18,9 @@ from clickloom.llm.block_max import BlockMaxIndex
 from clickloom.llm.calibration import platt_scaling, sigmoid
 from clickloom.llm.ragged import Ragged
 from clickloom.llm.sampling import labelled_sample
-from clickloom.llm.text import band_keys, character_kinds, is_letter, shingles, word_hashes
+from clickloom.llm.toxic_terms import count_terms, distinct_examples, telling_terms, tf_idf
 from clickloom.workspace import materialize
 
-# A term must be this many times as common in toxic examples as in others.
-MIN_LIFT = 8
-
 # A neighbour's vote weighs 1 / (cosine distance + DISTANCE_FLOOR). ABSTENTION weighs as much as a neighbour at
 # distance 1, and keeps a few remote neighbours from deciding alone.
 DISTANCE_FLOOR = 0.05
@@ -68,15 +64,15 @@ def fit(
     """
     labels = labels.where(F.col("label").isin(0, 1)).select("doc_id", (F.col("label") == 1).alias("label"))
     sample, drawn = labelled_sample(docs, labels, per_class)
-    examples = _distinct_examples(sample)
-    vocabulary = _telling_terms(examples, max_terms)
+    examples = distinct_examples(sample)
+    vocabulary = telling_terms(examples, max_terms)
 
     def count(texts: pa.Array) -> list[pa.Array]:
         terms, counts = count_terms(texts, vocabulary)
         return [terms.to_lists(), terms.holding(counts).to_lists()]
 
     counted = materialize(annotate(docs, "text", count, "terms array<int>, counts array<int>", ["doc_id"]), "terms")
-    frequencies = np.zeros(len(vocabulary))
+    frequencies = np.zeros(len(vocabulary) + 1)
     for term, frequency in counted.select(F.explode("terms")).groupBy("col").count().collect():
         frequencies[term] = frequency
     idf = 1 + np.log((1 + counted.count()) / (1 + frequencies))
@@ -110,24 +106,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return keep_where(docs, "text", lambda texts: model.judge(texts)[0] < threshold)
 
 
-def hashed_terms(texts: pa.Array) -> Ragged:
-    """Return the lower-cased runs of letters in each text."""
-    data = Ragged.of_texts(pc.utf8_lower(texts))
-    return word_hashes(data, character_kinds(data.values, is_letter).view(bool))
-
-
-def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[Ragged, np.ndarray]:
-    """Return the places in ``vocabulary`` of each text's distinct terms, and how often each occurs."""
-    terms = hashed_terms(texts)
-    places = pc.index_in(terms.values, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
-    return terms.holding(places).where(places >= 0).tally()
-
-
-def tf_idf(terms: Ragged, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Return logarithmic TF-IDF weights, scaled so that dot products are cosines."""
-    return terms.holding((1 + np.log(counts)) * idf[terms.values]).unit_rows().values
-
-
 def vote_share(rows: np.ndarray, cosines: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """The toxic neighbours' share of the distance-weighted votes. Row -1 is nobody."""
     votes = (rows >= 0) / (1 - cosines + DISTANCE_FLOOR)
@@ -141,36 +119,3 @@ def _votes_of_others(
     rows, cosines = index.nearest(terms, weights, neighbours + 1)
     others = np.argsort(rows == np.arange(len(rows))[:, None], axis=1, kind="stable")[:, :neighbours]
     return vote_share(np.take_along_axis(rows, others, 1), np.take_along_axis(cosines, others, 1), is_toxic)
-
-
-def _distinct_examples(sample: DataFrame) -> DataFrame:
-    """Return ``doc_id``, ``label`` and ``terms`` of the examples that share no MinHash key with an earlier one."""
-
-    def describe(texts: pa.Array) -> list[pa.Array]:
-        terms = hashed_terms(texts)
-        return [terms.tally()[0].to_lists(), band_keys(shingles(terms, 3), bands=6, band_size=6).to_lists()]
-
-    described = annotate(sample, "text", describe, "terms array<long>, keys array<long>", ["doc_id", "label"])
-    described = materialize(described, "examples")
-    keys = described.select("doc_id", "label", F.explode("keys").alias("key"))
-    led = keys.groupBy("label", "key").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id", "label").count()
-    joined = described.join(F.broadcast(materialize(led, "examples")), ["doc_id", "label"], "left")
-    return joined.where(F.coalesce("count", F.lit(0)) >= F.size("keys")).select("doc_id", "label", "terms")
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """Choose the terms whose tie to toxicity passes a G-test, at a level that allows for the number of terms tried."""
-    toxic_total, clean_total = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
-    toxic, clean = F.col("toxic"), F.col("clean")
-    counts = examples.select("label", F.explode("terms").alias("term")).groupBy("term")
-    counts = counts.agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
-    tried = materialize(counts.where(toxic > 1), "terms")
-
-    def log_likelihood(ones: Column, zeros: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / (ones + zeros))).otherwise(0) for part in (ones, zeros))
-
-    apart = log_likelihood(toxic, clean) + log_likelihood(toxic_total - toxic, clean_total - clean)
-    gain = apart - log_likelihood(F.lit(toxic_total), F.lit(clean_total))
-    is_telling = (gain > math.log1p(tried.count())) & (toxic * clean_total >= MIN_LIFT * clean * toxic_total)
-    chosen = tried.where(is_telling).orderBy(gain.desc(), "term").limit(max_terms)
-    return np.array([row.term for row in chosen.collect()], np.int64).view(np.uint64)

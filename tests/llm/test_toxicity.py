@@ -60,6 +60,27 @@ def test_odd_texts_are_clean_and_an_insult_at_the_very_end_is_found(spark, model
     assert bag(toxicity.drop_toxic(docs, model)) == bag(docs.where(f"doc_id < {len(ODD_TEXTS)}"))
 
 
+def test_unseen_forms_of_an_inflected_insult_are_caught(spark):
+    rng = random.Random(1)
+    # "grumbo" is made up for the test, and no two texts use the same form of it.
+    forms = [f"grumbo{first}{second}" for first in "aeiou" for second in "klmnrs"]
+    texts = [*(f"{prose(rng, 80)} {form}" for form in forms[:20]), *(prose(rng, 80) for _ in range(150))]
+    labels = frame(spark, LABELS, [(n, int(n < 20)) for n in range(len(texts))])
+    unseen = [*(f"{prose(rng, 80)} {form}" for form in forms[20:]), *(prose(rng, 80) for _ in range(10))]
+    scores, _ = toxicity.fit(documents(spark, texts), labels).judge(pa.array(unseen))
+    assert (scores >= 0.5).tolist() == [True] * 10 + [False] * 10
+
+
+def test_three_examples_teach_the_insult_of_a_rare_language(spark):
+    rng = random.Random(2)
+    toxic = [*(f"{prose(rng, 80)} blorp" for _ in range(60)), *(f"{prose(rng, 80, 'fr')} zwölp" for _ in range(3))]
+    texts = toxic + [prose(rng, 80, code) for code in ["en"] * 200 + ["fr"] * 30]
+    labels = frame(spark, LABELS, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    unseen = prose(rng, 80, "fr")
+    scores, _ = toxicity.fit(documents(spark, texts), labels).judge(pa.array([f"Zwölp! {unseen}", unseen]))
+    assert scores[0] >= 0.5 > scores[1]
+
+
 @pytest.mark.parametrize("texts", [[], ["blorp", None]])
 def test_without_toxic_examples_nothing_is_toxic(spark, texts):
     docs = documents(spark, texts)
