@@ -29,23 +29,27 @@ PROMINENT_WITHIN = 200
 PARTS = 1000
 
 
-def words_and_terms(texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """Return the lower-cased runs of letters in each text, and the same together with their beginnings."""
+def word_forms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """Return the lower-cased runs of letters in each text, and for each a row of its beginnings and then itself.
+
+    A beginning that is longer than its word is 0.
+    """
     data = Ragged.of_texts(pc.utf8_lower(texts))
     starts, lengths = spans(data, character_kinds(data.values, is_letter).view(bool))
     words = span_hashes(data, starts, lengths)
-    forms = np.column_stack([words.values, *span_beginnings(data, starts, lengths, STEM_BYTES)])
-    return words, Ragged(forms.ravel(), words.offsets * forms.shape[1]).where(forms.ravel() != 0)
+    return words, np.stack([*span_beginnings(data, starts, lengths, STEM_BYTES), words.values]).T
 
 
 def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """Return the places in ``vocabulary`` of each text's distinct terms, and how often each occurs.
 
-    A text that holds any also gets the place after the vocabulary's last, which counts all its words.
+    A word counts once, for its shortest form in the vocabulary. A text that holds any term also gets the place
+    after the vocabulary's last, which counts all its words.
     """
-    words, terms = words_and_terms(texts)
-    places = pc.index_in(terms.values, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
-    found, counts = terms.holding(places).where(places >= 0).tally()
+    words, forms = word_forms(texts)
+    places = pc.coalesce(*(pc.index_in(form, value_set=pa.array(vocabulary)) for form in forms.T))
+    places = places.fill_null(-1).to_numpy()
+    found, counts = words.holding(places).where(places >= 0).tally()
     holds_any = found.lengths > 0
     ends = found.offsets[1:][holds_any]
     extended = Ragged(np.insert(found.values, ends, len(vocabulary)), offsets_of(found.lengths + holds_any))
@@ -58,7 +62,7 @@ def tf_idf(terms: Ragged, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     The number of all words tells one stray hit from a tirade. It enters by its logarithm, so that no amount of
     harmless text hides a toxic passage.
     """
-    weights = np.where(terms.values == len(idf) - 1, 1 + np.log1p(counts), counts * idf[terms.values])
+    weights = np.where(terms.values == len(idf) - 1, (1 + np.log1p(counts)) / 2, counts * idf[terms.values])
     return terms.holding(weights).unit_rows().values
 
 
@@ -69,8 +73,9 @@ def distinct_examples(sample: DataFrame) -> DataFrame:
     """
 
     def describe(texts: pa.Array) -> list[pa.Array]:
-        words, terms = words_and_terms(texts)
-        terms, counts = terms.tally()
+        words, forms = word_forms(texts)
+        terms = Ragged(forms.ravel(), words.offsets * forms.shape[1])
+        terms, counts = terms.where(terms.values != 0).tally()
         shares = np.minimum(PARTS, PARTS * PROMINENT_WITHIN * counts // np.repeat(words.lengths, terms.lengths))
         keys = band_keys(shingles(words, 3), bands=6, band_size=6)
         return [terms.to_lists(), terms.holding(shares).to_lists(), keys.to_lists()]
