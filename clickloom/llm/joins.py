@@ -1,8 +1,13 @@
-"""Joining wide rows, such as whole texts, with a narrow table of their ids."""
+"""Joining wide rows, such as whole texts, with a narrow table of their keys."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.skew import hot_keys, key_hash
+from clickloom.workspace import materialize
+
 # A few numbers per row make this some tens of megabytes on each executor.
 BROADCAST_ROWS = 1_000_000
 
@@ -13,3 +18,17 @@ def join_narrow(wide: DataFrame, narrow: DataFrame, key: str, how: str = "inner"
     ``narrow`` is counted, so it should be a stored table. Beyond the bound, both sides are shuffled.
     """
     return wide.join(F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow, key, how)
+
+
+def look_up(wide: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a ``lookup`` that has at most one row per key, leaving the wide rows of hot keys in place.
+
+    Only the lookup's rows for the hot keys are broadcast, whose number :func:`hot_keys` bounds. Unlike a salt drawn
+    from the columns, this also copes with a flood of equal rows, and reads no column that the result does not need.
+    """
+    keys, hot = list(keys), hot_keys(wide.select(*keys), keys)
+    if not hot:
+        return wide.join(lookup, keys, "left")
+    is_hot, lookup = key_hash(keys).isin(hot), materialize(lookup, "lookup")
+    in_place = wide.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, "left")
+    return wide.where(~is_hot).join(lookup, keys, "left").union(in_place)

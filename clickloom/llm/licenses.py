@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.llm.joins import look_up
 from clickloom.llm.license_texts import TEMPLATES
 from clickloom.operators.skew import salted_join
 from clickloom.workspace import materialize, shuffle_partitions
@@ -51,7 +52,7 @@ def scan(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, thr
         *(applies[name].alias(name) for name in RESULT_COLUMNS[:-1]),
         F.when(applies.isNotNull(), F.col("own").isNull()).alias("inherited"),
     )
-    return files.drop(*RESULT_COLUMNS).join(verdicts, "path", "left")
+    return look_up(files.drop(*RESULT_COLUMNS), verdicts, ["path"])
 
 
 def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:

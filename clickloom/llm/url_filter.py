@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.llm.joins import look_up
 from clickloom.operators.skew import salted_join
 from clickloom.workspace import materialize
 
@@ -55,7 +56,7 @@ def judge(pages: DataFrame, is_bad: Column, rules: Sequence[Rule] = (), tree: Tr
     host, path = (F.coalesce(F.regexp_extract("url", HOST_AND_PATH, part), F.lit("")) for part in (1, 2))
     place = {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
     labelled = pages.select(*(column.alias(name) for name, column in place.items()), is_bad.alias("is_bad"))
-    judged = pages.drop(*RESULT_COLUMNS).withColumns(place).join(path_templates(labelled, tree), list(place), "left")
+    judged = look_up(pages.drop(*RESULT_COLUMNS).withColumns(place), path_templates(labelled, tree), list(place))
 
     fitting = _longest_rule(rules, F.col("host"), F.col("path"))
     by_template = F.when(F.col("purity") >= tree.reject_at, BLOCK).otherwise(ALLOW)
