@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.llm.batches import column_named, costly_groups, map_batches, sliced
-from clickloom.llm.bpe import ENCODING_SLICE_SIZE, Tokenizer
+from clickloom.llm.batches import column_named, costly_groups, map_batches, sliced, unused_name
+from clickloom.llm.bpe import ENCODING_SLICE_SIZE, Tokenizer, encode
 from clickloom.llm.ragged import Ragged, offsets_of, ranges
 from clickloom.operators.skew import hot_keys, key_hash
 from clickloom.workspace import materialize
@@ -65,6 +65,21 @@ def cut_documents(
     return map_batches(source, cut, schema)
 
 
+def instruction_examples(pairs: DataFrame, tokenizer: Tokenizer, end_id: int) -> DataFrame:
+    """Encode each ``prompt``, its ``response`` and ``end_id`` as one example, which :func:`pack` never cuts.
+
+    Adds or replaces ``ids``, their ``length``, a ``loss_mask`` and the number of ``loss_tokens``. Loss falls on the
+    response and the end marker, but never on an example's first token. A null text counts as empty.
+    """
+    asked = unused_name(pairs, "prompt_ids")
+    encoded = encode(encode(pairs, tokenizer, "prompt").withColumnRenamed("ids", asked), tokenizer, "response")
+    ids = F.concat(asked, "ids", F.array(F.lit(end_id)))
+    given = F.greatest(F.size(asked), F.lit(1))
+    learned = F.size(ids) - given
+    mask = F.concat(F.array_repeat(F.lit(False), given), F.array_repeat(F.lit(True), learned))
+    return encoded.withColumns({"ids": ids, "length": F.size(ids), "loss_mask": mask, "loss_tokens": learned})
+
+
 def pack(examples: DataFrame, keys: Sequence[str], limits: Limits = Limits(), shard_size: int = 8192) -> DataFrame:
     """Place examples, which have a ``length`` and ``loss_tokens``, and add or replace ``sequence_id`` and ``offset``.
 

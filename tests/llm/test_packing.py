@@ -61,6 +61,21 @@ def test_loss_masks_are_assembled_beside_their_ids(spark):
     assert sequences.collect() == [(0, [3, 2], [4, 5, 6, 7, 8], [False, True, True, False, True])]
 
 
+def test_only_responses_bear_loss_and_its_limit_keeps_examples_apart(spark, tokenizer, library_tokenizer):
+    # Prompts and responses made up for the test.
+    rows = [(0, "Say a.", " a" * 9), (1, "Say b.", " b" * 9), (2, None, " c c"), (3, "Hush.", None), (4, "", "")]
+    pairs = frame(spark, "id bigint, prompt string, response string", [*rows, (5, "Go on.", " d" * 50_000)])
+    examples = packing.instruction_examples(with_clashing_columns(pairs, "ids", "prompt_ids", "length"), tokenizer, 1)
+    *placed, too_long = packing.pack(examples, ["id"], packing.Limits(64, 8, 15)).orderBy("id").collect()
+    for row, (_, *texts) in zip(placed, rows, strict=True):
+        prompt, response = (library_tokenizer.encode(text or "").ids for text in texts)
+        assert row.ids == [*prompt, *response, 1] and row.prompt_ids == "mine"
+        assert row.loss_mask == [place >= max(len(prompt), 1) for place in range(row.length)]
+        assert row.loss_tokens == sum(row.loss_mask)
+    assert len(sequences_of(placed)) == 2 and placed[0].sequence_id != placed[1].sequence_id
+    assert too_long.sequence_id is None
+
+
 def test_a_much_repeated_example_is_shared_among_the_shards(spark, split_hot_keys):
     packed = packing.pack(frame(spark, EXAMPLES, [(1, 2048, 1)] * 600), ["id"], shard_size=200).collect()
     assert len(sequences_of(packed)) == 600 and {row.sequence_id % 3 for row in packed} == {0, 1, 2}
