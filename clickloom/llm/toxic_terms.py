@@ -43,13 +43,13 @@ def word_forms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
 def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """Return the places in ``vocabulary`` of each text's distinct terms, and how often each occurs.
 
-    A word counts once, for its shortest form in the vocabulary. A text that holds any term also gets the place
-    after the vocabulary's last, which counts all its words.
+    A word counts for each of its forms in the vocabulary, which tells an insult from a harmless word that begins
+    alike. A text that holds any term also gets the place after the vocabulary's last, which counts all its words.
     """
     words, forms = word_forms(texts)
-    places = pc.coalesce(*(pc.index_in(form, value_set=pa.array(vocabulary)) for form in forms.T))
-    places = places.fill_null(-1).to_numpy()
-    found, counts = words.holding(places).where(places >= 0).tally()
+    known = pa.array(vocabulary)
+    places = np.column_stack([pc.index_in(form, value_set=known).fill_null(-1) for form in forms.T]).ravel()
+    found, counts = Ragged(places, words.offsets * forms.shape[1]).where(places >= 0).tally()
     holds_any = found.lengths > 0
     ends = found.offsets[1:][holds_any]
     extended = Ragged(np.insert(found.values, ends, len(vocabulary)), offsets_of(found.lengths + holds_any))
@@ -62,7 +62,7 @@ def tf_idf(terms: Ragged, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     The number of all words tells one stray hit from a tirade. It enters by its logarithm, so that no amount of
     harmless text hides a toxic passage.
     """
-    weights = np.where(terms.values == len(idf) - 1, (1 + np.log1p(counts)) / 2, counts * idf[terms.values])
+    weights = np.where(terms.values == len(idf) - 1, 1 + np.log1p(counts), counts * idf[terms.values])
     return terms.holding(weights).unit_rows().values
 
 

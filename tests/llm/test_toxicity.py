@@ -9,6 +9,7 @@ import pytest
 from clickloom.llm import toxicity
 from clickloom.llm.block_max import BlockMaxIndex
 from clickloom.llm.ragged import Ragged
+from clickloom.llm.toxic_terms import count_terms, tf_idf, word_forms
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import bag, frame
 
@@ -71,6 +72,24 @@ def test_unseen_forms_of_an_inflected_insult_are_caught(spark):
     assert (scores >= 0.5).tolist() == [True] * 10 + [False] * 10
 
 
+def test_a_harmless_word_that_begins_like_an_insult_stays_clean(spark):
+    rng = random.Random(3)
+    # The insult "grumbo" and the harmless "grumpet" are made up for the test.
+    texts = [f"{prose(rng, 80)} {word}" for word in ["grumbo"] * 60 + ["grumpet"] * 8 + [""] * 200]
+    labels = frame(spark, LABELS, [(n, int(n < 60)) for n in range(len(texts))])
+    unseen = prose(rng, 80)
+    scores, _ = toxicity.fit(documents(spark, texts), labels).judge(pa.array([f"{unseen} grumbo", f"{unseen} grumpet"]))
+    assert scores[0] >= 0.5 > scores[1]
+
+
+def test_a_vector_holds_every_form_of_a_word_and_the_logarithm_of_the_length():
+    vocabulary = word_forms(pa.array(["snarkface"]))[1].ravel()
+    terms, counts = count_terms(pa.array(["Snarkface, a snarky snare"]), vocabulary)
+    assert (terms.values.tolist(), counts.tolist()) == ([0, 1, 2, 3, 4, 5], [3, 2, 1, 1, 1, 4])
+    weights = np.array([6, 4, 2, 2, 2, 1 + np.log(5)])
+    assert tf_idf(terms, counts, np.full(6, 2.0)) == pytest.approx(weights / np.linalg.norm(weights))
+
+
 def test_three_examples_teach_the_insult_of_a_rare_language(spark):
     rng = random.Random(2)
     toxic = [*(f"{prose(rng, 80)} blorp" for _ in range(60)), *(f"{prose(rng, 80, 'fr')} zwölp" for _ in range(3))]
