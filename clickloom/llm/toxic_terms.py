@@ -21,7 +21,6 @@ STEM_BYTES = (4, 5, 6, 7)
 
 # A term must be this many times as common in toxic examples as in others.
 MIN_LIFT = 8
-ROUNDS = 3
 
 # An example counts fully for a term that it uses once in so many words, and in proportion for a rarer one. Its
 # share is a whole number of PARTS, so that sums do not depend on their order.
@@ -88,11 +87,12 @@ def distinct_examples(sample: DataFrame) -> DataFrame:
     return joined.where(F.coalesce("count", F.lit(0)) >= F.size("keys")).select("doc_id", "label", "terms", "shares")
 
 
-def telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """Choose at most ``max_terms`` terms whose tie to toxicity passes a G-test, allowing for the number tried.
+def telling_terms(examples: DataFrame) -> np.ndarray:
+    """Choose every term whose tie to toxicity passes a G-test, allowing for the number tried.
 
-    Each round sets aside the toxic examples that the terms found so far explain. Among the few that are left, the
+    Each search sets aside the toxic examples that the terms found so far explain. Among the few that are left, the
     insults of a rare language stand out, while words that merely happen to accompany a known insult drop out.
+    Searches repeat until one finds nothing, which must happen since each of the others explains further examples.
     """
     toxic_total, clean_total = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -106,17 +106,17 @@ def telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     tried = materialize(counts.where(toxic > 1), "terms")
     suspects = materialize(uses.where("label").join(tried.where(is_suspect).drop("toxic"), "term"), "terms")
 
-    chosen, level = [], math.log1p(tried.count())
-    for _ in range(ROUNDS):
-        explained = suspects.where(F.col("term").isin(chosen)).select("doc_id").distinct()
-        gain = _gain(toxic, clean, toxic_total - explained.count(), clean_total)
-        left = suspects.join(F.broadcast(explained), "doc_id", "left_anti")
-        telling = left.groupBy("term", "clean").agg(holders(True).alias("toxic")).where(is_suspect & (gain > level))
-        found = [row.term for row in telling.orderBy(gain.desc(), "term").limit(max_terms - len(chosen)).collect()]
+    chosen, unexplained, level = [], toxic_total, math.log1p(tried.count())
+    while True:
+        gain = _gain(toxic, clean, unexplained, clean_total)
+        telling = suspects.groupBy("term", "clean").agg(holders(True).alias("toxic")).where(is_suspect & (gain > level))
+        found = [row.term for row in telling.orderBy(gain.desc(), "term").collect()]
         if not found:
-            break
+            return np.array(chosen, np.int64).view(np.uint64)
         chosen += found
-    return np.array(chosen, np.int64).view(np.uint64)
+        explained = suspects.join(F.broadcast(telling), "term", "left_semi").select("doc_id").distinct()
+        unexplained -= explained.count()
+        suspects = materialize(suspects.join(F.broadcast(explained), "doc_id", "left_anti"), "terms")
 
 
 def _gain(toxic: Column, clean: Column, toxic_total: int, clean_total: int) -> Column:

@@ -53,19 +53,17 @@ class ToxicityModel:
         return scores, pa.ListArray.from_arrays(voters.offsets, evidence)
 
 
-def fit(
-    docs: DataFrame, labels: DataFrame, per_class: int = 10_000, max_terms: int = 2000, neighbours: int = 15
-) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, neighbours: int = 15) -> ToxicityModel:
     """Index at most ``per_class`` documents that ``labels`` (``doc_id``, ``label``) marks as 1 (toxic), and as 0.
 
-    These two bounds, ``per_class`` and ``max_terms``, bound the model that every task receives. Other labels are
+    All terms come from these examples, so ``per_class`` bounds the model that every task receives. Other labels are
     ignored. Of copies and near copies one example is used, lest all words of a much-copied insult look toxic.
     Without toxic examples, every text scores 0.
     """
     labels = labels.where(F.col("label").isin(0, 1)).select("doc_id", (F.col("label") == 1).alias("label"))
     sample, drawn = labelled_sample(docs, labels, per_class)
     examples = distinct_examples(sample)
-    vocabulary = telling_terms(examples, max_terms)
+    vocabulary = telling_terms(examples)
 
     def count(texts: pa.Array) -> list[pa.Array]:
         terms, counts = count_terms(texts, vocabulary)

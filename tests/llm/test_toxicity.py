@@ -1,6 +1,7 @@
 """The index finds exactly the nearest examples, and their votes catch held-out toxic texts."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -100,6 +101,25 @@ def test_three_examples_teach_the_insult_of_a_rare_language(spark):
     assert scores[0] >= 0.5 > scores[1]
 
 
+def test_hundreds_of_insults_are_all_learned(spark):
+    rng = random.Random(4)
+    # Insults made up for the test, each with five forms.
+    insults = ["".join(rng.choices(ascii_lowercase, k=9)) for _ in range(500)]
+    texts = [*(" ".join(rng.sample(insults, 40)) for _ in range(400)), *(prose(rng, 40) for _ in range(400))]
+    model = toxicity.fit(documents(spark, texts), frame(spark, LABELS, [(n, int(n < 400)) for n in range(800)]))
+    assert (model.judge(pa.array(insults))[0] >= 0.5).sum() == 500
+
+
+def test_ever_rarer_insults_are_learned_until_none_is_left(spark):
+    # Insults made up for the test. Each stands out only once all the more common ones are explained.
+    uses = {"zub": 81, "vok": 27, "gax": 9, "wib": 3}
+    words = [insult for insult, count in uses.items() for _ in range(count)] + ["tea"] * 4
+    texts = [f"{word} {chr(97 + n // 26)}{chr(97 + n % 26)}" for n, word in enumerate(words)]
+    labels = frame(spark, LABELS, [(n, int(word in uses)) for n, word in enumerate(words)])
+    scores, _ = toxicity.fit(documents(spark, texts), labels).judge(pa.array([f"{word} zz" for word in [*uses, "tea"]]))
+    assert (scores > 0.5).tolist() == [True] * 4 + [False]
+
+
 @pytest.mark.parametrize("texts", [[], ["blorp", None]])
 def test_without_toxic_examples_nothing_is_toxic(spark, texts):
     docs = documents(spark, texts)
