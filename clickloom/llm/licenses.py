@@ -1,6 +1,6 @@
 """Licence scans of a tree of files, with built-in functions only.
 
-Headers, notices and licence files are matched to templates by sparse TF-IDF cosine over words and word pairs. Each
+Comments, notices and licence files are matched to templates by sparse TF-IDF cosine over words and word pairs. Each
 distinct passage is scored once, however many files repeat it. A file without a licence of its own then inherits
 from the nearest directory above it that holds a licence file.
 """
@@ -19,8 +19,18 @@ UNRECOGNISED = "NOASSERTION"
 RESULT_COLUMNS = ("license", "similarity", "license_path", "inherited")
 
 LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:-[^/.]+(?:\.\d+)?)?(?:\.(?:txt|md|rst|lesser))?\z"
-NOTICE_CUE = r"(?i)licen[cs]|(?:released|distributed) under|rights reserved|public domain"
+NOTICE_CUE = r"(?i)licen[cs]|copyright|(?:released|distributed)\W+under|rights\W+reserved|public\W+domain"
+NAMES_LICENSE_FILE = r"\b(?:LICEN[CS]E|COPYING)\b"
+BARE_RESERVATION = r"(?i)\A\W*all\W+rights\W+reserved\W*\z"
+
 FIRST_CODE_LINE = r"(?m)^(?![ \t]*(?:#|//|/\*|\*|--|;|%|<!--|$))"
+BLOCK_COMMENTS = (("/*", "*/"), ("<!--", "-->"), ("(*", "*)"), ("{-", "-}"), ("<#", "#>"), ("--[[", "]]"))
+DOCSTRINGS = (('"' * 3, '"' * 3), ("'" * 3, "'" * 3), ("=begin", "\n=end"), ("=pod", "\n=cut"))
+
+# Groups repeat possessively, or long runs would overflow the stack. Any line without a word parts paragraphs.
+LINE_COMMENTS = r"(?m)^[ \t]*(?:(?:#|//|--|;|%).*\s*)++"
+PARAGRAPH_BREAK = r"\n(?:[^\p{L}\d\n]*+\n)++"
+SENTENCE_BREAK = rf"(?<=[.!?])(?<!\b[vV]\.)\s+|{PARAGRAPH_BREAK}"
 
 
 def scan(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.6) -> DataFrame:
@@ -33,8 +43,7 @@ def scan(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, thr
     columns are null if no licence applies, or the path is null.
     """
     named = files.select("path", "text").where(F.col("path").isNotNull())
-    passages = named.select("path", F.explode(_passages(F.col("path"), F.col("text"))).alias("text"))
-    passages = materialize(passages.withColumn("passage", F.unhex(F.md5("text"))), "passages")
+    passages = materialize(_passages(named).withColumn("passage", F.unhex(F.md5("text"))), "passages")
     # Passages grow into many terms, so Spark must not size these tasks by their input.
     spread = passages.drop("path").distinct().repartition(shuffle_partitions(files.sparkSession), "passage")
     matches = match_templates(spread, templates, threshold)
@@ -92,13 +101,47 @@ def _match(shared: Column, name: Column, similarity: Column) -> Column:
     return F.struct((-shared).alias("rank"), name.alias("license"), similarity.alias("similarity"))
 
 
-def _passages(path: Column, text: Column) -> Column:
-    """A file's leading comment block and its lines that mention licensing; a licence file and its paragraphs too."""
+def _passages(files: DataFrame) -> DataFrame:
+    """Return the ``path`` and ``text`` of each part of a file that may state a licence.
+
+    These are its whole comments, the line, sentence and paragraph around each cue, and the stretch from the first
+    such paragraph to the last. A licence file also counts whole and by each of its paragraphs.
+    """
+    text, noticed = F.col("text"), F.col("noticed")
+
+    def has_cue(part: Column) -> Column:
+        return part.rlike(NOTICE_CUE)
+
+    def is_notice(sentence: Column) -> Column:
+        """In a file that points to a licence file, "All rights reserved" merely ends the copyright line."""
+        return has_cue(sentence) & ~(F.col("defers") & sentence.rlike(BARE_RESERVATION))
+
+    files = (
+        files.withColumn("noticed", F.when(has_cue(text), text).otherwise(""))
+        .withColumns({"paragraphs": F.split(noticed, PARAGRAPH_BREAK), "defers": noticed.rlike(NAMES_LICENSE_FILE)})
+        .withColumn("cued", F.transform("paragraphs", lambda paragraph, place: F.when(has_cue(paragraph), place + 1)))
+    )
+    first, last = F.array_min("cued"), F.array_max("cued")
+    whole = F.when(F.col("path").rlike(LICENSE_FILE), F.array_prepend(F.split(text, r"\n\s*\n"), text))
+    parts = F.concat(
+        whole.otherwise(F.array()),
+        _comments(text),
+        F.filter(F.split(noticed, "\n"), has_cue),
+        F.filter(F.split(noticed, SENTENCE_BREAK), is_notice),
+        F.filter("paragraphs", has_cue),
+        F.array(F.array_join(F.slice("paragraphs", first, last - first + 1), "\n\n")),
+    )
+    return files.select("path", F.explode(F.array_distinct(parts)).alias("text")).where(text != "")
+
+
+def _comments(text: Column) -> Column:
+    """The comment lines that lead a text, and every run of line comments, block comment and docstring in it."""
     header_end = F.regexp_instr(text, F.lit(FIRST_CODE_LINE))
     header = F.when(header_end == 0, text).otherwise(F.left(text, header_end - 1))
-    parts = F.when(path.rlike(LICENSE_FILE), F.array_prepend(F.split(text, r"\n\s*\n"), text))
-    notices = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE_CUE))
-    return F.array_remove(F.array_union(parts.otherwise(F.array(header)), notices), "")
+    # Each kind is sought by itself, so a stray opener hides no other kind. One that never closes ends its search.
+    patterns = (rf"(?s)\Q{opener}\E(?:(.*?)\Q{closer}\E|.*)" for opener, closer in BLOCK_COMMENTS + DOCSTRINGS)
+    blocks = (F.regexp_extract_all(text, F.lit(pattern), 1) for pattern in patterns)
+    return F.concat(F.array(header), F.regexp_extract_all(text, F.lit(LINE_COMMENTS), 0), *blocks)
 
 
 def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -48,6 +49,52 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark, either_plan):
     assert_native(scanned)
 
 
+def assert_licences(spark, tree):
+    """Scan rows of a path, a text and the licence that should apply."""
+    found = by_id(licenses.scan(frame(spark, FILES, [row[:2] for row in tree])).select("path", "license"))
+    wrong = {path: found[path].license for path, _, name in tree if found[path].license != name}
+    assert not wrong, f"{len(wrong)} of {len(tree)} are wrong: {wrong}"
+
+
+def test_a_header_is_compared_whole_in_any_layout(spark):
+    # Source files made up for the test: what precedes the header, starts each of its lines, and follows it.
+    layouts = {
+        "plain.c": ("/*\n", "  ", "\n*/\nint x;"),
+        "late.c": ("int x;\n" * 500 + "/*\n", " * ", "\n */"),
+        "double.py": ('"""', "", '\n"""\nimport os'),
+        "single.py": ("import os\n" + "'" * 3, "", "'" * 3),
+        "documented.py": ('"""' + "".join(f"Step {n}. " for n in range(500)) + "\n\n", "", '\n"""'),
+        "starred.php": ("<?php\n/**\n", " * ", "\n */\necho 1;"),
+        "slashed.php": ("<?php\n", "// ", "\necho 1;"),
+        "page.html": ("<!DOCTYPE html>\n<!--\n", "", "\n-->\n<p>"),
+        "NOTICE": ("About this package\n\n", "", "\n\nThanks."),
+    }
+    tree = []
+    for name in ("GPL-3.0", "MIT", "BSD-3-Clause", "BSD-2-Clause", "ISC"):
+        clauses = (textwrap.fill(" ".join(clause.split())) for clause in re.split(r"(?<=\.)\s+", WORDINGS[name]))
+        header = "\n\n".join(["Copyright 2001 Nobody\nAll rights reserved.", *clauses])
+        for file, (before, marker, after) in layouts.items():
+            tree.append((f"{name}/{file}", before + textwrap.indent(header, marker, bool) + after, name))
+    assert_licences(spark, tree)
+
+
+def test_a_notice_is_found_within_a_line_and_across_lines(spark):
+    # Files made up for the test.
+    talk = "This small tool sorts your holiday pictures by date, place and weather, and then prints an album."
+    owner = "// Copyright 2001 Nobody and Friends of the Picture Album Club. All rights reserved.\n"
+    tree = [
+        ("inline.md", f"{talk} Released under the MIT License. {talk}", "MIT"),
+        ("wrapped.md", f"{talk} Licensed under the Apache\nLicense, Version\n2.0. {talk}", "Apache-2.0"),
+        ("abbreviated.md", f"{talk} Licensed under the Mozilla Public License, v. 2.0. {talk}", "MPL-2.0"),
+        ("glob.sh", "ls pictures/* x\n" * 20_000 + commented(WORDINGS["ISC"]), "ISC"),
+        ("chatty.py", "x = 1\n" + "# licence plates\n" * 20_000 + "#\n" * 20_000, None),
+        ("app/LICENSE", WORDINGS["MIT"], "MIT"),
+        ("app/open.go", f"{owner}// See the LICENSE file for the terms.\npackage app", "MIT"),
+        ("app/closed.go", f"{owner}package app", "LicenseRef-All-Rights-Reserved"),
+    ]
+    assert_licences(spark, tree)
+
+
 def test_a_licence_file_at_the_top_covers_everything_and_ties_go_by_name(spark):
     files = frame(spark, FILES, [("LICENSE", "same words"), ("x", ""), ("a/b/x", "")])
     assert bag(licenses.scan(files, [("B", "same words"), ("A", "same words")]), "license") == {("A",): 3}
