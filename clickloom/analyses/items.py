@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from clickloom.functions.predicates import present
 from clickloom.functions.sketches import distinct_sketch
 from clickloom.functions.times import HOUR, MINUTE, Sliding, day_of, floor_div, floor_to
-from clickloom.operators.itemsets import frequent_pairs, frequent_sets
+from clickloom.operators.itemsets import frequent_pairs, frequent_sets, pair_tasks
 from clickloom.operators.ranking import ranking_reports, sliding_top_n, top_n
+from clickloom.operators.skew import one_task_rows
 from clickloom.operators.windows import sliding_aggregate, sliding_counts, sum_spans, to_spans
 from clickloom.workspace import materialize
 
@@ -163,10 +164,19 @@ def related_items(behavior: DataFrame, top: int = TOP_ITEMS, min_shared: int = 2
     """Give each item the items whose viewers overlap most with its own, as a share of all who viewed either."""
     views = behavior.where((F.col("behavior") == "pv") & present("user_id", "item_id"))
     entries = materialize(views.select("user_id", "item_id").toDF("basket", "item").distinct(), "viewers")
-    similarity = F.col("freq") / (F.col("item_baskets") + F.col("other_baskets") - F.col("freq"))
-    both_ways = frequent_pairs(entries, min_shared).select(
-        F.stack(F.lit(2), "item", "other", "other", "item").alias("item_id", "related_item_id"),
-        F.col("freq").alias("shared_viewers"),
-        similarity.alias("similarity"),
+    either = F.col("item_baskets") + F.col("other_baskets") - F.col("freq")
+    pairs = frequent_pairs(entries, min_shared).select("item", "other", "freq", either.alias("either"))
+    similarity = F.col("freq") / F.col("either")
+
+    # A pair is counted with the rest of its rarer item's pairs, so that side is ranked before anything is shuffled.
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc(similarity), "other"))
+    pairs = pairs.withColumn("contender", F.when(place <= top, F.col("item")))
+    sides = F.stack(F.lit(2), "contender", "other", "other", "item").alias("item_id", "related_item_id")
+    both_ways = pairs.select(sides, "freq", "either").where(present("item_id"))
+
+    # Once an item's pairs share a task, all but its best go no further. A hot item's are dealt out over all tasks.
+    salt = F.when(F.col("either") > one_task_rows(behavior.sparkSession), F.col("related_item_id"))
+    scored = both_ways.repartition(pair_tasks(entries), "item_id", salt).select(
+        "item_id", "related_item_id", F.col("freq").alias("shared_viewers"), similarity.alias("similarity")
     )
-    return top_n(both_ways, ["item_id"], "similarity", "related_item_id", top)
+    return top_n(scored, ["item_id"], "similarity", "related_item_id", top)

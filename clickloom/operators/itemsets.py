@@ -1,54 +1,126 @@
 """Frequent pairs and sets of items, also when some baskets hold a crawler's share of the catalogue.
 
-``entries`` always holds distinct pairs of ``basket`` and ``item``, and should be a stored table. No basket is ever
-gathered into one row, and every join is salted for its hot keys.
+``entries`` always holds distinct pairs of ``basket`` and ``item``, and should be a stored table. No long basket is
+ever gathered into one row, and the entries' joins are salted for their hot keys.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.ranking import top_n
-from clickloom.operators.skew import salted_join
-from clickloom.workspace import materialize, shuffle_partitions
+from clickloom.operators.skew import hot_keys, one_task_rows, salted_join
+from clickloom.workspace import materialize, shuffle_partitions, tasks_for
 
-# Each basket set aside costs one lookup per candidate pair, so only an item's very longest ones are.
-LONGEST_BASKETS = 8
+# A basket with more items than this is long. The limit chooses how its pairs are counted, and changes no result.
+SHORT_BASKET = 1_000
+
+# Up to this many items are broadcast, as three numbers each, to decode the frequent pairs. More take a shuffle.
+MAX_BROADCAST_ITEMS = 5_000_000
+
+ROWS_NUMBERED_TOGETHER = 1_000
+
+_ITEM = ("item_baskets", "item", "code")
 
 
 def frequent_pairs(entries: DataFrame, needed: int) -> DataFrame:
     """Find the pairs that ``needed`` baskets share: ``item``, the commoner ``other``, ``freq`` and each one's baskets.
 
-    Pairing the items of a basket costs the square of its length. But a frequent pair also occurs outside the few
-    longest baskets of its two items. So these are left out when candidates are formed, and merely looked up.
+    Most pairs are rare, so they are not shuffled or stored one by one. Each item receives its commoner partners as
+    lists of short codes, and the task that counts them keeps the frequent ones. The result is partitioned by ``item``.
+
+    Pairing the items of a basket costs the square of its length. But a frequent pair also occurs outside the
+    ``needed - 1`` longest baskets of its two items. So those that are long are not paired, and merely looked up.
     """
-    spare = min(needed - 1, LONGEST_BASKETS)
+    long = materialize(entries.groupBy("basket").count().where(F.col("count") > SHORT_BASKET), "baskets")
+    measured = salted_join(entries.where(F.col("basket").isNotNull()), long, ["basket"], "left")
+    is_long = F.col("count").isNotNull()
+    in_long = materialize(measured.where(is_long), "baskets")
+    items, kinds, kind_count = _coded_items(entries, in_long, needed)
+
+    aside = top_n(in_long, ["item"], "count", "basket", needed - 1)
+    paired = measured.where(~is_long).unionByName(in_long.join(aside, ["item", "basket"], "left_anti"))
+    members = salted_join(paired, items, ["item"], hot=hot_keys(entries, ["item"]))
+    members = materialize(members.select("basket", is_long.alias("is_long"), *_ITEM), "baskets")
+    tasks = _tasks_to_pair(members, partners=F.col("count") - 1)
+
+    # The partners of a hot item are hot too, and so few that their lists can be added up before they travel.
+    is_hot = F.col("item_baskets") > one_task_rows(entries.sparkSession)
+    hot_lists = _as_lists(_add_up(_partner_lists(members.where(is_hot), tasks)))
+    pairs = _add_up(_partner_lists(members, tasks).where(~is_hot).union(hot_lists).repartition(tasks, "item"))
+
+    for end in ("code", "partner"):
+        holders = kinds.toDF(f"{end}_holders", "kind")
+        pairs = pairs.withColumn("kind", F.col(end) % kind_count).join(holders, "kind", "left")
+    looked_up = F.coalesce(F.array_size(F.array_intersect("code_holders", "partner_holders")), F.lit(0))
+    pairs = pairs.select(*_ITEM, "partner", (F.col("freq") + looked_up).alias("freq")).where(F.col("freq") >= needed)
+
+    others = items.toDF("other_baskets", "other", "partner")
+    if items.count() <= MAX_BROADCAST_ITEMS:
+        pairs = pairs.join(F.broadcast(others), "partner")
+    else:
+        pairs = salted_join(materialize(pairs, "item-pairs"), others, ["partner"], tasks=tasks)
+        pairs = pairs.repartition(tasks, "item")
+    return pairs.select("item", "other", "item_baskets", "other_baskets", "freq")
+
+
+def pair_tasks(entries: DataFrame) -> int:
+    """Estimate how many tasks it takes to sort the result of :func:`frequent_pairs` in memory."""
+    return _tasks_to_pair(entries, partners=F.least("count", F.lit(SHORT_BASKET)))
+
+
+def _tasks_to_pair(entries: DataFrame, partners: Column) -> int:
+    pair_count = entries.groupBy("basket").count().agg(F.sum(F.col("count") / 2 * partners)).first()[0]
+    return tasks_for(entries.sparkSession, pair_count or 0)
+
+
+def _coded_items(entries: DataFrame, in_long: DataFrame, needed: int) -> tuple[DataFrame, DataFrame, int]:
+    """Return the frequent items with a ``code`` each, their kinds, and the divisor that leaves a code's ``kind``.
+
+    The items of a kind lie in the same long baskets, its ``holders``. Those of kind 0 lie in none.
+    """
+    held = in_long.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("holders"))
+    kinds, kind_count = _numbered(held.select("holders").distinct(), "holders", "kind")
     common = entries.groupBy("item").agg(F.count("*").alias("item_baskets")).where(F.col("item_baskets") >= needed)
-    entries = materialize(salted_join(entries, common, ["item"]), "baskets")
-    measured = salted_join(entries, entries.groupBy("basket").count(), ["basket"])
-    aside = materialize(top_n(measured, ["item"], "count", "basket", spare).select("item", "basket"), "baskets")
-
-    ordinary = materialize(entries.join(aside, ["item", "basket"], "left_anti"), "baskets")
-    others = ordinary.withColumnsRenamed({"item": "other", "item_baskets": "other_baskets"})
-    candidates = materialize(
-        salted_join(ordinary, others, ["basket"], tasks=shuffle_partitions(entries.sparkSession))
-        .where(F.struct("item_baskets", "item") < F.struct("other_baskets", "other"))
-        .groupBy("item", "other", "item_baskets", "other_baskets")
-        .agg(F.count("*").alias("freq"))
-        .where(F.col("freq") >= needed - spare),
-        "item-pairs",
-    )
-
-    # A basket set aside for one item of a pair counts if it holds the second, and only once if set aside for both.
-    def looked_up(end: str, second: str, holders: DataFrame) -> DataFrame:
-        tried = salted_join(candidates, aside.withColumnRenamed("item", end), [end])
-        held = tried.join(holders.withColumnRenamed("item", second), ["basket", second], "left_semi")
-        return held.select(*candidates.columns).withColumn("freq", F.lit(1))
-
-    found = looked_up("item", "other", entries).union(looked_up("other", "item", ordinary))
-    totals = candidates.union(found).groupBy(*candidates.columns[:-1]).agg(F.sum("freq").alias("freq"))
-    return totals.where(F.col("freq") >= needed)
+    with_kinds = common.join(salted_join(held, kinds, ["holders"]).drop("holders"), "item", "left")
+    items, number_count = _numbered(with_kinds, "item", "number")
+    code = F.col("number") * kind_count + F.coalesce("kind", F.lit(0))
+    code = code.cast("int" if number_count * kind_count < 2**31 else "long")
+    return items.withColumn("code", code).select(*_ITEM), kinds, kind_count
+
+
+def _numbered(rows: DataFrame, key: str, name: str) -> tuple[DataFrame, int]:
+    """Store the rows, numbered from 1 with few gaps by their unique ``key``. Also return a bound above all numbers."""
+    shards = 1 + rows.select(key).count() // ROWS_NUMBERED_TOGETHER
+    shard = F.pmod(F.xxhash64(key), F.lit(shards))
+    place = F.row_number().over(Window.partitionBy(shard).orderBy(key)).cast("long")
+    numbered = materialize(rows.withColumn(name, (place - 1) * shards + shard + 1), "numbers")
+    return numbered, 1 + (numbered.agg(F.max(name)).first()[0] or 0)
+
+
+def _partner_lists(members: DataFrame, tasks: int) -> DataFrame:
+    """Give each member the commoner ones of its basket. A long basket only names pairs: its ``freq`` is 0."""
+    rarest_first = F.sort_array(F.collect_list(F.struct(*_ITEM))).alias("members")
+    baskets = members.where(~F.col("is_long")).repartition(tasks, "basket").groupBy("basket").agg(rarest_first)
+    baskets = baskets.withColumn("codes", F.col("members.code"))
+    placed = baskets.select("codes", F.posexplode(F.slice("members", 1, F.size("members") - 1)))
+    later = F.slice("codes", F.col("pos") + 2, F.size("codes"))
+    short = placed.select("col.*", later.alias("partners"), F.lit(1).alias("freq"))
+
+    in_long = members.where("is_long").select("basket", *_ITEM)
+    named = salted_join(in_long, in_long.toDF("basket", "other_baskets", "other", "partner"), ["basket"], tasks=tasks)
+    named = named.where(F.struct("item_baskets", "item") < F.struct("other_baskets", "other"))
+    return short.union(_as_lists(named.withColumn("freq", F.lit(0))))
+
+
+def _as_lists(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*_ITEM, F.array("partner").alias("partners"), "freq")
+
+
+def _add_up(lists: DataFrame) -> DataFrame:
+    pairs = lists.select(*_ITEM, F.explode("partners").alias("partner"), "freq")
+    return pairs.groupBy(*_ITEM, "partner").agg(F.sum("freq").alias("freq"))
 
 
 def frequent_sets(entries: DataFrame, needed: int) -> DataFrame:

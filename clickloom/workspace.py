@@ -1,5 +1,6 @@
 """Working folders on shared storage, so that intermediate results outlive any executor."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -16,6 +17,9 @@ from clickloom.sinks import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# A task sorts or groups this many narrow rows in a few hundred megabytes.
+ROWS_IN_MEMORY = 3_000_000
+
 _TEMPORARY_TABLES: ContextVar[list[str]] = ContextVar("temporary_tables")
 
 
@@ -92,6 +96,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, row_count: float) -> int:
+    """Return the session's number of shuffle tasks, or more if their shares of the rows would not fit in memory."""
+    return max(shuffle_partitions(spark), math.ceil(row_count / ROWS_IN_MEMORY))
+
+
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a few independent Spark actions side by side, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor() as pool:

@@ -6,8 +6,10 @@ from collections import Counter
 
 import pytest
 
+from clickloom.analyses.items import related_items
 from clickloom.operators.itemsets import frequent_pairs, frequent_sets
-from tests.support import bag, frame
+from clickloom.workspace import materialize
+from tests.support import bag, frame, log
 
 
 def entries(spark, baskets):
@@ -44,3 +46,37 @@ def test_pairs_are_counted_exactly_whichever_baskets_are_set_aside(spark, needed
     pairs = frequent_pairs(entries(spark, baskets), needed).collect()
     found = [(*sorted([pair.item, pair.other]), pair.freq) for pair in pairs]
     assert bag(found) == bag([(*pair, count) for pair, count in counts.items() if count >= needed])
+
+
+def test_rare_pairs_are_never_stored(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr("clickloom.operators.itemsets.materialize", recorded)
+    # The rows and columns of a grid put each item into two baskets, and no pair into more than one.
+    grid = list(itertools.batched(range(900), 30))
+    rows = entries(spark, [*grid, *zip(*grid), (0, 1)])
+    assert bag(frequent_pairs(rows, 2), "item", "other", "freq") == bag([(0, 1, 2)])
+    assert max(table.count() for table in stored) <= rows.count()
+
+
+@pytest.mark.parametrize(("needed", "broadcast_limit"), [(2, 100), (3, 0)], ids=["broadcast", "shuffled"])
+def test_related_items_match_a_loop_when_long_baskets_overlap(spark, monkeypatch, needed, broadcast_limit):
+    monkeypatch.setattr("clickloom.operators.itemsets.SHORT_BASKET", 8)
+    monkeypatch.setattr("clickloom.operators.itemsets.ROWS_NUMBERED_TOGETHER", 7)
+    monkeypatch.setattr("clickloom.operators.itemsets.MAX_BROADCAST_ITEMS", broadcast_limit)
+    monkeypatch.setattr("clickloom.operators.skew.DEFAULT_ONE_TASK_ROWS", 7)
+    chance = random.Random(3)
+    lengths = [*(chance.randint(1, 8) for _ in range(30)), 9, 20, 20, 25, 30]
+    views = [(user, item) for user, length in enumerate(lengths) for item in chance.sample(range(-5, 35), length)]
+    viewers = {item: {user for user, seen in views if seen == item} for _, item in views}
+    expected = []
+    for item, own in viewers.items():
+        scored = [(other, len(own & each), len(own & each) / len(own | each)) for other, each in viewers.items()]
+        best = sorted((row for row in scored if row[0] != item and row[1] >= needed), key=lambda row: (-row[2], row[0]))
+        expected += [(item, place, *row) for place, row in enumerate(best[:5], start=1)]
+    behavior = log(spark, "behavior_log", [(user, item, 1, "pv", 0) for user, item in views])
+    assert bag(related_items(behavior, min_shared=needed)) == bag(expected)
