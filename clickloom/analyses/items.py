@@ -35,7 +35,7 @@ def item_views(behavior: DataFrame, *required: str) -> DataFrame:
 
 def item_view_counts(behavior: DataFrame, window: Sliding = ITEM_WINDOW) -> DataFrame:
     """Count the views of each item in each window that holds one."""
-    counts = sliding_counts(item_views(behavior), ["item_id"], "epoch_s", window)
+    counts = sliding_counts(item_views(behavior), ["item_id"], "epoch_s", window, many_keys=True)
     return counts.select("item_id", (F.col("window_end") - window.size).alias("window_start"), "window_end", "cnt")
 
 
@@ -67,7 +67,8 @@ def item_mean_event_time(behavior: DataFrame, window: Sliding = ITEM_WINDOW) ->
     # A window overlaps an even and an odd period, and the number of views in each restores the true sum.
     size, time = window.size, F.col("epoch_s")
     values = {"cnt": F.lit(1), "offsets": F.pmod(time, F.lit(size)), "in_odd": F.pmod(floor_div(time, size), F.lit(2))}
-    sums = sum_spans(to_spans(item_views(behavior), ["item_id"], time, window, **values), ["item_id"], window)
+    spans = to_spans(item_views(behavior), ["item_id"], time, window, **values)
+    sums = sum_spans(spans, ["item_id"], window, many_keys=True)
 
     later_start, cnt = floor_to("window_end", size), F.col("cnt")
     in_later = F.when(later_start % (2 * size) == 0, cnt - F.col("in_odd")).otherwise(F.col("in_odd"))
@@ -80,7 +81,7 @@ def item_mean_event_time(behavior: DataFrame, window: Sliding = ITEM_WINDOW) ->
 def hot_items_per_category(behavior: DataFrame, window: Sliding = ITEM_WINDOW, top: int = TOP_ITEMS) -> DataFrame:
     """Rank each category's most viewed items per window, with their share of all the category's views."""
     views, group = item_views(behavior, "category_id"), ["window_end", "category_id"]
-    counts = sliding_counts(views, ["category_id", "item_id"], "epoch_s", window)
+    counts = sliding_counts(views, ["category_id", "item_id"], "epoch_s", window, many_keys=True)
     totals = sliding_counts(views, ["category_id"], "epoch_s", window).withColumnRenamed("cnt", "total")
     ranked = top_n(counts, group, "cnt", "item_id", top).join(totals, group)
     return ranked.withColumn("view_share", F.col("cnt") / F.col("total")).drop("total")

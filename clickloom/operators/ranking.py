@@ -39,11 +39,12 @@ def sliding_top_n(spans: DataFrame, key: str, window: Sliding, n: int, distinct:
 
     With ``distinct``, the spans are single events, and the distinct values of that column are counted instead.
     """
-    if spans.count() * window.overlap > PRUNING_PAYS_OFF * one_task_rows(spans.sparkSession):
+    many_keys = spans.count() * window.overlap > PRUNING_PAYS_OFF * one_task_rows(spans.sparkSession)
+    if many_keys:
         spans = _contenders(spans, key, window, n, distinct)
     if distinct:
         spans = distinct_spans(spans, [key], distinct, window)
-    return top_n(sum_spans(spans, [key], window), ["window_end"], "cnt", key, n)
+    return top_n(sum_spans(spans, [key], window, many_keys), ["window_end"], "cnt", key, n)
 
 
 def _contenders(spans: DataFrame, key: str, window: Sliding, n: int, distinct: str | None) -> DataFrame:

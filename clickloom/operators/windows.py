@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import Sliding, floor_to, is_usable
-from clickloom.workspace import shuffle_partitions
+from clickloom.workspace import shuffle_partitions, tasks_for
 
 # A running sum covers this many windows, or one window length if that is more, so that a key's history is
 # spread over many tasks.
@@ -43,7 +43,7 @@ def clip_spans(spans: DataFrame, first: Column | int | None = None, last: Column
     return spans.withColumns(ends).where(F.col("first_end") <= F.col("last_end"))
 
 
-def _stretches(merged_spans: DataFrame, keys: Sequence[str], window: Sliding) -> DataFrame:
+def _stretches(merged_spans: DataFrame, keys: Sequence[str], window: Sliding, tasks: int) -> DataFrame:
     """Turn overlapping spans into disjoint ones that hold the totals. Uncovered windows are left out."""
     values = _values(merged_spans, keys)
     length = window.slide * max(window.overlap, WINDOWS_PER_BLOCK)
@@ -52,7 +52,7 @@ def _stretches(merged_spans: DataFrame, keys: Sequence[str], window: Sliding) ->
     # Adaptive execution would size these tasks by their input, which can be a tiny fraction of their output.
     edges = (
         _cut_at_blocks(merged_spans, length, window)
-        .repartition(shuffle_partitions(merged_spans.sparkSession), *keys, "block")
+        .repartition(tasks, *keys, "block")
         .select(*keys, "block", *values, F.inline(F.array(start, stop)))
     )
 
@@ -88,14 +88,28 @@ def _per_window(spans: DataFrame, window: Sliding) -> DataFrame:
     return spans.select(ends.alias("window_end"), *_values(spans, []))
 
 
-def sum_spans(spans: DataFrame, keys: Sequence[str], window: Sliding) -> DataFrame:
-    """Return ``window_end``, the keys and the total of each value, for every window that a span covers."""
-    return _per_window(_stretches(merge_spans(spans, keys), keys, window), window)
+def _estimate_sums(spans: DataFrame, keys: Sequence[str], window: Sliding) -> int:
+    """Estimate the rows of :func:`sum_spans`. A key's spans within one window length cover nearly the same windows."""
+    periods = F.approx_count_distinct(F.xxhash64(*keys, floor_to("first_end", window.size)))
+    return spans.agg(periods).first()[0] * window.overlap
 
 
-def sliding_counts(events: DataFrame, keys: Sequence[str], seconds: Column | str, window: Sliding) -> DataFrame:
+def sum_spans(spans: DataFrame, keys: Sequence[str], window: Sliding, many_keys: bool = False) -> DataFrame:
+    """Return ``window_end``, the keys and the total of each value, for every window that a span covers.
+
+    With ``many_keys`` the result can be far larger than the spans. An extra pass then estimates its size, and it
+    is spread over so many tasks that each can sort its share in memory, as a ranking must.
+    """
+    spark = spans.sparkSession
+    tasks = tasks_for(spark, _estimate_sums(spans, keys, window)) if many_keys else shuffle_partitions(spark)
+    return _per_window(_stretches(merge_spans(spans, keys), keys, window, tasks), window)
+
+
+def sliding_counts(
+    events: DataFrame, keys: Sequence[str], seconds: Column | str, window: Sliding, many_keys: bool = False
+) -> DataFrame:
     """Count events per key and window: ``window_end``, the keys and ``cnt``. Empty windows give no row."""
-    return sum_spans(to_spans(events, keys, seconds, window), keys, window)
+    return sum_spans(to_spans(events, keys, seconds, window), keys, window, many_keys)
 
 
 def distinct_spans(spans: DataFrame, keys: Sequence[str], member: str, window: Sliding) -> DataFrame:

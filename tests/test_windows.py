@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickloom.analyses import items, marketing, pages
 from clickloom.functions.times import Sliding, utc_label
-from clickloom.operators.ranking import sliding_top_n
+from clickloom.operators.ranking import sliding_top_n, top_n
 from clickloom.operators.windows import sliding_aggregate, sliding_counts, to_spans, trailing_counts
 from tests import brute_force
 from tests.support import MIDNIGHT, bag, frame, log
@@ -125,3 +125,20 @@ def test_a_report_lists_ranks_in_order(spark):
 def test_labels_are_in_utc_even_for_a_time_that_the_session_zone_skips(spark):
     labels = frame(spark, "second long", [(1710037800,), (1735603200,)]).select(utc_label("second"))
     assert bag(labels) == bag([("2024/03/10-02:30:00",), ("2024/12/31-00:00:00",)])
+
+
+def ranked_in_bounded_tasks(spark, monkeypatch, analysis):
+    """Rank 1,000 items with one view each, and check that no task has much more to sort than fits in memory."""
+
+    def checked(rows, *ranking):
+        assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
+        return top_n(rows, *ranking)
+
+    monkeypatch.setattr("clickloom.workspace.ROWS_IN_MEMORY", 1000)
+    monkeypatch.setattr(items, "top_n", checked)
+    return bag(analysis(log(spark, "behavior_log", [(1, item, 7, "pv", 0) for item in range(1, 1001)])))
+
+
+def test_more_items_in_a_category_make_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    expected = [(end, 7, item, item, 1, 0.001) for end in range(300, 3601, 300) for item in range(1, 6)]
+    assert ranked_in_bounded_tasks(spark, monkeypatch, items.hot_items_per_category) == bag(expected)
