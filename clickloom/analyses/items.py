@@ -119,7 +119,7 @@ def trending_items(behavior: DataFrame, window: Sliding = ITEM_WINDOW, top: int
     now = to_spans(views, ["item_id"], "epoch_s", window, cnt=one, prev_cnt=zero)
     later = to_spans(views, ["item_id"], F.try_add("epoch_s", F.lit(window.size)), window, cnt=zero, prev_cnt=one)
     growth = F.col("cnt") - F.col("prev_cnt")
-    growing = sum_spans(now.unionByName(later), ["item_id"], window).where(growth > 0)
+    growing = sum_spans(now.unionByName(later), ["item_id"], window, many_keys=True).where(growth > 0)
     return top_n(growing, ["window_end"], growth, "item_id", top)
 
 

@@ -142,3 +142,8 @@ def ranked_in_bounded_tasks(spark, monkeypatch, analysis):
 def test_more_items_in_a_category_make_more_tasks_rather_than_larger_ones(spark, monkeypatch):
     expected = [(end, 7, item, item, 1, 0.001) for end in range(300, 3601, 300) for item in range(1, 6)]
     assert ranked_in_bounded_tasks(spark, monkeypatch, items.hot_items_per_category) == bag(expected)
+
+
+def test_more_trending_items_make_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    expected = [(end, item, item, 1, 0) for end in range(300, 3601, 300) for item in range(1, 6)]
+    assert ranked_in_bounded_tasks(spark, monkeypatch, items.trending_items) == bag(expected)
