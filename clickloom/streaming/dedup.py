@@ -1,6 +1,7 @@
 """Removing rows that a stream delivers more than once, however far apart."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -56,7 +57,7 @@ def keep_first_arrivals(
         new, old = (batch.where(part).drop("is_old", "is_event", "tick") for part in (~is_old, is_old))
         if old_count:
             new = new.union(_unknown(old, old_count, stored_before(batch_id, days).union(new.select(*identity))))
-        with cached(new) as firsts:
+        with (cached if handle else nullcontext)(new) as firsts:
             job.append_parts(name, firsts.select(*identity, day.alias("day")), "day", batch_id)
             if handle:
                 handle(firsts, last_tick == END_OF_INPUT, batch_id)

@@ -28,6 +28,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 # Queries copy their settings from the shared session, so jobs in different threads start one at a time.
 _STARTING = threading.Lock()
 
@@ -49,6 +51,7 @@ class Job:
         self._writers: list[DataStreamWriter] = []
         self._readers: dict[str, Callable[[], DataFrame]] = {}
         self._appended: dict[str, DataFrame] = {}
+        self._settings = dict(STREAM_SETTINGS)
         self._prints = False
         self._following: list[StreamingQuery] = []
         self._delivering: set[str] = set()
@@ -119,6 +122,13 @@ class Job:
         for name, rows in self._appended.items():
             self._add(f"{name}_printed", console_writer(rows, label=name))
 
+    def skip_state_counts(self) -> None:
+        """Leave the total of state rows out of the progress reports, unless the session asks for it.
+
+        Keeping that total costs an extra lookup for every row that enters or leaves the state.
+        """
+        self._settings[COUNT_STATE_ROWS] = "false"
+
     def echo(self, name: str, rows: DataFrame) -> None:
         """Print rows that went to the output ``name``, if printing is on."""
         if self._prints:
@@ -178,7 +188,7 @@ class Job:
 
     def _start(self, writers: Sequence[DataStreamWriter], trigger: dict, close_windows: bool) -> list[StreamingQuery]:
         with _STARTING:
-            settings = {key: self.spark.conf.get(key, value) for key, value in STREAM_SETTINGS.items()}
+            settings = {key: self.spark.conf.get(key, value) for key, value in self._settings.items()}
             settings["spark.sql.shuffle.partitions"] = str(self._partitions)
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(close_windows).lower()
             settings["spark.sql.streaming.multipleWatermarkPolicy"] = "min"

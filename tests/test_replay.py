@@ -5,13 +5,15 @@ from pathlib import Path
 import pytest
 
 from clickloom.jobs.orders import order_pay_job
+from clickloom.jobs.users import behavior_dedup_job
 from clickloom.sinks import files
 from clickloom.sources.records import parse_feed
 from clickloom.sources.schemas import LINES
+from clickloom.streaming.job import await_queries
 from clickloom.streaming.replay import Archive, replay
 from clickloom.workspace import materialize, run_together, shared_folder, temporary_tables
 from tests import brute_force
-from tests.support import bag, frame
+from tests.support import MIDNIGHT, bag, frame, log
 
 
 def test_a_replay_by_event_time_loses_nothing_and_never_adds_to_an_earlier_one(spark, tmp_path):
@@ -28,6 +30,21 @@ def test_a_replay_by_event_time_loses_nothing_and_never_adds_to_an_earlier_one(s
         replay(order_pay_job, archive, output=str(tmp_path), limit=10)
 
 
+def test_a_replay_looks_each_event_up_in_the_state_only_once(spark, monkeypatch):
+    steps = []
+
+    def recorded(queries):
+        await_queries(queries)
+        steps.extend(step for query in queries for batch in query.recentProgress for step in batch.stateOperators)
+
+    monkeypatch.setattr("clickloom.streaming.job.await_queries", recorded)
+    events = [(user, 1, 1, "pv", MIDNIGHT + user) for user in range(100)]
+    job = replay(behavior_dedup_job, Archive(log(spark, "behavior_log", events), "seq"))
+    assert bag(job.read("events")) == bag(events)
+    assert sum(step.numRowsRemoved for step in steps) == len(events)
+    assert sum(step.customMetrics["rocksdbGetCount"] for step in steps) == len(events)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
